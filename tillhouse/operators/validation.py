@@ -44,16 +44,30 @@ def without_rounding_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("producto").eqNullSafe(ROUNDING_LINE))
 
 
-def validate_tickets(raw: DataFrame) -> DataFrame:
+def usable_tickets(tickets: DataFrame) -> DataFrame:
     """The tickets whose ``total`` is an amount of 0 or more, with that column as money."""
-    return parse_money(name_by_position(raw, TICKET_COLUMNS), "total").where(F.col("total") >= 0)
+    return parse_money(tickets, "total").where(F.col("total") >= 0)
 
 
-def validate_lines(raw: DataFrame) -> DataFrame:
+def complete_lines(lines: DataFrame) -> DataFrame:
     """The lines with a product and a price, with ``precio`` as money. Refunds stay."""
-    lines = parse_money(name_by_position(raw, LINE_COLUMNS), "precio")
-    complete = F.col("producto").isNotNull() & F.col("precio").isNotNull()
-    return without_rounding_lines(lines.where(complete))
+    priced = parse_money(lines, "precio")
+    return priced.where(F.col("producto").isNotNull() & F.col("precio").isNotNull())
+
+
+def usable_lines(lines: DataFrame) -> DataFrame:
+    """The :func:`complete_lines` that are not cash rounding."""
+    return without_rounding_lines(complete_lines(lines))
+
+
+def validate_tickets(sheet: DataFrame) -> DataFrame:
+    """The :func:`usable_tickets` of a ticket sheet, which must have exactly its 26 columns."""
+    return usable_tickets(name_by_position(sheet, TICKET_COLUMNS))
+
+
+def validate_lines(sheet: DataFrame) -> DataFrame:
+    """The :func:`usable_lines` of a sold-line sheet, which must have exactly its 17 columns."""
+    return usable_lines(name_by_position(sheet, LINE_COLUMNS))
 
 
 def require_tickets(valid_tickets: DataFrame) -> None:

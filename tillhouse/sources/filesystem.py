@@ -1,0 +1,73 @@
+"""The few file operations that jobs need beside Spark's writers, on any Hadoop file system."""
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on local disk, HDFS or an object store. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._hadoop_path(self.path).getFileSystem(
+            spark._jsparkSession.sessionState().newHadoopConf()
+        )
+        self._made: set[str] = set()
+
+    def _at(self, name: str) -> Any:
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def uri(self, name: str) -> str:
+        """The absolute address of an entry, with its scheme."""
+        return self._fs.makeQualified(self._at(name)).toString()
+
+    def names(self, name: str = "") -> list[str]:
+        """The sorted entries of a subfolder; none if it does not exist."""
+        if not self._fs.exists(self._at(name)):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
+
+    def read_note(self, name: str) -> Any:
+        """A small JSON document, or ``None`` if it is absent or its write was cut short."""
+        if not self._fs.exists(self._at(name)):
+            return None
+        stream = self._fs.open(self._at(name))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        except ValueError:
+            return None
+        finally:
+            stream.close()
+
+    def write_note(self, name: str, note: Any) -> None:
+        """Store a small JSON document."""
+        stream = self._fs.create(self._at(name), True)
+        try:
+            stream.write(json.dumps(note).encode())
+        finally:
+            stream.close()
+
+    def make(self, name: str) -> None:
+        """Create a subfolder that must not exist yet."""
+        if self._fs.exists(self._at(name)):
+            raise FileExistsError(self.uri(name))
+        if not self._fs.mkdirs(self._at(name)):
+            raise OSError(f"Could not create {self.uri(name)}")
+        self._made.add(name)
+
+    def discard(self, name: str) -> None:
+        """Remove a subfolder that this very object made; anything else is refused."""
+        if name not in self._made:
+            raise PermissionError(f"{self.uri(name)} was not made by this run")
+        self._fs.delete(self._at(name), True)
+        self._made.remove(name)
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file a new name that is still free."""
+        if self._fs.exists(self._at(target)):
+            raise FileExistsError(self.uri(target))
+        if not self._fs.rename(self._at(source), self._at(target)):
+            raise OSError(f"Could not move {self.uri(source)} to {self.uri(target)}")
