@@ -15,6 +15,8 @@ from tillhouse.operators.enrichment import dated, enrich_tickets
 DAY_MINUTES = 24 * 60
 SERVICE_PERCENTILES = (50, 90, 99)
 
+_FIRST_DAY = "0001-01-01"
+
 
 def timed_tickets(valid_tickets: DataFrame) -> DataFrame:
     """Enriched tickets with ``opened_at``, ``closed_at`` and the trimmed ``operador``."""
@@ -29,8 +31,9 @@ def timed_tickets(valid_tickets: DataFrame) -> DataFrame:
 
 
 def _minute(moment: str) -> Column:
-    """Wall-clock minutes since the first midnight of the calendar."""
-    return F.timestamp_diff("MINUTE", F.lit("0001-01-01").cast("timestamp_ntz"), moment)
+    """Wall-clock minutes since the calendar began. ``timestamp_diff`` would apply a time zone."""
+    elapsed = F.col(moment) - F.lit(_FIRST_DAY).cast("timestamp_ntz")
+    return elapsed.cast("interval minute").cast("bigint")
 
 
 def staffing_heatmap(tickets: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ def service_time_percentiles(tickets: DataFrame) -> DataFrame:
     keys = ("tipo_venta", "franja_horaria")
     elapsed, minutes = F.col("elapsed"), F.col("minutes")
     histogram = (
-        tickets.withColumn("elapsed", F.timestamp_diff("MINUTE", "opened_at", "closed_at"))
+        tickets.withColumn("elapsed", _minute("closed_at") - _minute("opened_at"))
         .groupBy(*keys, F.when(elapsed >= 0, elapsed).alias("minutes"))
         .agg(row_count().alias("orders"))
     )
@@ -117,7 +120,7 @@ def open_orders_peak(tickets: DataFrame) -> DataFrame:
     days_elapsed = (F.col("midnight") / DAY_MINUTES).cast("int")
     sweep = Window.partitionBy("fecha").orderBy("minute")
     levels = changes.withColumn(
-        "fecha", F.date_add(F.lit("0001-01-01").cast("date"), days_elapsed)
+        "fecha", F.date_add(F.lit(_FIRST_DAY).cast("date"), days_elapsed)
     ).withColumns(
         {
             "orders": F.sum("change").over(sweep),
@@ -151,7 +154,7 @@ def operator_shifts(tickets: DataFrame, max_gap_minutes: int = 240) -> DataFrame
         .where(F.col("shift_start").isNotNull())
     )
     in_order = Window.partitionBy("operador").orderBy("block")
-    gap = F.timestamp_diff("MINUTE", F.lag("shift_end").over(in_order), "shift_start")
+    gap = _minute("shift_start") - F.lag(_minute("shift_end")).over(in_order)
     return (
         blocks.withColumn("begins", gap > max_gap_minutes)
         .withColumn("shift", F.count_if("begins").over(in_order))

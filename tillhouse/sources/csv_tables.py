@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from tillhouse.functions.numbers import row_count
 from tillhouse.schemas import ddl
 
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',  # the default would swallow NUL characters
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # A file with line breaks inside quotes cannot be split, so its size bounds the task that reads it.
 _RECORDS_PER_FILE = 500_000
