@@ -35,7 +35,9 @@ def _same(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, ordered=False) -> None:
+def assert_rows(
+    actual: DataFrame | Iterable, expected: DataFrame | Iterable, ordered: bool = False
+) -> None:
     """Both hold the same rows as often; doubles may differ in their last digits."""
     sides = [
         rows_of(side) if isinstance(side, DataFrame) else list(map(tuple, side))

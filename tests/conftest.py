@@ -45,7 +45,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths of large data: nothing fits a broadcast, and shuffles keep their partitions."""
+    """Take the paths of large data: nothing is broadcast, and shuffles keep their partitions."""
     settings = {
         BROADCAST_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

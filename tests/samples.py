@@ -142,7 +142,7 @@ _PRODUCTS = (
     *(" Té", "Pan\u00a0", "\tCafé\x1f", "TÉ", "Te\u0301", "Pan  doble", "Tata", "Ñoqui", "Ｚumo"),
     *(None, "", "  ", "Ley Redondeo", " Ley Redondeo ", "ley redondeo", 'Pan, "el"\nbueno'),
 )
-_SECTIONS = ("Barra", "Barra", "Barra", "Horno", "Horno", "Cocina", " Barra ", "barra", " ", "", None)
+_SECTIONS = (*["Barra"] * 3, "Horno", "Horno", "Cocina", " Barra ", "barra", " ", "", None)
 _PAYMENTS = (
     *("Tarjeta de Débito", "Efectivo", "Efectivo, Débito", "Crédito", "Transferencia", "débito"),
     *("Sodexo Edenred", "Sodexo", "", None),
@@ -159,7 +159,7 @@ def write_awkward_exports(folder: Path, seed: int = 7) -> str:
         return pick(_ODD_MONEY) if draw.random() < 0.25 else str(pick(usual))
 
     def shared_cells():
-        id = pick([7, draw.randrange(120), pick([None, *range(120, 240)]), 7, draw.randrange(120), None])
+        id = pick([7, 7, draw.randrange(120), draw.randrange(120), draw.randrange(120, 240), None])
         opened = datetime.datetime(2023, 11, 1, 8) + datetime.timedelta(
             hours=31 * (id or 0) + pick([0, 0, 0, 4, 24]), minutes=pick([0, 0, 0, 1, 59])
         )
@@ -225,5 +225,7 @@ def write_awkward_exports(folder: Path, seed: int = 7) -> str:
             },
             80,
         ),
-        pos_expenses=with_repeats(lambda: {"item": pick(_PRODUCTS + _COMMENTS), "total": total()}, 80),
+        pos_expenses=with_repeats(
+            lambda: {"item": pick(_PRODUCTS + _COMMENTS), "total": total()}, 80
+        ),
     )

@@ -8,8 +8,8 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.samples import line, sold_lines
-from tillhouse.operators import attribution, baskets, customers, spelling
-from tillhouse.queries import inputs, products
+from tillhouse.operators import attribution, baskets, customers, resends, spelling
+from tillhouse.queries import corrections, inputs, products
 from tillhouse.sources.exports import read_export
 
 
@@ -49,7 +49,8 @@ def test_frequent_baskets(spark, data_dir, min_baskets, one_in):
 def test_pairs_are_exact_however_wide_the_baskets(spark, min_baskets, width):
     draw = random.Random(3)
     sizes = [60, 60, 45, 30, 30, 20, 20, 12, 9, 5, 4, *[3, 2, 1] * 60]
-    rows = [line(f"p{n}", id=id) for id, size in enumerate(sizes) for n in draw.sample(range(60), size)]
+    contents = [draw.sample(range(60), size) for size in sizes]
+    rows = [line(f"p{number}", id=id) for id, numbers in enumerate(contents) for number in numbers]
     lines = sold_lines(spark, rows + rows[:30] + [line("p1", id=None), line("p2", id=None)])
     held, count = baskets_of_products(lines)
     expected = [
@@ -68,6 +69,13 @@ def test_discounts_of_huge_tickets_are_shared_alike(spark, awkward_dir):
     assert_matches_sql(allocated, products.ALLOCATED_DISCOUNTS_SQL, awkward_dir)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_history_of_a_much_resent_ticket_is_told_alike(spark, awkward_dir):
+    versions = read_export(spark, awkward_dir, "pos_ticket_resends")
+    history = resends.version_history(versions, window_rows=1)
+    assert_matches_sql(history, corrections.TICKET_VERSION_HISTORY_SQL, awkward_dir)
+
+
 def within_one_edit(one, other):
     short, long = sorted((one, other), key=len)
     if len(short) == len(long):

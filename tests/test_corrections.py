@@ -129,7 +129,8 @@ def test_baskets_are_replaced_whole_and_products_follow(spark, zone, resends):
     )
     corrections.merge_baskets(zone, resends, line_resends)
     stored = zone.read(ITEMS)
-    assert_rows(stored.select("id", "precio"), [(1, 100), (None, 101), (3, 103), (3, 103), (6, 900)])
+    expected = [(1, 100), (None, 101), (3, 103), (3, 103), (6, 900)]
+    assert_rows(stored.select("id", "precio"), expected)
     assert_rows(zone.read(PRODUCTS), product_summary(stored))
 
 

@@ -23,6 +23,7 @@ NASTY_TEXTS = [
     for length in range(4)
     for characters in itertools.product('a",\n\r \\#\x00\ufeff', repeat=length)
 ]
+NASTY_ROWS = list(zip(NASTY_TEXTS, reversed(NASTY_TEXTS), strict=True))
 
 
 def parse(content, width):
@@ -36,7 +37,7 @@ def parse(content, width):
 
 
 def test_any_text_survives_a_write_and_a_read(spark, tmp_path):
-    rows = [*zip(NASTY_TEXTS, reversed(NASTY_TEXTS), strict=True), (None, None), ("a", "b"), ("NA", "null")]
+    rows = [*NASTY_ROWS, (None, None), ("a", "b"), ("NA", "null")]
     assert write_csv(spark.createDataFrame(rows, "a string, b string"), str(tmp_path)) == len(rows)
     expected = [(a or None, b or None) for a, b in rows]
     assert_rows(read_csv(spark, str(tmp_path), as_text("ab")), expected)
@@ -60,7 +61,7 @@ def test_types_can_be_inferred_and_a_misfit_fails_the_read(spark, tmp_path):
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_uploads_are_read_as_python_reads_them(spark, line_end, quoting):
     text = io.StringIO()
-    records = [("a", "b"), *zip(NASTY_TEXTS, reversed(NASTY_TEXTS), strict=True), ("N/A", " NA")]
+    records = [("a", "b"), *NASTY_ROWS, ("N/A", " NA")]
     csv.writer(text, lineterminator=line_end, quoting=quoting).writerows(records)
     content = (line_end + text.getvalue().removesuffix(line_end)).encode("utf-8-sig")
     files = frame(spark, "pos_csv_files", [upload(1, content)])
@@ -72,7 +73,8 @@ def test_malformed_records_are_set_aside_with_their_file(spark):
     uploads = [upload(1, content, "one.csv"), upload(2, b"a,b"), upload(3, b"")]
     files = frame(spark, "pos_csv_files", uploads)
     assert_rows(
-        csv_uploads.text_records(files, "ab"), [(1, "1", "2"), (1, '12" pizza', "a"), (1, None, None)]
+        csv_uploads.text_records(files, "ab"),
+        [(1, "1", "2"), (1, '12" pizza', "a"), (1, None, None)],
     )
     assert_rows(
         csv_uploads.malformed_records(files, "ab").drop("file_id"),

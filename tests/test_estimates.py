@@ -2,6 +2,8 @@
 
 import datetime
 import math
+import random
+from collections import Counter
 from decimal import Decimal
 
 import numpy as np
@@ -71,7 +73,8 @@ def test_ticket_quantiles(sales):
 
 def test_quantiles_of_totals_that_no_double_can_hold(spark):
     totals = ["0.07", "0.07", "9999999999999999.99"]
-    result = sketches.approx_ticket_quantiles(enriched_tickets(spark, [ticket(1, t) for t in totals]))
+    tickets = enriched_tickets(spark, [ticket(1, total) for total in totals])
+    result = sketches.approx_ticket_quantiles(tickets)
     assert_rows(result.select("p50", "p99"), [(Decimal(totals[0]), Decimal(totals[2]))])
 
 
@@ -83,7 +86,8 @@ def test_best_sellers(sales):
     assert set(exact[exact >= month / 100].index) <= set(result.index)
     assert set(result.index) <= set(exact[exact >= month / 200].index)
     assert (result.month_lines == month[result.index]).all()
-    assert ((result.unidades_estimate - exact[result.index]).abs() <= result.month_lines / 400).all()
+    error = (result.unidades_estimate - exact[result.index]).abs()
+    assert (error <= result.month_lines / 400).all()
 
 
 def test_customer_rollup(sales):
@@ -137,7 +141,8 @@ def test_the_daypart_forecast_beats_the_recent_mean(sales):
 def test_the_product_forecast_beats_the_yearly_mean(sales):
     result = sales.run(estimates.forecast_product_demand)
     age = (START - sales.lines.fecha).dt.days
-    assert result.groupby("producto").size().to_dict() == dict.fromkeys(sales.lines[age > 0].producto, 4)
+    sold_before = sales.lines[age > 0].producto
+    assert result.groupby("producto").size().to_dict() == dict.fromkeys(sold_before, 4)
     for week, rows in result.groupby("week_start"):
         sold = sales.lines[(sales.lines.fecha - week).dt.days.between(0, 6)].producto.value_counts()
         assert (rows.actual == rows.producto.map(sold).fillna(0)).all()
@@ -169,7 +174,8 @@ def test_a_projection_keeps_weekdays_and_holidays_and_forgets_a_fair():
 
 def test_sections_are_predicted_for_held_out_names(sales):
     result = sales.run(estimates.predict_missing_section).set_index("producto")
-    usual = sales.lines.groupby("producto").seccion.agg(lambda names: min(names.mode(), default=None))
+    filed_under = sales.lines.groupby("producto").seccion
+    usual = filed_under.agg(lambda names: min(names.mode(), default=None))
     assert result.known_seccion.to_dict() == usual.to_dict()
     assert set(result.predicted_seccion) <= set(result[result.split == "train"].known_seccion)
     if sales.large:
@@ -223,6 +229,29 @@ def test_recommendations_are_new_and_beat_the_best_sellers(sales):
         assert hits > 1.1 * naive_hits
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_recommendations_equal_those_from_scoring_the_whole_menu(spark):
+    draw = random.Random(2)
+    purchases = {(int(40 * draw.random() ** 3), int(60 * draw.random() ** 2)) for _ in range(500)}
+    rows = [
+        line(f"p{n:02}", seccion=f"s{n % 4}", correo=f"{who}@x.example") for who, n in purchases
+    ]
+    sold = Counter(n for _, n in purchases)
+    section_sold = Counter(n % 4 for _, n in purchases)
+    habits = Counter((who, n % 4) for who, n in purchases)
+
+    def score(who, n):
+        in_section, on_menu = sold[n] / section_sold[n % 4], sold[n] / len(purchases)
+        return habits[who, n % 4] * in_section + 10 * on_menu
+
+    expected = []
+    for who in {who for who, _ in purchases}:
+        ranked = sorted((-score(who, n), f"p{n:02}") for n in sold if (who, n) not in purchases)
+        expected += [(f"{who}@x.example", at, name) for at, (_, name) in enumerate(ranked[:5], 1)]
+    today = datetime.date(2024, 5, 1)
+    assert_rows(recommendations.recommend_products(sold_lines(spark, rows), today), expected)
+
+
 def test_expense_items_find_their_category(spark):
     # Made-up brands, and typos made on purpose.
     brands = ["ALBORA", '"BRISEL"', "CUMBRAL", "DUNARA", "ELVINO", "FAROLA"]
@@ -236,7 +265,7 @@ def test_expense_items_find_their_category(spark):
     }
     expected |= dict.fromkeys(["Sal de roca", "ALBORA SAL DE ROCA", "SALDE ROCA"], "sal roca")
     expected |= {"AZCAR ELVINO": "azucar", "CAJAPLEGABLE DUNARA": "caja plegable"}
-    expected |= {"GASOLINA": "gasolina", "123": expenses.UNCATEGORISED, None: expenses.UNCATEGORISED}
+    expected |= {"GASOLINA": "gasolina"} | dict.fromkeys(["123", None], expenses.UNCATEGORISED)
     rows = [{"item": item, "total": Decimal(10)} for item in [*expected, "GASOLINA"]]
     result = expenses.expense_categories(frame(spark, "pos_expenses", rows)).collect()
     assert {row.item: row.category for row in result} == expected

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions import cells, dates, labels, numbers, text
 from tillhouse.session import session_settings
 
+PADDING = cells.WHITE_SPACE + "\x00\u200b"
+
 
 def check(spark, function, cases, kind="string"):
     rows = spark.createDataFrame([(value,) for value in cases], f"value {kind}")
@@ -39,7 +41,8 @@ def test_amounts(spark):
         "0e999999999999": "0",
         "1e-999999999": "0",
     }
-    junk = (None, "", "-", ".", "$4.500", "4500,00", "12d", "NaN", "inf", "1 2", "١٢", "\xa05", "\x015")
+    junk = (None, "", "-", ".", "$4.500", "4500,00", "12d", "NaN", "inf", "1 2")
+    junk += ("١٢", "\xa05", "\x015")
     oversized = ("1e16", "9999999999999999.995", "9" * 21, "1e999999999999")
     cases = {cell: Decimal(value) for cell, value in amounts.items()}
     check(spark, cells.amount, cases | dict.fromkeys(junk + oversized))
@@ -86,13 +89,14 @@ def test_wall_clock_keeps_a_time_that_daylight_saving_skips(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text(cells.WHITE_SPACE + "a~é\x00\u200b", max_size=5), min_size=200, max_size=200))
+@given(st.lists(st.text(PADDING + "a~é", max_size=5), min_size=200, max_size=200))
 def test_trimming_agrees_with_python(spark, texts):
     check(spark, cells.trimmed, {cell: cell.strip() for cell in [*texts, "a  b", "a\xa0", "à"]})
 
 
 def test_contacts(spark):
-    check(spark, cells.customer, {" Ana@X.example\t": "ana@x.example", "no tiene": None, None: None})
+    addresses = {" Ana@X.example\t": "ana@x.example", "no tiene": None, None: None}
+    check(spark, cells.customer, addresses)
     check(spark, cells.phone_number, {"+999 (00) 12-3": "99900123", "123456": None, None: None})
 
 
@@ -119,7 +123,8 @@ def test_payment_classes_follow_the_order_of_rules_and_not_of_the_text(spark):
 
 def test_the_two_ways_of_rounding_a_percentage(spark):
     check(spark, lambda whole: numbers.mix_percent(F.lit(1), whole), {1600: 0.062, 0: None}, "int")
-    check(spark, lambda whole: numbers.percent(F.lit(1), whole), {800: 0.13, -800: -0.13, 0: None}, "int")
+    ties = {800: 0.13, -800: -0.13, 0: None}
+    check(spark, lambda whole: numbers.percent(F.lit(1), whole), ties, "int")
 
 
 def test_words_ignore_case_accents_and_unicode_form(spark):

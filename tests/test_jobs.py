@@ -10,19 +10,19 @@ from tests.compare import assert_rows
 from tests.samples import cash_workbook, frame, line, sales_workbook, ticket
 from tillhouse import cli
 from tillhouse.errors import DataQualityError, LayoutError
-from tillhouse.jobs import audit, curate, end_to_end, report, stage
+from tillhouse.jobs import audit, curate, end_to_end, quarantine, report, stage
 from tillhouse.operators.enrichment import enrich_lines
 from tillhouse.operators.menu import product_summary
 from tillhouse.operators.validation import usable_lines, usable_tickets
 from tillhouse.queries import ingest, jobs
 from tillhouse.queries.inputs import fresh_database
-from tillhouse.schemas import LINE_SHEET, PRODUCTS, TRANSACTIONS
+from tillhouse.schemas import EXPENSE_SHEET, LINE_SHEET, PRODUCTS, TICKET_SHEET, TRANSACTIONS
 from tillhouse.sources import catalog, uploads
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.zone import Zone
 
 SALES = sales_workbook(
-    [ticket(1, "1000", correo="ana@x.example"), ticket(2, "500", "sin fecha"), ticket(3, "anulado")],
+    [ticket(1, correo="ana@x.example"), ticket(2, "500", "sin fecha"), ticket(3, "anulado")],
     [line("Té", "600", id="01"), line("Té", "400", id="1"), line("Ley Redondeo", "-3")],
     [{"item": "Té", "cantidad": "2", "total": "1000"}],
 )
@@ -69,7 +69,8 @@ def test_staging_archives_reports_and_repeats(spark, source, lake):
             [(hashlib.sha256(file).hexdigest(),) for file in (SALES, SALES, CASH, SALES[:200])],
         )
     unsound = spark.read.csv(f"{lake.quarantine}/{stage.UNSOUND_WORKBOOKS}", header=True).collect()
-    assert {(Path(row.file_name).name, row.reason) for row in unsound} == {("cortado.xlsx", "unreadable")}
+    reported = {(Path(row.file_name).name, row.reason) for row in unsound}
+    assert reported == {("cortado.xlsx", "unreadable")}
     written = "".join(file.read_text() for file in data_files(f"{lake.staging}/cashflow"))
     assert "Ítem,Total\n" in written and '"QUESO ""X"", 1 KG",70\n' in written
 
@@ -92,6 +93,20 @@ def test_checks_stop_staging_before_any_write(spark, source, lake, tmp_path):
     assert not Path(lake.root).exists()
 
 
+def test_expenses_in_a_legacy_workbook_are_reported_and_can_come_as_csv(spark, source, lake):
+    Path(source, "caja_antigua.xls").write_bytes(b"\xd0\xcf\x11\xe0")
+    Path(source, "caja_antigua.csv").write_text('Ítem,Total\n"SAL, FINA",-5\nGAS,1,2\n')
+    stage.stage_workbooks(spark, source, lake.root)
+    assert any("caja_antigua.xls" in file.read_text() for file in data_files(lake.quarantine))
+
+    cli.main(["stage-csv", source, lake.root, "cashflow"])
+    assert_rows(stage.read_staged(spark, lake.staging, EXPENSE_SHEET), [("SAL, FINA", "-5")])
+    malformed = Zone(spark, lake.quarantine).read(quarantine.malformed_table(EXPENSE_SHEET))
+    assert_rows(malformed.select("record"), [("GAS,1,2",)])
+    archived = uploads.read_archive(spark, lake.raw).where("file_name LIKE '%antigua%'")
+    assert archived.count() == 2
+
+
 def test_a_failed_write_fails_the_job(spark, source, lake):
     Path(lake.root).mkdir()
     Path(lake.staging).write_text("a file where the folder should be")
@@ -108,8 +123,11 @@ def test_a_failed_write_fails_the_job(spark, source, lake):
     ],
 )
 def test_strict_curation_stops_before_any_write(spark, lake, ticket_at, line_at, problem):
-    tickets = frame(spark, "pos_tickets", [ticket(at=ticket_at)])
-    stage.stage_sales(tickets, frame(spark, "pos_lines", [line(at=line_at), line(at=None)]), lake.staging)
+    sheets = {
+        TICKET_SHEET: frame(spark, "pos_tickets", [ticket(at=ticket_at)]),
+        LINE_SHEET: frame(spark, "pos_lines", [line(at=line_at), line(at=None)]),
+    }
+    stage.stage_tables(sheets, lake.staging)
     with pytest.raises(DataQualityError, match=problem):
         curate.curate(spark, lake.staging, lake.root, strict=True)
     assert not Path(lake.processed).exists()
@@ -161,6 +179,12 @@ def test_the_workbook_jobs_agree_with_the_scanned_sheets(spark, data_root):
     assert ("transactions", tickets.count(), len(totals), sum(totals)) in staged
 
 
+def test_staged_csv_tickets_are_the_valid_ones_of_the_scan(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    scanned = usable_tickets(ingest.scan_csv(spark, data_dir)).drop("file_id", "id")
+    assert_rows(jobs.job_stage_csv(spark, data_dir).drop("id"), scanned)
+
+
 def test_the_command_line(spark, source, lake, awkward_dir, tmp_path, capsys):
     named = ["--database", fresh_database()]
     cli.main(["stage", source, lake.root])

@@ -40,7 +40,7 @@ def test_a_salted_join_is_exact_and_balanced(spark, skewed, how):
 
 def test_the_broadcast_check_measures_nested_values(spark):
     def table(length):
-        return spark.range(10).select(F.array(F.struct(F.repeat(F.lit("x"), length))).alias("nested"))
+        return spark.range(10).withColumn("id", F.array(F.struct(F.repeat(F.lit("x"), length))))
 
     with session_settings(spark, {BROADCAST_SETTING: "1000"}):
         assert fits_broadcast(table(10))
@@ -92,6 +92,6 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_one_failure_fails_actions_that_run_together(spark):
-    assert run_together(spark, {"rows": spark.range(3).count}) == {"rows": 3}
+    assert run_together(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
     with pytest.raises(ZeroDivisionError):
-        run_together(spark, {"fine": spark.range(3).count, "broken": lambda: 1 / 0})
+        run_together(spark, spark.range(3).count, lambda: 1 / 0)

@@ -58,12 +58,12 @@ def test_which_lines_are_sold(spark):
         line("sin precio", "abc"),
         line("\tdevuelto\xa0", "-500"),
         line("regalado", descuento="1500"),
-        line("entero", descuento="x"),
+        line("todo", descuento="x"),
     ]
     assert validation.validate_lines(frame(spark, "pos_lines", rows)).count() == 6
     assert_rows(
         sold_lines(spark, rows).select("producto", "revenue"),
-        [("ley redondeo", 1000), ("", 1000), ("devuelto", -500), ("regalado", -500), ("entero", 1000)],
+        {"ley redondeo": 1000, "": 1000, "devuelto": -500, "regalado": -500, "todo": 1000}.items(),
     )
 
 

@@ -14,7 +14,13 @@ ORDERED = {
     *("top_products", "revenue_by_menu_class", "revenue_by_daypart", "revenue_by_weekday"),
     *("top_sections", "products_by_revenue", "best_days"),
 }
-NEED_A_TICKET = {"job_stage", "job_curate", "job_end_to_end", "validate_transactions"}
+NEED_A_TICKET = {
+    "job_stage",
+    "job_stage_csv",
+    "job_curate",
+    "job_end_to_end",
+    "validate_transactions",
+}
 
 
 def _statements() -> dict[str, str]:

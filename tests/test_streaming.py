@@ -22,7 +22,7 @@ from tillhouse.streaming import facts, feeds, matching, summaries, workbooks
 
 
 class Rehearsal:
-    """Lands rows and runs a job on them. Each batch runs twice, as after a crash before its commit."""
+    """Lands rows and runs a job. Each batch runs twice, as after a crash before its commit."""
 
     def __init__(self, spark, folder: Path):
         self.spark, self.folder, self.turn = spark, folder, 0
@@ -61,7 +61,8 @@ def test_equal_lines_all_stay_and_rejects_are_quarantined(spark, run, tmp_path):
     assert_rows(run.zone.read(ITEMS).select("month"), [(4,), (4,), (4,), (None,)])
     quarantine = Zone(spark, str(tmp_path / "quarantine"))
     cli.main(["stream", "rejects", quarantine.root, str(tmp_path / "pos_lines")])
-    assert_rows(quarantine.read(REJECTED_LINES).select("id", "precio", "reason"), [("1", "x", "bad_price")])
+    rejected = quarantine.read(REJECTED_LINES).select("id", "precio", "reason")
+    assert_rows(rejected, [("1", "x", "bad_price")])
 
 
 def test_a_ticket_years_late_updates_its_own_day(run):
@@ -99,7 +100,8 @@ def test_an_older_version_does_not_undo_a_void(run):
     run.land(facts.upsert_resends, pos_ticket_resends=[*first, resend(3, 0, ticket(3, "30"))])
     later = [resend(4, 1, ticket(1, "10")), resend(5, 2000, ticket(2, "-1"))]
     run.land(facts.upsert_resends, pos_ticket_resends=later)
-    latest = run.zone.read(facts.LATEST_RESENDS).select("id", "resend_id", "is_valid", "total", "resends")
+    stored = run.zone.read(facts.LATEST_RESENDS)
+    latest = stored.select("id", "resend_id", "is_valid", "total", "resends")
     assert_rows(latest, [(1, 1, False, None, 2), (2, 5, False, -1, 2), (3, 3, True, 30, 1)])
 
 
@@ -133,9 +135,11 @@ def test_each_distinct_workbook_is_staged_once(spark, tmp_path):
     work_off()
 
     digests = [hashlib.sha256(content).hexdigest() for content in (april, empty)]
-    assert_rows(workbooks.staged_contents(zone), [(digests[0], 2, 2, 2000, 1), (digests[1], 2, 0, 0, 0)])
+    expected = [(digests[0], 2, 2, 2000, 1), (digests[1], 2, 0, 0, 0)]
+    assert_rows(workbooks.staged_contents(zone), expected)
     unsound = workbooks.unsound_uploads(zone).collect()
-    assert {(Path(row.file_name).name, row.reason) for row in unsound} == {("cortado.xlsx", "unreadable")}
+    reported = {(Path(row.file_name).name, row.reason) for row in unsound}
+    assert reported == {("cortado.xlsx", "unreadable")}
 
 
 def test_streamed_sample_workbooks_agree_with_the_batch_scan(spark, data_root):

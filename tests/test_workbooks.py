@@ -20,7 +20,14 @@ from tests.samples import (
     upload,
 )
 from tillhouse.queries import ingest
-from tillhouse.schemas import CASH_SHEETS, EXPENSE_SHEET, SALES_SHEETS, TICKET_SHEET, Sheet
+from tillhouse.schemas import (
+    CASH_SHEETS,
+    EXPENSE_SHEET,
+    LINE_SHEET,
+    SALES_SHEETS,
+    TICKET_SHEET,
+    Sheet,
+)
 from tillhouse.sources.exports import export_path
 from tillhouse.sources.workbooks import check_layout, open_workbooks
 
@@ -64,13 +71,15 @@ def test_cells_keep_their_stored_text_however_they_are_stored(spark):
 
 def test_unsound_workbooks_are_reported_and_give_no_rows(spark):
     sound = sales_workbook([ticket(), ticket()], [line()])
+    misnamed = {name.replace("conteo", "Conteo"): xml for name, xml in WITH_A_TICKET.items()}
+    broken_at_the_end = sheet_xml(LINE_SHEET.columns, [line()] * 500) + "<row>"
     uploads = files(
         spark,
         upload(1, sound),
         upload(2, sound[:-40]),
         upload(3, pack_workbook(WITH_A_TICKET | {"Items": sheet_xml("abc", [{"a": 1}])})),
-        upload(4, pack_workbook({name.replace("conteo", "Conteo"): xml for name, xml in WITH_A_TICKET.items()})),
-        upload(5, pack_workbook(WITH_A_TICKET | {"Items": EMPTY_SHEETS["Items"] + " " * 99_999 + "<row>"})),
+        upload(4, pack_workbook(misnamed)),
+        upload(5, pack_workbook(WITH_A_TICKET | {"Items": broken_at_the_end})),
         upload(6, sound, kind="caja"),
         upload(7, pack_workbook(WITH_A_TICKET | {"Items": ""})),
         upload(8, cash_workbook(), kind="caja"),
@@ -94,8 +103,8 @@ def test_unsound_workbooks_are_reported_and_give_no_rows(spark):
 
 def test_any_sheet_can_be_read_under_any_names(spark):
     notes = Sheet("Notas", "notes", ("who", "what"), ("who", "what"))
-    with_notes = pack_workbook(EMPTY_SHEETS | {"Notas": sheet_xml("ab", [{"a": "x", "b": "y"}] * 5000)})
-    opened = open_workbooks(files(spark, upload(1, with_notes), upload(2, sales_workbook())), [notes])
+    noted = pack_workbook(EMPTY_SHEETS | {"Notas": sheet_xml("ab", [{"a": "x", "b": "y"}] * 5000)})
+    opened = open_workbooks(files(spark, upload(1, noted), upload(2, sales_workbook())), [notes])
     assert_rows(opened.rows(notes), [(1, number, "x", "y") for number in range(3, 5003)])
     assert_rows(opened.problems(), [(2, "Notas", "missing_sheet", None)])
 

@@ -20,6 +20,7 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.zone import Zone
 from tillhouse.streaming import facts, feeds, matching, summaries, workbooks
 
+_SHEETS = {sheet.table: sheet for sheet in schemas.SHEETS}
 # Each streaming job, with the columns of the Parquet feeds that it reads; None is for workbooks.
 _STREAMS = {
     "workbooks": (workbooks.stage_arrivals, [None]),
@@ -66,6 +67,11 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(stage.stage_workbooks(spark, args.source, args.lake, args.strict).written))
 
 
+def _stage_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    written = stage.stage_csv_files(spark, args.source, args.lake, _SHEETS[args.table])
+    print(json.dumps({args.table: written}))
+
+
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     staging = args.staging or Lake(args.lake).staging
     print(json.dumps(curate.curate(spark, staging, args.lake, args.strict, args.id_type)))
@@ -123,12 +129,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     arguments = {
-        "source": {"help": "folder of workbooks, or a Parquet table that packs them"},
+        "source": {"help": "folder of uploaded files, or a Parquet table that packs them"},
         "lake": {"help": "root folder of the lake"},
         "zone": {"help": "folder for the job's tables and checkpoint"},
         "data_dir": {"help": "folder of export tables"},
         "statement": {"help": "SQL over transactions, items, products and daily"},
         "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "%(choices)s"},
+        "table": {"choices": list(_SHEETS), "help": "the staging table that the files are for"},
         "job": {"choices": list(_STREAMS)},
         "folders": {"nargs": "+", "help": "where files land; for match, tickets and then lines"},
         "year": {"type": int},
@@ -145,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = {
         _run: ("source lake --database --strict --stop-after", "stage, curate and report"),
         _stage: ("source lake --strict", "archive workbooks and write the staging tables"),
+        _stage_csv: ("source lake table", "archive CSV files and write one staging table"),
         _curate: ("lake --staging --strict --id-type", "publish the four processed tables"),
         _report: ("lake --database --id-type", "deliver the eight reports"),
         _sql: ("lake statement --database --id-type --output --rows", "run your own SQL"),
@@ -157,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave unset under spark-submit")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for action, (names, summary) in commands.items():
-        command = subparsers.add_parser(action.__name__.lstrip("_"), help=summary)
+        command = subparsers.add_parser(action.__name__[1:].replace("_", "-"), help=summary)
         command.set_defaults(action=action)
         for name in names.split():
             command.add_argument(name, **arguments[name])

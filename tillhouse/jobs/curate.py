@@ -12,7 +12,7 @@ from tillhouse.operators.daily import daily_summary
 from tillhouse.operators.enrichment import enrich_lines, enrich_tickets
 from tillhouse.operators.menu import product_totals, summarise_totals
 from tillhouse.operators.validation import require_sound_dates, usable_lines, usable_tickets
-from tillhouse.plans.parallel import run_together
+from tillhouse.plans.parallel import map_together, run_together
 from tillhouse.schemas import (
     DAILY,
     ITEMS,
@@ -22,6 +22,7 @@ from tillhouse.schemas import (
     PRODUCTS,
     TICKET_SHEET,
     TRANSACTIONS,
+    Table,
 )
 from tillhouse.sources.csv_tables import write_csv
 from tillhouse.sources.lake import Lake
@@ -49,21 +50,17 @@ def publish_products(zone: Zone, totals: DataFrame) -> None:
 def publish(zone: Zone, tickets: DataFrame, lines: DataFrame) -> None:
     """Replace all four processed tables."""
     run_together(
-        zone.spark,
-        {
-            "tickets": partial(publish_tickets, zone, tickets),
-            "lines": partial(publish_lines, zone, lines),
-        },
+        zone.spark, partial(publish_tickets, zone, tickets), partial(publish_lines, zone, lines)
     )
 
 
 def export(zone: Zone, folder: str) -> dict[str, int]:
     """Write each processed table as CSV under ``folder`` and return its number of rows."""
-    writes = {
-        table.name: partial(write_csv, zone.read(table), f"{folder}/{table.name}")
-        for table in PROCESSED_TABLES
-    }
-    return run_together(zone.spark, writes)
+
+    def write(table: Table) -> tuple[str, int]:
+        return table.name, write_csv(zone.read(table), f"{folder}/{table.name}")
+
+    return dict(map_together(zone.spark, write, PROCESSED_TABLES))
 
 
 def curate(

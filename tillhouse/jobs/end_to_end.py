@@ -10,7 +10,7 @@ from tillhouse.functions.numbers import row_count
 from tillhouse.jobs.curate import curate
 from tillhouse.jobs.report import deliver_reports
 from tillhouse.jobs.stage import stage_workbooks
-from tillhouse.plans.parallel import run_together
+from tillhouse.plans.parallel import map_together
 from tillhouse.sources.catalog import register
 from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.lake import Lake
@@ -47,7 +47,7 @@ def run_all(
 
     def report() -> dict[str, int]:
         delivered = deliver_reports(spark, database, lake.reports)
-        return run_together(spark, {name: rows.count for name, rows in delivered.items()})
+        return dict(map_together(spark, lambda name: (name, delivered[name].count()), delivered))
 
     work = {
         "stage": lambda: stage_workbooks(spark, source, target, strict).written,

@@ -7,32 +7,33 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.validation import rejected_lines, rejected_tickets
 from tillhouse.plans.parallel import run_together
-from tillhouse.schemas import LINE_SHEET, TICKET_SHEET, Table, as_text
+from tillhouse.schemas import LINE_SHEET, TICKET_SHEET, Sheet, Table, as_text
 from tillhouse.sources.csv_uploads import malformed_records
 from tillhouse.sources.zone import Zone
 
 REJECTED_TICKETS = Table(TICKET_SHEET.table, as_text([*TICKET_SHEET.columns, "reason"]))
 REJECTED_LINES = Table(LINE_SHEET.table, as_text([*LINE_SHEET.columns, "reason"]))
-MALFORMED_RECORDS = Table(
-    "malformed_records",
-    {"file_id": "bigint", "file_name": "string", "record_number": "int", "record": "string"},
-)
+
+
+def malformed_table(sheet: Sheet) -> Table:
+    """Where the CSV records of this sheet with a wrong number of fields are kept."""
+    columns = ("file_id", "file_name", "record_number", "record")
+    types = as_text(columns, file_id="bigint", record_number="int")
+    return Table(f"malformed_{sheet.table}", types)
 
 
 def quarantine_rejects(raw_tickets: DataFrame, raw_lines: DataFrame, quarantine: Zone) -> None:
     """Replace the quarantined tickets and lines."""
     run_together(
         quarantine.spark,
-        {
-            "tickets": partial(quarantine.publish, REJECTED_TICKETS, rejected_tickets(raw_tickets)),
-            "lines": partial(quarantine.publish, REJECTED_LINES, rejected_lines(raw_lines)),
-        },
+        partial(quarantine.publish, REJECTED_TICKETS, rejected_tickets(raw_tickets)),
+        partial(quarantine.publish, REJECTED_LINES, rejected_lines(raw_lines)),
     )
 
 
-def quarantine_malformed(csv_files: DataFrame, quarantine: Zone) -> None:
-    """Replace the quarantined CSV records, those with a wrong number of fields."""
-    quarantine.publish(MALFORMED_RECORDS, malformed_records(csv_files))
+def quarantine_malformed(csv_files: DataFrame, sheet: Sheet, quarantine: Zone) -> None:
+    """Replace the sheet's :func:`malformed_table`."""
+    quarantine.publish(malformed_table(sheet), malformed_records(csv_files, sheet.columns))
 
 
 def list_rejects(quarantine: Zone) -> DataFrame:

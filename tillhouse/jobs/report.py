@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators import reports
-from tillhouse.plans.parallel import run_together
+from tillhouse.plans.parallel import map_together
 from tillhouse.schemas import ITEMS, PROCESSED_TABLES, PRODUCTS, TRANSACTIONS, Table
 from tillhouse.sources.catalog import named_table, register
 from tillhouse.sources.zone import Zone
@@ -28,7 +28,9 @@ REPORTS = {
     "month": Report(TRANSACTIONS, reports.revenue_by_month, "month_name"),
     "payment": Report(TRANSACTIONS, reports.revenue_by_payment, "metodo_pago_clean"),
     "products": Report(ITEMS, reports.top_products, "producto", "unidades_vendidas"),
-    "menu_class": Report(PRODUCTS, reports.revenue_by_menu_class, "clasificacion_menu", "productos"),
+    "menu_class": Report(
+        PRODUCTS, reports.revenue_by_menu_class, "clasificacion_menu", "productos"
+    ),
     "daypart": Report(TRANSACTIONS, reports.revenue_by_daypart, "franja_horaria"),
     "weekday": Report(TRANSACTIONS, reports.revenue_by_weekday, "day_of_week"),
     "weekend": Report(TRANSACTIONS, reports.weekend_vs_weekday, "periodo"),
@@ -39,12 +41,12 @@ REPORTS = {
 def deliver_reports(spark: SparkSession, database: str, output: str) -> dict[str, DataFrame]:
     """Answer every report from the named tables, write it under ``output`` and return it."""
 
-    def deliver(name: str, report: Report) -> DataFrame:
-        rows = report.build(named_table(spark, database, report.table))
+    def deliver(name: str) -> tuple[str, DataFrame]:
+        rows = REPORTS[name].build(named_table(spark, database, REPORTS[name].table))
         rows.write.parquet(f"{output}/{name}", mode="overwrite")
-        return spark.read.schema(rows.schema).parquet(f"{output}/{name}")
+        return name, spark.read.schema(rows.schema).parquet(f"{output}/{name}")
 
-    return run_together(spark, {name: partial(deliver, name, REPORTS[name]) for name in REPORTS})
+    return dict(map_together(spark, deliver, REPORTS))
 
 
 def run_reports(

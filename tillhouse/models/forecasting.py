@@ -97,9 +97,8 @@ def forecast_product_demand(
     Most products sell too little to show a season of their own. So each section is forecast, and
     its forecast is divided among its products by their recent share of it.
     """
-    sales = checkpoint(
-        lines.groupBy("producto", F.coalesce("seccion", F.lit("")).alias("seccion"), "fecha").count()
-    )
+    section = F.coalesce("seccion", F.lit("")).alias("seccion")
+    sales = checkpoint(lines.groupBy("producto", section, "fecha").count())
     week = F.floor(F.datediff("fecha", F.lit(start)) / 7)
 
     def by_week(value: str) -> Column:

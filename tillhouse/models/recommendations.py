@@ -57,19 +57,17 @@ def recommend_products(
         .distinct(),
         "purchases",
     )
-    section = F.max_by("seccion", F.struct("weight", "seccion"))
+    section = F.concat_ws(":", F.lit("section"), F.max_by("seccion", F.struct("weight", "seccion")))
     products = checkpoint(
         purchases.groupBy("producto", "seccion")
         .agg(F.sum(recency_weight(today, half_life_days)).alias("weight"))
         .groupBy("producto")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.array(F.lit(_WHOLE_MENU), F.concat_ws(":", F.lit("section"), section)).alias("shelves"),
-        )
+        .agg(F.sum("weight").alias("weight"), F.array(F.lit(_WHOLE_MENU), section).alias("shelves"))
     )
 
     bought = purchases.groupBy("customer", "producto").agg(row_count().alias("times"))
     first, depth = F.col("first"), F.col("depth")
+    last = F.least(depth, first + _RANKS_PER_ROW - 1)
     wanted = (
         lookup_join(bought, products, "producto")
         .withColumn("shelf", F.explode("shelves"))
@@ -78,7 +76,7 @@ def recommend_products(
         # An account that buys everything looks far down a shelf, so its ranks are dealt out.
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
         .repartition("customer", "first")
-        .withColumn("rank", F.explode(F.sequence(first, F.least(depth, first + _RANKS_PER_ROW - 1))))
+        .withColumn("rank", F.explode(F.sequence(first, last)))
     )
     habit = F.when(F.col("shelf") == _WHOLE_MENU, 0).otherwise(F.col("times"))
     score = habit * F.col("shelf_share") + prior_purchases * F.col("menu_share")

@@ -11,7 +11,7 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.customers import known
 from tillhouse.operators.menu import on_menu
 from tillhouse.operators.reports import top
-from tillhouse.plans.parallel import run_together
+from tillhouse.plans.parallel import map_together
 from tillhouse.plans.scratch import checkpoint
 
 # The largest sections each get a dimension of the profile; any others share the first.
@@ -52,7 +52,8 @@ def customer_segments(
     if profiles.isEmpty():
         return profiles.select("customer", "line_count", F.lit(0).alias("segment"))
     kmeans = partial(KMeans, k=segments, featuresCol="profile", predictionCol="segment", tol=2e-3)
-    fits = {str(seed): partial(kmeans(seed=seed).fit, profiles) for seed in range(starts)}
-    models = run_together(lines.sparkSession, fits).values()
+    models = map_together(
+        lines.sparkSession, lambda seed: kmeans(seed=seed).fit(profiles), range(starts)
+    )
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).drop("profile")

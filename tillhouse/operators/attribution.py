@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.labels import PAYMENT_CLASSES
 from tillhouse.functions.numbers import money_sum, row_count
 from tillhouse.plans.joins import lookup_join
-from tillhouse.plans.ordered import ordered_scan
+from tillhouse.plans.ordered import WINDOW_ROWS, by_group_size, ordered_scan
 from tillhouse.plans.scratch import checkpoint
 from tillhouse.schemas import MONEY, MONEY_SUM
 
@@ -57,7 +57,8 @@ def _share_by_window(rows: DataFrame) -> DataFrame:
 
 def _share_across_tasks(rows: DataFrame) -> DataFrame:
     def with_ticket_sum(frame: DataFrame, value: str, name: str) -> DataFrame:
-        return lookup_join(frame, checkpoint(frame.groupBy("id").agg(F.sum(value).alias(name))), "id")
+        sums = frame.groupBy("id").agg(F.sum(value).alias(name))
+        return lookup_join(frame, checkpoint(sums), "id")
 
     shares = _with_whole_cents(with_ticket_sum(rows, "gross", "ticket_gross"))
     return ordered_scan(
@@ -68,7 +69,9 @@ def _share_across_tasks(rows: DataFrame) -> DataFrame:
     )
 
 
-def allocate_discounts(tickets: DataFrame, lines: DataFrame, window_rows: int = 10_000) -> DataFrame:
+def allocate_discounts(
+    tickets: DataFrame, lines: DataFrame, window_rows: int = WINDOW_ROWS
+) -> DataFrame:
     """Spread each ticket's discount over its products in proportion to their gross price.
 
     The export repeats the whole discount on every line; this counts it once. Shares are rounded
@@ -86,13 +89,7 @@ def allocate_discounts(tickets: DataFrame, lines: DataFrame, window_rows: int =
         .agg(money_sum("precio").alias("gross"))
         .where(F.col("gross") > 0)
     )
-    huge = checkpoint(products.groupBy("id").count().where(F.col("count") > window_rows))
-    if huge.isEmpty():
-        shares = _share_by_window(products)
-    else:
-        shares = _share_by_window(lookup_join(products, huge, "id", "anti")).unionByName(
-            _share_across_tasks(lookup_join(products, huge, "id", "semi"))
-        )
+    shares = by_group_size(products, "id", _share_by_window, _share_across_tasks, window_rows)
     extra_cent = F.col("place") <= F.col("discount_cents") - F.col("given")
     cents = (F.col("cents") + extra_cent.cast("int")).cast("decimal(20,0)")
     allocated = (cents / 100).cast(MONEY)

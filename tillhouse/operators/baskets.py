@@ -61,7 +61,7 @@ def _narrow_meetings(members: DataFrame) -> DataFrame:
 
 
 def _tiled_meetings(members: DataFrame, width: int) -> DataFrame:
-    """The same for baskets of any size: cut into blocks, any two of which meet in their own tile."""
+    """The same for baskets of any size: cut into blocks, any two of which meet in one tile."""
     blocks, block = F.col("blocks"), F.col("block")
     cut = checkpoint(
         lookup_join(members, checkpoint(_basket_sizes(members)), "id")
@@ -130,7 +130,7 @@ def basket_pairs(lines: DataFrame, min_baskets: int = 5, width: int = 32) -> Dat
     else:
         counts = _count_with_wide_baskets(members, min_baskets, width)
 
-    pairs = counts.where(F.col("baskets") >= min_baskets)
+    pairs = checkpoint(counts.where(F.col("baskets") >= min_baskets))
     described = products.select("code", F.struct("producto", "baskets"))
     for side in "ab":
         pairs = lookup_join(pairs, described.toDF(f"code_{side}", side), f"code_{side}")
@@ -177,12 +177,12 @@ def frequent_baskets(lines: DataFrame, min_baskets: int = 5, one_in: int = 2000)
         )
         levels.append(level)
         # A larger set needs two frequent sets that differ only in their last product.
-        forks = level.where(F.size("endings") > 1).select("stem", F.col("endings.code").alias("kept"))
+        forks = level.select("stem", F.col("endings.code").alias("kept")).where(F.size("kept") > 1)
         if forks.isEmpty():
             break
         open_sets = (
             lookup_join(grown.where(F.size("codes") > 1), forks, "stem")
-            .withColumn("codes", F.filter("codes", lambda code: F.array_contains("kept", code)))
+            .withColumn("codes", F.sort_array(F.array_intersect("kept", "codes")))
             .where(F.size("codes") > 1)
         )
 

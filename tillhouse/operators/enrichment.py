@@ -2,33 +2,34 @@
 
 Both are projections without a shuffle, for batches and streams alike. Only the listed columns
 are kept, which is what leaves operators, contacts, addresses and comments behind.
+
+Nearly every query starts here, and building these expressions takes longer than running a small
+one. So they are built once for each session.
 """
 
 from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import amount_or_zero, first_date, first_hour, trimmed
 from tillhouse.functions.dates import calendar_columns, month_name
 from tillhouse.functions.labels import daypart, payment_class
-from tillhouse.operators.validation import ROUNDING_LINE
+from tillhouse.operators.validation import is_rounding_line
 from tillhouse.schemas import ITEMS, TRANSACTIONS
 
 
-def _with_date_and_hour(rows: DataFrame) -> DataFrame:
+@lru_cache(maxsize=1)
+def _date_and_hour(_: SparkSession) -> dict[str, Column]:
     opened = F.col("fecha_ingreso")
-    return rows.withColumns({"fecha": first_date(opened), "hora": first_hour(opened)})
-
+    return {"fecha": first_date(opened), "hora": first_hour(opened)}
 
-def enrich_tickets(valid_tickets: DataFrame, extra: Sequence[Column | str] = ()) -> DataFrame:
-    """The ``transactions`` table: calendar, daypart, payment class and clean money.
 
-    A missing or impossible date or time becomes null and drops no ticket. ``extra`` adds columns
-    of the input, or expressions over them, for analyses that need more than is published.
-    """
+@lru_cache(maxsize=1)
+def _ticket_attributes(_: SparkSession) -> dict[str, Column]:
     date = F.col("fecha")
-    attributes = {
+    return {
         **calendar_columns(date),
         "month_name": month_name(date),
         "week": F.weekofyear(date),
@@ -36,8 +37,29 @@ def enrich_tickets(valid_tickets: DataFrame, extra: Sequence[Column | str] = ())
         "metodo_pago_clean": payment_class(F.col("metodo_pago")),
         **{name: amount_or_zero(F.col(name)) for name in ("descuento", "iva", "propina")},
     }
-    tickets = _with_date_and_hour(valid_tickets).withColumns(attributes)
-    return tickets.select(*TRANSACTIONS.columns, *extra)
+
+
+@lru_cache(maxsize=1)
+def _line_attributes(_: SparkSession) -> dict[str, Column]:
+    return {
+        **calendar_columns(F.col("fecha")),
+        **{name: trimmed(F.col(name)) for name in ("producto", "seccion")},
+        "descuento": amount_or_zero(F.col("descuento")),
+    }
+
+
+def enrich_tickets(valid_tickets: DataFrame, extra: Sequence[Column | str] = ()) -> DataFrame:
+    """The ``transactions`` table: calendar, daypart, payment class and clean money.
+
+    A missing or impossible date or time becomes null and drops no ticket. ``extra`` adds columns
+    of the input, or expressions over them, for analyses that need more than is published.
+    """
+    spark = valid_tickets.sparkSession
+    return (
+        valid_tickets.withColumns(_date_and_hour(spark))
+        .withColumns(_ticket_attributes(spark))
+        .select(*TRANSACTIONS.columns, *extra)
+    )
 
 
 def enrich_lines(valid_lines: DataFrame, extra: Sequence[Column | str] = ()) -> DataFrame:
@@ -46,18 +68,11 @@ def enrich_lines(valid_lines: DataFrame, extra: Sequence[Column | str] = ()) ->
     Rounding lines whose padding got them through validation are dropped here. ``extra`` is as
     for :func:`enrich_tickets`.
     """
-    product = trimmed(F.col("producto"))
-    # The substring test spares nearly every line a second trim.
-    is_rounding = F.col("producto").contains(ROUNDING_LINE) & (product == ROUNDING_LINE)
-    attributes = {
-        **calendar_columns(F.col("fecha")),
-        "producto": product,
-        "seccion": trimmed(F.col("seccion")),
-        "descuento": amount_or_zero(F.col("descuento")),
-    }
+    spark = valid_lines.sparkSession
     return (
-        _with_date_and_hour(valid_lines.where(~is_rounding))
-        .withColumns(attributes)
+        valid_lines.where(~is_rounding_line())
+        .withColumns(_date_and_hour(spark))
+        .withColumns(_line_attributes(spark))
         .withColumn("revenue", F.col("precio") - F.col("descuento"))
         .select(*ITEMS.columns, *extra)
     )

@@ -9,6 +9,7 @@ from tillhouse.operators.enrichment import dated
 from tillhouse.plans.joins import lookup_join, with_totals
 from tillhouse.plans.ordered import ordered_scan
 from tillhouse.plans.scratch import checkpoint
+from tillhouse.schemas import MONEY_SUM
 
 
 def product_abc(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
@@ -87,7 +88,9 @@ def price_history(lines: DataFrame) -> DataFrame:
     return runs.withColumn("previous_precio", before).drop("run")
 
 
-def price_elasticity(lines: DataFrame, min_months: int = 6, min_range_percent: int = 5) -> DataFrame:
+def price_elasticity(
+    lines: DataFrame, min_months: int = 6, min_range_percent: int = 5
+) -> DataFrame:
     """How each product's monthly share of the lines responds to its price.
 
     The elasticity is the slope of ln(share) on ln(price). Using shares takes out growth and
@@ -104,3 +107,46 @@ def price_elasticity(lines: DataFrame, min_months: int = 6, min_range_percent: i
         (F.max("precio") * 100 >= F.min("precio") * (100 + min_range_percent)).alias("varied"),
     )
     return fitted.where(F.col("varied") & (F.col("months") >= min_months)).drop("varied")
+
+
+def revenue_bridge(lines: DataFrame) -> DataFrame:
+    """Explain each section's change in gross sales from one year to the next.
+
+    For products sold in both years, ``volume`` is the change in units at last year's mean price,
+    in whole pesos, and ``price`` is the rest. With the products that were ``launched`` and
+    ``dropped``, the four add up exactly to ``gross`` less ``gross_before``.
+    """
+    sales = (
+        dated(lines)
+        .groupBy("year", "seccion", "producto")
+        .agg(row_count().alias("units"), F.sum("precio").alias("gross"))
+    )
+
+    def years_ago(age: int, measure: str) -> Column:
+        return F.max(F.when(F.col("age") == age, F.col(measure)))
+
+    compared = (
+        sales.withColumn("age", F.explode(F.lit([0, 1])))
+        .groupBy((F.col("year") + F.col("age")).alias("year"), "seccion", "producto")
+        .agg(
+            years_ago(1, "gross").alias("before"),
+            years_ago(0, "gross").alias("now"),
+            (ratio(years_ago(0, "units"), years_ago(1, "units")) - 1).alias("growth"),
+        )
+    )
+    before, now = F.col("before"), F.col("now")
+    volume = F.rint(before * F.col("growth")).cast(MONEY_SUM)
+    return (
+        compared.groupBy("year", "seccion")
+        .agg(
+            money_sum(before).alias("gross_before"),
+            money_sum(volume).alias("volume"),
+            money_sum(now - before - volume).alias("price"),
+            money_sum(F.when(before.isNull(), now)).alias("launched"),
+            money_sum(F.when(now.isNull(), -before)).alias("dropped"),
+            money_sum(now).alias("gross"),
+            (F.least(F.count(before), F.count(now)) > 0).alias("sold_in_both"),
+        )
+        .where("sold_in_both")
+        .drop("sold_in_both")
+    )

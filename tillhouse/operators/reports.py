@@ -19,7 +19,7 @@ def ranked(groups: DataFrame, measure: str, *names: str) -> DataFrame:
 
 
 def top(groups: DataFrame, count: int, measure: str, *names: str) -> DataFrame:
-    """The first ``count`` of :func:`ranked`. Each task keeps its own best; nothing is sorted whole."""
+    """The first ``count`` of :func:`ranked`. Each task keeps its best, so there is no full sort."""
     return ranked(groups, measure, *names).limit(count)
 
 

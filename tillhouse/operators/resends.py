@@ -4,6 +4,9 @@ The version with the latest ``exported_at``, then the greatest ``resend_id``, is
 even if it voids the ticket. Resends without an id say nothing and are ignored.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from tillhouse.functions.numbers import row_count
 from tillhouse.operators.enrichment import enrich_lines, enrich_tickets
 from tillhouse.operators.validation import usable_lines, usable_tickets
 from tillhouse.plans.joins import lookup_join
-from tillhouse.plans.ordered import ordered_scan
+from tillhouse.plans.ordered import WINDOW_ROWS, by_group_size, ordered_scan, window_scan
 
 _VERSION_ORDER = ("exported_at", "resend_id")
 
@@ -82,23 +85,32 @@ def latest_states(resends: DataFrame) -> DataFrame:
     )
 
 
-def version_history(resends: DataFrame) -> DataFrame:
-    """The resends that changed a ticket's total, tip or payment class, with when each held."""
-    state = F.struct(
-        amount(F.col("total")).alias("total"),
-        amount_or_zero(F.col("propina")).alias("propina"),
-        _payment(),
-    )
-    states = _identified(resends).select("id", *_VERSION_ORDER, state.alias("state"))
-    compared = ordered_scan(states, _VERSION_ORDER, ["id"], previous={"before": "state"})
+def _versions(scan: Callable[..., DataFrame], states: DataFrame) -> DataFrame:
+    compared = scan(states, _VERSION_ORDER, ["id"], previous={"before": "state"})
     changes = compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
-    versions = ordered_scan(
+    return scan(
         changes,
         _VERSION_ORDER,
         ["id"],
         running={"version": F.lit(1)},
         following={"valid_to": "exported_at"},
     )
+
+
+def version_history(resends: DataFrame, window_rows: int = WINDOW_ROWS) -> DataFrame:
+    """The resends that changed a ticket's total, tip or payment class, with when each held.
+
+    An id with more than ``window_rows`` resends gets the same result from several tasks.
+    """
+    state = F.struct(
+        amount(F.col("total")).alias("total"),
+        amount_or_zero(F.col("propina")).alias("propina"),
+        _payment(),
+    )
+    states = _identified(resends).select("id", *_VERSION_ORDER, state.alias("state"))
+    versions = by_group_size(
+        states, "id", partial(_versions, window_scan), partial(_versions, ordered_scan), window_rows
+    )
     return versions.select(
         "id",
         F.col("version").cast("int"),

@@ -31,8 +31,8 @@ def near_matches(rows: DataFrame, text: str) -> DataFrame:
             F.xxhash64(value).alias("form"),
         )
     )
-    sides = keys.toDF("key", "form_a"), keys.toDF("key", "form_b").hint("merge")
-    matches = sides[0].join(sides[1], "key").select("form_a", "form_b").distinct()
+    met = keys.toDF("key", "form_a").join(keys.toDF("key", "form_b").hint("merge"), "key")
+    matches = checkpoint(met.select("form_a", "form_b").distinct())
     hashed = rows.withColumn("form", F.xxhash64(value))
     for side in "ab":
         renamed = hashed.toDF(*(f"{name}_{side}" for name in hashed.columns))

@@ -104,13 +104,12 @@ def open_orders_peak(tickets: DataFrame) -> DataFrame:
     next_day = day + DAY_MINUTES
 
     def step(midnight: Column, at: Column, change: int) -> Column:
-        return F.struct(
-            midnight.alias("midnight"), (at - midnight).alias("minute"), F.lit(change).alias("change")
-        )
+        minute = (at - midnight).alias("minute")
+        return F.struct(midnight.alias("midnight"), minute, F.lit(change).alias("change"))
 
-    first_day = [step(day, opened, 1), step(day, F.least(closed, next_day), -1)]
-    second_day = [step(next_day, next_day, 1), step(next_day, closed, -1)]
-    steps = F.when(closed > next_day, F.array(*first_day, *second_day)).otherwise(F.array(*first_day))
+    today = [step(day, opened, 1), step(day, F.least(closed, next_day), -1)]
+    tomorrow = [step(next_day, next_day, 1), step(next_day, closed, -1)]
+    steps = F.when(closed > next_day, F.array(*today, *tomorrow)).otherwise(F.array(*today))
     changes = (
         tickets.select(_minute("opened_at").alias("opened"), _minute("closed_at").alias("closed"))
         .select(F.inline(F.when(lasted.between(1, DAY_MINUTES), steps)))

@@ -39,6 +39,13 @@ def parse_money(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, amount(F.col(column).cast("string")))
 
 
+def is_rounding_line() -> Column:
+    """Whether a line's product is the cash-rounding entry, with or without padding."""
+    product = F.col("producto")
+    # The substring test spares nearly every line the trimming.
+    return product.contains(ROUNDING_LINE) & (trimmed(product) == ROUNDING_LINE)
+
+
 def without_rounding_lines(lines: DataFrame) -> DataFrame:
     """Drop the lines whose product is exactly the cash-rounding entry."""
     return lines.where(~F.col("producto").eqNullSafe(ROUNDING_LINE))
@@ -107,7 +114,7 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
         F.when(F.col("producto").isNull(), "missing_product")
         .when(F.col("precio").isNull(), "missing_price")
         .when(amount(F.col("precio")).isNull(), "bad_price")
-        .when(trimmed(F.col("producto")) == ROUNDING_LINE, "rounding_line")
+        .when(is_rounding_line(), "rounding_line")
     )
     return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
@@ -125,8 +132,8 @@ def date_problems(valid_tickets: DataFrame, valid_lines: DataFrame) -> DataFrame
     )
 
     def failing(rows: DataFrame, source: str, problem: Column) -> DataFrame:
-        labelled = rows.select(F.lit(source).alias("source"), "id", opened, problem.alias("problem"))
-        return labelled.where(F.col("problem").isNotNull())
+        judged = rows.select(F.lit(source).alias("source"), "id", opened, problem.alias("problem"))
+        return judged.where(F.col("problem").isNotNull())
 
     tickets = failing(valid_tickets, TICKET_SHEET.table, impossible.when(~has_date, "no_date"))
     return tickets.unionByName(failing(valid_lines, LINE_SHEET.table, impossible))

@@ -1,37 +1,64 @@
 """Running sums and neighbouring rows in groups that may be too large for one task.
 
 A plain window sorts each group in a single task, and a window without groups does so with the
-whole table. Here the sorted rows are cut into ranges of similar size, each range is scanned on
-its own, and only a group that crosses a cut receives a carry from the ranges beside it.
+whole table. :func:`ordered_scan` instead cuts the sorted rows into ranges of similar size and
+scans each on its own; only a group that crosses a cut receives a carry from the ranges beside it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.plans.joins import lookup_join
 from tillhouse.plans.scratch import checkpoint
 
+# The most rows of one group that are left to a plain window.
+WINDOW_ROWS = 100_000
 
-def ordered_scan(
+Values = Mapping[str, Column | str]
+_NO_VALUES: Values = MappingProxyType({})
+
+
+def window_scan(
     rows: DataFrame,
     order_by: Sequence[Column | str],
-    partition_by: Sequence[str] = (),
+    partition_by: Sequence[str],
     *,
-    running: Mapping[str, Column | str] | None = None,
-    previous: Mapping[str, Column | str] | None = None,
-    following: Mapping[str, Column | str] | None = None,
+    running: Values = _NO_VALUES,
+    previous: Values = _NO_VALUES,
+    following: Values = _NO_VALUES,
 ) -> DataFrame:
-    """Add window columns to ``rows``; each mapping goes from a new column's name to a value.
+    """Add window columns to groups of bounded size. Each mapping goes from a name to a value.
 
     ``running`` gives the sum of a non-null value up to and including the row, ``previous`` the
     value in the row before and ``following`` the value in the row after. ``order_by`` is
     ascending with nulls first, and should tell all rows of a group apart.
     """
-    running, previous, following = running or {}, previous or {}, following or {}
+    window = Window.partitionBy(*partition_by).orderBy(*order_by)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns(
+        {name: F.sum(value).over(so_far) for name, value in running.items()}
+        | {name: F.lag(value).over(window) for name, value in previous.items()}
+        | {name: F.lead(value).over(window) for name, value in following.items()}
+    )
+
+
+def ordered_scan(
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    partition_by: Sequence[str] = (),
+    *,
+    running: Values = _NO_VALUES,
+    previous: Values = _NO_VALUES,
+    following: Values = _NO_VALUES,
+) -> DataFrame:
+    """What :func:`window_scan` gives, for groups of any size or for the table as a whole."""
     order = [f"_order{index}" for index in range(len(order_by))]
+    piece = [*partition_by, "_range"]
     # The cuts come from a sample, so the checkpoint also fixes them for both readers below.
     ranged = checkpoint(
         rows.select("*", *order_by)
@@ -39,41 +66,63 @@ def ordered_scan(
         .repartitionByRange(*partition_by, *order)
         .withColumn("_range", F.spark_partition_id())
     )
+    first, last = F.col("_before").isNull(), F.col("_after").isNull()
 
+    # A group has one piece for each range that it touches, and at most two pieces in a range
+    # belong to a group that crosses a cut. So this window and the broadcast below are bounded by
+    # the number of shuffle partitions.
     position = F.struct(*order)
-    pieces = ranged.groupBy(*partition_by, "_range").agg(
-        *(F.sum(value).alias(name) for name, value in running.items()),
-        *(F.max_by(value, position).alias(name) for name, value in previous.items()),
-        *(F.min_by(value, position).alias(name) for name, value in following.items()),
+    pieces = window_scan(
+        ranged.groupBy(*piece).agg(
+            F.struct(
+                *(F.sum(value).alias(name) for name, value in running.items()),
+                *(F.max_by(value, position).alias(name) for name, value in previous.items()),
+                *(F.min_by(value, position).alias(name) for name, value in following.items()),
+            ).alias("_own")
+        ),
+        ["_range"],
+        partition_by,
+        running={name: f"_own.{name}" for name in running},
+        previous={"_before": "_range", **{name: f"_own.{name}" for name in previous}},
+        following={"_after": "_range", **{name: f"_own.{name}" for name in following}},
     )
-    # A group has one piece for each range that it touches, and at most two pieces in a range
-    # belong to a group that crosses a cut. So this window and the broadcast are bounded by the
-    # number of shuffle partitions.
-    across = Window.partitionBy(*partition_by).orderBy("_range")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    crosses = F.coalesce(F.lag("_range").over(across), F.lead("_range").over(across)).isNotNull()
-    carry = F.struct(
-        *(F.sum(name).over(earlier).alias(name) for name in running),
-        *(F.lag(name).over(across).alias(name) for name in previous),
-        *(F.lead(name).over(across).alias(name) for name in following),
+    earlier = ((F.col(name) - F.col(f"_own.{name}")).alias(name) for name in running)
+    carries = pieces.where(~(first & last)).select(
+        F.struct(*piece).alias("_piece"), F.struct(*earlier, *previous, *following).alias("_carry")
     )
-    keys = [*partition_by, "_range"]
-    carries = pieces.select(
-        F.struct(*keys).alias("_piece"), F.when(crosses, carry).alias("_carry")
-    ).where(F.col("_carry").isNotNull())
-
-    within = Window.partitionBy(*keys).orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = F.col("_carry")
-    columns = {
-        name: F.sum(value).over(so_far) + F.coalesce(carried[name], F.lit(0))
-        for name, value in running.items()
-    }
-    for neighbour, values in ((F.lag, previous), (F.lead, following)):
-        at_cut = neighbour("_range").over(within).isNull()
-        for name, value in values.items():
-            columns[name] = F.when(at_cut, carried[name]).otherwise(neighbour(value).over(within))
-    same_piece = reduce(and_, (F.col(key).eqNullSafe(F.col("_piece")[key]) for key in keys))
-    return ranged.join(F.broadcast(carries), same_piece, "left").select(
-        *rows.columns, *(value.alias(name) for name, value in columns.items())
+
+    scanned = window_scan(
+        ranged,
+        order,
+        piece,
+        running=running,
+        previous={"_before": "_range", **previous},
+        following={"_after": "_range", **following},
+    )
+    same_piece = reduce(and_, (F.col(key).eqNullSafe(F.col("_piece")[key]) for key in piece))
+    carry = F.col("_carry")
+    return scanned.join(F.broadcast(carries), same_piece, "left").select(
+        *rows.columns,
+        *((F.col(name) + F.coalesce(carry[name], F.lit(0))).alias(name) for name in running),
+        *(F.when(first, carry[name]).otherwise(F.col(name)).alias(name) for name in previous),
+        *(F.when(last, carry[name]).otherwise(F.col(name)).alias(name) for name in following),
     )
+
+
+def by_group_size(
+    rows: DataFrame,
+    key: str,
+    small: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+    window_rows: int = WINDOW_ROWS,
+) -> DataFrame:
+    """Apply ``small`` to the groups of at most ``window_rows`` rows and ``large`` to any others.
+
+    Where nearly all groups are tiny, only the exceptions pay for being spread over tasks. ``rows``
+    is read more than once, so pass a scan or a checkpoint.
+    """
+    oversized = checkpoint(rows.groupBy(key).count().where(F.col("count") > window_rows))
+    if oversized.isEmpty():
+        return small(rows)
+    ordinary = small(lookup_join(rows, oversized, key, "anti"))
+    return ordinary.unionByName(large(lookup_join(rows, oversized, key, "semi")))

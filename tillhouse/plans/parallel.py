@@ -1,35 +1,40 @@
 """Keep the cluster busy when a single job or a single scan would not."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def run_together(
-    spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
-) -> dict[str, Result]:
-    """Submit independent Spark actions at once and return their results by name.
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark actions at once and return their results in order.
 
     All actions have ended when this returns or raises, and any failure is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
-            for name, action in actions.items()
-        }
-    return {name: future.result() for name, future in futures.items()}
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def map_together(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """:func:`run_together` for one action on each of a few items, such as the tables of a zone."""
+    return run_together(spark, *(partial(action, item) for item in items))
+
+
+def spread(scan: DataFrame, waves: int = 1) -> DataFrame:
     """Deal the rows of a small file scan out to all cores, ahead of costly work on each row.
 
-    A scan that already has a partition for every core is returned as it is, so large inputs are
-    never shuffled for this.
+    A scan that already keeps every core busy for so many ``waves`` of tasks is returned as it is,
+    so large inputs are never shuffled for this. Uneven work needs several waves to even out.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    splits = scan.rdd.getNumPartitions()
+    return scan.repartition(cores * min(splits, waves)) if 0 < splits < cores * waves else scan

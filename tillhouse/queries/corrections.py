@@ -31,14 +31,16 @@ merged_tickets AS (
 merged_lines AS (
     SELECT * FROM pos_lines ANTI JOIN newest USING (id)
     UNION ALL BY NAME
-    SELECT resent.* REPLACE (newest.id AS id) FROM pos_line_resends resent JOIN newest USING (resend_id)),
+    SELECT resent.* REPLACE (newest.id AS id)
+    FROM pos_line_resends resent JOIN newest USING (resend_id)),
 corrected_tickets AS ({tickets_sql("merged_tickets")}),
 corrected_items AS ({lines_sql("merged_lines")})
 """
 
 
 def _resent_baskets(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_export(spark, data_dir, name) for name in ("pos_ticket_resends", "pos_line_resends")]
+    tables = ("pos_ticket_resends", "pos_line_resends")
+    return [read_export(spark, data_dir, table) for table in tables]
 
 
 def upsert_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,9 @@ SELECT refreshed.* EXCLUDE (menu), products.clasificacion_menu AS previous_class
 FROM ({products_sql("corrected_items")}) refreshed LEFT JOIN products USING (producto, seccion)"""
 
 
-def backfill_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 3) -> DataFrame:
+def backfill_month(
+    spark: SparkSession, data_dir: str, year: int = 2024, month: int = 3
+) -> DataFrame:
     """Each stored month's tickets and revenue, before and after one month was rebuilt."""
     zone = fresh_zone(spark)
 
@@ -126,7 +130,8 @@ FROM (
     SELECT year, month, total AS first_total,
         if(year = 2024 AND month = 3, NULL, total) AS final_total
     FROM transactions
-    UNION ALL SELECT year, month, NULL, total FROM corrected_tickets WHERE year = 2024 AND month = 3)
+    UNION ALL
+    SELECT year, month, NULL, total FROM corrected_tickets WHERE year = 2024 AND month = 3)
 GROUP BY 1, 2"""
 
 
@@ -145,7 +150,8 @@ WITH states AS (
 changes AS (
     SELECT * FROM states
     QUALIFY (total, propina, metodo_pago_clean) IS DISTINCT FROM
-        lag((total, propina, metodo_pago_clean)) OVER (PARTITION BY id ORDER BY exported_at, resend_id))
+        lag((total, propina, metodo_pago_clean))
+        OVER (PARTITION BY id ORDER BY exported_at, resend_id))
 SELECT id, (row_number() OVER life)::INT AS version, resend_id, total, propina, metodo_pago_clean,
     exported_at AS valid_from, lead(exported_at) OVER life AS valid_to
 FROM changes WINDOW life AS (PARTITION BY id ORDER BY exported_at, resend_id)"""

@@ -8,7 +8,7 @@ from tillhouse.jobs import stage
 from tillhouse.jobs.quarantine import quarantine_malformed
 from tillhouse.operators.profiling import infer_types
 from tillhouse.plans.parallel import run_together, spread
-from tillhouse.queries.inputs import ID_TYPE, amount_sql, fresh_lake, fresh_zone
+from tillhouse.queries.inputs import amount_sql, fresh_lake, fresh_zone
 from tillhouse.schemas import (
     EXPENSE_SHEET,
     ITEM_COUNT_SHEET,
@@ -22,17 +22,17 @@ from tillhouse.sources.exports import read_export
 
 
 def _files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spread(read_export(spark, data_dir, table).drop("arrived_at"))
+    return uploads.for_decoding(read_export(spark, data_dir, table))
 
 
 def archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every uploaded file byte for byte, and list what the archive holds."""
     raw_zone = fresh_lake(spark).raw
-    writes = {
-        kind: partial(uploads.archive, read_export(spark, data_dir, table), kind, raw_zone)
-        for kind, table in (("xlsx", "pos_workbooks"), ("csv", "pos_csv_files"))
-    }
-    run_together(spark, writes)
+    writes = (
+        partial(uploads.archive, read_export(spark, data_dir, table), file_format, raw_zone)
+        for file_format, table in (("xlsx", "pos_workbooks"), ("csv", "pos_csv_files"))
+    )
+    run_together(spark, *writes)
     return uploads.archive_listing(spark, raw_zone)
 
 
@@ -57,7 +57,7 @@ def workbook_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets of all uploaded CSV files. Malformed records are set aside."""
     files = _files(spark, data_dir, "pos_csv_files")
-    quarantine_malformed(files, fresh_zone(spark))
+    quarantine_malformed(files, TICKET_SHEET, fresh_zone(spark))
     return csv_uploads.ticket_records(files)
 
 
@@ -67,15 +67,16 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(records, TICKET_COLUMNS)
 
 
-def _staged_unchanged(rows: DataFrame, sheet: Sheet) -> DataFrame:
+def _through_staging(rows: DataFrame, sheet: Sheet) -> DataFrame:
     staging = fresh_lake(rows.sparkSession).staging
-    stage.stage_sheet(rows, sheet, staging)
-    return stage.read_staged(rows.sparkSession, staging, sheet, **dict(rows.dtypes))
+    stage.stage_tables({sheet: rows}, staging)
+    types = dict(rows.dtypes, total=MONEY)
+    return stage.read_staged(rows.sparkSession, staging, sheet, **types)
 
 
 def stage_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the tills' item counts in staging under their own headings, and read them back."""
-    return _staged_unchanged(read_export(spark, data_dir, "pos_item_counts"), ITEM_COUNT_SHEET)
+    return _through_staging(read_export(spark, data_dir, "pos_item_counts"), ITEM_COUNT_SHEET)
 
 
 STAGED_ITEM_COUNTS_SQL = """
@@ -84,7 +85,7 @@ SELECT * REPLACE (nullif(seccion, '') AS seccion, nullif(item, '') AS item) FROM
 
 def stage_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the expenses in staging under their own headings, and read them back."""
-    return _staged_unchanged(read_export(spark, data_dir, "pos_expenses"), EXPENSE_SHEET)
+    return _through_staging(read_export(spark, data_dir, "pos_expenses"), EXPENSE_SHEET)
 
 
 STAGED_EXPENSES_SQL = "SELECT nullif(item, '') AS item, total FROM pos_expenses"
@@ -92,9 +93,7 @@ STAGED_EXPENSES_SQL = "SELECT nullif(item, '') AS item, total FROM pos_expenses"
 
 def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the tickets with a usable total in staging, and read them back."""
-    staging = fresh_lake(spark).staging
-    stage.stage_sales(read_export(spark, data_dir, "pos_tickets"), None, staging)
-    return stage.read_staged(spark, staging, TICKET_SHEET, id=ID_TYPE, total=MONEY)
+    return _through_staging(spread(read_export(spark, data_dir, "pos_tickets")), TICKET_SHEET)
 
 
 _TYPED_CELLS_SQL = {"id": "id", "total": amount_sql("total")}

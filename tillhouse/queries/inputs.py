@@ -63,7 +63,8 @@ def date_sql(cell: str) -> str:
 
 def time_sql(cell: str) -> str:
     first = rf"regexp_extract({cell}, '\d\d:\d\d')"
-    return rf"if(regexp_full_match({first}, '([01]\d|2[0-3]):[0-5]\d'), TRY_CAST({first} AS TIME), NULL)"
+    possible = rf"regexp_full_match({first}, '([01]\d|2[0-3]):[0-5]\d')"
+    return f"if({possible}, TRY_CAST({first} AS TIME), NULL)"
 
 
 def trimmed_sql(cell: str) -> str:

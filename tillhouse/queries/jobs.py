@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import audit, curate, end_to_end, report, stage
 from tillhouse.operators.reports import ticket_figures
-from tillhouse.plans.parallel import run_together
+from tillhouse.plans.parallel import run_together, spread
 from tillhouse.queries import reports
 from tillhouse.queries.inputs import (
     ID_TYPE,
@@ -20,7 +20,7 @@ from tillhouse.queries.inputs import (
     tickets,
 )
 from tillhouse.queries.processed import ENRICHED_ITEMS_SQL, ENRICHED_TRANSACTIONS_SQL
-from tillhouse.schemas import ITEMS, PRODUCTS, TRANSACTIONS
+from tillhouse.schemas import ITEMS, LINE_SHEET, MONEY, PRODUCTS, TICKET_SHEET, TRANSACTIONS
 from tillhouse.sources import catalog
 from tillhouse.sources.csv_tables import read_csv, write_csv
 from tillhouse.sources.exports import export_path, read_export
@@ -40,11 +40,19 @@ def job_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.staging_totals(spark, lake.staging, staged)
 
 
+def job_stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the extract job on the tickets uploaded as CSV; return the staged tickets."""
+    lake = fresh_lake(spark)
+    stage.stage_csv_files(spark, export_path(data_dir, "pos_csv_files"), lake.root, TICKET_SHEET)
+    return stage.read_staged(spark, lake.staging, TICKET_SHEET, total=MONEY)
+
+
 def job_curate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage tickets and lines and run the transform job; return the control totals of its tables."""
+    """Stage tickets and lines and run the transform job; return its tables' control totals."""
     lake = fresh_lake(spark)
-    raw = (read_export(spark, data_dir, table) for table in ("pos_tickets", "pos_lines"))
-    stage.stage_sales(*raw, lake.staging)
+    raw = {TICKET_SHEET: "pos_tickets", LINE_SHEET: "pos_lines"}
+    sheets = {sheet: spread(read_export(spark, data_dir, table)) for sheet, table in raw.items()}
+    stage.stage_tables(sheets, lake.staging)
     curate.curate(spark, lake.staging, lake.root, id_type=ID_TYPE)
     return audit.processed_totals(Zone(spark, lake.processed, ID_TYPE), lake.exports)
 
@@ -118,10 +126,8 @@ def publish_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     zone, database = fresh_zone(spark), fresh_database()
     run_together(
         spark,
-        {
-            "tickets": partial(zone.publish, TRANSACTIONS, tickets(spark, data_dir)),
-            "lines": partial(zone.publish, ITEMS, lines(spark, data_dir)),
-        },
+        partial(zone.publish, TRANSACTIONS, tickets(spark, data_dir)),
+        partial(zone.publish, ITEMS, lines(spark, data_dir)),
     )
     catalog.register(zone, database, (TRANSACTIONS, ITEMS))
     return audit.month_totals(spark, database)
@@ -167,7 +173,9 @@ LEFT JOIN (
 ) AS stars USING (year, month)"""
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = STAR_SALES_STATEMENT) -> DataFrame:
+def adhoc_sql(
+    spark: SparkSession, data_dir: str, statement: str = STAR_SALES_STATEMENT
+) -> DataFrame:
     """Publish and register the four processed tables, and run ``statement`` on them."""
     database = fresh_database()
     catalog.register(_published(spark, data_dir), database)

@@ -96,7 +96,8 @@ FROM products"""
 def menu_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's menu class beside the two figures that decide it."""
     classed = menu.classify(menu.product_sales(lines(spark, data_dir)))
-    return classed.select(*menu.PRODUCT_KEY, "menu_mix_pct", "precio_promedio", "clasificacion_menu")
+    figures = ("menu_mix_pct", "precio_promedio", "clasificacion_menu")
+    return classed.select(*menu.PRODUCT_KEY, *figures)
 
 
 MENU_CLASS_SQL = f"""{WITH_INPUTS_SQL}

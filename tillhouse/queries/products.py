@@ -42,7 +42,8 @@ SELECT producto, seccion, ingresos, position, through / nullif(earned, 0) AS cum
     CASE WHEN ingresos <= 0 THEN 'C' WHEN (through - ingresos) * 100 < earned * 80 THEN 'A'
         WHEN (through - ingresos) * 100 < earned * 95 THEN 'B' ELSE 'C' END AS abc
 FROM (
-    SELECT *, row_number() OVER best_first AS position, sum(greatest(ingresos, 0)) OVER () AS earned,
+    SELECT *, row_number() OVER best_first AS position,
+        sum(greatest(ingresos, 0)) OVER () AS earned,
         sum(greatest(ingresos, 0)) OVER best_first AS through
     FROM (SELECT producto, seccion, sum(revenue) AS ingresos FROM items GROUP BY 1, 2)
     WINDOW best_first AS (ORDER BY ingresos DESC, producto, seccion))"""
@@ -98,7 +99,29 @@ SELECT producto, count(*)::INT AS months, count(DISTINCT precio)::INT AS prices,
 FROM (
     SELECT *, n / sum(n) OVER (PARTITION BY period) AS share
     FROM ({_usual_prices_sql("last_day(fecha)")}))
-GROUP BY 1 HAVING count(*) >= 6 AND max(precio)::DECIMAL(28,2) >= min(precio)::DECIMAL(28,2) * 1.05"""
+GROUP BY 1
+HAVING count(*) >= 6 AND max(precio)::DECIMAL(28,2) >= min(precio)::DECIMAL(28,2) * 1.05"""
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each section's growth from year to year, split into volume, price and menu changes."""
+    return products.revenue_bridge(lines(spark, data_dir))
+
+
+REVENUE_BRIDGE_SQL = f"""{WITH_INPUTS_SQL},
+sales AS (
+    SELECT year, [seccion, producto] AS product, count(*) AS units, sum(precio) AS gross
+    FROM items WHERE fecha IS NOT NULL GROUP BY 1, 2),
+compared AS (
+    SELECT year, product[1] AS seccion, earlier.gross AS before, this.gross AS now,
+        round_even(before * (this.units / earlier.units - 1), 0)::DECIMAL(28,2) AS by_volume
+    FROM sales this FULL JOIN (SELECT * REPLACE (year + 1 AS year) FROM sales) earlier
+        USING (year, product))
+SELECT year, seccion, sum(before) AS gross_before, coalesce(sum(by_volume), 0) AS volume,
+    coalesce(sum(now - before - by_volume), 0) AS price,
+    sum(if(before IS NULL, now, 0)) AS launched,
+    sum(if(now IS NULL, -before, 0)) AS dropped, sum(now) AS gross
+FROM compared GROUP BY 1, 2 HAVING gross_before IS NOT NULL AND gross IS NOT NULL"""
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +176,7 @@ SECTION_REVENUE_BY_PAYMENT_SQL = f"""{WITH_INPUTS_SQL}
 SELECT seccion, coalesce(payment, 'Sin ticket') AS metodo_pago_clean, count(*) AS unidades,
     sum(revenue) AS ingresos, count(DISTINCT id) AS tickets
 FROM items LEFT JOIN (
-    SELECT id, if(count(DISTINCT metodo_pago_clean) = 1, min(metodo_pago_clean), 'Ambiguo') AS payment
+    SELECT id,
+        if(count(DISTINCT metodo_pago_clean) = 1, min(metodo_pago_clean), 'Ambiguo') AS payment
     FROM transactions GROUP BY 1) USING (id)
 GROUP BY 1, 2"""

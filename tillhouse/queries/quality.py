@@ -153,7 +153,9 @@ SELECT id,
     lines_gross - subtotal AS difference
 FROM (
     SELECT id, count(*) AS n, max({amount_sql("subtotal")}) AS subtotal FROM transactions GROUP BY 1
-) t FULL JOIN (SELECT id, count(*) AS n, sum(precio) AS lines_gross FROM items GROUP BY 1) l USING (id)
+) t FULL JOIN (
+    SELECT id, count(*) AS n, sum(precio) AS lines_gross FROM items GROUP BY 1
+) l USING (id)
 WHERE id IS NOT NULL AND status IS NOT NULL"""
 
 

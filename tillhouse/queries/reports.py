@@ -106,7 +106,8 @@ def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 HEADLINE_KPIS_SQL = f"""{WITH_INPUTS_SQL}
 SELECT takings.*, payment.metodo_pago_clean AS metodo_pago_lider, payment.pct_transacciones,
     daypart.franja_horaria AS franja_top, best.producto AS producto_top, best.seccion AS seccion_top
-FROM (SELECT sum(total) AS ingresos_totales, avg(total) AS ticket_promedio FROM transactions) takings
+FROM (
+    SELECT sum(total) AS ingresos_totales, avg(total) AS ticket_promedio FROM transactions) takings
 LEFT JOIN ({REVENUE_BY_PAYMENT_SQL} LIMIT 1) payment ON true
 LEFT JOIN ({REVENUE_BY_DAYPART_SQL} LIMIT 1) daypart ON true
 LEFT JOIN (SELECT * FROM ({TOP_PRODUCTS_SQL}) ORDER BY 3 DESC, 1, 2 LIMIT 1) best ON true"""

@@ -53,7 +53,8 @@ def rename_positional(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HEADED_ITEM_COUNTS_SQL = """
-SELECT * FROM pos_item_counts AS sheet("Sección", "Ítem", "Cantidad", "N° de transacciones", "Total")
+SELECT *
+FROM pos_item_counts AS sheet("Sección", "Ítem", "Cantidad", "N° de transacciones", "Total")
 """
 
 
@@ -105,7 +106,8 @@ TOTAL_AMOUNTS_SQL = f"SELECT id, total, {amount_sql('total')} AS amount FROM pos
 
 def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's tip as money, 0 where it is no amount."""
-    return _of_ticket_cell(spark, data_dir, "propina", amount=cells.amount_or_zero(F.col("propina")))
+    tip = cells.amount_or_zero(F.col("propina"))
+    return _of_ticket_cell(spark, data_dir, "propina", amount=tip)
 
 
 TIP_AMOUNTS_SQL = f"""

@@ -34,7 +34,8 @@ ledger AS (
 SELECT this.*, this.ingresos / nullif(last_month.ingresos, 0) AS vs_previous_month,
     this.ingresos / nullif(last_year.ingresos, 0) AS vs_previous_year
 FROM ledger this
-LEFT JOIN ledger last_month ON last_month.year * 12 + last_month.month + 1 = this.year * 12 + this.month
+LEFT JOIN ledger last_month
+    ON last_month.year * 12 + last_month.month + 1 = this.year * 12 + this.month
 LEFT JOIN ledger last_year ON last_year.year + 1 = this.year AND last_year.month = this.month"""
 
 
@@ -107,13 +108,15 @@ def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_REVENUE_ANOMALIES_SQL = f"""{WITH_INPUTS_SQL}
-SELECT *, CASE WHEN coalesce(baseline, 0) = 0 THEN 'unknown' WHEN ingresos >= 2 * baseline THEN 'high'
+SELECT *, CASE WHEN coalesce(baseline, 0) = 0 THEN 'unknown'
+    WHEN ingresos >= 2 * baseline THEN 'high'
     WHEN ingresos <= baseline / 2 THEN 'low' ELSE 'normal' END AS flag
 FROM (
     SELECT this.fecha, this.ingresos, count(earlier.fecha)::INT AS history_days,
         if(history_days >= 4, median(earlier.ingresos::DOUBLE), NULL) AS baseline
     FROM days this LEFT JOIN days earlier
-        ON isodow(this.fecha) = isodow(earlier.fecha) AND this.fecha - earlier.fecha BETWEEN 7 AND 56
+        ON isodow(this.fecha) = isodow(earlier.fecha)
+        AND this.fecha - earlier.fecha BETWEEN 7 AND 56
     GROUP BY 1, 2)"""
 
 
@@ -146,7 +149,8 @@ FROM (
     SELECT tipo_venta, franja_horaria, count(*) AS tickets, count(lasted) AS timed,
         avg(lasted) AS mean_minutes, list(lasted ORDER BY lasted) AS sorted
     FROM (
-        SELECT *, if(closed_at >= opened_at, date_diff('minute', opened_at, closed_at), NULL) AS lasted
+        SELECT *,
+            if(closed_at >= opened_at, date_diff('minute', opened_at, closed_at), NULL) AS lasted
         FROM transactions)
     GROUP BY 1, 2)"""
 

@@ -43,10 +43,10 @@ def text_records(
     missing: Sequence[str] = MISSING_MARKERS,
 ) -> DataFrame:
     """``file_id`` and the fields, by position, of every record with one field for each column."""
-    markers = [F.lit(marker) for marker in missing]
+    markers = F.lit(list(missing))
 
     def present(name: str) -> Column:
-        return F.when(~F.col(name).isin(markers), F.col(name)).alias(name)
+        return F.when(~F.array_contains(markers, F.col(name)), F.col(name)).alias(name)
 
     well_formed = _parsed_records(files, columns).where(F.col(_MALFORMED).isNull())
     return well_formed.select("file_id", *map(present, columns))
@@ -61,7 +61,7 @@ def malformed_records(files: DataFrame, columns: Sequence[str] = TICKET_COLUMNS)
 
 
 def ticket_records(files: DataFrame) -> DataFrame:
-    """Uploaded tickets, with ``id`` as an integer and ``total`` as money, or null if they aren't."""
+    """Uploaded tickets, with ``id`` as an integer and ``total`` as money, or else null."""
     return text_records(files).withColumns(
         {"id": F.col("id").try_cast("bigint"), "total": amount(F.col("total"))}
     )

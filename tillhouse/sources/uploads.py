@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.joins import lookup_join
+from tillhouse.plans.parallel import spread
 from tillhouse.schemas import CASH_KIND, WORKBOOK_UPLOADS, ddl
 from tillhouse.sources.filesystem import Folder
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# Legacy .xls files are picked up too, to be archived and reported rather than overlooked.
+FILE_NAMES = {"xlsx": "*.{xlsx,XLSX,xls,XLS}", "csv": "*.{csv,CSV}"}
 ARCHIVE = {
     "format": "string",
     "file_id": "bigint",
@@ -35,8 +38,8 @@ def as_uploads(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def read_uploads(spark: SparkSession, source: str, extension: str = "xlsx") -> DataFrame:
-    """One row for each file with this extension under the folder ``source``.
+def read_uploads(spark: SparkSession, source: str, file_format: str = "xlsx") -> DataFrame:
+    """One row for each ``xlsx`` or ``csv`` file anywhere under the folder ``source``.
 
     Millions of small files are slow to list and open, so ``source`` may instead be a Parquet
     table that packs them, which is recognised by a name that ends in ``.parquet``.
@@ -44,11 +47,16 @@ def read_uploads(spark: SparkSession, source: str, extension: str = "xlsx") -> D
     if source.rstrip("/").endswith(".parquet"):
         return spark.read.schema(ddl(WORKBOOK_UPLOADS)).parquet(source)
     reader = spark.read.format("binaryFile").options(
-        pathGlobFilter=f"*.{{{extension},{extension.upper()}}}", recursiveFileLookup=True
+        pathGlobFilter=FILE_NAMES[file_format], recursiveFileLookup=True
     )
     return as_uploads(reader.load(source))
 
 
+def for_decoding(uploads: DataFrame) -> DataFrame:
+    """The uploads, laid out so that a few large files do not keep the other cores waiting."""
+    return spread(uploads.drop("arrived_at"), waves=4)
+
+
 def read_archive(spark: SparkSession, raw_zone: str) -> DataFrame:
     """Every archived file, with its content."""
     return spark.read.schema(ddl(ARCHIVE)).parquet(raw_zone).select(*ARCHIVE)

@@ -30,6 +30,7 @@ RECORD = pa.schema(
 )
 
 _BATCH_ROWS = 2048
+_CHUNK_BYTES = 16 * 1024
 _ESCAPES = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -69,7 +70,7 @@ class _Workbook:
             for attribute, value in sheet.items()
             if attribute.endswith("}id")
         }
-        shared = self._elements(links["sharedStrings"], "si") if "sharedStrings" in links else ()
+        shared = self._children(links["sharedStrings"], "sst") if "sharedStrings" in links else ()
         self._strings = [self._text(item) for item in shared]
 
     def _links(self, part: str) -> dict[str, str]:
@@ -82,17 +83,26 @@ class _Workbook:
             for key in (link.attrib["Id"], posixpath.basename(link.attrib["Type"]))
         }
 
-    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
-        tag = self._ns + name
-        for _, element in ElementTree.iterparse(self._zip.open(part)):
-            if element.tag == tag:
-                yield element
-                element.clear()
+    def _children(self, part: str, name: str) -> Iterator[ElementTree.Element]:
+        """The children of the element ``name``, each let go of as soon as it has been read."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser, source, parent = ElementTree.XMLParser(target=builder), self._zip.open(part), None
+        while chunk := source.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            parent = document.find(f".//{self._ns}{name}") if parent is None else parent
+            if parent is not None:
+                yield from parent[:-1]
+                del parent[:-1]
+        parser.close()
+        yield from () if parent is None else parent
 
     def _text(self, item: ElementTree.Element) -> str:
         """A string and its formatted runs, without their phonetic guides."""
         tag = f"{self._ns}t"
-        text = "".join(run.findtext(tag, "") for run in (item, *item.findall(f"{self._ns}r")))
+        text = item.findtext(tag, "")
+        for run in item.findall(f"{self._ns}r"):
+            text += run.findtext(tag, "")
         return _ESCAPES.sub(_unescape, text) if "_x" in text else text
 
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
@@ -100,7 +110,7 @@ class _Workbook:
         value, inline = f"{self._ns}v", f"{self._ns}is"
         positions: dict[str, int] = {}
         number = 0
-        for row in self._elements(self.sheets[sheet], "row"):
+        for row in self._children(self.sheets[sheet], "sheetData"):
             number = int(row.get("r", number + 1))
             cells, position = {}, 0
             for cell in row:

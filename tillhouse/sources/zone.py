@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number
-from tillhouse.plans.parallel import run_together
+from tillhouse.plans.parallel import map_together, run_together
 from tillhouse.schemas import Table, ddl
 from tillhouse.sources.filesystem import Folder
 
@@ -101,18 +101,18 @@ class Zone:
         """
         pending = f"{_PENDING}/{uuid.uuid4().hex}"
         self.folder.make(pending)
-        writes, note = {}, {}
+        writes, note = [], {}
         for change in changes:
             table, rows = change.table, self.shaped(change.table, change.rows)
             if table.by_month:
                 rows = rows.where(in_months(change.months))
             path = f"{self.root}/{pending}/{table.name}"
-            writes[table.name] = partial(_write, rows, path, table.by_month)
+            writes.append(partial(_write, rows, path, table.by_month))
             note[table.name] = {
                 "schema": ddl(self.columns(table)),
                 "months": list(change.months) if table.by_month else None,
             }
-        run_together(self.spark, writes)
+        run_together(self.spark, *writes)
         self.folder.write_note(f"{pending}/todo.json", note)
         self._copy_in(pending)
         self.folder.discard(pending)
@@ -126,8 +126,7 @@ class Zone:
     def _copy_in(self, pending: str) -> None:
         note = self.folder.read_note(f"{pending}/todo.json")
         if note:
-            copies = {name: partial(self._copy_table, pending, name, **note[name]) for name in note}
-            run_together(self.spark, copies)
+            map_together(self.spark, lambda key: self._copy_table(pending, key, **note[key]), note)
             self.folder.write_note(f"{pending}/todo.json", {})
 
     def _copy_table(self, pending: str, name: str, schema: str, months: list | None) -> None:
@@ -137,7 +136,8 @@ class Zone:
         if months is None:
             writer.parquet(target)
             return
-        writer.option("partitionOverwriteMode", "dynamic").parquet(target, partitionBy=MONTH_COLUMNS)
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(target, partitionBy=MONTH_COLUMNS)
         # A dynamic overwrite passes over the months that no longer have any row.
         for year, month in months:
             outer, inner = f"year={year or _NULL_PARTITION}", f"month={month or _NULL_PARTITION}"

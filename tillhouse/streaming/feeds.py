@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.session import session_settings
-from tillhouse.sources.uploads import BINARY_FILES, as_uploads
+from tillhouse.sources.uploads import BINARY_FILES, FILE_NAMES, as_uploads
 from tillhouse.sources.zone import Zone
 
 # A backlog is worked off in batches of at most this many bytes.
@@ -39,7 +39,7 @@ def workbook_feed(
     """The workbooks that arrive anywhere under ``folder``, as uploads."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
     files = reader.options(
-        pathGlobFilter="*.{xlsx,XLSX}", recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes
+        pathGlobFilter=FILE_NAMES["xlsx"], recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes
     )
     return as_uploads(files.load(folder))
 

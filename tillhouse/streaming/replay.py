@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.parallel import run_together
+from tillhouse.plans.parallel import map_together
 from tillhouse.plans.scratch import scratch_path
 from tillhouse.session import session_settings
 from tillhouse.sources.filesystem import Folder
@@ -42,8 +42,7 @@ def replay(
     """
     spark = tables[0].sparkSession
     cores = spark.sparkContext.defaultParallelism
-    copies = {str(index): partial(_Landing, table, batches * cores) for index, table in enumerate(tables)}
-    landings = run_together(spark, copies).values()
+    landings = map_together(spark, partial(_Landing, min_files=batches * cores), tables)
     # A stream keeps its first number of state partitions for life, so size it to the history.
     partitions = max(cores, *(len(landing.files) // batches for landing in landings))
     for turn in range(batches):

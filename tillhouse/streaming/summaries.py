@@ -38,7 +38,9 @@ def summarise_days(raw_tickets: DataFrame, zone: Zone, every: str | None = None)
     return start(writer, zone, "summarise_days", every)
 
 
-def summarise_products(raw_lines: DataFrame, zone: Zone, every: str | None = None) -> StreamingQuery:
+def summarise_products(
+    raw_lines: DataFrame, zone: Zone, every: str | None = None
+) -> StreamingQuery:
     """Keep ``products`` current, classing all products anew after each batch.
 
     Streams have no distinct count. Instead a ticket's first appearance with a product joins the
