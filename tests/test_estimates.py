@@ -265,6 +265,7 @@ def test_expense_items_find_their_category(spark):
     }
     expected |= dict.fromkeys(["Sal de roca", "ALBORA SAL DE ROCA", "SALDE ROCA"], "sal roca")
     expected |= {"AZCAR ELVINO": "azucar", "CAJAPLEGABLE DUNARA": "caja plegable"}
+    expected |= {"FAROLAAZÚCAR": "azucar"}
     expected |= {"GASOLINA": "gasolina"} | dict.fromkeys(["123", None], expenses.UNCATEGORISED)
     rows = [{"item": item, "total": Decimal(10)} for item in [*expected, "GASOLINA"]]
     result = expenses.expense_categories(frame(spark, "pos_expenses", rows)).collect()

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_rows
-from tests.samples import cash_workbook, frame, line, sales_workbook, ticket
+from tests.samples import cash_workbook, enriched_tickets, frame, line, sales_workbook, ticket
 from tillhouse import cli
 from tillhouse.errors import DataQualityError, LayoutError
 from tillhouse.jobs import audit, curate, end_to_end, quarantine, report, stage
@@ -133,6 +133,17 @@ def test_strict_curation_stops_before_any_write(spark, lake, ticket_at, line_at,
     assert not Path(lake.processed).exists()
 
 
+def test_markers_mean_null_only_when_asked(spark, lake):
+    sheets = {
+        TICKET_SHEET: frame(spark, "pos_tickets", [ticket()]),
+        LINE_SHEET: frame(spark, "pos_lines", [line("NA"), line(seccion="NA")]),
+    }
+    stage.stage_tables(sheets, lake.staging)
+    plain = curate.curate(spark, lake.staging, lake.root)
+    marked = curate.curate(spark, lake.staging, lake.root, missing=["NA"])
+    assert [(counts["items"], counts["products"]) for counts in (plain, marked)] == [(2, 2), (1, 0)]
+
+
 def test_a_restart_skips_finished_stages_and_redoes_the_rest(spark, source, lake, monkeypatch):
     database = fresh_database()
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
@@ -160,12 +171,15 @@ def test_a_restart_skips_finished_stages_and_redoes_the_rest(spark, source, lake
     assert spark.catalog.currentDatabase() == "default"
 
 
-def test_a_managed_table_is_never_dropped(spark, tmp_path):
-    database = fresh_database()
+def test_registering_needs_a_published_table_and_never_drops_a_managed_one(spark, tmp_path):
+    zone, database = Zone(spark, str(tmp_path)), fresh_database()
+    with pytest.raises(FileNotFoundError):
+        catalog.register(zone, database, [TRANSACTIONS])
+    zone.publish(TRANSACTIONS, enriched_tickets(spark, [ticket()]))
     spark.sql(f"CREATE DATABASE {database}")
     spark.range(1).write.saveAsTable(f"{database}.transactions")
     with pytest.raises(ValueError, match="not an external table"):
-        catalog.register(Zone(spark, str(tmp_path)), database, [TRANSACTIONS])
+        catalog.register(zone, database, [TRANSACTIONS])
     assert spark.table(f"{database}.transactions").count() == 1
 
 

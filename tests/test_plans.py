@@ -1,19 +1,24 @@
 """The shared plan shapes give what the plain operators give, and keep hot keys spread out."""
 
 import random
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tillhouse.models import forecasting
 from tillhouse.plans.components import connected_components
 from tillhouse.plans.joins import BROADCAST_SETTING, fits_broadcast, lookup_join, with_totals
 from tillhouse.plans.ordered import ordered_scan
 from tillhouse.plans.parallel import run_together
 from tillhouse.plans.scratch import scratch_table, shared_folder
 from tillhouse.session import session_settings
+from tillhouse.sources import workbooks
 
 
 def largest_share(rows):
@@ -95,3 +100,9 @@ def test_one_failure_fails_actions_that_run_together(spark):
     assert run_together(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    shipped = cloudpickle.dumps([workbooks.xlsx, forecasting.numerics])
+    load = "import pickle, sys; sys.modules['tillhouse'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)

@@ -74,7 +74,8 @@ def _stage_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
     staging = args.staging or Lake(args.lake).staging
-    print(json.dumps(curate.curate(spark, staging, args.lake, args.strict, args.id_type)))
+    counts = curate.curate(spark, staging, args.lake, args.strict, args.id_type, args.missing)
+    print(json.dumps(counts))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
         "month": {"type": int, "choices": range(1, 13), "metavar": "month"},
         "--staging": {"help": "staging zone, if not that of the lake"},
         "--strict": {"action": "store_true", "help": "stop at unsound workbooks or bad dates"},
+        "--missing": {"nargs": "+", "default": (), "help": "texts that mean null, such as NA"},
         "--database": {"default": "tillhouse"},
         "--id-type": {"choices": ["string", "bigint"], "default": "string"},
         "--stop-after": {"choices": end_to_end.STAGES, "default": end_to_end.STAGES[-1]},
@@ -153,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
         _run: ("source lake --database --strict --stop-after", "stage, curate and report"),
         _stage: ("source lake --strict", "archive workbooks and write the staging tables"),
         _stage_csv: ("source lake table", "archive CSV files and write one staging table"),
-        _curate: ("lake --staging --strict --id-type", "publish the four processed tables"),
+        _curate: ("lake --staging --strict --id-type --missing", "publish the processed tables"),
         _report: ("lake --database --id-type", "deliver the eight reports"),
         _sql: ("lake statement --database --id-type --output --rows", "run your own SQL"),
         _correct: ("lake data_dir --id-type", "apply resent tickets and their lines"),
@@ -179,5 +181,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         args.action(create_session(args.master), args)
-    except DataQualityError as error:
+    except (DataQualityError, FileNotFoundError) as error:
         raise SystemExit(f"Stopped: {error}") from error

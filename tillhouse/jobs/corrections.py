@@ -107,7 +107,9 @@ def backfill_month(
         raise ValueError(f"There is no month {month}")
     zone.recover()
     newest = _newest(zone, resends)
-    exported = enrich_tickets(zone.typed_ids(validate_tickets(raw_tickets)))
+    # Only a ticket that mentions the month can be dated in it, and this test reaches the scan.
+    mentioning = raw_tickets.where(F.col("fecha_ingreso").contains(f"/{month:02}/{year:04}"))
+    exported = enrich_tickets(zone.typed_ids(validate_tickets(mentioning)))
     tickets = versions.corrected(exported, newest, versions.resent_tickets(newest))
     changes = [Change(TRACED_TRANSACTIONS, tickets, [(year, month)])]
 

@@ -3,6 +3,7 @@
 The summaries and exports read the Parquet that was just written, so staging is parsed only once.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,10 @@ from tillhouse.schemas import (
     PRODUCTS,
     TICKET_SHEET,
     TRANSACTIONS,
+    Sheet,
     Table,
 )
-from tillhouse.sources.csv_tables import write_csv
+from tillhouse.sources.csv_tables import without_markers, write_csv
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.zone import Zone
 
@@ -64,15 +66,24 @@ def export(zone: Zone, folder: str) -> dict[str, int]:
 
 
 def curate(
-    spark: SparkSession, staging: str, target: str, strict: bool = False, id_type: str = "string"
+    spark: SparkSession,
+    staging: str,
+    target: str,
+    strict: bool = False,
+    id_type: str = "string",
+    missing: Sequence[str] = (),
 ) -> dict[str, int]:
     """Publish and export the processed tables of the lake ``target``; return their row counts.
 
     Bad dates and times become null. When ``strict`` they stop the job before any write instead.
-    Staged rows are validated again, since staging is text that anyone may have edited.
+    Cells that are empty or listed in ``missing`` count as null. Staged rows are validated again,
+    since staging is text that anyone may have edited.
     """
-    tickets = usable_tickets(read_staged(spark, staging, TICKET_SHEET, id=id_type))
-    lines = usable_lines(read_staged(spark, staging, LINE_SHEET, id=id_type))
+
+    def staged(sheet: Sheet) -> DataFrame:
+        return without_markers(read_staged(spark, staging, sheet, id=id_type), missing)
+
+    tickets, lines = usable_tickets(staged(TICKET_SHEET)), usable_lines(staged(LINE_SHEET))
     if strict:
         require_sound_dates(tickets, lines)
     lake = Lake(target)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import reports
 from tillhouse.plans.parallel import map_together
-from tillhouse.schemas import ITEMS, PROCESSED_TABLES, PRODUCTS, TRANSACTIONS, Table
+from tillhouse.schemas import DAILY, ITEMS, PROCESSED_TABLES, PRODUCTS, TRANSACTIONS, Table
 from tillhouse.sources.catalog import named_table, register
 from tillhouse.sources.zone import Zone
 
@@ -54,7 +54,8 @@ def run_reports(
 ) -> dict[str, DataFrame]:
     """Register the tables at ``processed`` in ``database``, then :func:`deliver_reports`."""
     zone = Zone(spark, processed, id_type)
-    register(zone, database, filter(zone.exists, PROCESSED_TABLES))
+    # No report reads the daily table, so it may be absent.
+    register(zone, database, [t for t in PROCESSED_TABLES if t is not DAILY or zone.exists(t)])
     return deliver_reports(spark, database, output)
 
 

@@ -32,27 +32,30 @@ def _description(item: Column) -> Column:
     return F.array_except(words(plain), F.split(F.lit(" ".join(_FILLER)), " "))
 
 
+def _lost_spaces(vocabulary: DataFrame) -> DataFrame:
+    """Each word (``_a``) that is two known words without their space, with either half (``_b``)."""
+    word, cut = F.col("word_a"), F.col("cut")
+    joined, halves = (
+        vocabulary.toDF(*(f"{name}_{side}" for name in vocabulary.columns)) for side in "ab"
+    )
+    head, tail = F.substring(word, 1, cut), F.substr(word, cut + 1)
+    splits = (
+        joined.where(F.length(word) > 4)
+        .withColumn("cut", F.explode(F.sequence(F.lit(2), F.length(word) - 2)))
+        .select("*", F.stack(F.lit(2), head, tail, tail, head).alias("word_b", "word"))
+    )
+    known = lookup_join(lookup_join(splits, halves, "word_b"), vocabulary, "word", "left")
+    return known.where(F.col("uses").isNotNull() | F.col("word").isin(_FILLER))
+
+
 def _kinds(vocabulary: DataFrame) -> DataFrame:
     """For each ``word`` the ``kind`` that it stands for, as (descriptions begun, uses, name)."""
     slips = near_matches(vocabulary, "word").where(
         (F.col("distance") == 0) | (F.col("uses_b") >= F.col("uses_a") * _TYPO_ODDS)
     )
-    # A lost space joins a kind to the word after it.
-    joined, kinds = (
-        vocabulary.toDF(*(f"{name}_{side}" for name in vocabulary.columns)) for side in "ab"
-    )
-    halves = (
-        joined.where(F.length("word_a") > 4)
-        .withColumn("cut", F.explode(F.sequence(F.lit(3), F.length("word_a") - 2)))
-        .withColumn("word_b", F.substring("word_a", 1, F.col("cut")))
-        .withColumn("word", F.substr("word_a", F.col("cut") + 1))
-    )
-    run_on = lookup_join(lookup_join(halves, kinds, "word_b"), vocabulary, "word", "left").where(
-        (F.col("uses").isNotNull() | F.col("word").isin(_FILLER))
-        & (F.col("uses_b") >= F.col("uses_a"))
-    )
+    halves = _lost_spaces(vocabulary).where(F.col("uses_b") >= F.col("uses_a"))
     return (
-        slips.unionByName(run_on, allowMissingColumns=True)
+        slips.unionByName(halves, allowMissingColumns=True)
         .groupBy(F.col("word_a").alias("word"))
         .agg(F.max(F.struct("begun_b", "uses_b", F.col("word_b").alias("name"))).alias("kind"))
     )

@@ -1,8 +1,6 @@
 """Group regular customers by the menu sections that they buy from."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,18 +40,22 @@ def section_profiles(lines: DataFrame, min_lines: int = 5) -> DataFrame:
 
 
 def customer_segments(
-    lines: DataFrame, segments: int = 6, min_lines: int = 5, starts: int = 3
+    lines: DataFrame, segments: int = 6, min_lines: int = 5, starts: int = 4
 ) -> DataFrame:
     """Each regular customer's k-means ``segment``.
 
     K-means can settle on a poor grouping, so it is started several times and the tightest wins.
+    The first start is from customers who lie far apart, which fills every segment. The others are
+    from random ones, which spends no segment on a few eccentrics.
     """
     profiles = checkpoint(section_profiles(lines, min_lines))
     if profiles.isEmpty():
         return profiles.select("customer", "line_count", F.lit(0).alias("segment"))
-    kmeans = partial(KMeans, k=segments, featuresCol="profile", predictionCol="segment", tol=2e-3)
-    models = map_together(
-        lines.sparkSession, lambda seed: kmeans(seed=seed).fit(profiles), range(starts)
-    )
+
+    def fit(start: int) -> KMeansModel:
+        kmeans = KMeans(k=segments, featuresCol="profile", predictionCol="segment", tol=2e-3)
+        return kmeans.setSeed(start).setInitMode("random" if start else "k-means||").fit(profiles)
+
+    models = map_together(lines.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).drop("profile")

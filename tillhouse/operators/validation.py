@@ -24,6 +24,9 @@ from tillhouse.schemas import LINE_COLUMNS, LINE_SHEET, MONEY, TICKET_COLUMNS, T
 # The product name under which tills book the rounding of cash payments.
 ROUNDING_LINE = "Ley Redondeo"
 
+# The usual layout with a day that every month has. Most rows pass on this test without a parse.
+_PLAINLY_SOUND = r"\A(?:0[1-9]|1\d|2[0-8])/(?:0[1-9]|1[0-2])/2\d{3} (?:[01]\d|2[0-3]):[0-5]\d"
+
 
 def name_by_position(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace an export's own headings, which vary and repeat, with ``names``."""
@@ -132,8 +135,11 @@ def date_problems(valid_tickets: DataFrame, valid_lines: DataFrame) -> DataFrame
     )
 
     def failing(rows: DataFrame, source: str, problem: Column) -> DataFrame:
-        judged = rows.select(F.lit(source).alias("source"), "id", opened, problem.alias("problem"))
-        return judged.where(F.col("problem").isNotNull())
+        return (
+            rows.where(opened.isNull() | ~opened.rlike(_PLAINLY_SOUND))
+            .select(F.lit(source).alias("source"), "id", opened, problem.alias("problem"))
+            .where(F.col("problem").isNotNull())
+        )
 
     tickets = failing(valid_tickets, TICKET_SHEET.table, impossible.when(~has_date, "no_date"))
     return tickets.unionByName(failing(valid_lines, LINE_SHEET.table, impossible))

@@ -1,6 +1,6 @@
 """Expose stored tables to SQL by name."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +12,15 @@ def _quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def register(zone: Zone, database: str, tables: Iterable[Table] = PROCESSED_TABLES) -> None:
+def register(zone: Zone, database: str, tables: Sequence[Table] = PROCESSED_TABLES) -> None:
     """Point ``database.<table>`` at each stored table, and list the months that it holds.
 
     Run this again after months were added. The tables are external, so dropping a name leaves
     its files alone. A managed table under the same name is refused, as its files would go.
     """
+    for table in tables:
+        if not zone.exists(table):
+            raise FileNotFoundError(f"Nothing has been published at {zone.path(table)}")
     spark, catalog = zone.spark, zone.spark.catalog
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION :location",

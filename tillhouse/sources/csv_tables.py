@@ -7,6 +7,7 @@ is empty text, which CSV cannot tell from null.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import row_count
 from tillhouse.schemas import ddl
@@ -32,6 +33,15 @@ def write_csv(rows: DataFrame, path: str, headings: Sequence[str] | None = None)
     return written.get["records"]
 
 
+def without_markers(rows: DataFrame, markers: Sequence[str]) -> DataFrame:
+    """``rows`` with null in every text field that is exactly one of ``markers``, such as ``NA``."""
+    listed = F.lit(list(markers)).cast("array<string>")
+    texts = (name for name, kind in rows.dtypes if kind == "string" and markers)
+    return rows.withColumns(
+        {name: F.when(~F.array_contains(listed, rows[name]), rows[name]) for name in texts}
+    )
+
+
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
     """A table that :func:`write_csv` wrote, with ``columns`` declared by position.
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import amount
 from tillhouse.schemas import TICKET_COLUMNS, as_text, ddl
-from tillhouse.sources.csv_tables import DIALECT
+from tillhouse.sources.csv_tables import DIALECT, without_markers
 
 # What spreadsheet programs and scripts write into a field that has no value.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "null")
@@ -43,13 +43,8 @@ def text_records(
     missing: Sequence[str] = MISSING_MARKERS,
 ) -> DataFrame:
     """``file_id`` and the fields, by position, of every record with one field for each column."""
-    markers = F.lit(list(missing))
-
-    def present(name: str) -> Column:
-        return F.when(~F.array_contains(markers, F.col(name)), F.col(name)).alias(name)
-
     well_formed = _parsed_records(files, columns).where(F.col(_MALFORMED).isNull())
-    return well_formed.select("file_id", *map(present, columns))
+    return without_markers(well_formed.select("file_id", *columns), missing)
 
 
 def malformed_records(files: DataFrame, columns: Sequence[str] = TICKET_COLUMNS) -> DataFrame:

@@ -71,7 +71,7 @@ def upsert_resends(resends: DataFrame, zone: Zone, every: str | None = None) ->
     """
 
     def upsert(updates: DataFrame, _: int) -> None:
-        changed = scratch_table(updates, "resends")
+        changed = scratch_table(zone.typed_ids(updates), "resends")
         zone.recover()
         if zone.exists(LATEST_RESENDS):
             stored = zone.read(LATEST_RESENDS)
