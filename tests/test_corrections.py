@@ -6,12 +6,12 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.samples import enriched_tickets, frame, line, resend, sold_lines, ticket
+from tillhouse.filesystem import Folder
 from tillhouse.jobs import corrections, curate
 from tillhouse.operators.daily import daily_summary
 from tillhouse.operators.menu import product_summary
 from tillhouse.schemas import DAILY, ITEMS, PRODUCTS, TRANSACTIONS
 from tillhouse.sources import zone as zones
-from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.zone import Zone
 
 TICKETS = [

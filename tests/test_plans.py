@@ -3,6 +3,7 @@
 import random
 import subprocess
 import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -16,7 +17,7 @@ from tillhouse.plans.components import connected_components
 from tillhouse.plans.joins import BROADCAST_SETTING, fits_broadcast, lookup_join, with_totals
 from tillhouse.plans.ordered import ordered_scan
 from tillhouse.plans.parallel import run_together
-from tillhouse.plans.scratch import scratch_table, shared_folder
+from tillhouse.plans.scratch import scratch_table, shared_folder, temporary_folder
 from tillhouse.session import session_settings
 from tillhouse.sources import workbooks
 
@@ -90,6 +91,12 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_temporary_folder_lasts_for_its_block(spark):
+    with temporary_folder(spark, "numbers") as folder:
+        assert scratch_table(spark.range(3), "three", folder).count() == 3
+    assert not Path(folder).exists() and Path(folder).parent.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

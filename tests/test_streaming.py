@@ -10,14 +10,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows
-from tests.samples import arrow_table, cash_workbook, line, resend, sales_workbook, ticket
+from tests.samples import (
+    arrow_table,
+    cash_workbook,
+    enriched_tickets,
+    line,
+    resend,
+    sales_workbook,
+    ticket,
+)
 from tillhouse import cli
 from tillhouse.jobs.quarantine import REJECTED_LINES
 from tillhouse.operators.validation import usable_tickets
 from tillhouse.queries import ingest, streams
 from tillhouse.schemas import DAILY, ITEMS, PRODUCTS, TRANSACTIONS, ddl
 from tillhouse.sources.exports import EXPORT_TABLES, export_path
-from tillhouse.sources.zone import Zone
+from tillhouse.sources.zone import Change, Zone
 from tillhouse.streaming import facts, feeds, matching, summaries, workbooks
 
 
@@ -65,6 +73,15 @@ def test_equal_lines_all_stay_and_rejects_are_quarantined(spark, run, tmp_path):
     assert_rows(rejected, [("1", "x", "bad_price")])
 
 
+def test_streams_and_batch_jobs_never_share_a_table(spark, run):
+    run.land(facts.curate_lines, pos_lines=[line()])
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        run.zone.replace(Change(ITEMS, run.zone.read(ITEMS), [(2024, 4)]))
+    run.zone.publish(TRANSACTIONS, enriched_tickets(spark, [ticket()]))
+    with pytest.raises(ValueError, match="published by a batch job"):
+        run.land(facts.dedupe_tickets, pos_tickets=[ticket()])
+
+
 def test_a_ticket_years_late_updates_its_own_day(run):
     run.land(summaries.summarise_days, pos_tickets=[ticket(1, "10", "01/01/2020"), ticket(2)])
     assert run.zone.read(DAILY).count() == 2

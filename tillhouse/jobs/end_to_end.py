@@ -6,13 +6,13 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.filesystem import Folder
 from tillhouse.functions.numbers import row_count
 from tillhouse.jobs.curate import curate
 from tillhouse.jobs.report import deliver_reports
 from tillhouse.jobs.stage import stage_workbooks
 from tillhouse.plans.parallel import map_together
 from tillhouse.sources.catalog import register
-from tillhouse.sources.filesystem import Folder
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.uploads import read_uploads
 from tillhouse.sources.zone import Zone

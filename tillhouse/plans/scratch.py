@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,15 +34,31 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new folder in the shared one for the length of a ``with`` block, then remove it."""
+    shared, name = Folder(spark, shared_folder(spark)), f"{label}-{uuid.uuid4().hex}"
+    shared.make(name)
+    try:
+        yield f"{shared.path}/{name}"
+    finally:
+        shared.discard(name)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage; for aggregates that are read several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
-    """Like :func:`checkpoint` for large results: as Parquet they are compressed and prunable."""
+def scratch_table(
+    rows: DataFrame, label: str, folder: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`checkpoint` for large results: as Parquet they are compressed and prunable.
+
+    Give a :func:`temporary_folder` if nothing that the caller returns still reads the table.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    path = f"{folder}/{label}" if folder else scratch_path(spark, label)
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -52,27 +52,32 @@ def fresh_database() -> str:
 
 
 def amount_sql(cell: str) -> str:
+    """The amount in ``cell``, or null."""
     number = r"[ \t-\r]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[ \t-\r]*"
     return f"if(regexp_full_match({cell}, '{number}'), TRY_CAST({cell} AS DECIMAL(18,2)), NULL)"
 
 
 def date_sql(cell: str) -> str:
+    """The first date in ``cell``, or null."""
     first = rf"regexp_extract({cell}, '\d\d/\d\d/\d\d\d\d')"
     return f"if({first} LIKE '%/0000', NULL, try_strptime({first}, '%d/%m/%Y')::DATE)"
 
 
 def time_sql(cell: str) -> str:
+    """The first time of day in ``cell``, or null."""
     first = rf"regexp_extract({cell}, '\d\d:\d\d')"
     possible = rf"regexp_full_match({first}, '([01]\d|2[0-3]):[0-5]\d')"
     return f"if({possible}, TRY_CAST({first} AS TIME), NULL)"
 
 
 def trimmed_sql(cell: str) -> str:
+    """``cell`` without outer white space."""
     space = r"[\pZ\t-\r\x1c-\x1f\x{85}]+"
     return f"regexp_replace({cell}, '^{space}|{space}$', '', 'g')"
 
 
 def daypart_sql(hour: str) -> str:
+    """The daypart of ``hour``."""
     return f"""CASE WHEN {hour} < 10 THEN 'apertura' WHEN {hour} < 13 THEN 'manana'
         WHEN {hour} < 16 THEN 'almuerzo' WHEN {hour} < 19 THEN 'tarde' ELSE 'cierre' END"""
 

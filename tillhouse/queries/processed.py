@@ -43,6 +43,7 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sql(source: str) -> str:
+    """The daily summary of the enriched tickets ``source``."""
     return f"""
     SELECT fecha, year, month, day_of_week, is_weekend, sum(total) AS ingresos,
         count(id) AS transacciones, avg(total) AS ticket_promedio, sum(descuento) AS descuentos,

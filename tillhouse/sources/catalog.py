@@ -15,8 +15,8 @@ def _quoted(*parts: str) -> str:
 def register(zone: Zone, database: str, tables: Sequence[Table] = PROCESSED_TABLES) -> None:
     """Point ``database.<table>`` at each stored table, and list the months that it holds.
 
-    Run this again after months were added. The tables are external, so dropping a name leaves
-    its files alone. A managed table under the same name is refused, as its files would go.
+    Run this again after a table was replaced or corrected. The tables are external, so renewing a
+    name leaves its files alone. A managed table of the same name is refused, as its files would go.
     """
     for table in tables:
         if not zone.exists(table):

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.filesystem import Folder
 from tillhouse.plans.joins import lookup_join
 from tillhouse.plans.parallel import spread
+from tillhouse.plans.scratch import checkpoint
 from tillhouse.schemas import CASH_KIND, WORKBOOK_UPLOADS, ddl
-from tillhouse.sources.filesystem import Folder
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # Legacy .xls files are picked up too, to be archived and reported rather than overlooked.
@@ -72,8 +73,10 @@ def archive(uploads: DataFrame, file_format: str, raw_zone: str) -> None:
     files = uploads.withColumns({"format": F.lit(file_format), "sha256": F.sha2("content", 256)})
     partition = f"format={file_format}"
     if Folder(spark, raw_zone).names(partition):
-        held = read_archive(spark, raw_zone).select(*_ARCHIVE_KEY)
-        files = lookup_join(files, held, _ARCHIVE_KEY, "anti")
+        # Only the keys are compared, so the bytes of files that are held are never shuffled.
+        held = read_archive(spark, raw_zone)
+        new = files.select(*_ARCHIVE_KEY).join(held, list(_ARCHIVE_KEY), "anti")
+        files = lookup_join(files, checkpoint(new.select("file_id")), "file_id", "semi")
     files.select(*ARCHIVE).drop("format").write.mode("append").parquet(f"{raw_zone}/{partition}")
 
 

@@ -74,13 +74,16 @@ class Workbooks:
         return unsound.select(*self._labels, "sheet", F.col("status").alias("reason"), "width")
 
 
-def open_workbooks(files: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> Workbooks:
-    """Decode ``sheets`` of every file once, into a scratch table that all views then read.
+def open_workbooks(
+    files: DataFrame, sheets: Sequence[Sheet] = SHEETS, folder: str | None = None
+) -> Workbooks:
+    """Decode ``sheets`` of every file once, into a scratch table in ``folder`` that all views read.
 
     ``files`` has ``kind``, ``content`` and any columns that should identify a file. A sheet that
     is not one of the standard four is required of sales workbooks in addition to their own.
     """
-    return Workbooks(scratch_table(_decode(files, sheets, keep_rows=True), "workbooks", "sheet"))
+    records = _decode(files, sheets, keep_rows=True)
+    return Workbooks(scratch_table(records, "workbooks", folder, partition_by=["sheet"]))
 
 
 def check_layout(files: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.filesystem import Folder
 from tillhouse.functions.dates import month_number
 from tillhouse.plans.parallel import map_together, run_together
 from tillhouse.schemas import Table, ddl
-from tillhouse.sources.filesystem import Folder
 
 # A year and a month. Dateless rows are kept under (None, None).
 Month = tuple[int | None, int | None]
@@ -79,8 +79,13 @@ class Zone:
         return self.typed_ids(rows.select(*table.columns))
 
     def exists(self, table: Table) -> bool:
+        """Whether anything has been written for the table."""
         return bool(self.folder.names(table.name))
 
+    def is_streamed(self, table: Table) -> bool:
+        """Whether a stream's commit log decides which of the table's files readers see."""
+        return "_spark_metadata" in self.folder.names(table.name)
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, in its declared column order."""
         stored = self.spark.read.schema(ddl(self.columns(table))).parquet(self.path(table))
@@ -99,6 +104,9 @@ class Zone:
         copied in. A run that stops before the note has changed nothing, and one that stops after
         it is completed by :meth:`recover`. Files of other months are not touched.
         """
+        for change in changes:
+            if self.is_streamed(change.table):
+                raise ValueError(f"{self.path(change.table)} belongs to a stream")
         pending = f"{_PENDING}/{uuid.uuid4().hex}"
         self.folder.make(pending)
         writes, note = [], {}

@@ -13,7 +13,7 @@ from tillhouse.operators import resends as versions
 from tillhouse.operators.enrichment import enrich_lines, enrich_tickets
 from tillhouse.operators.reconciliation import ticket_digest
 from tillhouse.operators.validation import rejected_lines, usable_tickets, validate_lines
-from tillhouse.plans.scratch import scratch_table
+from tillhouse.plans.scratch import scratch_table, temporary_folder
 from tillhouse.schemas import ITEMS, MONEY, TRANSACTIONS, Table
 from tillhouse.sources.zone import Change, Zone, in_months, months_of
 from tillhouse.streaming.feeds import first_copies, start
@@ -63,6 +63,17 @@ def dedupe_tickets(raw_tickets: DataFrame, zone: Zone, every: str | None = None)
     return start(writer, zone, "dedupe_tickets", every, large_state=True)
 
 
+def _replace_ids(zone: Zone, changed: DataFrame) -> None:
+    zone.recover()
+    if zone.exists(LATEST_RESENDS):
+        stored = zone.read(LATEST_RESENDS)
+        months = months_of(versions.superseded(stored, changed).unionByName(changed))
+        rows = versions.corrected(stored.where(in_months(months)), changed, changed)
+    else:
+        months, rows = months_of(changed), changed
+    zone.replace(Change(LATEST_RESENDS, rows, months))
+
+
 def upsert_resends(resends: DataFrame, zone: Zone, every: str | None = None) -> StreamingQuery:
     """Keep each resent ticket's version in force in ``latest_resends``, in any order of arrival.
 
@@ -71,15 +82,8 @@ def upsert_resends(resends: DataFrame, zone: Zone, every: str | None = None) ->
     """
 
     def upsert(updates: DataFrame, _: int) -> None:
-        changed = scratch_table(zone.typed_ids(updates), "resends")
-        zone.recover()
-        if zone.exists(LATEST_RESENDS):
-            stored = zone.read(LATEST_RESENDS)
-            months = months_of(versions.superseded(stored, changed).unionByName(changed))
-            rows = versions.corrected(stored.where(in_months(months)), changed, changed)
-        else:
-            months, rows = months_of(changed), changed
-        zone.replace(Change(LATEST_RESENDS, rows, months))
+        with temporary_folder(zone.spark, "upsert") as folder:
+            _replace_ids(zone, scratch_table(zone.typed_ids(updates), "changed", folder))
 
     month = {"year": F.year("exported_at"), "month": F.month("exported_at")}
     states = versions.latest_states(resends).withColumns(month)

@@ -2,29 +2,29 @@
 
 import math
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.filesystem import Folder
 from tillhouse.plans.parallel import map_together
-from tillhouse.plans.scratch import scratch_path
+from tillhouse.plans.scratch import temporary_folder
 from tillhouse.session import session_settings
-from tillhouse.sources.filesystem import Folder
 from tillhouse.streaming.feeds import parquet_feed
 
+Job = Callable[..., StreamingQuery]
+
 
 class _Landing:
     """A copy of a table as files that are held back, and let into a watched folder in turns."""
 
-    def __init__(self, table: DataFrame, min_files: int) -> None:
-        spark = table.sparkSession
-        self._folder = Folder(spark, scratch_path(spark, "replay"))
+    def __init__(self, table: DataFrame, path: str, min_files: int) -> None:
         rows_per_file = math.ceil(table.count() / min_files)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(self._folder.uri("held"))
-        self.files = [name for name in self._folder.names("held") if name.endswith(".parquet")]
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{path}/held")
+        self._folder = Folder(table.sparkSession, path)
         self._folder.make("landed")
-        self.feed = parquet_feed(spark, self._folder.uri("landed"), table.schema)
+        self.files = [name for name in self._folder.names("held") if name.endswith(".parquet")]
+        self.feed = parquet_feed(table.sparkSession, f"{path}/landed", table.schema)
 
     def release(self, turn: int, turns: int) -> None:
         first, end = (len(self.files) * edge // turns for edge in (turn, turn + 1))
@@ -32,9 +32,20 @@ class _Landing:
             self._folder.move(f"held/{name}", f"landed/{name}")
 
 
-def replay(
-    tables: Sequence[DataFrame], *jobs: Callable[..., StreamingQuery], batches: int = 3
-) -> None:
+def _work_off(jobs: Sequence[Job], feeds: Sequence[DataFrame], state_partitions: int) -> None:
+    settings, running = {"spark.sql.shuffle.partitions": str(state_partitions)}, []
+    try:
+        with session_settings(feeds[0].sparkSession, settings):
+            for job in jobs:
+                running.append(job(*feeds))
+        for query in running:
+            query.awaitTermination()
+    finally:
+        for query in running:
+            query.stop()
+
+
+def replay(tables: Sequence[DataFrame], *jobs: Job, batches: int = 3) -> None:
     """Feed every row of ``tables``, unchanged, to each job in several ``batches``.
 
     A job is called with one stream for each table. It ends after each batch and is started again
@@ -42,19 +53,15 @@ def replay(
     """
     spark = tables[0].sparkSession
     cores = spark.sparkContext.defaultParallelism
-    landings = map_together(spark, partial(_Landing, min_files=batches * cores), tables)
-    # A stream keeps its first number of state partitions for life, so size it to the history.
-    partitions = max(cores, *(len(landing.files) // batches for landing in landings))
-    for turn in range(batches):
-        for landing in landings:
-            landing.release(turn, batches)
-        running = []
-        try:
-            with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-                for job in jobs:
-                    running.append(job(*(landing.feed for landing in landings)))
-            for query in running:
-                query.awaitTermination()
-        finally:
-            for query in running:
-                query.stop()
+    with temporary_folder(spark, "replay") as folder:
+        landings = map_together(
+            spark,
+            lambda index: _Landing(tables[index], f"{folder}/{index}", batches * cores),
+            range(len(tables)),
+        )
+        # A stream keeps its first number of state partitions for life, so size it to the history.
+        partitions = max(cores, *(len(landing.files) // batches for landing in landings))
+        for turn in range(batches):
+            for landing in landings:
+                landing.release(turn, batches)
+            _work_off(jobs, [landing.feed for landing in landings], partitions)

@@ -10,8 +10,10 @@ from tillhouse.sources.zone import MONTH_COLUMNS, Zone
 def append_to(stream: DataFrame, zone: Zone, table: Table) -> DataStreamWriter:
     """Append through Spark's file sink, whose commit log hides the files of a failed batch.
 
-    That log also makes the stream the table's only writer.
+    That log would hide any other files too, so the stream must be the table's only writer.
     """
+    if zone.exists(table) and not zone.is_streamed(table):
+        raise ValueError(f"{zone.path(table)} was published by a batch job")
     writer = zone.shaped(table, stream).writeStream.format("parquet")
     writer = writer.option("path", zone.path(table))
     return writer.partitionBy(*MONTH_COLUMNS) if table.by_month else writer

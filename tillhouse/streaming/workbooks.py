@@ -10,7 +10,7 @@ from tillhouse.functions.numbers import money_sum
 from tillhouse.operators.validation import usable_lines, usable_tickets
 from tillhouse.plans.joins import lookup_join
 from tillhouse.plans.parallel import run_together
-from tillhouse.plans.scratch import checkpoint
+from tillhouse.plans.scratch import checkpoint, temporary_folder
 from tillhouse.schemas import CASH_KIND, LINE_SHEET, MONEY, TICKET_SHEET, Table, as_text
 from tillhouse.sources.uploads import for_decoding
 from tillhouse.sources.workbooks import open_workbooks
@@ -40,16 +40,17 @@ def stage_arrivals(uploads: DataFrame, zone: Zone, every: str | None = None) ->
             .join(read_batches(zone, VERDICTS, before=batch), "sha256", "anti")
         )
         firsts = lookup_join(for_decoding(files), checkpoint(fresh), ["sha256", "file_id"], "semi")
-        opened = open_workbooks(
-            firsts.select("sha256", "kind", "content"), [TICKET_SHEET, LINE_SHEET]
-        )
         write = partial(write_batch, zone=zone, batch=batch)
-        run_together(
-            zone.spark,
-            partial(write, usable_tickets(opened.rows(TICKET_SHEET)), table=STAGED_TICKETS),
-            partial(write, usable_lines(opened.rows(LINE_SHEET)), table=STAGED_LINES),
-            partial(write, opened.layout(), table=VERDICTS),
-        )
+        with temporary_folder(zone.spark, "arrivals") as folder:
+            opened = open_workbooks(
+                firsts.select("sha256", "kind", "content"), [TICKET_SHEET, LINE_SHEET], folder
+            )
+            run_together(
+                zone.spark,
+                partial(write, usable_tickets(opened.rows(TICKET_SHEET)), table=STAGED_TICKETS),
+                partial(write, usable_lines(opened.rows(LINE_SHEET)), table=STAGED_LINES),
+                partial(write, opened.layout(), table=VERDICTS),
+            )
 
     sales = uploads.where(F.col("kind") != CASH_KIND).withColumn("sha256", F.sha2("content", 256))
     return start(sales.writeStream.foreachBatch(stage), zone, "stage_arrivals", every)
