@@ -6,6 +6,15 @@ from tests.samples import write_awkward_exports, write_exports
 from tillhouse.plans.joins import BROADCAST_SETTING
 from tillhouse.session import create_session, session_settings
 
+# The queries here are over before the optimising compiler would pay off.
+QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Nothing is broadcast, and shuffles keep their partitions.
+AS_IF_LARGE = {
+    BROADCAST_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +26,7 @@ def spark(tmp_path_factory):
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -46,11 +56,6 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths of large data: nothing is broadcast, and shuffles keep their partitions."""
-    settings = {
-        BROADCAST_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    """Make a test take the paths that large data takes."""
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -1,12 +1,19 @@
-"""Every query that has an SQL statement beside it returns what that statement returns."""
+"""Every query that has an SQL statement beside it returns what that statement returns.
+
+They are compared on the sample exports, on awkward and skewed rows by the paths that large data
+takes, and on empty tables. The queries without a statement must cope with empty tables too.
+"""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
 from tillhouse.cli import ready_made_queries
 from tillhouse.errors import DataQualityError
+from tillhouse.session import session_settings
 
 QUERIES = ready_made_queries()
 ORDERED = {
@@ -21,6 +28,7 @@ NEED_A_TICKET = {
     "job_end_to_end",
     "validate_transactions",
 }
+ROWS_WITHOUT_INPUT = {"infer_csv_types": 26, "forecast_daypart_revenue": 140}
 
 
 def _statements() -> dict[str, str]:
@@ -37,31 +45,41 @@ def _statements() -> dict[str, str]:
 
 
 STATEMENTS = _statements()
+CASES = [
+    *((name, exports) for name in STATEMENTS for exports in ("sample", "awkward")),
+    *((name, "empty") for name in QUERIES),
+]
 
 
-def _check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, STATEMENTS[name], data_dir, ordered=name in ORDERED)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_exports(spark, data_root, name):
-    _check(spark, name, f"{data_root}/sf0.01")
-
-
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_skewed_rows_by_the_paths_for_large_data(spark, awkward_dir, name):
-    _check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in NEED_A_TICKET:
+def _check(spark, name, exports, data_dir):
+    query = QUERIES[name]
+    if exports == "empty" and name in NEED_A_TICKET:
         with pytest.raises(DataQualityError):
-            QUERIES[name](spark, empty_dir)
+            query(spark, data_dir)
     elif name in STATEMENTS:
-        _check(spark, name, empty_dir)
+        with session_settings(spark, AS_IF_LARGE if exports == "awkward" else {}):
+            assert_matches_sql(query(spark, data_dir), STATEMENTS[name], data_dir, name in ORDERED)
     else:
-        fixed_rows = {"infer_csv_types": 26, "forecast_daypart_revenue": 140}
-        assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
+        assert len(query(spark, data_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, data_root, awkward_dir, empty_dir):
+    """The selected cases, running several at a time, each in a session of its own."""
+    folders = {"sample": f"{data_root}/sf0.01", "awkward": awkward_dir, "empty": empty_dir}
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["exports"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {
+            case: pool.submit(_check, spark.newSession(), *case, folders[case[1]])
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "exports"), sorted(CASES))
+def test_the_query_gives_the_expected_rows(checks, name, exports):
+    checks[name, exports].result()
