@@ -82,6 +82,15 @@ def test_malformed_records_are_set_aside_with_their_file(spark):
     )
 
 
+def test_endless_records_are_set_aside_and_endless_fields_are_read(spark):
+    long_text, commas = '"a",\n' * 30_000, "," * 30_000
+    content = "\n".join(["a,b", commas, '1,"' + long_text.replace('"', '""') + '"', '"open,1'])
+    files = frame(spark, "pos_csv_files", [upload(1, content.encode())])
+    assert_rows(csv_uploads.text_records(files, "ab"), [(1, "1", long_text)])
+    malformed = csv_uploads.malformed_records(files, "ab").select("record")
+    assert_rows(malformed, [(commas,), ('"open,1',)])
+
+
 def test_a_ticket_stays_when_its_id_or_total_is_no_number(spark):
     def record(id, total):
         return ",".join({"id": id, "total": total}.get(name, "") for name in TICKET_COLUMNS)

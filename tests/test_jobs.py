@@ -71,6 +71,8 @@ def test_staging_archives_reports_and_repeats(spark, source, lake):
     unsound = spark.read.csv(f"{lake.quarantine}/{stage.UNSOUND_WORKBOOKS}", header=True).collect()
     reported = {(Path(row.file_name).name, row.reason) for row in unsound}
     assert reported == {("cortado.xlsx", "unreadable")}
+    rejects = quarantine.list_rejects(Zone(spark, lake.quarantine)).select("raw_amount", "reason")
+    assert_rows(rejects, [("anulado", "bad_total"), ("-3", "rounding_line")] * 2)
     written = "".join(file.read_text() for file in data_files(f"{lake.staging}/cashflow"))
     assert "Ítem,Total\n" in written and '"QUESO ""X"", 1 KG",70\n' in written
 
@@ -97,7 +99,8 @@ def test_expenses_in_a_legacy_workbook_are_reported_and_can_come_as_csv(spark, s
     Path(source, "caja_antigua.xls").write_bytes(b"\xd0\xcf\x11\xe0")
     Path(source, "caja_antigua.csv").write_text('Ítem,Total\n"SAL, FINA",-5\nGAS,1,2\n')
     stage.stage_workbooks(spark, source, lake.root)
-    assert any("caja_antigua.xls" in file.read_text() for file in data_files(lake.quarantine))
+    unsound = data_files(f"{lake.quarantine}/{stage.UNSOUND_WORKBOOKS}")
+    assert any("caja_antigua.xls" in file.read_text() for file in unsound)
 
     cli.main(["stage-csv", source, lake.root, "cashflow"])
     assert_rows(stage.read_staged(spark, lake.staging, EXPENSE_SHEET), [("SAL, FINA", "-5")])

@@ -1,12 +1,12 @@
 """Keep what validation drops, whole and with the reason, so it can be corrected at the till."""
 
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.validation import rejected_lines, rejected_tickets
-from tillhouse.plans.parallel import run_together
+from tillhouse.plans.parallel import map_together
 from tillhouse.schemas import LINE_SHEET, TICKET_SHEET, Sheet, Table, as_text
 from tillhouse.sources.csv_uploads import malformed_records
 from tillhouse.sources.zone import Zone
@@ -14,6 +14,11 @@ from tillhouse.sources.zone import Zone
 REJECTED_TICKETS = Table(TICKET_SHEET.table, as_text([*TICKET_SHEET.columns, "reason"]))
 REJECTED_LINES = Table(LINE_SHEET.table, as_text([*LINE_SHEET.columns, "reason"]))
 
+_REJECTS = {
+    TICKET_SHEET: (REJECTED_TICKETS, rejected_tickets),
+    LINE_SHEET: (REJECTED_LINES, rejected_lines),
+}
+
 
 def malformed_table(sheet: Sheet) -> Table:
     """Where the CSV records of this sheet with a wrong number of fields are kept."""
@@ -22,13 +27,14 @@ def malformed_table(sheet: Sheet) -> Table:
     return Table(f"malformed_{sheet.table}", types)
 
 
-def quarantine_rejects(raw_tickets: DataFrame, raw_lines: DataFrame, quarantine: Zone) -> None:
-    """Replace the quarantined tickets and lines."""
-    run_together(
-        quarantine.spark,
-        partial(quarantine.publish, REJECTED_TICKETS, rejected_tickets(raw_tickets)),
-        partial(quarantine.publish, REJECTED_LINES, rejected_lines(raw_lines)),
-    )
+def quarantine_rejects(sheets: Mapping[Sheet, DataFrame], quarantine: Zone) -> None:
+    """Replace the quarantined rows of those of the raw ``sheets`` that are validated."""
+
+    def publish(sheet: Sheet) -> None:
+        table, rejected = _REJECTS[sheet]
+        quarantine.publish(table, rejected(sheets[sheet]))
+
+    map_together(quarantine.spark, publish, sheets.keys() & _REJECTS.keys())
 
 
 def quarantine_malformed(csv_files: DataFrame, sheet: Sheet, quarantine: Zone) -> None:

@@ -1,5 +1,6 @@
 """Keep the cluster busy when a single job or a single scan would not."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -29,12 +30,18 @@ def map_together(
     return run_together(spark, *(partial(action, item) for item in items))
 
 
-def spread(scan: DataFrame, waves: int = 1) -> DataFrame:
-    """Deal the rows of a small file scan out to all cores, ahead of costly work on each row.
+def tasks_to_spread(scan: DataFrame, waves: int = 1) -> int:
+    """Over how many tasks to deal out a small file scan; 0 if it is fine as it is.
 
-    A scan that already keeps every core busy for so many ``waves`` of tasks is returned as it is,
-    so large inputs are never shuffled for this. Uneven work needs several waves to even out.
+    It is fine if it already keeps every core busy for so many ``waves`` of tasks, so large inputs
+    are never shuffled for this. Uneven work needs several waves to even out.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = scan.rdd.getNumPartitions()
-    return scan.repartition(cores * min(splits, waves)) if 0 < splits < cores * waves else scan
+    return cores * math.ceil(splits / cores) if splits < cores * waves else 0
+
+
+def spread(scan: DataFrame, waves: int = 1) -> DataFrame:
+    """Deal a scan out over :func:`tasks_to_spread` tasks, ahead of costly work on each row."""
+    tasks = tasks_to_spread(scan, waves)
+    return scan.repartition(tasks) if tasks else scan

@@ -21,8 +21,8 @@ from tillhouse.sources import csv_uploads, uploads, workbooks
 from tillhouse.sources.exports import read_export
 
 
-def _files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return uploads.for_decoding(read_export(spark, data_dir, table))
+def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.for_decoding(read_export(spark, data_dir, "pos_workbooks"))
 
 
 def archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,26 +44,26 @@ FROM (SELECT 'xlsx' AS format, * FROM pos_workbooks
 
 def scan_workbooks(spark: SparkSession, data_dir: str, sheet: Sheet = TICKET_SHEET) -> DataFrame:
     """One sheet of all sound workbooks, as text. Unsound workbooks are reported."""
-    opened = workbooks.open_workbooks(_files(spark, data_dir, "pos_workbooks"), [sheet])
+    opened = workbooks.open_workbooks(_workbooks(spark, data_dir), [sheet])
     stage.report_unsound(opened, fresh_lake(spark).quarantine)
     return opened.rows(sheet).drop("file_name")
 
 
 def workbook_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each workbook opens and has each of its sheets at the right width."""
-    return workbooks.check_layout(_files(spark, data_dir, "pos_workbooks").drop("file_name"))
+    return workbooks.check_layout(_workbooks(spark, data_dir).drop("file_name"))
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets of all uploaded CSV files. Malformed records are set aside."""
-    files = _files(spark, data_dir, "pos_csv_files")
+    files = read_export(spark, data_dir, "pos_csv_files")
     quarantine_malformed(files, TICKET_SHEET, fresh_zone(spark))
     return csv_uploads.ticket_records(files)
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of the uploaded CSV files, judged by all its values."""
-    records = csv_uploads.text_records(_files(spark, data_dir, "pos_csv_files"))
+    records = csv_uploads.text_records(read_export(spark, data_dir, "pos_csv_files"))
     return infer_types(records, TICKET_COLUMNS)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tillhouse.operators.enrichment import enrich_lines, enrich_tickets
 from tillhouse.operators.validation import validate_lines, validate_tickets
 from tillhouse.plans.scratch import scratch_path
+from tillhouse.schemas import LINE_SHEET, TICKET_SHEET, Sheet
 from tillhouse.sources.exports import read_export
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.zone import Zone
@@ -16,6 +17,14 @@ from tillhouse.sources.zone import Zone
 ID_TYPE = "bigint"
 
 
+def raw_sales(spark: SparkSession, data_dir: str) -> dict[Sheet, DataFrame]:
+    """The exported tickets and lines, each under the sheet that it comes from."""
+    return {
+        TICKET_SHEET: read_export(spark, data_dir, "pos_tickets"),
+        LINE_SHEET: read_export(spark, data_dir, "pos_lines"),
+    }
+
+
 def valid_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported tickets that pass validation, with all their cells."""
     return validate_tickets(read_export(spark, data_dir, "pos_tickets"))

@@ -17,13 +17,14 @@ from tillhouse.queries.inputs import (
     lines,
     lines_sql,
     products_sql,
+    raw_sales,
     tickets,
 )
 from tillhouse.queries.processed import ENRICHED_ITEMS_SQL, ENRICHED_TRANSACTIONS_SQL
-from tillhouse.schemas import ITEMS, LINE_SHEET, MONEY, PRODUCTS, TICKET_SHEET, TRANSACTIONS
+from tillhouse.schemas import ITEMS, MONEY, PRODUCTS, TICKET_SHEET, TRANSACTIONS
 from tillhouse.sources import catalog
 from tillhouse.sources.csv_tables import read_csv, write_csv
-from tillhouse.sources.exports import export_path, read_export
+from tillhouse.sources.exports import export_path
 from tillhouse.sources.zone import Zone
 
 
@@ -50,8 +51,7 @@ def job_stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage tickets and lines and run the transform job; return its tables' control totals."""
     lake = fresh_lake(spark)
-    raw = {TICKET_SHEET: "pos_tickets", LINE_SHEET: "pos_lines"}
-    sheets = {sheet: spread(read_export(spark, data_dir, table)) for sheet, table in raw.items()}
+    sheets = {sheet: spread(rows) for sheet, rows in raw_sales(spark, data_dir).items()}
     stage.stage_tables(sheets, lake.staging)
     curate.curate(spark, lake.staging, lake.root, id_type=ID_TYPE)
     return audit.processed_totals(Zone(spark, lake.processed, ID_TYPE), lake.exports)

@@ -11,6 +11,7 @@ from tillhouse.queries.inputs import (
     date_sql,
     fresh_zone,
     lines,
+    raw_sales,
     time_sql,
     trimmed_sql,
     valid_lines,
@@ -58,8 +59,7 @@ FROM items"""
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every ticket and line that validation drops, and list them with the reason."""
     zone = fresh_zone(spark)
-    raw = (read_export(spark, data_dir, table) for table in ("pos_tickets", "pos_lines"))
-    quarantine.quarantine_rejects(*raw, zone)
+    quarantine.quarantine_rejects(raw_sales(spark, data_dir), zone)
     return quarantine.list_rejects(zone)
 
 

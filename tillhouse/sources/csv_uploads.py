@@ -6,35 +6,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import amount
+from tillhouse.plans.parallel import tasks_to_spread
 from tillhouse.schemas import TICKET_COLUMNS, as_text, ddl
 from tillhouse.sources.csv_tables import DIALECT, without_markers
+from tillhouse.sources.uploads import FILE_WAVES
 
 # What spreadsheet programs and scripts write into a field that has no value.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "null")
 
-# A record ends at the first line end that is not inside a quoted field.
+# A record ends at the first line end outside a quoted field. Most lines have no quote at all.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf'(?:\A\uFEFF)?+([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
 _MALFORMED = "_malformed"
+_MAX_FIELDS = 20_000
+
+
+def _records(files: DataFrame) -> DataFrame:
+    """The text of each record after its file's header.
+
+    If there are too few files to even out, they are dealt out and then so are their records, so
+    that the fields of one huge file are not all left to one task.
+    """
+    tasks = tasks_to_spread(files, FILE_WAVES)
+
+    def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(tasks, *keys) if tasks else rows
+
+    texts = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD))
+    numbered = F.posexplode_outer(F.array_remove(texts, "")).alias("record_number", "record")
+    records = dealt(files, "file_id").select("file_id", "file_name", numbered)
+    return dealt(records.where(F.col("record_number") > 0), "file_id", "record_number")
 
 
 def _parsed_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records after each header. ``_malformed`` holds those with another number of fields."""
-    records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD))
-    numbered = files.select(
-        "file_id",
-        "file_name",
-        F.posexplode_outer(F.array_remove(records, "")).alias("record_number", "record"),
+    """The records with their fields. ``_malformed`` is set if they have another number of them."""
+    record = F.col("record")
+    # Spark's parser fails outright on very many fields, so it gets a stand-in with one too many.
+    endless = (F.octet_length(record) > _MAX_FIELDS) & record.rlike(
+        rf"\A(?:{_FIELD},){{{len(columns)}}}"
     )
     fields = F.from_csv(
-        "record",
+        F.when(endless, "," * len(columns)).otherwise(record),
         ddl(as_text([*columns, _MALFORMED])),
         {**DIALECT, "columnNameOfCorruptRecord": _MALFORMED},
     )
     # Unpacking with a generator keeps later filters from parsing each record a second time.
-    return numbered.where(F.col("record_number") > 0).select(
-        "file_id", "file_name", "record_number", F.inline_outer(F.array(fields))
-    )
+    return _records(files).select("*", F.inline_outer(F.array(fields)))
 
 
 def text_records(
@@ -50,9 +67,7 @@ def text_records(
 def malformed_records(files: DataFrame, columns: Sequence[str] = TICKET_COLUMNS) -> DataFrame:
     """The records that :func:`text_records` leaves out, whole, with their file and place in it."""
     malformed = _parsed_records(files, columns).where(F.col(_MALFORMED).isNotNull())
-    return malformed.select(
-        "file_id", "file_name", "record_number", F.col(_MALFORMED).alias("record")
-    )
+    return malformed.select("file_id", "file_name", "record_number", "record")
 
 
 def ticket_records(files: DataFrame) -> DataFrame:

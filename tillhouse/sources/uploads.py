@@ -12,6 +12,8 @@ from tillhouse.schemas import CASH_KIND, WORKBOOK_UPLOADS, ddl
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # Legacy .xls files are picked up too, to be archived and reported rather than overlooked.
 FILE_NAMES = {"xlsx": "*.{xlsx,XLSX,xls,XLS}", "csv": "*.{csv,CSV}"}
+# Files differ so much in size that it takes this many tasks for each core to even them out.
+FILE_WAVES = 4
 ARCHIVE = {
     "format": "string",
     "file_id": "bigint",
@@ -55,7 +57,7 @@ def read_uploads(spark: SparkSession, source: str, file_format: str = "xlsx") ->
 
 def for_decoding(uploads: DataFrame) -> DataFrame:
     """The uploads, laid out so that a few large files do not keep the other cores waiting."""
-    return spread(uploads.drop("arrived_at"), waves=4)
+    return spread(uploads.drop("arrived_at"), FILE_WAVES)
 
 
 def read_archive(spark: SparkSession, raw_zone: str) -> DataFrame:
