@@ -37,12 +37,12 @@ def frequent_sets(held, support, stem=(), within=None):
             yield from frequent_sets(held, support, (*stem, product), ids)
 
 
-@pytest.mark.parametrize(("min_baskets", "one_in"), [(5, 2000), (2, 25)])
-def test_frequent_baskets(spark, data_dir, min_baskets, one_in):
+@pytest.mark.parametrize(("min_baskets", "one_in", "width"), [(5, 2000, 32), (2, 25, 6)])
+def test_frequent_baskets(spark, data_dir, min_baskets, one_in, width):
     lines = inputs.lines(spark, data_dir)
     held, count = baskets_of_products(lines)
     expected = frequent_sets(held, max(min_baskets, count / one_in))
-    assert_rows(baskets.frequent_baskets(lines, min_baskets, one_in), expected)
+    assert_rows(baskets.frequent_baskets(lines, min_baskets, one_in, width), expected)
 
 
 @pytest.mark.parametrize(("min_baskets", "width"), [(5, 4), (1, 4), (3, 1), (5, 32)])

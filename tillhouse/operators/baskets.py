@@ -1,15 +1,19 @@
 """Products that are bought together. A basket is the set of products sold under one ticket id."""
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio, row_count
 from tillhouse.plans.joins import lookup_join
 from tillhouse.plans.scratch import checkpoint, scratch_table
 
+# The most products of one basket that are ever paired with each other in one row.
+NARROW = 32
+
 
 @dataclass(frozen=True)
 class _Baskets:
@@ -117,7 +121,15 @@ def _count_with_wide_baskets(members: DataFrame, min_baskets: int, width: int) -
     return both.groupBy("code_a", "code_b").agg(F.sum("baskets").alias("baskets"))
 
 
-def basket_pairs(lines: DataFrame, min_baskets: int = 5, width: int = 32) -> DataFrame:
+def _frequent_pairs(members: DataFrame, widest: int, min_baskets: int, width: int) -> DataFrame:
+    if widest <= width:
+        counts = _count(_narrow_meetings(members))
+    else:
+        counts = _count_with_wide_baskets(members, min_baskets, width)
+    return counts.where(F.col("baskets") >= min_baskets)
+
+
+def basket_pairs(lines: DataFrame, min_baskets: int = 5, width: int = NARROW) -> DataFrame:
     """The pairs of products that share ``min_baskets`` baskets, with confidences and lift.
 
     Baskets of up to ``width`` products are counted inside the task that holds them, at a bounded
@@ -125,12 +137,7 @@ def basket_pairs(lines: DataFrame, min_baskets: int = 5, width: int = 32) -> Dat
     """
     baskets = _Baskets.of(lines)
     products, members = baskets.frequent(min_baskets)
-    if baskets.widest <= width:
-        counts = _count(_narrow_meetings(members))
-    else:
-        counts = _count_with_wide_baskets(members, min_baskets, width)
-
-    pairs = checkpoint(counts.where(F.col("baskets") >= min_baskets))
+    pairs = checkpoint(_frequent_pairs(members, baskets.widest, min_baskets, width))
     described = products.select("code", F.struct("producto", "baskets"))
     for side in "ab":
         pairs = lookup_join(pairs, described.toDF(f"code_{side}", side), f"code_{side}")
@@ -146,45 +153,54 @@ def basket_pairs(lines: DataFrame, min_baskets: int = 5, width: int = 32) -> Dat
     )
 
 
-def frequent_baskets(lines: DataFrame, min_baskets: int = 5, one_in: int = 2000) -> DataFrame:
+def _by_stem(sets: DataFrame) -> DataFrame:
+    """Frequent sets of one size, those that differ only in their last ``code`` in one row."""
+    endings = F.collect_list(F.struct("code", "baskets")).alias("endings")
+    return checkpoint(sets.groupBy("stem").agg(endings))
+
+
+def _keeping_endings(rows: DataFrame, level: DataFrame, stem: Column) -> DataFrame:
+    """``rows`` with only the ``codes`` that complete ``stem`` to a frequent set of ``level``."""
+    allowed = level.select(F.col("stem").alias("key"), F.col("endings.code").alias("allowed"))
+    kept = F.sort_array(F.array_intersect("allowed", "codes")).alias("codes")
+    return lookup_join(rows.withColumn("key", stem), allowed, "key").select("stem", kept, "weight")
+
+
+def _grown(rows: DataFrame) -> DataFrame:
+    return _with_each_code(rows).withColumn("stem", F.array_append("stem", F.col("code")))
+
+
+def frequent_baskets(
+    lines: DataFrame, min_baskets: int = 5, one_in: int = 2000, width: int = NARROW
+) -> DataFrame:
     """Every set of two or more products in ``min_baskets`` baskets and one in ``one_in`` of all.
 
-    Sets grow by one product in each pass. A frequent set is kept with what could still extend it
-    in each of its baskets, and equal remainders are merged into one weighted row, so the data
-    shrinks quickly. Only frequent products are ever gathered into a row, and there are at most
-    ``one_in`` times the mean basket size of those, however large one basket is.
+    Pairs are found as in :func:`basket_pairs`. From there sets grow by one product in each pass: a
+    frequent ``stem`` is kept with the ``codes`` that could extend it in each of its baskets, and
+    equal rows are merged under a ``weight``. A set is counted only if all its pairs are frequent.
+    Only frequent products are gathered into a row, and there are at most ``one_in`` times the mean
+    basket size of those, however large one basket is.
     """
     baskets = _Baskets.of(lines)
-    support = max(min_baskets, -(-baskets.count // one_in))
+    support = max(min_baskets, math.ceil(baskets.count / one_in))
     products, members = baskets.frequent(support)
-
-    open_sets = _codes_by_basket(members).select(
-        F.array().cast("array<bigint>").alias("stem"), "codes", F.lit(1).alias("weight")
-    )
-    levels = []
-    while True:
-        merged = open_sets.groupBy("stem", "codes").agg(F.sum("weight").alias("weight"))
-        grown = _with_each_code(checkpoint(merged)).select(
-            F.array_append("stem", F.col("code")).alias("stem"), "codes", "weight"
-        )
-        level = checkpoint(
-            grown.withColumn("code", F.explode("codes"))
+    pairs = _frequent_pairs(members, baskets.widest, support, width)
+    levels = [_by_stem(pairs.withColumns({"stem": F.array("code_a"), "code": F.col("code_b")}))]
+
+    whole = {"stem": F.array().cast("array<bigint>"), "weight": F.lit(1)}
+    growing = _grown(_codes_by_basket(members).withColumns(whole))
+    can_fork = F.size("codes") > 1
+    # A larger set needs two frequent sets that differ only in their last product.
+    while not levels[-1].where(F.size("endings") > 1).isEmpty():
+        forks = _keeping_endings(growing.where(can_fork), levels[-1], F.col("stem")).where(can_fork)
+        merged = checkpoint(forks.groupBy("stem", "codes").agg(F.sum("weight").alias("weight")))
+        growing = _keeping_endings(_grown(merged), levels[0], F.array("code"))
+        counted = (
+            growing.withColumn("code", F.explode("codes"))
             .groupBy("stem", "code")
             .agg(F.sum("weight").alias("baskets"))
-            .where(F.col("baskets") >= support)
-            .groupBy("stem")
-            .agg(F.collect_list(F.struct("code", "baskets")).alias("endings"))
-        )
-        levels.append(level)
-        # A larger set needs two frequent sets that differ only in their last product.
-        forks = level.select("stem", F.col("endings.code").alias("kept")).where(F.size("kept") > 1)
-        if forks.isEmpty():
-            break
-        open_sets = (
-            lookup_join(grown.where(F.size("codes") > 1), forks, "stem")
-            .withColumn("codes", F.sort_array(F.array_intersect("kept", "codes")))
-            .where(F.size("codes") > 1)
         )
+        levels.append(_by_stem(counted.where(F.col("baskets") >= support)))
 
     sets = reduce(DataFrame.unionByName, levels).select("stem", F.inline("endings"))
     spelled = sets.select(F.array_append("stem", F.col("code")).alias("set"), "baskets")

@@ -65,7 +65,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     # Equal values hash alike only if they have the same type.
     retyped = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     copied = retyped.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
