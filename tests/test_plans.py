@@ -17,7 +17,7 @@ from tillhouse.plans.components import connected_components
 from tillhouse.plans.joins import BROADCAST_SETTING, fits_broadcast, lookup_join, with_totals
 from tillhouse.plans.ordered import ordered_scan
 from tillhouse.plans.parallel import run_together
-from tillhouse.plans.scratch import scratch_table, shared_folder, temporary_folder
+from tillhouse.plans.scratch import checkpoint, scratch_table, shared_folder, temporary_folder
 from tillhouse.session import session_settings
 from tillhouse.sources import workbooks
 
@@ -74,6 +74,16 @@ def test_an_ordered_scan_equals_a_window_without_gathering_a_group(skewed, group
     assert largest_share(scanned.where("key = 1 AND sum >= 0")) < 0.8
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_results_survive_the_loss_of_all_shuffle_files(spark, skewed):
+    numbered = ordered_scan(skewed, ["id"], ["key"], running={"place": F.lit(1)})
+    result = lookup_join(numbered, checkpoint(skewed.groupBy("key").count()), "key", "left")
+    before = result.collect()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_rows(result.collect(), before)
+
+
 @pytest.mark.parametrize("finish_at", [0, 40, 100_000])
 def test_components_of_chains_stars_and_loose_edges(spark, finish_at):
     nodes = [f"n{number:03}" for number in range(160)]
