@@ -18,7 +18,6 @@ AS_IF_LARGE = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
     session = create_session(
         "local[*]",
         {
@@ -28,8 +27,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.ui.explainMode": "simple",
-            "spark.checkpoint.dir": str(scratch / "checkpoints"),
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Clocks change at midnight here, which no result may notice.
             "spark.sql.session.timeZone": "America/Santiago",
         },

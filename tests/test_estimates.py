@@ -12,7 +12,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.samples import enriched_tickets, frame, line, sold_lines, ticket
-from tillhouse.models import expenses, forecasting, numerics, recommendations, sections
+from tillhouse.models import expenses, forecasting, numerics, recommendations, sections, segments
 from tillhouse.operators import sketches
 from tillhouse.operators.customers import customer_column
 from tillhouse.queries import estimates, inputs
@@ -206,6 +206,15 @@ def test_segments_are_tight(sales):
         assert within.to_numpy().sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+@pytest.mark.parametrize(("customers", "tastes"), [(1, 1), (40, 1), (40, 3), (60, 6)])
+def test_equal_profiles_share_a_segment_however_few_there_are(spark, customers, tastes):
+    rows = [line(seccion=f"s{n % tastes}", correo=f"{n % tastes}.{n}@x") for n in range(customers)]
+    result = segments.customer_segments(sold_lines(spark, rows * 5)).collect()
+    assert len(result) == customers
+    assert len({(row.customer[0], row.segment) for row in result}) == tastes
+    assert len({row.segment for row in result}) == tastes
+
+
 def test_recommendations_are_new_and_beat_the_best_sellers(sales):
     known = sales.lines.dropna(subset=["customer", "fecha"])
     past = known.fecha < pd.Timestamp(estimates.RECOMMENDATION_DATE)

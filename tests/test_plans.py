@@ -96,9 +96,11 @@ def test_components_of_chains_stars_and_loose_edges(spark, finish_at):
     assert_rows(connected_components(frame, finish_at), expected)
 
 
-def test_scratch_tables_lie_in_the_configured_folder(spark):
-    files = scratch_table(spark.range(3), "numbers").inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
+def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            files = scratch_table(spark.range(3), "numbers").inputFiles()
+    assert files and all(str(tmp_path) in name for name in files)
 
 
 def test_a_temporary_folder_lasts_for_its_block(spark):

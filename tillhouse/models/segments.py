@@ -53,8 +53,15 @@ def customer_segments(
         return profiles.select("customer", "line_count", F.lit(0).alias("segment"))
 
     def fit(start: int) -> KMeansModel:
-        kmeans = KMeans(k=segments, featuresCol="profile", predictionCol="segment", tol=2e-3)
-        return kmeans.setSeed(start).setInitMode("random" if start else "k-means||").fit(profiles)
+        return KMeans(
+            k=segments,
+            featuresCol="profile",
+            predictionCol="segment",
+            initMode="random" if start else "k-means||",
+            seed=start,
+            tol=2e-3,
+            solver="row",  # the block solver fails if equal profiles leave fewer than k centres
+        ).fit(profiles)
 
     models = map_together(lines.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
