@@ -89,6 +89,14 @@ def test_products_of_one_price_are_all_dear(spark, prices):
     assert {row.clasificacion_menu for row in menu.product_summary(lines).collect()} == {"Estrella"}
 
 
+@pytest.mark.parametrize("id_type", ["bigint", "string"])
+def test_tickets_are_counted_exactly_whatever_their_ids(spark, id_type):
+    ids = [*range(-130, 130), -(2**63), 2**63 - 1]
+    lines = sold_lines(spark, [line(id=id) for id in [*ids, *ids, None]] + [line("Pan", id=None)])
+    totals = menu.product_totals(lines.withColumn("id", lines.id.cast(id_type)))
+    assert_rows(totals.select("producto", "n_transacciones"), [("Té", len(ids)), ("Pan", 0)])
+
+
 def test_ties_go_to_the_smaller_name_and_a_zero_total_has_no_shares(spark):
     lines = sold_lines(spark, [line(name, "0") for name in "kjihgfedcba"])
     assert "".join(row.producto for row in reports.top_products(lines).collect()) == "abcdefghij"

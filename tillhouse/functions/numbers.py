@@ -1,4 +1,4 @@
-"""Sums, means and shares of money.
+"""Sums, means and shares of money, and sets of serial numbers.
 
 Money is added as decimals, so no result depends on how rows are partitioned. Ratios are doubles,
 and null where the divisor is 0.
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import MONEY_SUM
 
+BLOCK = 64
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -48,3 +50,14 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 def mix_percent(part: Column | str, whole: Column | str) -> Column:
     """The percentage to three places, with ties rounded to even: 1 in 1,600 is 0.062."""
     return F.rint(ratio(part, whole) * 100 * 1000) / 1000
+
+
+def block_start(number: Column) -> Column:
+    """The first of the block of 64 consecutive integers that ``number`` lies in."""
+    return number.bitwiseAND(-BLOCK)
+
+
+def block_mask(number: Column) -> Column:
+    """Aggregate: which integers of one block occur, as the bits of a single ``bigint``."""
+    place = number.bitwiseAND(BLOCK - 1).cast("int")
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import labels
 from tillhouse.functions.dates import month_number
-from tillhouse.functions.numbers import mix_percent, money_sum, ratio, row_count
+from tillhouse.functions.numbers import (
+    block_mask,
+    block_start,
+    mix_percent,
+    money_sum,
+    or_zero,
+    ratio,
+    row_count,
+)
 from tillhouse.plans.joins import lookup_join, with_totals
 from tillhouse.plans.scratch import checkpoint
 from tillhouse.schemas import PRODUCTS
@@ -43,10 +51,27 @@ def sales_measures() -> list[Column]:
 def product_totals(lines: DataFrame) -> DataFrame:
     """Lines, net revenue, gross price and distinct tickets of each product and section.
 
-    All four figures add up over sets of lines that share no ticket.
+    All four figures add up over sets of lines that share no ticket. The exact count of tickets is
+    the one large shuffle here. Numeric ids go through it as masks of 64 consecutive ones, which
+    about halves it and still spreads a best seller over all tasks.
     """
-    tickets = F.count_distinct("id").alias("n_transacciones")
-    return on_menu(lines).groupBy(*PRODUCT_KEY).agg(*sales_measures(), tickets)
+    ticket = F.col("id")
+    if dict(lines.dtypes)["id"] == "bigint":
+        block, tickets = block_start(ticket), F.bit_count(block_mask(ticket))
+    else:
+        block, tickets = ticket, F.max(ticket.isNotNull().cast("int"))
+    return (
+        on_menu(lines)
+        .groupBy(*PRODUCT_KEY, block)
+        .agg(*sales_measures(), tickets.alias("tickets"))
+        .groupBy(*PRODUCT_KEY)
+        .agg(
+            F.sum("cantidad").alias("cantidad"),
+            money_sum("ingresos_totales").alias("ingresos_totales"),
+            money_sum("gross").alias("gross"),
+            or_zero(F.sum("tickets")).alias("n_transacciones"),
+        )
+    )
 
 
 def with_mean_price(totals: DataFrame) -> DataFrame:

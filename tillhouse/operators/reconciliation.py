@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import amount, trimmed
-from tillhouse.functions.numbers import money_sum, or_zero, row_count
+from tillhouse.functions.numbers import (
+    BLOCK,
+    block_mask,
+    block_start,
+    money_sum,
+    or_zero,
+    row_count,
+)
 from tillhouse.operators.validation import ROUNDING_LINE, usable_tickets
 from tillhouse.plans.joins import lookup_join
 from tillhouse.plans.ordered import ordered_scan
@@ -16,7 +23,6 @@ from tillhouse.plans.scratch import checkpoint
 from tillhouse.schemas import MONEY_SUM, TICKET_COLUMNS
 
 _RECEIPT = r"\A[A-Za-z0-9]+-\d{1,18}\z"
-_BLOCK = 64
 
 
 def ticket_digest() -> Column:
@@ -116,16 +122,15 @@ def receipt_number_gaps(raw_tickets: DataFrame) -> DataFrame:
             F.substring_index(receipt, "-", -1).try_cast("bigint").alias("number"),
         )
     )
-    offset = (F.col("number") % _BLOCK).cast("int")
-    blocks = numbers.groupBy("series", (F.col("number") - offset).alias("base")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)).alias("mask")
+    number, base = F.col("number"), F.col("base")
+    blocks = numbers.groupBy("series", block_start(number).alias("base")).agg(
+        block_mask(number).alias("mask")
     )
-    base = F.col("base")
     highest = base + F.length(F.bin("mask")) - 1
     linked = ordered_scan(blocks, ["base"], ["series"], previous={"before": highest})
 
     present = F.filter(
-        F.sequence(base, base + _BLOCK - 1), lambda _, place: F.bit_get("mask", place) == 1
+        F.sequence(base, base + BLOCK - 1), lambda _, place: F.bit_get("mask", place) == 1
     )
     neighbours = F.arrays_zip(
         F.array_prepend("present", F.col("before")).alias("low"), F.col("present").alias("high")

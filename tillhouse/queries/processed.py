@@ -84,7 +84,7 @@ MENU_MIX_SQL = f"{WITH_INPUTS_SQL} SELECT producto, seccion, cantidad, menu_mix_
 
 def menu_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines sold, and the mix and price from which a product is popular and dear."""
-    thresholds = menu.menu_thresholds(menu.product_totals(lines(spark, data_dir)))
+    thresholds = menu.menu_thresholds(menu.product_sales(lines(spark, data_dir)))
     return thresholds.withColumn("umbral_precio", F.col("umbral_precio").cast("double"))
 
 
