@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.labels import DAYPARTS
 from tillhouse.functions.numbers import money_sum, or_zero, ratio, row_count
 from tillhouse.models import numerics
-from tillhouse.operators.enrichment import dated
+from tillhouse.operators.enrichment import by_period
 from tillhouse.operators.menu import on_menu
 from tillhouse.plans.joins import lookup_join
 from tillhouse.plans.scratch import checkpoint
@@ -40,7 +40,7 @@ def seasonal_factors(lines: DataFrame) -> DataFrame:
         expected = numerics.multiplicative_fit(days["unidades"].to_numpy(float), factors)
         return days.assign(expected=expected, ratio=days["unidades"] / expected)
 
-    sales = dated(on_menu(lines)).groupBy("seccion", "fecha").agg(row_count().alias("unidades"))
+    sales = by_period(on_menu(lines), "fecha", ["seccion"], row_count().alias("unidades"))
     return sales.groupBy("seccion").applyInPandas(
         fit, "seccion string, fecha date, unidades bigint, expected double, ratio double"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_columns, is_weekend
 from tillhouse.functions.numbers import mean, money_sum, or_zero, ratio
-from tillhouse.operators.enrichment import dated
+from tillhouse.operators.enrichment import by_period
 from tillhouse.plans.scratch import checkpoint
 from tillhouse.schemas import DAILY, MONEY_SUM
 
@@ -19,7 +19,10 @@ def day_totals(tickets: DataFrame) -> DataFrame:
 
     ``transacciones`` counts the tickets that have an id, while the mean is over all of them.
     """
-    totals = dated(tickets).groupBy("fecha").agg(
+    totals = by_period(
+        tickets,
+        "fecha",
+        [],
         money_sum("total").alias("ingresos"),
         F.count("id").alias("transacciones"),
         mean("total").alias("ticket_promedio"),

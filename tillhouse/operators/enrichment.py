@@ -81,3 +81,15 @@ def enrich_lines(valid_lines: DataFrame, extra: Sequence[Column | str] = ()) ->
 def dated(rows: DataFrame) -> DataFrame:
     """The rows of a fact table that have a date."""
     return rows.where(F.col("fecha").isNotNull())
+
+
+def by_period(rows: DataFrame, period: str, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate the :func:`dated` rows by ``keys`` and a ``period`` column that follows the date.
+
+    The dateless rows are dropped afterwards, as a group. Spark would move a filter on the key
+    itself ahead of the enrichment, and so parse every date twice.
+    """
+    groups = rows.groupBy(F.col(period).alias("_period"), *keys)
+    totals = groups.agg(F.max(period).alias(period), *aggregates).drop("_period")
+    others = (name for name in totals.columns if name != period)
+    return totals.where(F.col(period).isNotNull()).select(period, *others)

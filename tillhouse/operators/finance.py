@@ -7,7 +7,7 @@ from tillhouse.functions.cells import trimmed
 from tillhouse.functions.dates import month_number, week_start
 from tillhouse.functions.labels import PAYMENT_CLASSES
 from tillhouse.functions.numbers import money_sum, or_zero, ratio, row_count
-from tillhouse.operators.enrichment import dated
+from tillhouse.operators.enrichment import by_period
 from tillhouse.operators.reports import ticket_figures
 from tillhouse.plans.joins import lookup_join, with_totals
 from tillhouse.plans.ordered import ordered_scan
@@ -19,7 +19,10 @@ CUBE_DIMENSIONS = ("year", "month", "franja_horaria", "metodo_pago_clean", "tipo
 
 def monthly_ledger(tickets: DataFrame) -> DataFrame:
     """Each month's revenue, VAT, discounts and tips, and its ratio to a month and a year before."""
-    months = dated(tickets).groupBy("year", "month").agg(
+    months = by_period(
+        tickets,
+        "year",
+        ["month"],
         row_count().alias("transacciones"),
         money_sum("total").alias("ingresos"),
         money_sum("iva").alias("iva"),
@@ -38,11 +41,12 @@ def monthly_ledger(tickets: DataFrame) -> DataFrame:
 
 def weekly_payment_mix(tickets: DataFrame) -> DataFrame:
     """Each ISO week's takings, with one column for each payment class."""
+    weekly = tickets.withColumn("week_start", week_start(F.col("fecha")))
     weeks = (
-        dated(tickets)
-        .groupBy(week_start(F.col("fecha")).alias("week_start"))
+        by_period(weekly, "week_start", ["metodo_pago_clean"], F.sum("total").alias("total"))
+        .groupBy("week_start")
         .pivot("metodo_pago_clean", list(PAYMENT_CLASSES))
-        .sum("total")
+        .max("total")
     )
     takings = {name.lower(): or_zero(name) for name in PAYMENT_CLASSES}
     thursday = F.date_add("week_start", 3)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import daypart
 from tillhouse.functions.numbers import money_sum, ratio, row_count
-from tillhouse.operators.enrichment import dated
+from tillhouse.operators.enrichment import by_period
 from tillhouse.plans.joins import lookup_join, with_totals
 from tillhouse.plans.ordered import ordered_scan
 from tillhouse.plans.scratch import checkpoint
@@ -59,8 +59,8 @@ def top_products_by_daypart(lines: DataFrame, count: int = 5) -> DataFrame:
 
 def _usual_prices(lines: DataFrame, period: Column) -> DataFrame:
     """Each product's ``lines`` and most frequent price, the lowest on a tie, in each ``period``."""
-    charged = dated(lines).where(F.col("precio") > 0)
-    prices = charged.groupBy("producto", period.alias("period"), "precio").count()
+    charged = lines.where(F.col("precio") > 0).withColumn("period", period)
+    prices = by_period(charged, "period", ["producto", "precio"], row_count().alias("count"))
     return prices.groupBy("producto", "period").agg(
         F.min_by("precio", F.struct(-F.col("count"), "precio")).alias("precio"),
         F.sum("count").alias("lines"),
@@ -116,11 +116,8 @@ def revenue_bridge(lines: DataFrame) -> DataFrame:
     in whole pesos, and ``price`` is the rest. With the products that were ``launched`` and
     ``dropped``, the four add up exactly to ``gross`` less ``gross_before``.
     """
-    sales = (
-        dated(lines)
-        .groupBy("year", "seccion", "producto")
-        .agg(row_count().alias("units"), F.sum("precio").alias("gross"))
-    )
+    figures = row_count().alias("units"), F.sum("precio").alias("gross")
+    sales = by_period(lines, "year", ["seccion", "producto"], *figures)
 
     def years_ago(age: int, measure: str) -> Column:
         return F.max(F.when(F.col("age") == age, F.col(measure)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import row_count
 from tillhouse.operators.customers import known
-from tillhouse.operators.enrichment import dated
+from tillhouse.operators.enrichment import by_period
 from tillhouse.operators.menu import PRODUCT_KEY, on_menu
 from tillhouse.plans.scratch import checkpoint
 from tillhouse.schemas import MONEY, Table
@@ -32,11 +32,10 @@ def approx_product_tickets(lines: DataFrame) -> DataFrame:
 def approx_ticket_quantiles(tickets: DataFrame) -> DataFrame:
     """Median and high ticket totals by month and daypart. Each is a total that really occurs."""
     keys = ["year", "month", "franja_horaria"]
-    tickets = dated(tickets).withColumn("value", F.col("total").cast("double"))
+    tickets = tickets.withColumn("value", F.col("total").cast("double"))
     estimates = F.percentile_approx("value", list(TICKET_QUANTILES.values()), _QUANTILE_ACCURACY)
-    groups = checkpoint(
-        tickets.groupBy(*keys).agg(row_count().alias("transacciones"), estimates.alias("estimates"))
-    )
+    figures = row_count().alias("transacciones"), estimates.alias("estimates")
+    groups = checkpoint(by_period(tickets, keys[0], keys[1:], *figures))
     oversized = not groups.where(F.array_max("estimates") >= _DOUBLE_LIMIT).isEmpty()
     for index, name in enumerate(TICKET_QUANTILES):
         value = F.col("value")
@@ -59,8 +58,8 @@ def approx_best_sellers(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     sketch = F.call_function(
         "approx_top_k", F.col("producto"), F.lit(int(2 / min_share)), F.lit(int(40 / min_share))
     )
-    months = dated(lines).groupBy("year", "month").agg(
-        row_count().alias("month_lines"), sketch.alias("leaders")
+    months = by_period(
+        lines, "year", ["month"], row_count().alias("month_lines"), sketch.alias("leaders")
     )
     leaders = months.select("*", F.inline("leaders").alias("producto", "unidades_estimate"))
     dominant = F.col("unidades_estimate") >= F.col("month_lines") * (0.75 * min_share)
@@ -71,9 +70,8 @@ def approx_best_sellers(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def daily_customer_sketches(tickets: DataFrame) -> DataFrame:
     """For each day its tickets with a ``customer``, and a sketch of them that holds no address."""
-    return dated(known(tickets)).groupBy("fecha").agg(
-        row_count().alias("tickets"), F.hll_sketch_agg("customer", _HLL_BITS).alias("customers")
-    )
+    sketch = F.hll_sketch_agg("customer", _HLL_BITS).alias("customers")
+    return by_period(known(tickets), "fecha", [], row_count().alias("tickets"), sketch)
 
 
 def customer_rollup(sketches: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cells import trimmed, wall_clock
 from tillhouse.functions.dates import weekday_name
 from tillhouse.functions.numbers import money_sum, or_zero, ratio, row_count
-from tillhouse.operators.enrichment import dated, enrich_tickets
+from tillhouse.operators.enrichment import by_period, enrich_tickets
 
 DAY_MINUTES = 24 * 60
 SERVICE_PERCENTILES = (50, 90, 99)
@@ -38,8 +38,8 @@ def _minute(moment: str) -> Column:
 
 def staffing_heatmap(tickets: DataFrame) -> DataFrame:
     """Tickets and revenue of each weekday and hour, on a typical day and on the busiest."""
-    hours = dated(tickets).groupBy("fecha", "hora").agg(
-        row_count().alias("tickets"), money_sum("total").alias("ingresos")
+    hours = by_period(
+        tickets, "fecha", ["hora"], row_count().alias("tickets"), F.sum("total").alias("ingresos")
     )
     # A day whose tickets all lack an hour is still a trading day, so count before dropping those.
     weekday = Window.partitionBy("day_of_week")

@@ -62,7 +62,7 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column of the uploaded CSV files, judged by all its values."""
+    """The type of each column of the uploaded CSV files, inferred from all its values."""
     records = csv_uploads.text_records(read_export(spark, data_dir, "pos_csv_files"))
     return infer_types(records, TICKET_COLUMNS)
 
