@@ -84,8 +84,7 @@ def test_results_survive_the_loss_of_all_shuffle_files(spark, skewed):
     assert_rows(result.collect(), before)
 
 
-@pytest.mark.parametrize("finish_at", [0, 40, 100_000])
-def test_components_of_chains_stars_and_loose_edges(spark, finish_at):
+def test_components_of_chains_stars_and_loose_edges(spark):
     nodes = [f"n{number:03}" for number in range(160)]
     random.Random(1).shuffle(nodes)
     chain, star, loose = nodes[:60], nodes[60:150], nodes[150:]
@@ -93,7 +92,14 @@ def test_components_of_chains_stars_and_loose_edges(spark, finish_at):
     edges = [*zip(chain, chain[1:], strict=False), *((leaf, star[0]) for leaf in star), *couples]
     frame = spark.createDataFrame([*edges, *edges[:9], ("alone", "alone"), ("half", None)])
     expected = [(node, min(group)) for group in (chain, star, *couples) for node in group]
-    assert_rows(connected_components(frame, finish_at), expected)
+    assert_rows(connected_components(frame), expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_components_around_a_hub_without_broadcasts(spark):
+    spokes = spark.range(1, 500).select(F.lit(250).cast("bigint").alias("hub"), "id")
+    assert_rows(connected_components(spokes), [(node, 1) for node in range(1, 500)])
+    assert connected_components(spokes.limit(0)).isEmpty()
 
 
 def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark, tmp_path):

@@ -5,19 +5,19 @@ share of the nodes whatever the graph's shape (Bögeholz, Brand and Todor, "In-d
 component analysis", 2020). Passes are thus logarithmic in number and ever smaller.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.plans.joins import lookup_join
-from tillhouse.plans.scratch import checkpoint
+from tillhouse.plans.scratch import checkpoint, workspace
+
+# The first pass under a hash makes the lowest node of a star its centre; the second merges it all.
+_PASSES_PER_HASH = 2
 
 
 def _distinct_edges(edges: DataFrame, one: str, other: str) -> DataFrame:
     ends = edges.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
-    return checkpoint(ends.where(F.col("low") < F.col("high")).distinct())
+    return ends.where(F.col("low") < F.col("high")).distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -27,50 +27,31 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         F.when(low_rank <= high_rank, F.col("low")).otherwise(F.col("high")).alias("target"),
         F.least(low_rank, high_rank).alias("rank"),
     )
-    return checkpoint(offers.groupBy("node").agg(F.min_by("target", "rank").alias("target")))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Each node with the smallest of its component, for the few edges that the passes leave."""
+    return offers.groupBy("node").agg(F.min_by("target", "rank").alias("target"))
 
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
 
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = node = parent[parent[node]]
-            return node
+def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    moved = edges
+    for end in ("low", "high"):
+        moved = lookup_join(moved, targets.toDF(end, f"new_{end}"), end, keys_from=edges)
+    return _distinct_edges(moved, "new_low", "new_high")
 
-        for batch in batches:
-            for ends in batch.itertuples(index=False):
-                smaller, larger = sorted(map(root, ends))
-                parent[larger] = smaller
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": list(map(root, parent))})
 
-    return edges.coalesce(1).mapInPandas(union_find, edges.toDF("node", "component").schema)
-
-
-def connected_components(edges: DataFrame, finish_at: int = 100_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for all nodes linked to another.
 
-    ``edges`` has two columns of one type. Passes go on until at most ``finish_at`` edges remain;
-    so few are settled faster by one task than by a further pass.
+    ``edges`` has two columns of one type. Passes go on until no edge remains.
     """
-    edges = _distinct_edges(edges, *edges.columns)
-    passes = []
-    while edges.count() > finish_at:
-        targets = _merge_targets(edges, seed=len(passes))
-        for end in ("low", "high"):
-            edges = lookup_join(edges, targets.toDF(end, f"new_{end}"), end)
-        edges = _distinct_edges(edges, "new_low", "new_high")
-        passes.append(targets)
-
-    labels = checkpoint(_finish(edges))
-    if not passes:
-        return labels
-    for targets in reversed(passes):
-        followed = lookup_join(targets, labels.toDF("target", "label"), "target", "left")
-        labels = checkpoint(followed.select("node", F.coalesce("label", "target").alias("label")))
-    smallest = checkpoint(labels.groupBy("label").agg(F.min("node").alias("component")))
-    return checkpoint(lookup_join(labels, smallest, "label").select("node", "component"))
+    with workspace(edges.sparkSession, "components") as store:
+        edges = store(_distinct_edges(edges, *edges.columns))
+        passes = []
+        while not edges.isEmpty():
+            passes.append(store(_merge_targets(edges, seed=len(passes) // _PASSES_PER_HASH)))
+            edges = store(_contract(edges, passes[-1]))
+
+        labels = (passes.pop() if passes else edges).toDF("node", "label")
+        for targets in reversed(passes):
+            followed = lookup_join(targets, labels.toDF("target", "label"), "target", "left")
+            labels = store(followed.select("node", F.coalesce("label", "target").alias("label")))
+        smallest = store(labels.groupBy("label").agg(F.min("node").alias("component")))
+        return checkpoint(lookup_join(labels, smallest, "label").select("node", "component"))

@@ -36,21 +36,32 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows for each key.
 
     The lookup is broadcast if its measured size allows, and otherwise the join is salted. It is
     read twice, so pass a stored or checkpointed one. ``how`` is ``inner``, ``left``, ``semi`` or
-    ``anti``.
+    ``anti``. Where ``rows`` is costly, as in a chain of joins, give as ``keys_from`` the stored
+    table that its keys come from: the frequent ones are then looked for there.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, keys_from)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """A shuffled join in which the frequent keys of ``rows``, null too, go to many tasks.
 
     One pass over the key columns finds at most 500 keys that include all the frequent ones. Only
@@ -59,7 +70,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
+    hashes = (rows if keys_from is None else keys_from).select(key_hash.alias("key"))
+    frequent = hashes.freqItems(["key"], _HOT_KEY_SHARE).first()[0]
     copies = F.when(key_hash.isin(frequent), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), copies))
     # Equal values hash alike only if they have the same type.

@@ -1,16 +1,23 @@
 """Intermediate results, kept on the cluster's shared storage so that they outlive any executor."""
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.filesystem import Folder
+from tillhouse.session import session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+# Once a step is stored, its shuffle files are of no further use.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -60,5 +67,17 @@ def scratch_table(
     """
     spark = rows.sparkSession
     path = f"{folder}/{label}" if folder else scratch_path(spark, label)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Give a function that stores the steps of a job as tables, and remove them all at the end.
+
+    Whatever is read after the ``with`` block must be a :func:`checkpoint` or a
+    :func:`scratch_table` of its own.
+    """
+    steps = itertools.count()
+    with temporary_folder(spark, label) as folder, session_settings(spark, _FREE_SHUFFLES):
+        yield lambda rows: scratch_table(rows, f"step-{next(steps)}", folder)
