@@ -24,7 +24,8 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # The pieces of a text that are merged separately, as the rank files expect them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_TOKENS = "struct<ids: array<int>, starts: array<int>, ends: array<int>>"
+_IDS = "struct<ids: array<int>>"
+_IDS_AND_OFFSETS = "struct<ids: array<int>, starts: array<int>, ends: array<int>>"
 _WORDS_PER_CALL = 1024
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -99,7 +100,7 @@ def _encode_words(words: pa.Array, tokenizer: Tokenizer, widths: np.ndarray) ->
     return by_word.take(coded.indices).flatten().to_numpy()
 
 
-def _encode(texts: pa.Array, tokenizer: Tokenizer, token_bytes: pa.Array) -> pa.StructArray:
+def _encode(texts: pa.Array, tokenizer: Tokenizer, token_bytes: pa.Array, offsets: bool) -> pa.Array:
     encoded = texts.cast(pa.large_binary()).to_pylist()
     data = np.frombuffer(b"".join(encoded), np.uint8)
     text_bounds = bounds_of([len(text) for text in encoded])
@@ -108,6 +109,8 @@ def _encode(texts: pa.Array, tokenizer: Tokenizer, token_bytes: pa.Array) -> pa.
 
     token_bounds = bounds_of(widths[ids])
     rows = np.searchsorted(token_bounds, text_bounds)
+    if not offsets:
+        return structs(ids=lists(rows, ids))
     begun = bounds_of((data & 0xC0) != 0x80)
     before_text = np.repeat(begun[text_bounds[:-1]], np.diff(rows))
     starts = begun[token_bounds[:-1] + 1] - 1 - before_text
@@ -134,8 +137,8 @@ class ByteBpe:
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         self._token_bytes = spark.sparkContext.broadcast(_token_bytes(tokenizer))
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``ids``, ``starts`` and ``ends`` for each row, repeated ones included.
+    def encode(self, docs: DataFrame, offsets: bool = True) -> DataFrame:
+        """``doc_id``, ``ids`` and the offsets ``starts`` and ``ends`` of each row, repeats too.
 
         A token covers the characters from its start up to its end, counted from 0. Tokens that
         share the bytes of a character each cover all of it. Null and empty texts have no tokens,
@@ -143,7 +146,9 @@ class ByteBpe:
         """
         tokenizer, token_bytes = self._tokenizer, self._token_bytes
         tokens = map_slices(
-            text_or_empty(), lambda part: _encode(part, tokenizer.value, token_bytes.value), _TOKENS
+            text_or_empty(),
+            lambda part: _encode(part, tokenizer.value, token_bytes.value, offsets),
+            _IDS_AND_OFFSETS if offsets else _IDS,
         )
         return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import grammar
+from tillhouse.llm.balance import bounded_sample
 from tillhouse.llm.batches import map_values
 from tillhouse.llm.clauses import STEM_LENGTHS, STEM_MARK, ClauseFinder, built_in_words
 from tillhouse.llm.expressions import text_or_empty
@@ -82,15 +83,11 @@ class ToxicityModel:
         return docs.where(self._judged()["score"] < threshold)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, store: Store, limit: int) -> DataFrame:
     """At most ``limit`` labelled documents, chosen by a hash of their ids, each text once."""
     known = labels.where(F.col("toxic").isNotNull()).join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = (
-        known.groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
-    )
+    verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    chosen = bounded_sample(store(verdicts), "doc_id", limit)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     one_each = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     return one_each.select("text", "toxic").distinct()
@@ -218,5 +215,5 @@ def fit_toxicity(
     example the model is the untrained one.
     """
     with workspace(docs.sparkSession, "toxicity") as store:
-        examples = store(_examples(docs, labels.select("doc_id", "toxic"), max_examples))
+        examples = store(_examples(docs, labels.select("doc_id", "toxic"), store, max_examples))
         return _fit_weights(examples, _learn_insults(examples, store, max_entries))
