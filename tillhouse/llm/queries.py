@@ -7,9 +7,12 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embed
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import page_text, pseudonyms, toxicity, url_rules
+from tillhouse.llm import decontamination, lines, page_text, pseudonyms, toxicity, url_rules
 from tillhouse.llm.byte_bpe import ByteBpe
 from tillhouse.llm.expressions import url_path
+from tillhouse.llm.jaccard import JaccardJoin
+from tillhouse.llm.neighbours import VectorIndex
+from tillhouse.llm.passages import cut_repeated_passages
 from tillhouse.llm.url_rules import ALLOW, BLOCK, ListedRule
 
 # Spark hides settings with "secret" in their name from its logs.
@@ -26,6 +29,7 @@ LISTED_RULES = (
 )
 
 _FOLDS = 5
+_QUERY_EVERY = 20
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -39,6 +43,12 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents"), key.encode())
 
 
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items that it holds."""
+    tables = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return decontamination.find_contamination(*tables)
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0
 
@@ -106,11 +116,60 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path
 """
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are within two edits of an earlier line."""
+    return lines.dedupe_lines(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has."""
+    return cut_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under a Jaccard similarity of 0.8 on shingles of five words."""
+    return JaccardJoin().groups(read_table(spark, data_dir, "documents"))
+
+
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]
+    ) AS shingle
+    FROM texts WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+), shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY 1, 2
+), links AS (
+    SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * shared.n >= 80 * (a.n + b.n - shared.n)
+), reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, other FROM reach JOIN links ON reached = one
+)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id
+FROM reach JOIN sizes USING (doc_id) GROUP BY 1, 2
+"""
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for each one whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return VectorIndex(vectors).search(vectors.where(F.col("vec_id") % _QUERY_EVERY == 0))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
     bpe = ByteBpe(spark)
     ids = F.col("ids")
-    return bpe.encode(read_table(spark, data_dir, "documents")).select(
+    return bpe.encode(read_table(spark, data_dir, "documents"), offsets=False).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
