@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tillhouse.models import forecasting
 from tillhouse.plans.components import connected_components
-from tillhouse.plans.joins import BROADCAST_SETTING, fits_broadcast, lookup_join, with_totals
+from tillhouse.plans.joins import (
+    BROADCAST_SETTING,
+    fits_broadcast,
+    lookup_join,
+    tiled_join,
+    with_totals,
+)
 from tillhouse.plans.ordered import ordered_scan
 from tillhouse.plans.parallel import run_together
 from tillhouse.plans.scratch import checkpoint, scratch_table, shared_folder, temporary_folder
@@ -44,6 +50,14 @@ def test_a_salted_join_is_exact_and_balanced(spark, skewed, how):
     assert largest_share(joined) < 0.4 < 1.1 * largest_share(skewed.join(lookup, "key", how))
 
 
+def test_a_key_that_multiplies_is_joined_in_tiles(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    left, right = (spark.range(size).select(key, F.col("id").alias(f"n{size}")) for size in (900, 1500))
+    joined = tiled_join(left, right, ["key"])
+    assert_rows(joined, left.join(right, "key"))
+    assert largest_share(joined) < 0.45
+
+
 def test_the_broadcast_check_measures_nested_values(spark):
     def table(length):
         return spark.range(10).withColumn("id", F.array(F.struct(F.repeat(F.lit("x"), length))))

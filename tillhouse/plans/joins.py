@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from tillhouse.plans.scratch import checkpoint
+
 BROADCAST_SETTING = "spark.tillhouse.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _HOT_KEY_SHARE = 0.002
 _SLOT_BYTES = 8
+_TILE_ROWS = 128
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
@@ -75,11 +78,44 @@ def salted_join(
     copies = F.when(key_hash.isin(frequent), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), copies))
     # Equal values hash alike only if they have the same type.
-    retyped = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    retyped = lookup.withColumns({key: F.col(key).cast(dict(rows.dtypes)[key]) for key in keys})
     copied = retyped.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two stored tables, in both of which a key may repeat.
+
+    Adaptive execution splits a key by the bytes that go in, and so misses one whose rows multiply.
+    Here such a key is cut into a grid of tiles that each pair a bounded number of rows. A row's
+    tile follows from its place in the stored table, so a task that is run again agrees with itself.
+    """
+    marked = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    counted = marked.groupBy(*keys).agg(
+        F.ceil(F.count_if("_left") / _TILE_ROWS).alias("_rows"),
+        F.ceil(F.count_if(~F.col("_left")) / _TILE_ROWS).alias("_columns"),
+    )
+    grids = checkpoint(counted.where(F.col("_rows") * F.col("_columns") > 1))
+    if grids.isEmpty():
+        return left.join(right, list(keys))
+    tile = [*keys, "_rows", "_columns"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        numbered = rows.withColumn("_place", F.monotonically_increasing_id())
+        all_others = F.sequence(F.lit(0).cast("bigint"), F.coalesce(other, F.lit(1)) - 1)
+        return (
+            lookup_join(numbered, grids, keys, "left")
+            .withColumn(own, F.pmod(F.xxhash64("_place"), F.coalesce(own, F.lit(1))))
+            .withColumn(other, F.explode(all_others))
+            .drop("_place")
+            .repartition(tasks, *tile)
+        )
+
+    lefts, rights = placed(left, "_rows", "_columns"), placed(right, "_columns", "_rows")
+    return lefts.join(rights.hint("merge"), tile).drop("_rows", "_columns")
+
+
 def with_totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
     """Put aggregates of all ``rows`` beside each of them, without gathering them in one task.
 

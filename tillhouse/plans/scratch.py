@@ -79,5 +79,11 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
     :func:`scratch_table` of its own.
     """
     steps = itertools.count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/step-{next(steps)}"
+        rows.write.parquet(path, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(path)
+
     with temporary_folder(spark, label) as folder, session_settings(spark, _FREE_SHUFFLES):
-        yield lambda rows: scratch_table(rows, f"step-{next(steps)}", folder)
+        yield store
