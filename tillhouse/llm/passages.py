@@ -11,7 +11,7 @@ long seed of a second pass. Every exact repeat of that length is thereby covered
 that goes round in a short loop: that is cut only as far as an earlier document goes round too.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_slices, map_values
@@ -30,6 +30,11 @@ _ALIGNED = (
 _USUAL_RULES = PassageRules()
 
 
+def _fields(structs: str, *names: str) -> list[Column]:
+    """An array of structs as one array for each field, which Python reads much faster."""
+    return [F.col(structs)[name].alias(name) for name in names]
+
+
 def _cut(marked: dict) -> tuple[str | None, int]:
     """A text without the words of its passages and the space after them, and how many they are."""
     if marked["text"] is None:
@@ -54,7 +59,7 @@ def _chains(seeds: DataFrame, length: int, rules: PassageRules, store: Store) ->
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(F.struct("at", "source_id", "source_at"))).alias("hits"))
     )
-    columns = F.struct("hits.at", "hits.source_id", "hits.source_at")
+    columns = F.struct(*_fields("hits", "at", "source_id", "source_at"))
     chains = map_values(columns, lambda own: rules.chain(own, length), _CHAINS)
     return store(by_doc.select("doc_id", F.inline(chains)))
 
@@ -125,7 +130,7 @@ def cut_repeated_passages(docs: DataFrame, rules: PassageRules = _USUAL_RULES) -
     """
     rows = docs.select("doc_id", document_key().alias("doc"), valid_text().alias("text"))
     touched = F.when(F.col("passages").isNotNull(), F.col("text")).alias("text")
-    marked = F.struct(touched, "passages.start", "passages.end")
+    marked = F.struct(touched, *_fields("passages", "start", "end"))
     shortened = map_values(marked, _cut, "struct<text: string, removed: int>")
     found = lookup_join(rows, _passages(docs, rules), "doc", "left").withColumn("cut", shortened)
     return found.select(
