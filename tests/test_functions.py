@@ -37,6 +37,7 @@ def test_amounts(spark):
         "1.0950E+04": "10950",
         "0" * 30 + "1": "1",
         "9999999999999999.994": "9999999999999999.99",
+        "1e+000000000002": "100",
         "-0.004": "0",
         "0e999999999999": "0",
         "1e-999999999": "0",
@@ -44,6 +45,7 @@ def test_amounts(spark):
     junk = (None, "", "-", ".", "$4.500", "4500,00", "12d", "NaN", "inf", "1 2")
     junk += ("١٢", "\xa05", "\x015")
     oversized = ("1e16", "9999999999999999.995", "9" * 21, "1e999999999999")
+    oversized += ("1e2147483647", "12e2147483646", "1e999999999", "1e+02147483647")
     cases = {cell: Decimal(value) for cell, value in amounts.items()}
     check(spark, cells.amount, cases | dict.fromkeys(junk + oversized))
     check(spark, cells.amount_or_zero, {"x": 0, None: 0, "3": 3})
@@ -127,5 +129,13 @@ def test_the_two_ways_of_rounding_a_percentage(spark):
     check(spark, lambda whole: numbers.percent(F.lit(1), whole), ties, "int")
 
 
+@pytest.mark.usefixtures("either_ansi_mode")
+def test_a_percentage_just_below_a_tie_is_rounded_down(spark):
+    shares = {247_348: 12.34, -247_348: -12.34, 247_349: 12.35, 0: 0.0}
+    check(spark, lambda part: numbers.percent(part, F.lit(2_003_629)), shares, "int")
+    near = {12_345 * 10**13 - 1: 12.34, 12_345 * 10**13: 12.35}
+    check(spark, lambda part: numbers.percent(part, F.lit(10**18)), near, "bigint")
+
+
 def test_words_ignore_case_accents_and_unicode_form(spark):
     check(spark, text.words, {'PIÑÓN "Te\u0301" 2,5kg': ["pinon", "te", "kg"], "12": []})

@@ -19,7 +19,8 @@ WHITE_SPACE = "".join(re.findall(r"\s", "".join(map(chr, range(0x3001)))))
 
 _MANTISSA = r"(?:\d++\.?+\d*+|\.\d++)"
 _WHOLE_PESOS = r"\A\d{1,16}\z"
-_NUMBER = rf"\A\s*+[+-]?+{_MANTISSA}(?:[eE][+-]?+\d++)?+\s*+\z"
+# An exponent of ten digits is far beyond any amount, and would make the cast itself overflow.
+_NUMBER = rf"\A\s*+[+-]?+{_MANTISSA}(?:[eE][+-]?+(?=\d)0*+\d{{0,9}}+)?+\s*+\z"
 _ZERO = r"(?:0++\.?+0*+|\.0++)"
 # Zero times any power of ten, or a vanishing power. Casting would overflow or all but hang.
 _VANISHING = rf"\A\s*+[+-]?+(?:{_ZERO}[eE][+-]?+\d++|{_MANTISSA}[eE]-0*+\d{{6,}})\s*+\z"

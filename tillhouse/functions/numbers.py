@@ -42,9 +42,14 @@ def mean(value: Column | str) -> Column:
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
-    """The percentage to two places, with ties rounded away from zero in decimal arithmetic."""
-    share = F.try_divide(_column(part).cast(MONEY_SUM), _column(whole).cast(MONEY_SUM))
-    return (F.round(share, 4) * 100).cast("double")
+    """The percentage to two places, with ties rounded away from zero.
+
+    Spark rounds every decimal quotient, so the one division here is made to come out whole.
+    """
+    part, whole = _column(part).cast(MONEY_SUM), _column(whole).cast(MONEY_SUM)
+    dividend, divisor = F.abs(part) * 20_000 + F.abs(whole), F.abs(whole) * 2
+    hundredths = F.try_divide(dividend - F.try_mod(dividend, divisor), divisor)
+    return F.when((part < 0) == (whole < 0), hundredths).otherwise(-hundredths).cast("double") / 100
 
 
 def mix_percent(part: Column | str, whole: Column | str) -> Column:
