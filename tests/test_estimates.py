@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from tests.samples import enriched_tickets, frame, line, sold_lines, ticket
 from tillhouse.models import expenses, forecasting, numerics, recommendations, sections, segments
 from tillhouse.operators import sketches
 from tillhouse.operators.customers import customer_column
+from tillhouse.plans.scratch import shared_folder
 from tillhouse.queries import estimates, inputs
 
 START = pd.Timestamp(estimates.FORECAST_START)
@@ -172,6 +174,21 @@ def test_a_projection_keeps_weekdays_and_holidays_and_forgets_a_fair():
     assert np.allclose(numerics.project(history, horizon), expected, rtol=0.02)
 
 
+def test_old_history_counts_in_a_forecast_but_less_than_recent(spark):
+    def forecast(*spells):
+        rows = [
+            ticket(total=str(total), at=f"{day:%d/%m/%Y} 12:00")
+            for first, total in spells
+            for day in pd.date_range(first, periods=70)
+        ]
+        tickets = enriched_tickets(spark, [*rows, ticket(total="5", at="01/01/0001 12:00")])
+        result = forecasting.forecast_daypart_revenue(tickets, estimates.FORECAST_START)
+        return table(result.where("franja_horaria = 'manana'")).forecast
+
+    assert np.allclose(forecast(("2021-03-01", 100)), 100)
+    assert forecast(("2021-03-01", 100), ("2024-03-01", 150)).between(140, 149).all()
+
+
 def test_sections_are_predicted_for_held_out_names(sales):
     result = sales.run(estimates.predict_missing_section).set_index("producto")
     filed_under = sales.lines.groupby("producto").seccion
@@ -215,6 +232,21 @@ def test_equal_profiles_share_a_segment_however_few_there_are(spark, customers,
     assert len({row.segment for row in result}) == tastes
 
 
+def test_tastes_for_the_smallest_of_many_sections_fill_six_segments(spark):
+    large = [line(seccion=f"large {n}", correo=f"{n}.{m}@y") for n in range(130) for m in range(90)]
+    small = [line(seccion=f"small {n % 6}", correo=f"{n % 6}.{n}@x") for n in range(300)]
+    result = segments.customer_segments(sold_lines(spark, large * 4 + small * 5)).collect()
+    assert len(result) == 300 and {row.segment for row in result} == set(range(6))
+    assert len({(row.customer[0], row.segment) for row in result}) == 6
+
+
+@pytest.mark.parametrize("query", [estimates.recommend_products, estimates.customer_segments])
+def test_no_table_of_purchases_is_left_behind(spark, awkward_dir, query):
+    before = set(Path(shared_folder(spark)).iterdir())
+    assert not query(spark, awkward_dir).isEmpty()
+    assert set(Path(shared_folder(spark)).iterdir()) == before
+
+
 def test_recommendations_are_new_and_beat_the_best_sellers(sales):
     known = sales.lines.dropna(subset=["customer", "fecha"])
     past = known.fecha < pd.Timestamp(estimates.RECOMMENDATION_DATE)
@@ -283,6 +315,21 @@ def test_expense_items_find_their_category(spark):
     assert totals["gasolina"] == 20 and sum(totals.values()) == 10 * len(rows)
 
 
+def test_leading_brands_and_bare_packs_do_not_decide_a_category(spark):
+    # Made-up brands.
+    kinds = {
+        "caja": ["CAJA TORTA GRANDE", "CAJA TORTA CHICA", "CAJA TORTA 30 CM"],
+        "leche": ["LECHE ENTERA CAJA 12 UN", "LECHE DESCREMADA 1 L"],
+        "harina": ["ALBORA HARINA SACO 25 KG"],
+        "azucar": ["ALBORA AZÚCAR 1 KG", "AZUCAR FLOR"],
+        "aceite": ["ALBORA ACEITE BIDÓN 5 L"],
+        "canela": ["ALBORA CANELA", "CANELA MOLIDA"],
+    }
+    rows = [{"item": item} for items in kinds.values() for item in items]
+    result = expenses.expense_categories(frame(spark, "pos_expenses", rows)).collect()
+    assert all(row.item in kinds[row.category.split()[0]] for row in result)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_sample_expenses_fall_into_few_categories(spark, data_root, scale):
     result = table(estimates.expense_categories(spark, f"{data_root}/{scale}"))

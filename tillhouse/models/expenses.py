@@ -1,15 +1,16 @@
 """Sort free-text expense items into spending categories, without a list of them.
 
 In Spanish the kind of thing comes first and the brand and pack later, as in ``HARINA FINA
-"MOLINO" 25 KG``. So the words that begin many different descriptions are the kinds, and an item
-belongs to the strongest kind that it mentions anywhere, even mistyped.
+"MOLINO" 25 KG``. So the kinds are the words that often begin a description, beside a few that
+every café buys. An item belongs to the strongest kind that it mentions anywhere, even mistyped. A
+word that mostly stands beside other kinds is a brand, and yields to them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum, row_count
-from tillhouse.functions.text import words
+from tillhouse.functions.text import folded, words
 from tillhouse.operators.finance import expense_totals
 from tillhouse.operators.spelling import near_matches
 from tillhouse.plans.joins import lookup_join
@@ -22,13 +23,23 @@ _FILLER = """
     a con de del el en la las los para por sin x y
     cc cm g gr granel grs kg l lt ml oz pack paq un und
 """.split()
+# Containers. Before a figure, and anywhere but at the start, they only say how an item is packed.
+_CONTAINERS = "bandeja bidon bolsa botella caja display frasco lata malla paquete pote saco tarro"
+# Supplies that are kinds even if a brand always comes before them.
+_SUPPLIES = """
+    aceite agua arroz azucar cacao cafe carne chocolate crema detergente harina huevo huevos jamon
+    jugo leche levadura mantequilla margarina mermelada miel pollo queso sal servilletas yogur
+""".split()
+# A word may be a kind if it begins one in so many of its descriptions.
+_BEGINS_ONE_IN = 4
 # A word is taken for a slip of another only if that one is this many times as common.
 _TYPO_ODDS = 3
 
 
 def _description(item: Column) -> Column:
-    """The words that say what was bought: no figures, filler or remarks in brackets."""
-    plain = F.regexp_replace(item, r"\([^()]*+\)?", " ")
+    """The words that say what was bought: no figures, packs, filler or remarks in brackets."""
+    pack = rf"(?<=\S)\s++(?:{'|'.join(_CONTAINERS.split())})s?\s*+(?:x|de)?\s*+\d"
+    plain = F.regexp_replace(folded(item), rf"\([^()]*+\)?|{pack}", " ")
     return F.array_except(words(plain), F.split(F.lit(" ".join(_FILLER)), " "))
 
 
@@ -48,8 +59,8 @@ def _lost_spaces(vocabulary: DataFrame) -> DataFrame:
     return known.where(F.col("uses").isNotNull() | F.col("word").isin(_FILLER))
 
 
-def _kinds(vocabulary: DataFrame) -> DataFrame:
-    """For each ``word`` the ``kind`` that it stands for, as (descriptions begun, uses, name)."""
+def _spellings(vocabulary: DataFrame) -> DataFrame:
+    """For each ``word`` the one that was ``meant``, as (descriptions begun, uses, name)."""
     slips = near_matches(vocabulary, "word").where(
         (F.col("distance") == 0) | (F.col("uses_b") >= F.col("uses_a") * _TYPO_ODDS)
     )
@@ -57,10 +68,28 @@ def _kinds(vocabulary: DataFrame) -> DataFrame:
     return (
         slips.unionByName(halves, allowMissingColumns=True)
         .groupBy(F.col("word_a").alias("word"))
-        .agg(F.max(F.struct("begun_b", "uses_b", F.col("word_b").alias("name"))).alias("kind"))
+        .agg(F.max(F.struct("begun_b", "uses_b", F.col("word_b").alias("name"))).alias("meant"))
     )
 
 
+def _kinds(mentions: DataFrame) -> DataFrame:
+    """The ``kind`` of each ``description``, from the checkpointed words that it ``meant``."""
+    name = F.col("meant.name")
+    listed = name.isin(_SUPPLIES)
+    plausible = listed | (F.col("meant.begun_b") * _BEGINS_ONE_IN >= F.col("meant.uses_b"))
+    standing = (
+        mentions.where(plausible)
+        .groupBy("description")
+        .agg(F.collect_set(name).alias("kinds"))
+        .select((F.size("kinds") == 1).alias("alone"), F.explode("kinds").alias("name"))
+        .groupBy("name")
+        .agg((2 * F.count_if("alone") >= row_count()).alias("mostly_alone"))
+    )
+    rated = lookup_join(mentions.withColumn("name", name), checkpoint(standing), "name", "left")
+    rank = F.struct(plausible & (listed | F.col("mostly_alone")), "meant")
+    return rated.groupBy("description").agg(F.max_by("name", rank).alias("kind"))
+
+
 def _category_names(described: DataFrame) -> DataFrame:
     """Name each ``kind`` by the words that most of its descriptions share, such as ``sal roca``."""
     sizes = checkpoint(described.groupBy("kind").agg(row_count().alias("size")))
@@ -92,11 +121,8 @@ def categorise(items: DataFrame) -> DataFrame:
             F.count_if(F.col("place") == 0).alias("begun"), row_count().alias("uses")
         )
     )
-    described = checkpoint(
-        lookup_join(mentions, checkpoint(_kinds(vocabulary)), "word")
-        .groupBy("description")
-        .agg(F.max("kind")["name"].alias("kind"))
-    )
+    meant = checkpoint(lookup_join(mentions, checkpoint(_spellings(vocabulary)), "word"))
+    described = checkpoint(_kinds(meant))
     with_kind = lookup_join(described_items, described, "description", "left")
     return lookup_join(with_kind, _category_names(described), "kind", "left").select(
         F.coalesce("category", F.lit(UNCATEGORISED)).alias("category"), *items.columns

@@ -21,8 +21,6 @@ from tillhouse.plans.scratch import checkpoint
 
 cloudpickle.register_pickle_by_value(numerics)
 
-_LOOKBACK = datetime.timedelta(weeks=104)
-
 
 def recency_weight(today: datetime.date, half_life_days: int) -> Column:
     """A weight that halves as ``fecha`` recedes. It is a positive integer, so sums are exact."""
@@ -50,15 +48,15 @@ def forecast_series(daily: DataFrame, series: str, start: datetime.date, days: i
     """The ``forecast`` of each ``series`` for ``days`` dates from ``start``.
 
     ``daily`` is checkpointed, or derived from a checkpoint, and has one ``value`` for each series
-    and ``fecha``. Only the two years before ``start`` are learned from.
+    and ``fecha``. Every day before ``start`` is learned from, and counts less with its age.
     """
-    history = daily.where((F.col("fecha") >= start - _LOOKBACK) & (F.col("fecha") < start))
-    # At most 728 dates. On any other date the whole business was closed.
-    traded = pd.DatetimeIndex(sorted(history.agg(F.collect_set("fecha")).first()[0]))
-    horizon = pd.date_range(start, periods=days)
+    history = daily.where(F.col("fecha") < start)
+    # The calendar bounds these dates. On any other the whole business was closed.
+    traded = numerics.as_days(sorted(history.agg(F.collect_set("fecha")).first()[0]))
+    horizon = pd.date_range(start, periods=days, unit="s")
 
     def forecast(rows: pd.DataFrame) -> pd.DataFrame:
-        values = pd.Series(rows["value"].to_numpy(float), pd.DatetimeIndex(rows["fecha"]))
+        values = pd.Series(rows["value"].to_numpy(float), numerics.as_days(rows["fecha"]))
         projected = numerics.project(values.reindex(traded, fill_value=0.0), horizon)
         return pd.DataFrame(
             {series: rows[series].iloc[0], "fecha": horizon.date, "forecast": projected}

@@ -3,14 +3,18 @@
 This module is shipped with the tasks, so it imports nothing of the package.
 """
 
-from collections.abc import Sequence
+import datetime
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
 
-YEAR = pd.Timedelta(weeks=52)
-
-_LEVEL_WINDOW = pd.Timedelta(weeks=26)
+# In days. The year is 52 weeks, so that it keeps the weekday.
+_YEAR = 364
+_LEVEL_WINDOW = 182
+_HALF_LIFE = 364
+# What is usual for a day is the median of so many of its weekday around it.
+_USUAL_WEEKS = 105
 _SPIKE = 2.0
 _USUALLY_OPEN = 0.9
 _SEASON_PRIOR_DAYS = 3
@@ -47,36 +51,50 @@ def multiplicative_fit(counts: np.ndarray, factors: Sequence[np.ndarray]) -> np.
     raise ArithmeticError("The seasonal factors did not converge")
 
 
+def as_days(dates: Iterable[datetime.date]) -> pd.DatetimeIndex:
+    """An index that can hold any year, even a mistyped one."""
+    return pd.DatetimeIndex(np.array(list(dates), "datetime64[s]"))
+
+
 def _holidays(trading_days: pd.DatetimeIndex, horizon: pd.DatetimeIndex) -> np.ndarray:
-    """Which coming dates were closed a year ago, on a weekday that is otherwise open."""
-    span = pd.date_range(trading_days[0], trading_days[-1])
+    """Which coming dates were closed a year ago, on a weekday that has been open since."""
+    year_ago = horizon - pd.DateOffset(years=1)
+    span = pd.date_range(max(trading_days[0], year_ago[0]), horizon[0], inclusive="left", unit="s")
     is_open = pd.Series(span.isin(trading_days), span)
     usually_open = is_open.groupby(span.weekday).transform("mean") >= _USUALLY_OPEN
-    return (horizon - pd.DateOffset(years=1)).isin(span[usually_open & ~is_open])
+    return year_ago.isin(span[usually_open & ~is_open])
+
+
+def _usual(values: pd.Series) -> pd.Series:
+    return values.rolling(_USUAL_WEEKS, center=True, min_periods=1).median()
 
 
 def project(history: pd.Series, horizon: pd.DatetimeIndex) -> np.ndarray:
     """Forecast a series that has a value for every trading day.
 
-    The forecast is the recent level, times the weekday's effect, times the change that the same
-    weeks brought a year ago. Fairs and wholesale orders are first cut down to twice the usual.
+    The forecast is the weekday's mean over all history, in which a day's weight halves with each
+    year, times the recent level against those means, times the change that the same weeks brought
+    a year ago. Fairs and wholesale orders are first cut down to twice the usual.
     """
     if not history.any():
         return np.zeros(len(horizon))
-    days = history.index
-    usual = history.where(history > 0).groupby(days.weekday).transform("median")
-    history = history.clip(upper=_SPIKE * usual)
-    weekday = history.groupby(days.weekday).mean().reindex(range(7), fill_value=0.0).to_numpy()
-
-    def level(first: pd.Timestamp, end: pd.Timestamp) -> tuple[float, int]:
+    weekdays = history.index.weekday.to_numpy()
+    usual = history.where(history > 0).groupby(weekdays).transform(_usual)
+    values = history.clip(upper=_SPIKE * usual).to_numpy()
+    dates, coming = (index.to_numpy("datetime64[D]") for index in (history.index, horizon))
+    days = (dates - coming[0]).astype(int)
+    weights = 0.5 ** ((days[-1] - days) / _HALF_LIFE)
+    totals = np.maximum(np.bincount(weekdays, weights, 7), np.finfo(float).tiny)
+    means = np.bincount(weekdays, weights * values, 7) / totals
+
+    def level(first: int, end: int) -> tuple[float, int]:
         within = (days >= first) & (days < end)
-        expected = weekday[days.weekday[within]].sum()
-        return history[within].sum() / expected if expected else 1.0, (history[within] > 0).sum()
+        expected = means[weekdays[within]].sum()
+        return values[within].sum() / expected if expected else 1.0, (values[within] > 0).sum()
 
-    start, end = horizon[0], horizon[-1] + pd.Timedelta(days=1)
-    recent, _ = level(start - _LEVEL_WINDOW, start)
-    before, days_before = level(start - _LEVEL_WINDOW - YEAR, start - YEAR)
-    after, days_after = level(start - YEAR, end - YEAR)
+    recent, _ = level(-_LEVEL_WINDOW, 0)
+    before, days_before = level(-_LEVEL_WINDOW - _YEAR, -_YEAR)
+    after, days_after = level(-_YEAR, len(horizon) - _YEAR)
     evidence = min(days_before, days_after)
     season = (after / before) ** (evidence / (evidence + _SEASON_PRIOR_DAYS)) if evidence else 1.0
-    return recent * season * weekday[horizon.weekday] * ~_holidays(days, horizon)
+    return recent * season * means[horizon.weekday] * ~_holidays(history.index, horizon)

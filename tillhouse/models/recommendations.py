@@ -6,7 +6,7 @@ everyone's, and then of a product, by what sells in that section lately.
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio, row_count
@@ -14,7 +14,7 @@ from tillhouse.models.forecasting import recency_weight
 from tillhouse.operators.customers import known
 from tillhouse.plans.joins import lookup_join, with_totals
 from tillhouse.plans.ordered import ordered_scan
-from tillhouse.plans.scratch import checkpoint, scratch_table
+from tillhouse.plans.scratch import checkpoint, workspace
 
 # Every product stands on two ranked shelves: that of its section and that of the whole menu.
 _WHOLE_MENU = "menu"
@@ -37,30 +37,11 @@ def _shelved(products: DataFrame) -> DataFrame:
     return checkpoint(ordered_scan(shares, order, ["shelf"], running={"rank": F.lit(1)}))
 
 
-def recommend_products(
-    lines: DataFrame,
-    today: datetime.date,
-    count: int = 5,
-    half_life_days: int = 60,
-    prior_purchases: float = 10.0,
-) -> DataFrame:
-    """The ``count`` likeliest new products of each ``customer``, from the lines before ``today``.
-
-    Customers are never scored against the whole menu. Someone who has bought n products of a
-    shelf finds their best new ones among its first n + ``count``, so the result is exact while
-    the work grows only with the purchases.
-    """
-    purchases = scratch_table(
-        known(lines)
-        .where(F.col("fecha") < today)
-        .select("customer", "producto", "seccion", "fecha")
-        .distinct(),
-        "purchases",
-    )
+def _best_new(purchases: DataFrame, weight: Column, count: int, prior: float) -> DataFrame:
     section = F.concat_ws(":", F.lit("section"), F.max_by("seccion", F.struct("weight", "seccion")))
     products = checkpoint(
         purchases.groupBy("producto", "seccion")
-        .agg(F.sum(recency_weight(today, half_life_days)).alias("weight"))
+        .agg(F.sum(weight).alias("weight"))
         .groupBy("producto")
         .agg(F.sum("weight").alias("weight"), F.array(F.lit(_WHOLE_MENU), section).alias("shelves"))
     )
@@ -79,7 +60,7 @@ def recommend_products(
         .withColumn("rank", F.explode(F.sequence(first, last)))
     )
     habit = F.when(F.col("shelf") == _WHOLE_MENU, 0).otherwise(F.col("times"))
-    score = habit * F.col("shelf_share") + prior_purchases * F.col("menu_share")
+    score = habit * F.col("shelf_share") + prior * F.col("menu_share")
     offers = lookup_join(wanted, _shelved(products), ["shelf", "rank"]).select(
         "customer", "producto", score.alias("score")
     )
@@ -92,3 +73,23 @@ def recommend_products(
         .select("customer", F.row_number().over(best_first).alias("position"), "producto")
         .where(F.col("position") <= count)
     )
+
+
+def recommend_products(
+    lines: DataFrame,
+    today: datetime.date,
+    count: int = 5,
+    half_life_days: int = 60,
+    prior_purchases: float = 10.0,
+) -> DataFrame:
+    """The ``count`` likeliest new products of each ``customer``, from the lines before ``today``.
+
+    Customers are never scored against the whole menu. Someone who has bought n products of a
+    shelf finds their best new ones among its first n + ``count``, so the result is exact while
+    the work grows only with the purchases.
+    """
+    earlier = known(lines).where(F.col("fecha") < today)
+    with workspace(lines.sparkSession, "purchases") as store:
+        purchases = store(earlier.select("customer", "producto", "seccion", "fecha").distinct())
+        weight = recency_weight(today, half_life_days)
+        return checkpoint(_best_new(purchases, weight, count, prior_purchases))

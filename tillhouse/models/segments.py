@@ -1,42 +1,46 @@
 """Group regular customers by the menu sections that they buy from."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.customers import known
 from tillhouse.operators.menu import on_menu
-from tillhouse.operators.reports import top
+from tillhouse.plans.joins import lookup_join
+from tillhouse.plans.ordered import ordered_scan
 from tillhouse.plans.parallel import map_together
-from tillhouse.plans.scratch import checkpoint
+from tillhouse.plans.scratch import checkpoint, scratch_table, temporary_folder
 
-# The largest sections each get a dimension of the profile; any others share the first.
-_SECTION_DIMENSIONS = 127
 
+def section_profiles(lines: DataFrame, folder: str, min_lines: int = 5) -> DataFrame:
+    """Each regular ``customer``'s ``line_count`` and ``profile``, stored in ``folder``.
 
-def section_profiles(lines: DataFrame, min_lines: int = 5) -> DataFrame:
-    """Each regular ``customer``'s ``line_count`` and ``profile``, its shares by section."""
-    counts = checkpoint(known(on_menu(lines)).groupBy("customer", "seccion").count())
-    sizes = counts.groupBy("seccion").agg(F.sum("count").alias("lines"))
-    largest = [row.seccion for row in top(sizes, _SECTION_DIMENSIONS, "lines", "seccion").collect()]
-    dimension = F.array_position(F.lit(largest).cast("array<string>"), F.col("seccion"))
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(len(largest))),
-        lambda index: or_zero(F.try_element_at("lines", index)) / F.col("line_count"),
+    The profile is a sparse vector of shares, with one dimension for every section that was sold.
+    """
+    counted = known(on_menu(lines)).groupBy("customer", "seccion").count()
+    counts = scratch_table(counted, "counts", folder)
+    sold = counts.select("seccion").distinct()
+    numbered = ordered_scan(sold, ["seccion"], running={"n": F.lit(1)})
+    sections = scratch_table(numbered, "sections", folder)
+    bought = F.collect_list(F.struct((F.col("n") - 1).cast("int").alias("dimension"), "count"))
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(sections.count()).alias("size"),
+        F.col("bought.dimension").alias("indices"),
+        F.transform("bought.count", lambda count: count / F.col("line_count")).alias("values"),
     )
-    return (
-        counts.groupBy("customer", dimension.cast("int").alias("dimension"))
-        .agg(F.sum("count").alias("count"))
+    profiles = (
+        lookup_join(counts, sections, "seccion")
         .groupBy("customer")
-        .agg(
-            F.sum("count").alias("line_count"),
-            F.map_from_entries(F.collect_list(F.struct("dimension", "count"))).alias("lines"),
-        )
+        .agg(F.sum("count").alias("line_count"), F.sort_array(bought).alias("bought"))
         .where(F.col("line_count") >= min_lines)
-        .select("customer", "line_count", array_to_vector(shares).alias("profile"))
+        .select("customer", "line_count", sparse.alias("profile"))
     )
+    # That struct is how Parquet holds a sparse vector, so it can be read back as one.
+    profiles.write.parquet(f"{folder}/profiles")
+    schema = profiles.drop("profile").schema.add("profile", VectorUDT())
+    return lines.sparkSession.read.schema(schema).parquet(f"{folder}/profiles")
 
 
 def customer_segments(
@@ -48,9 +52,6 @@ def customer_segments(
     The first start is from customers who lie far apart, which fills every segment. The others are
     from random ones, which spends no segment on a few eccentrics.
     """
-    profiles = checkpoint(section_profiles(lines, min_lines))
-    if profiles.isEmpty():
-        return profiles.select("customer", "line_count", F.lit(0).alias("segment"))
 
     def fit(start: int) -> KMeansModel:
         return KMeans(
@@ -63,6 +64,10 @@ def customer_segments(
             solver="row",  # the block solver fails if equal profiles leave fewer than k centres
         ).fit(profiles)
 
-    models = map_together(lines.sparkSession, fit, range(starts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(profiles).drop("profile")
+    with temporary_folder(lines.sparkSession, "segments") as folder:
+        profiles = section_profiles(lines, folder, min_lines)
+        if profiles.isEmpty():
+            return checkpoint(profiles.select("customer", "line_count", F.lit(0).alias("segment")))
+        models = map_together(lines.sparkSession, fit, range(starts))
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        return checkpoint(best.transform(profiles).drop("profile"))
