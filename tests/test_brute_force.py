@@ -104,6 +104,14 @@ def test_name_variants_among_short_long_and_repetitive_names(spark):
     assert_variants(sold_lines(spark, map(line, [*names, "ab" * 900, "ab" * 900 + "c"])))
 
 
+def test_very_long_names_are_compared_whole_wherever_they_differ(spark):
+    name = "".join(random.Random(6).choices("abcñ", k=30_000))
+    edited = [name[:at] + "x" + name[at + cut :] for at, cut in [(255, 1), (512, 0), (29_999, 1)]]
+    lines = sold_lines(spark, map(line, [name, *edited, name[:-300] + "yy" + name[-298:]]))
+    found = spelling.product_name_variants(lines).select("producto_a", "producto_b")
+    assert_rows(found, [sorted([name, other]) for other in edited])
+
+
 def test_customer_identity(spark, data_dir):
     tickets = read_export(spark, data_dir, "pos_tickets")
     groups = []

@@ -1,12 +1,32 @@
 """Find texts that are one typing slip apart, without comparing each with every other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import row_count
 from tillhouse.plans.joins import lookup_join
 from tillhouse.plans.scratch import checkpoint
 
+_BLOCK = 256
+
+
+def _prefix_hashes(text: Column) -> Column:
+    """A hash of each beginning of ``text``, from the empty one to the whole.
+
+    All that lies before a block of characters is hashed once for that whole block.
+    """
+
+    def block(start: Column) -> Column:
+        piece = F.substr(text, start + 1, F.lit(_BLOCK - 1))
+        return F.struct(F.xxhash64(F.left(text, start)).alias("before"), piece.alias("piece"))
+
+    def hashes(one: Column) -> Column:
+        sizes = F.sequence(F.lit(0), F.length(one["piece"]))
+        return F.transform(sizes, lambda n: F.xxhash64(one["before"], F.left(one["piece"], n)))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.length(text), F.lit(_BLOCK)), block)
+    return F.flatten(F.transform(blocks, hashes))
+
 
 def near_matches(rows: DataFrame, text: str) -> DataFrame:
     """Match checkpointed ``rows`` whose ``text`` is equal or differs in one code point.
@@ -18,27 +38,32 @@ def near_matches(rows: DataFrame, text: str) -> DataFrame:
     the cut. Two texts share such a key exactly when they are one edit apart, so the join brings
     together only what belongs in the result. Keys and texts travel as hashes.
     """
-    value, cut = F.col(text), F.col("cut")
-    head = F.substring(value, 1, cut)
+    value, heads, tails = F.col(text), F.col("heads"), F.col("tails")
+    shorter = F.size(heads) - 1
+    cuts = [(heads, tails), (F.slice(heads, 1, shorter), F.slice(tails, 2, shorter))]
+    filed = F.concat(*(F.zip_with(*cut, lambda head, tail: F.xxhash64(head, tail)) for cut in cuts))
     keys = (
         rows.select(text)
         .distinct()
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(value))))
-        .withColumn("dropped", F.explode(F.lit([0, 1])))
-        .where(cut + F.col("dropped") <= F.length(value))
         .select(
-            F.xxhash64(head, F.substr(value, cut + F.col("dropped") + 1)).alias("key"),
             F.xxhash64(value).alias("form"),
+            _prefix_hashes(value).alias("heads"),
+            F.reverse(_prefix_hashes(F.reverse(value))).alias("tails"),
         )
+        .select("form", F.size(heads).alias("cuts"), F.posexplode(filed).alias("place", "key"))
+        .select("key", "form", F.col("place") % F.col("cuts"))
     )
-    met = keys.toDF("key", "form_a").join(keys.toDF("key", "form_b").hint("merge"), "key")
-    matches = checkpoint(met.select("form_a", "form_b").distinct())
-    hashed = rows.withColumn("form", F.xxhash64(value))
+    ones, others = (keys.toDF("key", f"form_{side}", "cut") for side in "ab")
+    met = ones.join(others.hint("merge"), ["key", "cut"])
+    matches = checkpoint(met.groupBy("form_a", "form_b").agg(F.min("cut").alias("cut")))
+    hashed, both = rows.withColumn("form", F.xxhash64(value)), matches
     for side in "ab":
         renamed = hashed.toDF(*(f"{name}_{side}" for name in hashed.columns))
-        matches = lookup_join(matches, renamed, f"form_{side}").drop(f"form_{side}")
-    measured = matches.withColumn("distance", F.levenshtein(f"{text}_a", f"{text}_b", 1))
-    return measured.where(F.col("distance") >= 0)
+        both = lookup_join(both, renamed, f"form_{side}", keys_from=matches).drop(f"form_{side}")
+    one, other, cut = F.col(f"{text}_a"), F.col(f"{text}_b"), F.col("cut")
+    rest = F.greatest(F.length(one), F.length(other)) - cut - 1
+    agree = (F.left(one, cut) == F.left(other, cut)) & (F.right(one, rest) == F.right(other, rest))
+    return both.where(agree).withColumn("distance", (one != other).cast("int")).drop("cut")
 
 
 def product_name_variants(lines: DataFrame) -> DataFrame:
