@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio, row_count
 from tillhouse.plans.joins import lookup_join
-from tillhouse.plans.scratch import checkpoint, scratch_table
+from tillhouse.plans.scratch import Store, checkpoint, workspace
 
 # The most products of one basket that are ever paired with each other in one row.
 NARROW = 32
@@ -24,9 +24,9 @@ class _Baskets:
     widest: int
 
     @classmethod
-    def of(cls, lines: DataFrame) -> "_Baskets":
+    def of(cls, lines: DataFrame, store: Store) -> "_Baskets":
         distinct = lines.where(F.col("id").isNotNull()).select("id", "producto").distinct()
-        members = scratch_table(distinct, "baskets")
+        members = store(distinct)
         count, widest = members.groupBy("id").count().agg(row_count(), F.max("count")).first()
         return cls(members, count, widest or 0)
 
@@ -111,12 +111,13 @@ def _count_with_wide_baskets(members: DataFrame, min_baskets: int, width: int) -
     unchecked = found
     for side in "ab":
         code = f"code_{side}"
-        unchecked = lookup_join(unchecked, aside_ids.toDF(code, f"ids_{side}"), code)
-    shared = unchecked.select(
-        "code_a", "code_b", F.explode(F.array_union("ids_a", "ids_b")).alias("id")
-    )
+        ids = aside_ids.toDF(code, f"ids_{side}")
+        unchecked = lookup_join(unchecked, ids, code, keys_from=found)
+    set_aside = F.explode(F.array_union("ids_a", "ids_b")).alias("id")
+    shared = candidates = checkpoint(unchecked.select("code_a", "code_b", set_aside))
     for code in ("code_a", "code_b"):
-        shared = lookup_join(shared, wide.select("id", F.col("code").alias(code)), ["id", code])
+        holding = wide.select("id", F.col("code").alias(code))
+        shared = lookup_join(shared, holding, ["id", code], keys_from=candidates)
     both = found.unionByName(_count(shared))
     return both.groupBy("code_a", "code_b").agg(F.sum("baskets").alias("baskets"))
 
@@ -135,12 +136,14 @@ def basket_pairs(lines: DataFrame, min_baskets: int = 5, width: int = NARROW) ->
     Baskets of up to ``width`` products are counted inside the task that holds them, at a bounded
     cost for each line. Wider ones count as well, by a way that keeps them spread over tasks.
     """
-    baskets = _Baskets.of(lines)
-    products, members = baskets.frequent(min_baskets)
-    pairs = checkpoint(_frequent_pairs(members, baskets.widest, min_baskets, width))
+    with workspace(lines.sparkSession, "baskets") as store:
+        baskets = _Baskets.of(lines, store)
+        products, members = baskets.frequent(min_baskets)
+        pairs = counted = checkpoint(_frequent_pairs(members, baskets.widest, min_baskets, width))
     described = products.select("code", F.struct("producto", "baskets"))
     for side in "ab":
-        pairs = lookup_join(pairs, described.toDF(f"code_{side}", side), f"code_{side}")
+        code = f"code_{side}"
+        pairs = lookup_join(pairs, described.toDF(code, side), code, keys_from=counted)
     first, second = F.least("a", "b"), F.greatest("a", "b")
     confidence = ratio("baskets", first.baskets)
     return pairs.select(
@@ -170,21 +173,8 @@ def _grown(rows: DataFrame) -> DataFrame:
     return _with_each_code(rows).withColumn("stem", F.array_append("stem", F.col("code")))
 
 
-def frequent_baskets(
-    lines: DataFrame, min_baskets: int = 5, one_in: int = 2000, width: int = NARROW
-) -> DataFrame:
-    """Every set of two or more products in ``min_baskets`` baskets and one in ``one_in`` of all.
-
-    Pairs are found as in :func:`basket_pairs`. From there sets grow by one product in each pass: a
-    frequent ``stem`` is kept with the ``codes`` that could extend it in each of its baskets, and
-    equal rows are merged under a ``weight``. A set is counted only if all its pairs are frequent.
-    Only frequent products are gathered into a row, and there are at most ``one_in`` times the mean
-    basket size of those, however large one basket is.
-    """
-    baskets = _Baskets.of(lines)
-    support = max(min_baskets, math.ceil(baskets.count / one_in))
-    products, members = baskets.frequent(support)
-    pairs = _frequent_pairs(members, baskets.widest, support, width)
+def _levels(members: DataFrame, pairs: DataFrame, support: int) -> list[DataFrame]:
+    """The frequent sets of each size, from ``pairs`` on, :func:`_by_stem`."""
     levels = [_by_stem(pairs.withColumns({"stem": F.array("code_a"), "code": F.col("code_b")}))]
 
     whole = {"stem": F.array().cast("array<bigint>"), "weight": F.lit(1)}
@@ -201,6 +191,25 @@ def frequent_baskets(
             .agg(F.sum("weight").alias("baskets"))
         )
         levels.append(_by_stem(counted.where(F.col("baskets") >= support)))
+    return levels
+
+
+def frequent_baskets(
+    lines: DataFrame, min_baskets: int = 5, one_in: int = 2000, width: int = NARROW
+) -> DataFrame:
+    """Every set of two or more products in ``min_baskets`` baskets and one in ``one_in`` of all.
+
+    Pairs are found as in :func:`basket_pairs`. From there sets grow by one product in each pass: a
+    frequent ``stem`` is kept with the ``codes`` that could extend it in each of its baskets, and
+    equal rows are merged under a ``weight``. A set is counted only if all its pairs are frequent.
+    Only frequent products are gathered into a row, and there are at most ``one_in`` times the mean
+    basket size of those, however large one basket is.
+    """
+    with workspace(lines.sparkSession, "baskets") as store:
+        baskets = _Baskets.of(lines, store)
+        support = max(min_baskets, math.ceil(baskets.count / one_in))
+        products, members = baskets.frequent(support)
+        levels = _levels(members, _frequent_pairs(members, baskets.widest, support, width), support)
 
     sets = reduce(DataFrame.unionByName, levels).select("stem", F.inline("endings"))
     spelled = sets.select(F.array_append("stem", F.col("code")).alias("set"), "baskets")

@@ -114,7 +114,8 @@ def revenue_bridge(lines: DataFrame) -> DataFrame:
 
     For products sold in both years, ``volume`` is the change in units at last year's mean price,
     in whole pesos, and ``price`` is the rest. With the products that were ``launched`` and
-    ``dropped``, the four add up exactly to ``gross`` less ``gross_before``.
+    ``dropped``, the four add up exactly to ``gross`` less ``gross_before``. Every section
+    has its row in each year that had trade and follows one that had, even if it is new or gone.
     """
     figures = row_count().alias("units"), F.sum("precio").alias("gross")
     sales = by_period(lines, "year", ["seccion", "producto"], *figures)
@@ -133,17 +134,17 @@ def revenue_bridge(lines: DataFrame) -> DataFrame:
     )
     before, now = F.col("before"), F.col("now")
     volume = F.rint(before * F.col("growth")).cast(MONEY_SUM)
-    return (
-        compared.groupBy("year", "seccion")
-        .agg(
+    sections = checkpoint(
+        compared.groupBy("year", "seccion").agg(
             money_sum(before).alias("gross_before"),
             money_sum(volume).alias("volume"),
             money_sum(now - before - volume).alias("price"),
             money_sum(F.when(before.isNull(), now)).alias("launched"),
             money_sum(F.when(now.isNull(), -before)).alias("dropped"),
             money_sum(now).alias("gross"),
-            (F.least(F.count(before), F.count(now)) > 0).alias("sold_in_both"),
+            F.count(before).alias("sold_before"),
+            F.count(now).alias("sold"),
         )
-        .where("sold_in_both")
-        .drop("sold_in_both")
     )
+    years = sections.groupBy("year").agg(F.least(F.max("sold_before"), F.max("sold")).alias("n"))
+    return lookup_join(sections, years.where("n > 0"), "year", "semi").drop("sold_before", "sold")

@@ -117,11 +117,12 @@ compared AS (
         round_even(before * (this.units / earlier.units - 1), 0)::DECIMAL(28,2) AS by_volume
     FROM sales this FULL JOIN (SELECT * REPLACE (year + 1 AS year) FROM sales) earlier
         USING (year, product))
-SELECT year, seccion, sum(before) AS gross_before, coalesce(sum(by_volume), 0) AS volume,
-    coalesce(sum(now - before - by_volume), 0) AS price,
+SELECT year, seccion, coalesce(sum(before), 0) AS gross_before,
+    coalesce(sum(by_volume), 0) AS volume, coalesce(sum(now - before - by_volume), 0) AS price,
     sum(if(before IS NULL, now, 0)) AS launched,
-    sum(if(now IS NULL, -before, 0)) AS dropped, sum(now) AS gross
-FROM compared GROUP BY 1, 2 HAVING gross_before IS NOT NULL AND gross IS NOT NULL"""
+    sum(if(now IS NULL, -before, 0)) AS dropped, coalesce(sum(now), 0) AS gross
+FROM compared WHERE year IN (SELECT year FROM sales INTERSECT SELECT year + 1 FROM sales)
+GROUP BY 1, 2"""
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
