@@ -127,6 +127,17 @@ def cash_workbook(expenses=()) -> bytes:
     return pack_workbook({sheet.name: sheet_xml(sheet.columns, expenses) for sheet in CASH_SHEETS})
 
 
+def write_oddly_named_uploads(folder: Path) -> dict[str, bytes]:
+    """Workbooks with the tickets 1 to 5 under names that are easily missed, and two others."""
+    names = "enero.xlsx", "_marzo.xlsx", "abril.Xlsx", "ventas_caja_2.xlsx", ".old/a b%20[1].xlsx"
+    files = {name: sales_workbook([ticket(id)], [line(id=id)]) for id, name in enumerate(names, 1)}
+    files |= {"vacio.xlsx": b"", "gastos.xlsx": cash_workbook([{"item": "GAS", "total": "7"}])}
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return files
+
+
 _ODD_MONEY = (
     *(None, "", " ", "0", "-0.004", "-1", "4.500", "0.005", "+.5", "7.", " 12\t", "1e3", "2.5E-1"),
     *("NaN", "inf", "12d", "$4.500", "4500,00", "anulado", "١٢", "1e16", "9" * 21, "\u00a05"),

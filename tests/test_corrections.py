@@ -64,6 +64,22 @@ def test_a_merge_rewrites_only_its_months_and_can_be_repeated(zone, resends):
     assert january and month_files(zone, "1") == january
 
 
+@pytest.mark.parametrize("parities", [(0, 1), (1, 0, 1)])
+def test_an_older_resend_in_a_later_run_changes_nothing(spark, zone, resends, parities):
+    for parity in parities:
+        delivery = resends.where(f"resend_id % 2 = {parity}")
+        corrections.merge_tickets(Zone(spark, zone.root, "bigint"), delivery)
+    assert_stored(zone, MERGED)
+
+
+def test_a_backfill_from_older_resends_keeps_the_versions_in_force(spark, zone, resends):
+    corrections.merge_tickets(zone, resends)
+    older = resends.where("resend_id IN (2, 3)")
+    for month in (2, 3):
+        corrections.backfill_month(zone, frame(spark, "pos_tickets", TICKETS), older, 2024, month)
+    assert_stored(zone, MERGED)
+
+
 def test_a_merge_that_dies_while_overwriting_loses_nothing(spark, zone, resends, monkeypatch):
     def wipe_march_and_die(self, pending, name, **_):
         if name == TRANSACTIONS.name:

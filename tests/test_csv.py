@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.samples import frame, upload
@@ -91,6 +92,15 @@ def test_endless_records_are_set_aside_and_endless_fields_are_read(spark):
     assert_rows(malformed, [(commas,), ('"open,1',)])
 
 
+def test_a_huge_file_among_many_is_parsed_by_many_tasks(spark):
+    contents = [b"a,b\n" + b"1,2\n" * 5000, *[b"a,b\n3,4"] * 200]
+    files = frame(spark, "pos_csv_files", itertools.starmap(upload, enumerate(contents)))
+    many_splits = files.repartition(5 * spark.sparkContext.defaultParallelism)
+    by_task = csv_uploads.text_records(many_splits, "ab").groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in by_task.collect()]
+    assert sum(sizes) == 5200 and max(sizes) < 1500
+
+
 def test_a_ticket_stays_when_its_id_or_total_is_no_number(spark):
     def record(id, total):
         return ",".join({"id": id, "total": total}.get(name, "") for name in TICKET_COLUMNS)

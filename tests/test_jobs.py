@@ -7,10 +7,19 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_rows
-from tests.samples import cash_workbook, enriched_tickets, frame, line, sales_workbook, ticket
+from tests.samples import (
+    cash_workbook,
+    enriched_tickets,
+    frame,
+    line,
+    sales_workbook,
+    ticket,
+    write_oddly_named_uploads,
+)
 from tillhouse import cli
 from tillhouse.errors import DataQualityError, LayoutError
 from tillhouse.jobs import audit, curate, end_to_end, quarantine, report, stage
+from tillhouse.jobs.intake import UPLOAD_LEDGER
 from tillhouse.operators.enrichment import enrich_lines
 from tillhouse.operators.menu import product_summary
 from tillhouse.operators.validation import usable_lines, usable_tickets
@@ -18,6 +27,7 @@ from tillhouse.queries import ingest, jobs
 from tillhouse.queries.inputs import fresh_database
 from tillhouse.schemas import EXPENSE_SHEET, LINE_SHEET, PRODUCTS, TICKET_SHEET, TRANSACTIONS
 from tillhouse.sources import catalog, uploads
+from tillhouse.sources.csv_tables import read_csv
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.zone import Zone
 
@@ -53,7 +63,7 @@ def data_files(folder):
 
 def test_staging_archives_reports_and_repeats(spark, source, lake):
     for _ in range(2):
-        staged = stage.stage_workbooks(spark, source, lake.root)
+        staged = stage.stage_uploads(spark, source, lake.root)
         assert staged.written == STAGED
         assert_rows(
             audit.staging_totals(spark, lake.staging, staged),
@@ -66,7 +76,7 @@ def test_staging_archives_reports_and_repeats(spark, source, lake):
         )
         assert_rows(
             uploads.archive_listing(spark, lake.raw).select("sha256"),
-            [(hashlib.sha256(file).hexdigest(),) for file in (SALES, SALES, CASH, SALES[:200])],
+            [(hashlib.sha256(one.read_bytes()).hexdigest(),) for one in Path(source).rglob("*.*")],
         )
     unsound = spark.read.csv(f"{lake.quarantine}/{stage.UNSOUND_WORKBOOKS}", header=True).collect()
     reported = {(Path(row.file_name).name, row.reason) for row in unsound}
@@ -77,44 +87,72 @@ def test_staging_archives_reports_and_repeats(spark, source, lake):
     assert "Ítem,Total\n" in written and '"QUESO ""X"", 1 KG",70\n' in written
 
 
-def test_the_archive_keeps_a_file_that_was_changed_in_place(spark, source, lake):
-    uploads.archive(uploads.read_uploads(spark, source), "xlsx", lake.raw)
+def test_the_archive_keeps_a_file_that_was_changed_in_place(spark, source, lake, tmp_path):
+    uploads.archive(uploads.read_uploads(spark, source, str(tmp_path)), lake.raw)
     Path(source, "cortado.xlsx").write_bytes(SALES)
-    uploads.archive(uploads.read_uploads(spark, source), "xlsx", lake.raw)
+    uploads.archive(uploads.read_uploads(spark, source, str(tmp_path)), lake.raw)
     versions = uploads.read_archive(spark, lake.raw).where("file_name LIKE '%cortado%'")
     assert_rows(versions.select("content"), [(SALES,), (SALES[:200],)])
 
 
 def test_checks_stop_staging_before_any_write(spark, source, lake, tmp_path):
     with pytest.raises(LayoutError, match="cortado.xlsx, sheet .*: unreadable"):
-        stage.stage_workbooks(spark, source, lake.root, strict=True)
+        stage.stage_uploads(spark, source, lake.root, strict=True)
     (tmp_path / "void").mkdir()
     (tmp_path / "void" / "ventas.xlsx").write_bytes(sales_workbook([ticket(total="-1")], [line()]))
     with pytest.raises(DataQualityError, match="No valid ticket"):
-        stage.stage_workbooks(spark, str(tmp_path / "void"), lake.root)
+        stage.stage_uploads(spark, str(tmp_path / "void"), lake.root)
     assert not Path(lake.root).exists()
 
 
 def test_expenses_in_a_legacy_workbook_are_reported_and_can_come_as_csv(spark, source, lake):
     Path(source, "caja_antigua.xls").write_bytes(b"\xd0\xcf\x11\xe0")
     Path(source, "caja_antigua.csv").write_text('Ítem,Total\n"SAL, FINA",-5\nGAS,1,2\n')
-    stage.stage_workbooks(spark, source, lake.root)
+    stage.stage_uploads(spark, source, lake.root)
     unsound = data_files(f"{lake.quarantine}/{stage.UNSOUND_WORKBOOKS}")
     assert any("caja_antigua.xls" in file.read_text() for file in unsound)
 
-    cli.main(["stage-csv", source, lake.root, "cashflow"])
-    assert_rows(stage.read_staged(spark, lake.staging, EXPENSE_SHEET), [("SAL, FINA", "-5")])
+    cli.main(["stage", source, lake.root, "--kind", "CAJA_*.csv=caja"])
+    expenses = [("SAL, FINA", "-5"), ('QUESO "X", 1 KG', "70"), ("GAS", "n/a")]
+    assert_rows(stage.read_staged(spark, lake.staging, EXPENSE_SHEET), expenses)
+    assert Zone(spark, lake.quarantine).read(quarantine.malformed_table(TICKET_SHEET)).isEmpty()
     malformed = Zone(spark, lake.quarantine).read(quarantine.malformed_table(EXPENSE_SHEET))
     assert_rows(malformed.select("record"), [("GAS,1,2",)])
     archived = uploads.read_archive(spark, lake.raw).where("file_name LIKE '%antigua%'")
     assert archived.count() == 2
 
 
+def test_one_run_accounts_for_every_file_of_a_mixed_folder(spark, lake, tmp_path):
+    folder = tmp_path / "_the uploads"
+    files = write_oddly_named_uploads(folder)
+    record = ",".join({"id": "99", "total": "5"}.get(name, "") for name in TICKET_SHEET.columns)
+    files |= {"mayo.CSV": f"header\n{record}\nshort\n".encode()}
+    files |= {"luz.csv": b"a,b\nLUZ,3", "foto": b"x"}
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+
+    kinds = [("luz.*", "caja")]
+    end_to_end.run_all(spark, str(folder), lake.root, fresh_database(), kinds=kinds)
+    archived = uploads.read_archive(spark, lake.raw).select("file_name", "content")
+    assert_rows(archived, [(f"file:{folder}/{name}", content) for name, content in files.items()])
+    published = Zone(spark, lake.processed).read(TRANSACTIONS)
+    assert sorted(row.id for row in published.collect()) == ["1", "2", "3", "4", "5", "99"]
+    ledger = Zone(spark, lake.root).read(UPLOAD_LEDGER).collect()
+    fates = {Path(row.file_name).name: tuple(row)[3:] for row in ledger}
+    assert len(ledger) == len(files)
+    assert fates["_marzo.xlsx"] == ("staged", 1, 1, 0, 0, 1000, 0, 0, None)
+    assert fates["mayo.CSV"] == ("staged", 1, 0, 0, 0, 5, 0, 1, None)
+    assert fates["luz.csv"] == ("staged", 0, 0, 0, 1, 0, 3, 0, None)
+    assert fates["gastos.xlsx"] == ("staged", 0, 0, 0, 1, 0, 7, 0, None)
+    assert fates["vacio.xlsx"] == ("rejected", 0, 0, 0, 0, 0, 0, 0, "unreadable")
+    assert fates["foto"] == ("rejected", 0, 0, 0, 0, 0, 0, 0, "unknown_format")
+
+
 def test_a_failed_write_fails_the_job(spark, source, lake):
     Path(lake.root).mkdir()
     Path(lake.staging).write_text("a file where the folder should be")
     with pytest.raises(Exception, match="staging"):
-        stage.stage_workbooks(spark, source, lake.root)
+        stage.stage_uploads(spark, source, lake.root)
 
 
 @pytest.mark.parametrize(
@@ -150,7 +188,7 @@ def test_markers_mean_null_only_when_asked(spark, lake):
 def test_a_restart_skips_finished_stages_and_redoes_the_rest(spark, source, lake, monkeypatch):
     database = fresh_database()
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(curate, "export", lambda *_: 1 / 0)
+        patched.setattr(curate, "export_tables", lambda *_: 1 / 0)
         end_to_end.run_all(spark, source, lake.root, database)
     staged, half_done = data_files(lake.staging), data_files(lake.processed)
 
@@ -211,9 +249,14 @@ def test_the_command_line(spark, source, lake, awkward_dir, tmp_path, capsys):
     assert "ticket_promedio" in capsys.readouterr().out
     cli.main(["sql", lake.root, "SELECT sum(total) + 1 FROM transactions", *named])
     assert "3001.00" in capsys.readouterr().out
-    cli.main(["correct", lake.root, awkward_dir])
-    cli.main(["backfill", lake.root, awkward_dir, "2024", "1"])
-    assert Zone(spark, lake.processed).read(TRANSACTIONS).count() > 50
+    for command in (["correct"], ["backfill", "2024", "1"]):
+        cli.main([command[0], lake.root, awkward_dir, *command[1:], *named])
+        stored = Zone(spark, lake.processed).read(TRANSACTIONS)
+        assert_rows(catalog.named_table(spark, named[1], TRANSACTIONS), stored)
+        reported = spark.read.parquet(f"{lake.reports}/weekend").groupBy().sum("transacciones")
+        exported = read_csv(spark, f"{lake.exports}/transactions", TRANSACTIONS.columns)
+        assert reported.first()[0] == exported.count() == stored.count()
+    assert stored.count() > 50
     cli.main(["query", "top_sections", awkward_dir, "--output", str(tmp_path / "sections")])
     assert spark.read.parquet(str(tmp_path / "sections")).count() == 5
     with pytest.raises(SystemExit, match="unreadable"):

@@ -52,7 +52,7 @@ def test_a_salted_join_is_exact_and_balanced(spark, skewed, how):
 
 def test_a_key_that_multiplies_is_joined_in_tiles(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
-    left, right = (spark.range(size).select(key, F.col("id").alias(f"n{size}")) for size in (900, 1500))
+    left, right = (spark.range(n).select(key, F.col("id").alias(f"id{n}")) for n in (900, 1500))
     joined = tiled_join(left, right, ["key"])
     assert_rows(joined, left.join(right, "key"))
     assert largest_share(joined) < 0.45

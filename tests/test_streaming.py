@@ -2,6 +2,7 @@
 
 import datetime
 import hashlib
+import re
 import shutil
 from collections import Counter
 from pathlib import Path
@@ -18,15 +19,19 @@ from tests.samples import (
     resend,
     sales_workbook,
     ticket,
+    write_oddly_named_uploads,
 )
 from tillhouse import cli
 from tillhouse.jobs.quarantine import REJECTED_LINES
 from tillhouse.operators.validation import usable_tickets
 from tillhouse.queries import ingest, streams
+from tillhouse.queries.inputs import fresh_database
 from tillhouse.schemas import DAILY, ITEMS, PRODUCTS, TRANSACTIONS, ddl
+from tillhouse.sources import catalog
 from tillhouse.sources.exports import EXPORT_TABLES, export_path
 from tillhouse.sources.zone import Change, Zone
 from tillhouse.streaming import facts, feeds, matching, summaries, workbooks
+from tillhouse.streaming.sinks import History
 
 
 class Rehearsal:
@@ -45,9 +50,11 @@ class Rehearsal:
             feeds.parquet_feed(self.spark, str(self.folder / table), ddl(EXPORT_TABLES[table]))
             for table in tables
         ]
-        job(*streams, self.zone).awaitTermination()
+        first = job(*streams, self.zone)
+        first.awaitTermination()
         forget_last_commit(self.zone, job)
         job(*streams, self.zone).awaitTermination()
+        return first
 
 
 def forget_last_commit(zone, job):
@@ -110,6 +117,22 @@ def test_repeats_are_recognised_after_a_restart(run):
     later = [ticket(1), ticket(1, "1000.0"), ticket(1, mesa=""), ticket(None)]
     run.land(facts.dedupe_tickets, pos_tickets=later)
     assert Counter(row.id for row in run.zone.read(TRANSACTIONS).collect()) == {1: 3, None: 3}
+    database = fresh_database()
+    catalog.register(run.zone, database, [TRANSACTIONS])
+    assert catalog.named_table(run.spark, database, TRANSACTIONS).count() == 6
+
+
+def test_feeds_are_read_once(run):
+    tickets = run.land(facts.dedupe_tickets, pos_tickets=[ticket(1), ticket(1), ticket(None)])
+    lines = run.land(summaries.summarise_products, pos_lines=[line()] * 3)
+    assert [query.lastProgress.numInputRows for query in (tickets, lines)] == [3, 3]
+
+
+def test_tickets_with_ids_of_text_count_once_across_batches(run):
+    run.zone = Zone(run.spark, run.zone.root)
+    for ids in ([1, 1, 70_000], [1, 2, None]):
+        run.land(summaries.summarise_products, pos_lines=[line(id=id) for id in ids])
+    assert_rows(run.zone.read(PRODUCTS).select("cantidad", "n_transacciones"), [(6, 3)])
 
 
 def test_an_older_version_does_not_undo_a_void(run):
@@ -132,13 +155,47 @@ def test_either_side_of_a_match_may_come_first(run):
     assert_rows(paid, [("Té", 10), ("Jugo", 10), ("Pan", 20), ("Pan", 20)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_with_a_third_of_both_feeds_is_matched_by_many_tasks(run):
+    def ids(count):
+        return [0 if n % 3 == 0 else n for n in range(count)]
+
+    tickets, lines = [ticket(id) for id in ids(1200)], [line(id=id) for id in ids(2400)]
+    run.land(matching.match_lines, pos_tickets=tickets, pos_lines=lines)
+    files = Path(run.zone.path(matching.PAID_LINES)).rglob("part-*")
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(sizes) == 400 * 800 + 800 and max(sizes) < 0.35 * sum(sizes)
+
+
+def test_a_batch_opens_only_the_weeks_that_it_concerns(spark, run, capsys):
+    april, may = ticket(1), ticket(2, at="08/05/2024 12:00")
+    run.land(matching.match_lines, pos_tickets=[april, may, ticket(3, at=None)], pos_lines=[])
+    stored = run.zone.read(matching.ARRIVALS)
+    past = History(run.zone, matching.ARRIVALS).before(1, stored.where("id = 2"))
+    past.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*part#", capsys.readouterr().out)
+    assert stored.count() == 2 and len(past.inputFiles()) == 1 and past.first().id == 2
+
+
+def test_a_stream_archives_every_file_whatever_its_name(spark, tmp_path):
+    folder, zone = tmp_path / "the uploads", Zone(spark, str(tmp_path / "zone"))
+    files = write_oddly_named_uploads(folder)
+    for _ in range(2):
+        cli.main(["watch", str(folder), zone.root])
+    archived = zone.read(workbooks.RECEIVED).select("file_name", "content")
+    assert_rows(archived, [(f"file:{folder}/{name}", content) for name, content in files.items()])
+    assert sorted(row.id for row in zone.read(workbooks.STAGED_TICKETS).collect()) == list("12345")
+    for listing, name in (workbooks.unsound_uploads, "vacio"), (workbooks.other_uploads, "gastos"):
+        assert {Path(row.file_name).stem for row in listing(zone).collect()} == {name}
+
+
 def test_each_distinct_workbook_is_staged_once(spark, tmp_path):
     folder, zone = tmp_path / "uploads", Zone(spark, str(tmp_path / "zone"))
     folder.mkdir()
     april, empty = sales_workbook([ticket()] * 2, [line()]), sales_workbook()
 
     def work_off():
-        workbooks.stage_arrivals(feeds.workbook_feed(spark, str(folder)), zone).awaitTermination()
+        workbooks.stage_folder(str(folder), zone).awaitTermination()
 
     (folder / "abril.xlsx").write_bytes(april)
     (folder / "cortado.xlsx").write_bytes(april[:99])  # cut short on purpose

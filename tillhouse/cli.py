@@ -20,10 +20,9 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.zone import Zone
 from tillhouse.streaming import facts, feeds, matching, summaries, workbooks
 
-_SHEETS = {sheet.table: sheet for sheet in schemas.SHEETS}
-# Each streaming job, with the columns of the Parquet feeds that it reads; None is for workbooks.
+_KINDS = (schemas.SALES_KIND, schemas.CASH_KIND, *(sheet.table for sheet in schemas.SHEETS))
+# Each streaming job on Parquet feeds, with the columns of the feeds that it reads.
 _STREAMS = {
-    "workbooks": (workbooks.stage_arrivals, [None]),
     "lines": (facts.curate_lines, [schemas.RAW_LINES]),
     "rejects": (facts.quarantine_lines, [schemas.RAW_LINES]),
     "tickets": (facts.dedupe_tickets, [schemas.RAW_TICKETS]),
@@ -63,13 +62,16 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(args.rows, truncate=60)
 
 
-def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
-    print(json.dumps(stage.stage_workbooks(spark, args.source, args.lake, args.strict).written))
+def _kind(argument: str) -> tuple[str, str]:
+    pattern, _, kind = argument.rpartition("=")
+    if not pattern or kind not in _KINDS:
+        raise argparse.ArgumentTypeError(f"expected PATTERN=KIND, with one of {', '.join(_KINDS)}")
+    return pattern, kind
 
 
-def _stage_csv(spark: SparkSession, args: argparse.Namespace) -> None:
-    written = stage.stage_csv_files(spark, args.source, args.lake, _SHEETS[args.table])
-    print(json.dumps({args.table: written}))
+def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
+    staged = stage.stage_uploads(spark, args.source, args.lake, args.strict, args.kind)
+    print(json.dumps(staged.written))
 
 
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,7 +90,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     counts = end_to_end.run_all(
-        spark, args.source, args.lake, args.database, args.strict, args.stop_after
+        spark, args.source, args.lake, args.database, args.strict, args.stop_after, args.kind
     )
     print(json.dumps(counts))
 
@@ -99,16 +101,22 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
-    zone = _processed(spark, args)
-    resends = read_export(spark, args.data_dir, "pos_ticket_resends")
-    corrections.merge_tickets(zone, resends)
-    corrections.merge_baskets(zone, resends, read_export(spark, args.data_dir, "pos_line_resends"))
+    tickets = read_export(spark, args.data_dir, "pos_ticket_resends")
+    lines = read_export(spark, args.data_dir, "pos_line_resends")
+    corrections.correct(_processed(spark, args), tickets, lines, Lake(args.lake), args.database)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     tickets = read_export(spark, args.data_dir, "pos_tickets")
     resends = read_export(spark, args.data_dir, "pos_ticket_resends")
-    corrections.backfill_month(_processed(spark, args), tickets, resends, args.year, args.month)
+    zone = _processed(spark, args)
+    corrections.backfill_month(zone, tickets, resends, args.year, args.month)
+    corrections.renew_deliveries(zone, Lake(args.lake), args.database)
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    zone = Zone(spark, args.zone)
+    workbooks.stage_folder(args.folder, zone, args.every, args.kind).awaitTermination()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,8 +125,6 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(f"The job {args.job} reads {len(layouts)} folder(s)")
     streams = [
         feeds.parquet_feed(spark, folder, schemas.ddl(columns))
-        if columns
-        else feeds.workbook_feed(spark, folder)
         for folder, columns in zip(args.folders, layouts, strict=True)
     ]
     job(*streams, Zone(spark, args.zone, args.id_type), args.every).awaitTermination()
@@ -130,19 +136,20 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     arguments = {
-        "source": {"help": "folder of uploaded files, or a Parquet table that packs them"},
+        "source": {"nargs": "+", "help": "folders of uploads, or Parquet tables that pack them"},
+        "folder": {"help": "where uploads land"},
         "lake": {"help": "root folder of the lake"},
         "zone": {"help": "folder for the job's tables and checkpoint"},
         "data_dir": {"help": "folder of export tables"},
         "statement": {"help": "SQL over transactions, items, products and daily"},
         "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "%(choices)s"},
-        "table": {"choices": list(_SHEETS), "help": "the staging table that the files are for"},
         "job": {"choices": list(_STREAMS)},
         "folders": {"nargs": "+", "help": "where files land; for match, tickets and then lines"},
         "year": {"type": int},
         "month": {"type": int, "choices": range(1, 13), "metavar": "month"},
         "--staging": {"help": "staging zone, if not that of the lake"},
         "--strict": {"action": "store_true", "help": "stop at unsound workbooks or bad dates"},
+        "--kind": {"type": _kind, "action": "append", "default": [], "help": "as 'gastos*=caja'"},
         "--missing": {"nargs": "+", "default": (), "help": "texts that mean null, such as NA"},
         "--database": {"default": "tillhouse"},
         "--id-type": {"choices": ["string", "bigint"], "default": "string"},
@@ -152,14 +159,14 @@ def _parser() -> argparse.ArgumentParser:
         "--rows": {"type": int, "default": 40, "help": "rows to print when there is no --output"},
     }
     commands = {
-        _run: ("source lake --database --strict --stop-after", "stage, curate and report"),
-        _stage: ("source lake --strict", "archive workbooks and write the staging tables"),
-        _stage_csv: ("source lake table", "archive CSV files and write one staging table"),
+        _run: ("source lake --database --strict --stop-after --kind", "stage, curate and report"),
+        _stage: ("source lake --strict --kind", "archive uploads and write the staging tables"),
         _curate: ("lake --staging --strict --id-type --missing", "publish the processed tables"),
         _report: ("lake --database --id-type", "deliver the eight reports"),
         _sql: ("lake statement --database --id-type --output --rows", "run your own SQL"),
-        _correct: ("lake data_dir --id-type", "apply resent tickets and their lines"),
-        _backfill: ("lake data_dir year month --id-type", "rebuild one month of tickets"),
+        _correct: ("lake data_dir --database --id-type", "apply resent tickets and their lines"),
+        _backfill: ("lake data_dir year month --database --id-type", "rebuild a month of tickets"),
+        _watch: ("folder zone --every --kind", "stage sales workbooks as they land"),
         _stream: ("job zone folders --every --id-type", "run a streaming job"),
         _query: ("name data_dir --output --rows", "run a ready-made query"),
     }

@@ -1,6 +1,7 @@
 """The few file operations that jobs need beside Spark's writers, on any Hadoop file system."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._file_util = spark._jvm.org.apache.hadoop.fs.FileUtil
         self._fs = self._hadoop_path(self.path).getFileSystem(
             spark._jsparkSession.sessionState().newHadoopConf()
         )
@@ -30,6 +32,21 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
+    def files(self, name: str = "") -> Iterator[tuple[str, int]]:
+        """The name and size of every file under a subfolder, at any depth."""
+        for status in self._fs.listStatus(self._at(name)):
+            entry = f"{name}/{status.getPath().getName()}".lstrip("/")
+            yield from self.files(entry) if status.isDirectory() else [(entry, status.getLen())]
+
+    def modified(self, name: str) -> int:
+        """When a file was last changed, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._at(name)).getModificationTime()
+
+    def copy(self, name: str, target: "Folder", target_name: str) -> None:
+        """Copy a file, as a stream, to a name in ``target`` that is still free."""
+        there, settings = target._at(target_name), self._fs.getConf()
+        self._file_util.copy(self._fs, self._at(name), target._fs, there, False, False, settings)
+
     def read_note(self, name: str) -> Any:
         """A small JSON document, or ``None`` if it is absent or its write was cut short."""
         if not self._fs.exists(self._at(name)):
@@ -66,7 +83,7 @@ class Folder:
         self._made.remove(name)
 
     def move(self, source: str, target: str) -> None:
-        """Give a file a new name that is still free."""
+        """Give a file or folder a new name that is still free."""
         if self._fs.exists(self._at(target)):
             raise FileExistsError(self.uri(target))
         if not self._fs.rename(self._at(source), self._at(target)):

@@ -1,20 +1,40 @@
 """Apply resent tickets to the published tables, rewriting only the months that they concern.
 
-Pass all resends of a ticket received so far, since the newest is chosen from those given. Every
-job here may be repeated, also after it stopped half-way, and leaves the same tables. A summary
-that the zone holds is corrected in the same step as its fact table.
+The version in force of each resent ticket is stored, so an older resend in a later run neither
+replaces a newer one nor undoes a void. Every job here may be repeated, also after it stopped
+half-way, and leaves the same tables. A summary that the zone holds, and the versions, are
+corrected in the same step as their fact table.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from functools import partial
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.filesystem import Folder
+from tillhouse.jobs.export import export_reports, export_tables
+from tillhouse.jobs.report import run_reports
 from tillhouse.operators import resends as versions
 from tillhouse.operators.daily import day_totals
 from tillhouse.operators.enrichment import enrich_tickets
-from tillhouse.operators.menu import PRODUCT_KEY, product_totals, summarise_totals
+from tillhouse.operators.menu import PRODUCT_KEY, add_up, product_totals, summarise_totals
 from tillhouse.operators.validation import validate_tickets
+from tillhouse.plans.parallel import run_together
 from tillhouse.plans.scratch import checkpoint
-from tillhouse.schemas import DAILY, ITEMS, MONEY, PRODUCT_TOTALS, PRODUCTS, TRANSACTIONS, Table
+from tillhouse.schemas import (
+    DAILY,
+    ITEMS,
+    MONEY,
+    PERSONAL_COLUMNS,
+    PRODUCT_TOTALS,
+    PRODUCTS,
+    TRANSACTIONS,
+    Table,
+    versions_of,
+)
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.zone import Change, Zone, in_months, months_of
 
 # The fact tables with the resend that each row came from; null for rows as first published.
@@ -36,58 +56,104 @@ TICKET_HISTORY = Table(
 )
 
 
-def _newest(zone: Zone, resends: DataFrame) -> DataFrame:
-    return checkpoint(versions.newest_resends(zone.typed_ids(resends)))
+@dataclass(frozen=True)
+class _Delivery:
+    """Resends set against the stored versions: those that are ``newest``, and ids that stay."""
 
+    newest: DataFrame
+    standing: DataFrame
+    versions: Change
 
-def merge_tickets(zone: Zone, resends: DataFrame) -> None:
-    """Insert, replace and remove resent tickets, and recompute the days they leave or enter."""
-    zone.recover()
-    stored = zone.read(TRACED_TRANSACTIONS)
-    newest = _newest(zone, resends)
-    entering = versions.resent_tickets(newest)
-    moved = versions.superseded(stored, newest).unionByName(entering)
-    days = checkpoint(moved.select("year", "month", "fecha").distinct())
+    @classmethod
+    def to(cls, zone: Zone, facts: Table, resends: DataFrame) -> "_Delivery":
+        table = versions_of(facts)
+        stored = zone.read(table) if zone.exists(table) else zone.nothing(table)
+        given = zone.typed_ids(resends.drop(*PERSONAL_COLUMNS)).withColumn("given", F.lit(True))
+        both = given.unionByName(stored, allowMissingColumns=True)
+        in_force = checkpoint(versions.newest_resends(both, "given"))
+        newest, standing = in_force.where("given"), in_force.where("given IS NULL")
+        return cls(newest.drop("given"), standing, Change(table, in_force))
+
+    def id_range(self) -> Column:
+        """A filter that lets a scan pass over the row groups that hold none of the newest ids."""
+        return F.col("id").between(*self.newest.agg(F.min("id"), F.max("id")).first())
+
+
+def _ticket_changes(zone: Zone, resends: DataFrame) -> list[Change]:
+    stored, delivery = zone.read(TRACED_TRANSACTIONS), _Delivery.to(zone, TRANSACTIONS, resends)
+    entering = versions.resent_tickets(delivery.newest)
+    leaving = versions.superseded(stored.where(delivery.id_range()), delivery.newest)
+    days = checkpoint(leaving.unionByName(entering).select("year", "month", "fecha").distinct())
     months = months_of(days)
-    merged = versions.corrected(stored.where(in_months(months)), newest, entering)
-    changes = [Change(TRACED_TRANSACTIONS, merged, months)]
+    merged = versions.corrected(stored.where(in_months(months)), delivery.newest, entering)
+    changes = [Change(TRACED_TRANSACTIONS, merged, months), delivery.versions]
 
     if zone.exists(DAILY):
         touched = F.broadcast(days.select("fecha"))  # one row for each date
         recomputed = day_totals(merged.join(touched, "fecha", "semi"))
         unchanged = zone.read(DAILY).join(touched, "fecha", "anti")
         changes.append(Change(DAILY, unchanged.unionByName(recomputed).orderBy("fecha")))
-    zone.replace(*changes)
+    return changes
+
+
+def merge_tickets(zone: Zone, resends: DataFrame) -> None:
+    """Insert, replace and remove resent tickets, and recompute the days they leave or enter."""
+    zone.recover()
+    zone.replace(*_ticket_changes(zone, resends))
 
 
 def _adjusted_totals(stored: DataFrame, leaving: DataFrame, entering: DataFrame) -> DataFrame:
     """Whole baskets leave and enter, so even the distinct tickets can be moved by differences."""
-    measures = {name: kind for name, kind in stored.dtypes if name not in PRODUCT_KEY}
+    measures = (name for name in stored.columns if name not in PRODUCT_KEY)
     removed = product_totals(leaving).withColumns({name: -F.col(name) for name in measures})
-    return (
-        stored.unionByName(removed)
-        .unionByName(product_totals(entering))
-        .groupBy(*PRODUCT_KEY)
-        .agg(*(F.sum(name).cast(kind).alias(name) for name, kind in measures.items()))
-        .where(F.col("cantidad") > 0)
-    )
+    adjusted = add_up(stored.unionByName(removed).unionByName(product_totals(entering)))
+    return adjusted.where(F.col("cantidad") > 0)
 
 
-def merge_baskets(zone: Zone, ticket_resends: DataFrame, line_resends: DataFrame) -> None:
-    """Replace all lines of each resent ticket, adjust the product totals and class them anew."""
-    zone.recover()
+def _basket_changes(zone: Zone, ticket_resends: DataFrame, line_resends: DataFrame) -> list[Change]:
     stored = zone.read(TRACED_ITEMS)
-    newest = _newest(zone, ticket_resends.select("id", "resend_id", "exported_at"))
-    entering = checkpoint(versions.resent_lines(newest, line_resends))
-    leaving = checkpoint(versions.superseded(stored, newest))
+    delivery = _Delivery.to(zone, ITEMS, ticket_resends.select("id", "resend_id", "exported_at"))
+    entering = checkpoint(versions.resent_lines(delivery.newest, line_resends))
+    leaving = checkpoint(versions.superseded(stored.where(delivery.id_range()), delivery.newest))
     months = months_of(leaving.unionByName(entering))
-    merged = versions.corrected(stored.where(in_months(months)), newest, entering)
-    changes = [Change(TRACED_ITEMS, merged, months)]
+    merged = versions.corrected(stored.where(in_months(months)), delivery.newest, entering)
+    changes = [Change(TRACED_ITEMS, merged, months), delivery.versions]
 
     if zone.exists(PRODUCT_TOTALS):
         totals = checkpoint(_adjusted_totals(zone.read(PRODUCT_TOTALS), leaving, entering))
         changes += [Change(PRODUCT_TOTALS, totals), Change(PRODUCTS, summarise_totals(totals))]
-    zone.replace(*changes)
+    return changes
+
+
+def merge_baskets(zone: Zone, ticket_resends: DataFrame, line_resends: DataFrame) -> None:
+    """Replace all lines of each resent ticket, adjust the product totals and class them anew."""
+    zone.recover()
+    zone.replace(*_basket_changes(zone, ticket_resends, line_resends))
+
+
+def renew_deliveries(zone: Zone, lake: Lake, database: str) -> None:
+    """Bring the named tables, the reports and the CSV exports up to the tables of ``zone``."""
+    renewals = [
+        partial(run_reports, zone.spark, zone.root, database, lake.reports, zone.id_type),
+        partial(export_tables, zone, lake.exports),
+    ]
+    if "reports" in Folder(zone.spark, lake.exports).names():
+        renewals.append(partial(export_reports, zone, lake.exports))
+    run_together(zone.spark, *renewals)
+
+
+def correct(
+    zone: Zone, ticket_resends: DataFrame, line_resends: DataFrame, lake: Lake, database: str
+) -> None:
+    """Apply one delivery to all four tables in one step, then :func:`renew_deliveries`."""
+    zone.recover()
+    changes = run_together(
+        zone.spark,
+        partial(_ticket_changes, zone, ticket_resends),
+        partial(_basket_changes, zone, ticket_resends, line_resends),
+    )
+    zone.replace(*chain(*changes))
+    renew_deliveries(zone, lake, database)
 
 
 def refresh_products(zone: Zone, ticket_resends: DataFrame, line_resends: DataFrame) -> DataFrame:
@@ -102,16 +168,22 @@ def refresh_products(zone: Zone, ticket_resends: DataFrame, line_resends: DataFr
 def backfill_month(
     zone: Zone, raw_tickets: DataFrame, resends: DataFrame, year: int, month: int
 ) -> None:
-    """Rebuild one month of tickets from the exports and their resends. Other months stay."""
+    """Rebuild one month of tickets from the exports and their resends. Other months stay.
+
+    So do the tickets whose stored version is newer than any among ``resends``.
+    """
     if not 1 <= month <= 12:
         raise ValueError(f"There is no month {month}")
     zone.recover()
-    newest = _newest(zone, resends)
+    delivery = _Delivery.to(zone, TRANSACTIONS, resends)
+    newest, standing = delivery.newest, delivery.standing
     # Only a ticket that mentions the month can be dated in it, and this test reaches the scan.
     mentioning = raw_tickets.where(F.col("fecha_ingreso").contains(f"/{month:02}/{year:04}"))
     exported = enrich_tickets(zone.typed_ids(validate_tickets(mentioning)))
-    tickets = versions.corrected(exported, newest, versions.resent_tickets(newest))
-    changes = [Change(TRACED_TRANSACTIONS, tickets, [(year, month)])]
+    kept = versions.superseded(zone.read(TRACED_TRANSACTIONS), standing)
+    replacements = versions.resent_tickets(newest).unionByName(kept)
+    tickets = versions.corrected(exported, delivery.versions.rows, replacements)
+    changes = [Change(TRACED_TRANSACTIONS, tickets, [(year, month)]), delivery.versions]
 
     if zone.exists(DAILY):
         in_month = in_months([(year, month)])

@@ -8,37 +8,39 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.export import export_tables
 from tillhouse.jobs.stage import read_staged
 from tillhouse.operators.daily import daily_summary
 from tillhouse.operators.enrichment import enrich_lines, enrich_tickets
 from tillhouse.operators.menu import product_totals, summarise_totals
 from tillhouse.operators.validation import require_sound_dates, usable_lines, usable_tickets
-from tillhouse.plans.parallel import map_together, run_together
+from tillhouse.plans.parallel import run_together
 from tillhouse.schemas import (
     DAILY,
     ITEMS,
     LINE_SHEET,
-    PROCESSED_TABLES,
     PRODUCT_TOTALS,
     PRODUCTS,
     TICKET_SHEET,
     TRANSACTIONS,
     Sheet,
-    Table,
+    versions_of,
 )
-from tillhouse.sources.csv_tables import without_markers, write_csv
+from tillhouse.sources.csv_tables import without_markers
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.zone import Zone
 
 
 def publish_tickets(zone: Zone, tickets: DataFrame) -> None:
     """Replace ``transactions`` with enriched tickets, and ``daily`` with their summary."""
+    zone.clear(versions_of(TRANSACTIONS))
     zone.publish(TRANSACTIONS, tickets)
     zone.publish(DAILY, daily_summary(zone.read(TRANSACTIONS)))
 
 
 def publish_lines(zone: Zone, lines: DataFrame) -> None:
     """Replace ``items`` with sold lines, and ``products`` with their summary."""
+    zone.clear(versions_of(ITEMS))
     zone.publish(ITEMS, lines)
     publish_products(zone, product_totals(zone.read(ITEMS)))
 
@@ -56,15 +58,6 @@ def publish(zone: Zone, tickets: DataFrame, lines: DataFrame) -> None:
     )
 
 
-def export(zone: Zone, folder: str) -> dict[str, int]:
-    """Write each processed table as CSV under ``folder`` and return its number of rows."""
-
-    def write(table: Table) -> tuple[str, int]:
-        return table.name, write_csv(zone.read(table), f"{folder}/{table.name}")
-
-    return dict(map_together(zone.spark, write, PROCESSED_TABLES))
-
-
 def curate(
     spark: SparkSession,
     staging: str,
@@ -89,4 +82,4 @@ def curate(
     lake = Lake(target)
     zone = Zone(spark, lake.processed, id_type)
     publish(zone, enrich_tickets(tickets), enrich_lines(lines))
-    return export(zone, lake.exports)
+    return export_tables(zone, lake.exports)

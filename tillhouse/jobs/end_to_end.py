@@ -1,4 +1,4 @@
-"""One restartable run from uploaded workbooks to named tables and reports."""
+"""One restartable run from uploaded files to named tables and reports."""
 
 import logging
 import uuid
@@ -10,11 +10,12 @@ from tillhouse.filesystem import Folder
 from tillhouse.functions.numbers import row_count
 from tillhouse.jobs.curate import curate
 from tillhouse.jobs.report import deliver_reports
-from tillhouse.jobs.stage import stage_workbooks
+from tillhouse.jobs.stage import stage_uploads
 from tillhouse.plans.parallel import map_together
+from tillhouse.plans.scratch import temporary_folder
 from tillhouse.sources.catalog import register
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.uploads import read_uploads
+from tillhouse.sources.uploads import Kinds, Sources, read_uploads
 from tillhouse.sources.zone import Zone
 
 log = logging.getLogger(__name__)
@@ -22,20 +23,22 @@ log = logging.getLogger(__name__)
 STAGES = ("stage", "curate", "report")
 
 
-def _fingerprint(spark: SparkSession, source: str) -> str:
-    """Changes when a file is added, removed or uploaded anew. No file's content is read."""
-    listing = read_uploads(spark, source).drop("content")
-    count, digest = listing.agg(row_count(), F.bit_xor(F.xxhash64(*listing.columns))).first()
+def _fingerprint(spark: SparkSession, sources: Sources, kinds: Kinds) -> str:
+    """Changes when a file is added, removed, uploaded anew or given another kind."""
+    with temporary_folder(spark, "listing") as folder:
+        listing = read_uploads(spark, sources, folder, kinds).drop("content")
+        count, digest = listing.agg(row_count(), F.bit_xor(F.xxhash64(*listing.columns))).first()
     return f"{count} files, digest {digest}"
 
 
 def run_all(
     spark: SparkSession,
-    source: str,
+    sources: Sources,
     target: str,
     database: str = "tillhouse",
     strict: bool = False,
     stop_after: str = STAGES[-1],
+    kinds: Kinds = (),
 ) -> dict[str, dict[str, int]]:
     """Stage, curate and report in turn, and return the rows of each table that each stage wrote.
 
@@ -50,11 +53,11 @@ def run_all(
         return dict(map_together(spark, lambda name: (name, delivered[name].count()), delivered))
 
     work = {
-        "stage": lambda: stage_workbooks(spark, source, target, strict).written,
+        "stage": lambda: stage_uploads(spark, sources, target, strict, kinds).written,
         "curate": lambda: curate(spark, lake.staging, target, strict),
         "report": report,
     }
-    version = f"{_fingerprint(spark, source)}, strict {strict}"
+    version = f"{_fingerprint(spark, sources, kinds)}, strict {strict}"
     counts = {}
     for stage in STAGES[: STAGES.index(stop_after) + 1]:
         if stage == "report":

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.validation import rejected_lines, rejected_tickets
 from tillhouse.plans.parallel import map_together
 from tillhouse.schemas import LINE_SHEET, TICKET_SHEET, Sheet, Table, as_text
-from tillhouse.sources.csv_uploads import malformed_records
 from tillhouse.sources.zone import Zone
 
 REJECTED_TICKETS = Table(TICKET_SHEET.table, as_text([*TICKET_SHEET.columns, "reason"]))
@@ -37,9 +36,12 @@ def quarantine_rejects(sheets: Mapping[Sheet, DataFrame], quarantine: Zone) -> N
     map_together(quarantine.spark, publish, sheets.keys() & _REJECTS.keys())
 
 
-def quarantine_malformed(csv_files: DataFrame, sheet: Sheet, quarantine: Zone) -> None:
-    """Replace the sheet's :func:`malformed_table`."""
-    quarantine.publish(malformed_table(sheet), malformed_records(csv_files, sheet.columns))
+def quarantine_malformed(records: DataFrame | None, sheet: Sheet, quarantine: Zone) -> None:
+    """Replace the sheet's :func:`malformed_table`; ``None`` is for a load without CSV files."""
+    if records is None:
+        quarantine.clear(malformed_table(sheet))
+    else:
+        quarantine.publish(malformed_table(sheet), records)
 
 
 def list_rejects(quarantine: Zone) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators import reports
-from tillhouse.plans.parallel import map_together
+from tillhouse.plans.parallel import Result, map_together
+from tillhouse.plans.scratch import checkpoint
 from tillhouse.schemas import DAILY, ITEMS, PROCESSED_TABLES, PRODUCTS, TRANSACTIONS, Table
 from tillhouse.sources.catalog import named_table, register
 from tillhouse.sources.zone import Zone
@@ -36,17 +38,51 @@ REPORTS = {
     "weekend": Report(TRANSACTIONS, reports.weekend_vs_weekday, "periodo"),
     "sections": Report(ITEMS, reports.top_sections, "seccion", "unidades_vendidas"),
 }
+_GRIDS = {TRANSACTIONS.name: reports.ticket_grid, ITEMS.name: reports.line_grid}
+
+
+def _revenue(rows: DataFrame) -> Column:
+    return F.col("ingresos" if "ingresos" in rows.columns else "ingresos_totales")
+
+
+def _order(name: str, rows: DataFrame) -> list[Column]:
+    """Months follow the calendar and other groups their revenue; then come label and section."""
+    return [
+        F.col("month") if name == "month" else -_revenue(rows),
+        F.col(REPORTS[name].label),
+        F.col("seccion") if name == "products" else F.lit(None),
+    ]
+
+
+def in_order(name: str, rows: DataFrame) -> DataFrame:
+    """The rows of a report in its own order."""
+    return rows.orderBy(*map(F.asc_nulls_last, _order(name, rows)))
+
+
+def for_each_report(
+    spark: SparkSession,
+    read: Callable[[Table], DataFrame],
+    action: Callable[[str, DataFrame], Result],
+) -> dict[str, Result]:
+    """Apply ``action`` to the name and rows of every report, reading each table only once."""
+
+    def answer(table: Table) -> list[tuple[str, Result]]:
+        rows = checkpoint(_GRIDS[table.name](read(table))) if table.name in _GRIDS else read(table)
+        built = {name: one.build(rows) for name, one in REPORTS.items() if one.table is table}
+        return map_together(spark, lambda name: (name, action(name, built[name])), built)
+
+    results = dict(chain(*map_together(spark, answer, (TRANSACTIONS, ITEMS, PRODUCTS))))
+    return {name: results[name] for name in REPORTS}
 
 
 def deliver_reports(spark: SparkSession, database: str, output: str) -> dict[str, DataFrame]:
-    """Answer every report from the named tables, write it under ``output`` and return it."""
+    """Answer every report from the named tables, write it under ``output`` and return it sorted."""
 
-    def deliver(name: str) -> tuple[str, DataFrame]:
-        rows = REPORTS[name].build(named_table(spark, database, REPORTS[name].table))
+    def deliver(name: str, rows: DataFrame) -> DataFrame:
         rows.write.parquet(f"{output}/{name}", mode="overwrite")
-        return name, spark.read.schema(rows.schema).parquet(f"{output}/{name}")
+        return in_order(name, spark.read.schema(rows.schema).parquet(f"{output}/{name}"))
 
-    return dict(map_together(spark, deliver, REPORTS))
+    return for_each_report(spark, partial(named_table, spark, database), deliver)
 
 
 def run_reports(
@@ -63,15 +99,8 @@ def digest(delivered: Mapping[str, DataFrame]) -> DataFrame:
     """All reports in one table: each group's position, label, revenue and count."""
 
     def rows_of(name: str, rows: DataFrame) -> DataFrame:
-        revenue = F.col("ingresos" if "ingresos" in rows.columns else "ingresos_totales")
-        return rows.select(
-            F.lit(name).alias("report"),
-            (F.col("month") if name == "month" else -revenue).alias("position"),
-            F.col(REPORTS[name].label).alias("label"),
-            (F.col("seccion") if name == "products" else F.lit(None)).alias("seccion"),
-            revenue.alias("ingresos"),
-            F.col(REPORTS[name].count).alias("n"),
-        )
+        figures = rows.select(F.lit(name), *_order(name, rows), _revenue(rows), REPORTS[name].count)
+        return figures.toDF("report", "position", "label", "seccion", "ingresos", "n")
 
     stacked = reduce(DataFrame.unionByName, (rows_of(*entry) for entry in delivered.items()))
     order = map(F.asc_nulls_last, ("position", "label", "seccion"))

@@ -48,6 +48,16 @@ def sales_measures() -> list[Column]:
     ]
 
 
+def add_up(parts: DataFrame) -> DataFrame:
+    """Product totals from partial ones, in which no ticket is counted twice for a product."""
+    return parts.groupBy(*PRODUCT_KEY).agg(
+        F.sum("cantidad").alias("cantidad"),
+        money_sum("ingresos_totales").alias("ingresos_totales"),
+        money_sum("gross").alias("gross"),
+        or_zero(F.sum("n_transacciones")).alias("n_transacciones"),
+    )
+
+
 def product_totals(lines: DataFrame) -> DataFrame:
     """Lines, net revenue, gross price and distinct tickets of each product and section.
 
@@ -60,18 +70,8 @@ def product_totals(lines: DataFrame) -> DataFrame:
         block, tickets = block_start(ticket), F.bit_count(block_mask(ticket))
     else:
         block, tickets = ticket, F.max(ticket.isNotNull().cast("int"))
-    return (
-        on_menu(lines)
-        .groupBy(*PRODUCT_KEY, block)
-        .agg(*sales_measures(), tickets.alias("tickets"))
-        .groupBy(*PRODUCT_KEY)
-        .agg(
-            F.sum("cantidad").alias("cantidad"),
-            money_sum("ingresos_totales").alias("ingresos_totales"),
-            money_sum("gross").alias("gross"),
-            or_zero(F.sum("tickets")).alias("n_transacciones"),
-        )
-    )
+    blocks = on_menu(lines).groupBy(*PRODUCT_KEY, block)
+    return add_up(blocks.agg(*sales_measures(), tickets.alias("n_transacciones")))
 
 
 def with_mean_price(totals: DataFrame) -> DataFrame:

@@ -1,17 +1,21 @@
 """The eight business reports and the headline figures, over the processed tables.
 
 Reports count every row, and rows without a date or section form a group of their own. Ties are
-broken by the group's name, so a report is the same on every run.
+broken by the group's name, so a report is the same on every run. In place of tickets and lines,
+reports also take their :func:`ticket_grid` and :func:`line_grid`, so that one scan serves them all.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import period_label
-from tillhouse.functions.numbers import mean, money_sum, percent, ratio, row_count
+from tillhouse.functions.numbers import money_sum, percent, ratio, row_count
 from tillhouse.plans.scratch import checkpoint
 from tillhouse.schemas import MONEY_SUM
 
+# How many tickets or lines a cell of a grid stands for.
+_WEIGHT = "rows_in_cell"
+
 
 def ranked(groups: DataFrame, measure: str, *names: str) -> DataFrame:
     """Sort by ``measure``, greatest first, then by ``names`` with nulls last."""
@@ -32,20 +36,36 @@ def percent_of_total(measure: str) -> Column:
     return percent(measure, F.sum(measure).over(Window.partitionBy()))
 
 
+def ticket_grid(tickets: DataFrame) -> DataFrame:
+    """Tickets totalled by all that reports group them by: a few thousand cells at most."""
+    labels = "month_name", "month", "metodo_pago_clean", "franja_horaria", "day_of_week"
+    figures = F.sum("total").alias("total"), row_count().alias(_WEIGHT)
+    return tickets.groupBy(*labels, "is_weekend").agg(*figures)
+
+
+def line_grid(lines: DataFrame) -> DataFrame:
+    """Lines totalled by product and section."""
+    sums = (F.sum(name).alias(name) for name in ("revenue", "precio"))
+    return lines.groupBy("producto", "seccion").agg(*sums, row_count().alias(_WEIGHT))
+
+
+def _count(rows: DataFrame) -> Column:
+    return F.sum(_WEIGHT) if _WEIGHT in rows.columns else row_count()
+
+
 def ticket_figures(tickets: DataFrame, *keys: Column | str, revenue: str = "ingresos") -> DataFrame:
     """Revenue, number of tickets and mean ticket by ``keys``."""
     return tickets.groupBy(*keys).agg(
         money_sum("total").alias(revenue),
-        row_count().alias("transacciones"),
-        mean("total").alias("ticket_promedio"),
+        _count(tickets).alias("transacciones"),
+        ratio(F.sum("total"), _count(tickets)).alias("ticket_promedio"),
     )
 
 
 def line_figures(lines: DataFrame, *keys: str, also: Column) -> DataFrame:
     """Net revenue, number of lines and one further aggregate by ``keys``."""
-    return lines.groupBy(*keys).agg(
-        money_sum("revenue").alias("ingresos_totales"), row_count().alias("unidades_vendidas"), also
-    )
+    units = _count(lines).alias("unidades_vendidas")
+    return lines.groupBy(*keys).agg(money_sum("revenue").alias("ingresos_totales"), units, also)
 
 
 def revenue_by_month(tickets: DataFrame) -> DataFrame:
@@ -63,7 +83,7 @@ def revenue_by_payment(tickets: DataFrame) -> DataFrame:
 
 def top_products(lines: DataFrame, count: int = 10) -> DataFrame:
     """The products with the highest net revenue, with their mean gross price."""
-    price = mean("precio").alias("precio_promedio")
+    price = ratio(F.sum("precio"), _count(lines)).alias("precio_promedio")
     products = line_figures(lines, "producto", "seccion", also=price)
     return top(products, count, "ingresos_totales", "producto", "seccion")
 

@@ -25,13 +25,13 @@ def _identified(resends: DataFrame) -> DataFrame:
     return resends.where(F.col("id").isNotNull())
 
 
-def newest_resends(resends: DataFrame) -> DataFrame:
-    """The version in force of each resent ticket.
+def newest_resends(resends: DataFrame, *tie_breakers: str) -> DataFrame:
+    """The version in force of each resent ticket; of its repeats, the greatest ``tie_breakers``.
 
     Spark keeps each task's newest row of an id before the shuffle, so an id with very many
     versions does not weigh on one task.
     """
-    newest_first = Window.partitionBy("id").orderBy(*map(F.desc, _VERSION_ORDER))
+    newest_first = Window.partitionBy("id").orderBy(*map(F.desc, _VERSION_ORDER + tie_breakers))
     numbered = _identified(resends).withColumn("age", F.row_number().over(newest_first))
     return numbered.where(F.col("age") == 1).drop("age")
 

@@ -39,7 +39,8 @@ def parse_money(rows: DataFrame, column: str) -> DataFrame:
     """Turn ``column`` into money, null where it holds no amount. Money stays as it is."""
     if dict(rows.dtypes)[column] == MONEY:
         return rows
-    return rows.withColumn(column, amount(F.col(column).cast("string")))
+    # The generator keeps a filter on the result from parsing every cell a second time.
+    return rows.withColumn(column, F.explode(F.array(amount(F.col(column).cast("string")))))
 
 
 def is_rounding_line() -> Column:
@@ -54,9 +55,19 @@ def without_rounding_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("producto").eqNullSafe(ROUNDING_LINE))
 
 
+def is_usable_ticket() -> Column:
+    """Whether a ticket, whose ``total`` is money, is among the :func:`usable_tickets`."""
+    return F.col("total") >= 0
+
+
+def is_usable_line() -> Column:
+    """Whether a line, whose ``precio`` is money, is among the :func:`usable_lines`."""
+    return F.col("precio").isNotNull() & (F.col("producto") != ROUNDING_LINE)
+
+
 def usable_tickets(tickets: DataFrame) -> DataFrame:
     """The tickets whose ``total`` is an amount of 0 or more, with that column as money."""
-    return parse_money(tickets, "total").where(F.col("total") >= 0)
+    return parse_money(tickets, "total").where(is_usable_ticket())
 
 
 def complete_lines(lines: DataFrame) -> DataFrame:
@@ -67,7 +78,7 @@ def complete_lines(lines: DataFrame) -> DataFrame:
 
 def usable_lines(lines: DataFrame) -> DataFrame:
     """The :func:`complete_lines` that are not cash rounding."""
-    return without_rounding_lines(complete_lines(lines))
+    return parse_money(lines, "precio").where(is_usable_line())
 
 
 def validate_tickets(sheet: DataFrame) -> DataFrame:

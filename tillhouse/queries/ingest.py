@@ -1,13 +1,12 @@
 """Reading uploaded files, and landing exports in the raw and staging zones."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import stage
 from tillhouse.jobs.quarantine import quarantine_malformed
 from tillhouse.operators.profiling import infer_types
-from tillhouse.plans.parallel import run_together, spread
+from tillhouse.plans.parallel import spread
+from tillhouse.plans.scratch import temporary_folder
 from tillhouse.queries.inputs import amount_sql, fresh_lake, fresh_zone
 from tillhouse.schemas import (
     EXPENSE_SHEET,
@@ -18,7 +17,7 @@ from tillhouse.schemas import (
     Sheet,
 )
 from tillhouse.sources import csv_uploads, uploads, workbooks
-from tillhouse.sources.exports import read_export
+from tillhouse.sources.exports import export_path, read_export
 
 
 def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +27,9 @@ def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every uploaded file byte for byte, and list what the archive holds."""
     raw_zone = fresh_lake(spark).raw
-    writes = (
-        partial(uploads.archive, read_export(spark, data_dir, table), file_format, raw_zone)
-        for file_format, table in (("xlsx", "pos_workbooks"), ("csv", "pos_csv_files"))
-    )
-    run_together(spark, *writes)
+    sources = [export_path(data_dir, table) for table in ("pos_workbooks", "pos_csv_files")]
+    with temporary_folder(spark, "archive") as folder:
+        uploads.archive(uploads.read_uploads(spark, sources, folder), raw_zone)
     return uploads.archive_listing(spark, raw_zone)
 
 
@@ -57,7 +54,7 @@ def workbook_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets of all uploaded CSV files. Malformed records are set aside."""
     files = read_export(spark, data_dir, "pos_csv_files")
-    quarantine_malformed(files, TICKET_SHEET, fresh_zone(spark))
+    quarantine_malformed(csv_uploads.malformed_records(files), TICKET_SHEET, fresh_zone(spark))
     return csv_uploads.ticket_records(files)
 
 

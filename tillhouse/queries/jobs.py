@@ -37,14 +37,14 @@ def _published(spark: SparkSession, data_dir: str) -> Zone:
 def job_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extract job on the uploaded workbooks; return the control totals of staging."""
     lake = fresh_lake(spark)
-    staged = stage.stage_workbooks(spark, export_path(data_dir, "pos_workbooks"), lake.root)
+    staged = stage.stage_uploads(spark, export_path(data_dir, "pos_workbooks"), lake.root)
     return audit.staging_totals(spark, lake.staging, staged)
 
 
 def job_stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extract job on the tickets uploaded as CSV; return the staged tickets."""
     lake = fresh_lake(spark)
-    stage.stage_csv_files(spark, export_path(data_dir, "pos_csv_files"), lake.root, TICKET_SHEET)
+    stage.stage_uploads(spark, export_path(data_dir, "pos_csv_files"), lake.root)
     return stage.read_staged(spark, lake.staging, TICKET_SHEET, total=MONEY)
 
 
@@ -53,8 +53,8 @@ def job_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = fresh_lake(spark)
     sheets = {sheet: spread(rows) for sheet, rows in raw_sales(spark, data_dir).items()}
     stage.stage_tables(sheets, lake.staging)
-    curate.curate(spark, lake.staging, lake.root, id_type=ID_TYPE)
-    return audit.processed_totals(Zone(spark, lake.processed, ID_TYPE), lake.exports)
+    exported = curate.curate(spark, lake.staging, lake.root, id_type=ID_TYPE)
+    return audit.processed_totals(Zone(spark, lake.processed, ID_TYPE), exported)
 
 
 def _table_totals_sql(items: str, products: str) -> str:
@@ -85,8 +85,13 @@ PUBLISHED_TOTALS_SQL = WITH_INPUTS_SQL + _table_totals_sql("items", "products")
 
 def job_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, register and deliver the eight reports; return them as one table."""
-    processed, output = _published(spark, data_dir).root, fresh_lake(spark).reports
-    return report.digest(report.run_reports(spark, processed, fresh_database(), output, ID_TYPE))
+    zone, output = fresh_zone(spark), fresh_lake(spark).reports
+    run_together(
+        spark,
+        partial(zone.publish, TRANSACTIONS, tickets(spark, data_dir)),
+        partial(curate.publish_lines, zone, lines(spark, data_dir)),
+    )
+    return report.digest(report.run_reports(spark, zone.root, fresh_database(), output, ID_TYPE))
 
 
 def _digest_sql(name: str, report_sql: str, columns: str, order: str = "ingresos DESC") -> str:

@@ -23,6 +23,10 @@ LINE_COLUMNS = tuple(
     tipo_venta producto seccion comentario_item precio descuento comentario_pedido
     """.split()
 )
+# The cells of either sheet that are about the customer rather than the sale.
+PERSONAL_COLUMNS = tuple(
+    "cliente correo telefono direccion comentario comentario_item comentario_pedido".split()
+)
 
 
 def as_text(names: Iterable[str], **types: str) -> dict[str, str]:
@@ -82,6 +86,7 @@ EXPENSE_SHEET = Sheet("Item egresos", "cashflow", tuple(EXPENSES), ("Ítem", "To
 
 # A workbook of this kind holds the expense sheet; any other holds the three sales sheets.
 CASH_KIND = "caja"
+SALES_KIND = "ventas"
 SALES_SHEETS = (TICKET_SHEET, LINE_SHEET, ITEM_COUNT_SHEET)
 CASH_SHEETS = (EXPENSE_SHEET,)
 SHEETS = SALES_SHEETS + CASH_SHEETS
@@ -183,3 +188,9 @@ PRODUCT_TOTALS = Table(
         "n_transacciones": "bigint",
     },
 )
+
+
+def versions_of(facts: Table) -> Table:
+    """The resend in force for each corrected id of a fact table, voids included."""
+    columns = {"id": "string", "resend_id": "bigint", "exported_at": "timestamp_ntz"}
+    return Table(f"{facts.name}_versions", columns)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import PROCESSED_TABLES, Table, ddl
-from tillhouse.sources.zone import MONTH_COLUMNS, Zone
+from tillhouse.sources.zone import Zone
 
 
 def _quoted(*parts: str) -> str:
@@ -32,13 +32,14 @@ def register(zone: Zone, database: str, tables: Sequence[Table] = PROCESSED_TABL
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and is not an external table")
             spark.sql(f"DROP TABLE {name}")
-        split = f"PARTITIONED BY ({', '.join(MONTH_COLUMNS)})" if table.by_month else ""
+        folders = zone.split_columns(table)
+        split = f"PARTITIONED BY ({', '.join(folders)})" if folders else ""
         spark.sql(
-            f"CREATE TABLE {name} ({ddl(zone.columns(table))}) USING parquet {split}"
+            f"CREATE TABLE {name} ({ddl(zone.columns(table) | folders)}) USING parquet {split}"
             " LOCATION :location",
             {"location": zone.folder.uri(table.name)},
         )
-        if table.by_month:
+        if folders:
             catalog.recoverPartitions(name)
 
 

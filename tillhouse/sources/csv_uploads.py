@@ -1,13 +1,15 @@
 """Read uploaded CSV files, whose encoding marks, line ends and field counts cannot be trusted."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import amount
 from tillhouse.plans.parallel import tasks_to_spread
-from tillhouse.schemas import TICKET_COLUMNS, as_text, ddl
+from tillhouse.plans.scratch import scratch_table
+from tillhouse.schemas import TICKET_COLUMNS, Sheet, as_text, ddl
 from tillhouse.sources.csv_tables import DIALECT, without_markers
 from tillhouse.sources.uploads import FILE_WAVES
 
@@ -24,18 +26,14 @@ _MAX_FIELDS = 20_000
 def _records(files: DataFrame) -> DataFrame:
     """The text of each record after its file's header.
 
-    If there are too few files to even out, they are dealt out and then so are their records, so
-    that the fields of one huge file are not all left to one task.
+    Records are always dealt out, so the fields of one huge file are never left to one task.
     """
     tasks = tasks_to_spread(files, FILE_WAVES)
-
-    def dealt(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.repartition(tasks, *keys) if tasks else rows
-
+    dealt = files.repartition(tasks, "file_id") if tasks else files
     texts = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD))
     numbered = F.posexplode_outer(F.array_remove(texts, "")).alias("record_number", "record")
-    records = dealt(files, "file_id").select("file_id", "file_name", numbered)
-    return dealt(records.where(F.col("record_number") > 0), "file_id", "record_number")
+    records = dealt.select("file_id", "file_name", numbered).where(F.col("record_number") > 0)
+    return records.repartition(tasks or files.rdd.getNumPartitions(), "file_id", "record_number")
 
 
 def _parsed_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,20 +52,43 @@ def _parsed_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _records(files).select("*", F.inline_outer(F.array(fields)))
 
 
+@dataclass(frozen=True)
+class CsvRecords:
+    """The parsed records of some files, which should have one field for each of ``columns``."""
+
+    parsed: DataFrame
+    columns: Sequence[str]
+
+    def rows(self, missing: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+        """``file_id`` and the fields, by position, of every record that has the right number."""
+        well_formed = self.parsed.where(F.col(_MALFORMED).isNull())
+        return without_markers(well_formed.select("file_id", *self.columns), missing)
+
+    def malformed(self) -> DataFrame:
+        """The other records, whole, with their file and place in it."""
+        malformed = self.parsed.where(F.col(_MALFORMED).isNotNull())
+        return malformed.select("file_id", "file_name", "record_number", "record")
+
+
+def open_csv_files(files: DataFrame, sheet: Sheet, folder: str) -> CsvRecords:
+    """Parse files that hold ``sheet`` once, into a scratch table in ``folder``."""
+    parsed = _parsed_records(files, sheet.columns)
+    lean = parsed.withColumn("record", F.when(F.col(_MALFORMED).isNotNull(), F.col("record")))
+    return CsvRecords(scratch_table(lean, f"csv-{sheet.table}", folder), sheet.columns)
+
+
 def text_records(
     files: DataFrame,
     columns: Sequence[str] = TICKET_COLUMNS,
     missing: Sequence[str] = MISSING_MARKERS,
 ) -> DataFrame:
-    """``file_id`` and the fields, by position, of every record with one field for each column."""
-    well_formed = _parsed_records(files, columns).where(F.col(_MALFORMED).isNull())
-    return without_markers(well_formed.select("file_id", *columns), missing)
+    """:meth:`CsvRecords.rows`, straight from the files."""
+    return CsvRecords(_parsed_records(files, columns), columns).rows(missing)
 
 
 def malformed_records(files: DataFrame, columns: Sequence[str] = TICKET_COLUMNS) -> DataFrame:
-    """The records that :func:`text_records` leaves out, whole, with their file and place in it."""
-    malformed = _parsed_records(files, columns).where(F.col(_MALFORMED).isNotNull())
-    return malformed.select("file_id", "file_name", "record_number", "record")
+    """:meth:`CsvRecords.malformed`, straight from the files."""
+    return CsvRecords(_parsed_records(files, columns), columns).malformed()
 
 
 def ticket_records(files: DataFrame) -> DataFrame:

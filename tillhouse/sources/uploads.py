@@ -1,17 +1,28 @@
 """Uploaded files as rows, and the raw zone that keeps them byte for byte."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import uuid
+from collections.abc import Collection, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.filesystem import Folder
 from tillhouse.plans.joins import lookup_join
 from tillhouse.plans.parallel import spread
 from tillhouse.plans.scratch import checkpoint
-from tillhouse.schemas import CASH_KIND, WORKBOOK_UPLOADS, ddl
+from tillhouse.schemas import UPLOADS, WORKBOOK_UPLOADS, ddl
+
+# One folder or packed table, or several.
+Sources = str | Sequence[str]
+# File patterns, in which * and ? are wild, each with a kind. The first that fits a file counts.
+Kinds = Sequence[tuple[str, str]]
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-# Legacy .xls files are picked up too, to be archived and reported rather than overlooked.
-FILE_NAMES = {"xlsx": "*.{xlsx,XLSX,xls,XLS}", "csv": "*.{csv,CSV}"}
+DESCRIBED_UPLOADS = {**WORKBOOK_UPLOADS, "format": "string"}
+XLSX, CSV, OTHER = "xlsx", "csv", "other"
 # Files differ so much in size that it takes this many tasks for each core to even them out.
 FILE_WAVES = 4
 ARCHIVE = {
@@ -23,36 +34,94 @@ ARCHIVE = {
     "content": "binary",
 }
 _ARCHIVE_KEY = ("format", "file_id", "sha256")
+# The names that Spark's listings pass over, in any part of a path.
+_HIDDEN = re.compile(r"(?:^|/)[_.]|\._COPYING_$")
+
 
+def _kind(path: Column, kinds: Kinds) -> Column:
+    kind = F.lit(None).cast("string")
+    for pattern, name in reversed(kinds):
+        wild = re.escape(pattern).replace(r"\*", ".*").replace(r"\?", ".")
+        kind = F.when(path.rlike(rf"(?ius)(?:^|/){wild}\z"), name).otherwise(kind)
+    return kind
 
-def as_uploads(binary_files: DataFrame) -> DataFrame:
+
+def as_uploads(binary_files: DataFrame, kinds: Kinds = ()) -> DataFrame:
     """Describe the rows of a ``binaryFile`` scan or stream as uploads.
 
-    A file's id comes from its path. It is a cash workbook if ``caja`` is a word of its name.
+    A file's id comes from its path, and its format from its extension, in any case. Legacy ``.xls``
+    files count as workbooks, to be reported as unreadable. Without a pattern the kind is null.
     """
-    base_name = F.substring_index("path", "/", -1)
-    is_cash = base_name.rlike(rf"(?i)(?<!\p{{L}}){CASH_KIND}(?!\p{{L}})")
+    path = F.col("path")
+    file_format = F.when(path.rlike(r"(?i)\.xls[xm]?\z"), XLSX).when(path.ilike("%.csv"), CSV)
     return binary_files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_name"),
+        F.xxhash64(path).alias("file_id"),
+        path.alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
         "content",
-        F.when(is_cash, CASH_KIND).otherwise("ventas").alias("kind"),
+        _kind(path, kinds).alias("kind"),
+        file_format.otherwise(OTHER).alias("format"),
     )
 
 
-def read_uploads(spark: SparkSession, source: str, file_format: str = "xlsx") -> DataFrame:
-    """One row for each ``xlsx`` or ``csv`` file anywhere under the folder ``source``.
+def without_overlooked(binary_files: DataFrame, source: str) -> DataFrame:
+    """The files of a scan or stream of ``source`` that :func:`overlooked_files` does not bring."""
+    root = Folder(binary_files.sparkSession, source).uri("")
+    relative = F.substr("path", F.lit(len(root) + 1))
+    return binary_files.where(~relative.rlike(_HIDDEN.pattern) & (F.col("length") > 0))
+
+
+def overlooked_files(
+    spark: SparkSession, source: str, folder: str, known: Collection[str] = ()
+) -> DataFrame | None:
+    """The files under ``source`` that a scan skips, as it would give them; ``None`` if none.
 
-    Millions of small files are slow to list and open, so ``source`` may instead be a Parquet
-    table that packs them, which is recognised by a name that ends in ``.parquet``.
+    Spark reads neither empty files nor those with a name that begins with ``_`` or ``.``. The
+    latter are copied to the scratch ``folder`` under plain names, unless their path is ``known``.
     """
-    if source.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(ddl(WORKBOOK_UPLOADS)).parquet(source)
-    reader = spark.read.format("binaryFile").options(
-        pathGlobFilter=FILE_NAMES[file_format], recursiveFileLookup=True
+    origin, copies = Folder(spark, source), Folder(spark, f"{folder}/{uuid.uuid4().hex}")
+    skipped = []
+    for name, size in origin.files():
+        if (not size or _HIDDEN.search(name)) and origin.uri(name) not in known:
+            copy = str(len(skipped))
+            origin.copy(name, copies, copy)
+            skipped.append({"copy": copy, "path": origin.uri(name), "at": origin.modified(name)})
+    if not skipped:
+        return None
+    scanned = spark.read.format("binaryFile").load(copies.path)
+    contents = scanned.select(F.substring_index("path", "/", -1).alias("copy"), "content")
+    listing = spark.createDataFrame(pa.Table.from_pylist(skipped))
+    return listing.join(contents, "copy", "left").select(
+        "path",
+        F.timestamp_millis("at").alias("modificationTime"),
+        F.coalesce("content", F.lit(b"")).alias("content"),
     )
-    return as_uploads(reader.load(source))
+
+
+def _read_source(spark: SparkSession, source: str, folder: str, kinds: Kinds) -> DataFrame:
+    if source.rstrip("/").endswith(".parquet"):
+        packed = spark.read.parquet(source)
+        implied = {"kind": F.lit(None), "format": F.lit(XLSX if "kind" in packed.columns else CSV)}
+        given = {name: packed[name] for name in implied if name in packed.columns}
+        described = (value.cast("string").alias(name) for name, value in (implied | given).items())
+        return packed.select(*UPLOADS, *described)
+    scanned = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    uploads = as_uploads(without_overlooked(scanned, source), kinds)
+    overlooked = overlooked_files(spark, source, folder)
+    return uploads if overlooked is None else uploads.unionByName(as_uploads(overlooked, kinds))
+
+
+def read_uploads(
+    spark: SparkSession, sources: Sources, folder: str, kinds: Kinds = ()
+) -> DataFrame:
+    """One row for every file anywhere under the ``sources``, valid while the scratch ``folder`` is.
+
+    Millions of small files are slow to list and open, so a source may instead be a Parquet table
+    that packs them, which is recognised by a name that ends in ``.parquet``. Unless it has a
+    ``format`` column, it holds workbooks if it has a ``kind`` column, and else CSV files.
+    """
+    listed = [sources] if isinstance(sources, str) else sources
+    return reduce(DataFrame.union, (_read_source(spark, one, folder, kinds) for one in listed))
 
 
 def for_decoding(uploads: DataFrame) -> DataFrame:
@@ -65,21 +134,20 @@ def read_archive(spark: SparkSession, raw_zone: str) -> DataFrame:
     return spark.read.schema(ddl(ARCHIVE)).parquet(raw_zone).select(*ARCHIVE)
 
 
-def archive(uploads: DataFrame, file_format: str, raw_zone: str) -> None:
+def archive(uploads: DataFrame, raw_zone: str) -> None:
     """Add the uploads that the raw zone does not hold yet.
 
     The zone only grows, so a file stays after it has left the upload folder, and a file that was
     changed in place is kept in both versions.
     """
     spark = uploads.sparkSession
-    files = uploads.withColumns({"format": F.lit(file_format), "sha256": F.sha2("content", 256)})
-    partition = f"format={file_format}"
-    if Folder(spark, raw_zone).names(partition):
+    files = uploads.withColumn("sha256", F.sha2("content", 256))
+    if Folder(spark, raw_zone).names():
         # Only the keys are compared, so the bytes of files that are held are never shuffled.
         held = read_archive(spark, raw_zone)
         new = files.select(*_ARCHIVE_KEY).join(held, list(_ARCHIVE_KEY), "anti")
-        files = lookup_join(files, checkpoint(new.select("file_id")), "file_id", "semi")
-    files.select(*ARCHIVE).drop("format").write.mode("append").parquet(f"{raw_zone}/{partition}")
+        files = lookup_join(files, checkpoint(new.drop("sha256")), ["format", "file_id"], "semi")
+    files.select(*ARCHIVE).write.parquet(raw_zone, mode="append", partitionBy="format")
 
 
 def archive_listing(spark: SparkSession, raw_zone: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 In every sheet row 1 is a title and row 2 the header, whose last filled cell gives the sheet's
 width. A workbook is sound if it opens and has each sheet of its kind at the right width. Unsound
-workbooks are reported and give no rows.
+workbooks are reported and give no rows. Where no kind is given, the sheets present decide it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -33,8 +33,8 @@ def _decode(files: DataFrame, sheets: Sequence[Sheet], keep_rows: bool) -> DataF
         for batch in batches:
             for index, kind in enumerate(batch["kind"].to_pylist()):
                 content = batch["content"][index].as_py()
-                required = cash if kind == CASH_KIND else widths
-                for records in xlsx.decode(content, required, read, keep_rows):
+                layouts = {CASH_KIND: [cash], None: [widths, cash]}.get(kind, [widths])
+                for records in xlsx.decode(content, layouts, read, keep_rows):
                     label = [pa.repeat(batch[name][index], len(records)) for name in labels.names]
                     yield pa.record_batch(
                         label + records.columns, names=labels.names + records.schema.names
@@ -59,10 +59,6 @@ class Workbooks:
         data = self.records.where((F.col("sheet") == sheet.name) & F.col("sheet_row").isNotNull())
         return data.select(*self._labels, "sheet_row", *cells)
 
-    def row_counts(self) -> dict[str, int]:
-        """The number of :meth:`rows` by sheet name."""
-        return dict(self.records.groupBy("sheet").agg(F.count("sheet_row")).collect())
-
     def layout(self) -> DataFrame:
         """Status, width and number of data rows of each sheet that each file must have."""
         verdicts = self.records.where(F.col("status").isNotNull())

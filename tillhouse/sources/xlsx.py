@@ -8,7 +8,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from itertools import islice
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -146,25 +146,31 @@ class _Workbook:
 
 
 def decode(
-    content: bytes, widths: Mapping[str, int], read: Collection[str], keep_rows: bool
+    content: bytes, layouts: Sequence[Mapping[str, int]], read: Collection[str], keep_rows: bool
 ) -> list[pa.RecordBatch]:
-    """A verdict on each sheet in ``widths`` and, if all are sound, the rows of those in ``read``.
+    """A verdict on each required sheet and, if all are sound, the rows of those in ``read``.
+
+    A layout gives the width of each of its sheets. Required are all ``layouts`` of which the file
+    has any sheet, or else the first.
 
     Rows are held back until the whole file has proved sound, so a damaged file adds none. The
     format's limit of 1,048,576 rows in a sheet bounds what is held.
     """
-    verdicts, batches = [], []
+    verdicts, batches, widths = [], [], layouts[0]
     try:
         workbook = _Workbook(content)
+        present = (layout for layout in layouts if layout.keys() & workbook.sheets)
+        widths = {sheet: width for layout in present for sheet, width in layout.items()} or widths
         for sheet, expected in widths.items():
             if sheet not in workbook.sheets:
                 verdicts.append({"sheet": sheet, "status": "missing_sheet"})
                 continue
             width, count = workbook.width(sheet), None
             if sheet in read:
-                data = list(workbook.data(sheet, width))
-                count = sum(map(len, data))
-                batches += data if keep_rows else []
+                count = 0
+                for batch in workbook.data(sheet, width):
+                    count += len(batch)
+                    batches += [batch] if keep_rows else []
             else:
                 workbook.require_intact(sheet)
             status = SOUND if width == expected else "wrong_width"

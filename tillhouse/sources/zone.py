@@ -2,9 +2,10 @@
 
 import threading
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ Month = tuple[int | None, int | None]
 MONTH_COLUMNS = ("year", "month")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PENDING = "_pending"
+# A stream leaves this note in a table that it splits by batch as well.
+BY_BATCH = "_by_batch"
 
 
 def months_of(rows: DataFrame) -> set[Month]:
@@ -36,11 +39,15 @@ def in_months(months: Collection[Month]) -> Column:
 
 @dataclass(frozen=True)
 class Change:
-    """New rows for a table: all of them, or all that ``months`` hold if it is split by month."""
+    """New rows for a table: all of them, or all that ``months`` hold if it is split by month.
+
+    ``files`` may say, for each of ``months`` in turn, in how many files to keep it.
+    """
 
     table: Table
     rows: DataFrame
     months: Collection[Month] = ()
+    files: Sequence[int] = ()
 
 
 class Zone:
@@ -83,8 +90,13 @@ class Zone:
         return bool(self.folder.names(table.name))
 
     def is_streamed(self, table: Table) -> bool:
-        """Whether a stream's commit log decides which of the table's files readers see."""
-        return "_spark_metadata" in self.folder.names(table.name)
+        """Whether a stream decides which files the table has, by a commit log or by its batches."""
+        return not {"_spark_metadata", BY_BATCH}.isdisjoint(self.folder.names(table.name))
+
+    def split_columns(self, table: Table) -> dict[str, str]:
+        """The columns that name the table's folders, with their types."""
+        by_batch = {"batch": "bigint"} if BY_BATCH in self.folder.names(table.name) else {}
+        return dict.fromkeys(MONTH_COLUMNS if table.by_month else (), "int") | by_batch
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, in its declared column order."""
@@ -96,6 +108,26 @@ class Zone:
         self.recover()
         _write(self.shaped(table, rows), self.path(table), table.by_month)
 
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add ``rows`` to the table in files of their own."""
+        self._require_own(table)
+        self.recover()
+        _write(self.shaped(table, rows), self.path(table), table.by_month, "append")
+
+    def nothing(self, table: Table) -> DataFrame:
+        """The table's columns, with no rows."""
+        return self.spark.createDataFrame([], ddl(self.columns(table))).where(F.lit(False))
+
+    def clear(self, table: Table) -> None:
+        """Replace the table, if there is one, with no rows."""
+        self.recover()
+        if self.exists(table):
+            self.publish(table, self.nothing(table))
+
+    def _require_own(self, table: Table) -> None:
+        if self.is_streamed(table):
+            raise ValueError(f"{self.path(table)} belongs to a stream")
+
     def replace(self, *changes: Change) -> None:
         """Apply changes that may be computed from the very tables that they replace.
 
@@ -105,8 +137,7 @@ class Zone:
         it is completed by :meth:`recover`. Files of other months are not touched.
         """
         for change in changes:
-            if self.is_streamed(change.table):
-                raise ValueError(f"{self.path(change.table)} belongs to a stream")
+            self._require_own(change.table)
         pending = f"{_PENDING}/{uuid.uuid4().hex}"
         self.folder.make(pending)
         writes, note = [], {}
@@ -119,6 +150,7 @@ class Zone:
             note[table.name] = {
                 "schema": ddl(self.columns(table)),
                 "months": list(change.months) if table.by_month else None,
+                "files": list(change.files),
             }
         run_together(self.spark, *writes)
         self.folder.write_note(f"{pending}/todo.json", note)
@@ -137,10 +169,12 @@ class Zone:
             map_together(self.spark, lambda key: self._copy_table(pending, key, **note[key]), note)
             self.folder.write_note(f"{pending}/todo.json", {})
 
-    def _copy_table(self, pending: str, name: str, schema: str, months: list | None) -> None:
+    def _copy_table(
+        self, pending: str, name: str, schema: str, months: list | None, files: Sequence[int] = ()
+    ) -> None:
         rows = self.spark.read.schema(schema).parquet(f"{self.root}/{pending}/{name}")
         target = f"{self.root}/{name}"
-        writer = rows.write.mode("overwrite")
+        writer = (_in_files(rows, months, files) if files else rows).write.mode("overwrite")
         if months is None:
             writer.parquet(target)
             return
@@ -154,10 +188,21 @@ class Zone:
                 nothing.write.parquet(f"{target}/{outer}/{inner}", mode="overwrite")
 
 
-def _write(rows: DataFrame, path: str, by_month: bool) -> None:
+def _in_files(rows: DataFrame, months: Sequence[Month], files: Sequence[int]) -> DataFrame:
+    """Stored ``rows`` dealt evenly to one task for each file that their month should have."""
+    place = F.xxhash64(F.monotonically_increasing_id())
+    tasks = (
+        F.when(in_months([tuple(month)]), first + F.pmod("_place", F.lit(count)))
+        for month, count, first in zip(months, files, accumulate(files, initial=0), strict=False)
+    )
+    placed = rows.withColumn("_place", place)
+    return placed.repartitionById(sum(files), F.coalesce(*tasks).cast("int")).drop("_place")
+
+
+def _write(rows: DataFrame, path: str, by_month: bool, mode: str = "overwrite") -> None:
     if not by_month:
-        rows.write.parquet(path, mode="overwrite")
+        rows.write.parquet(path, mode=mode)
         return
     # Rebalancing gathers small months into one file each and splits large ones over many tasks.
     writer = rows.hint("rebalance", *MONTH_COLUMNS).write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=MONTH_COLUMNS)
+    writer.parquet(path, mode=mode, partitionBy=MONTH_COLUMNS)

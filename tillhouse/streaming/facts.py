@@ -4,6 +4,8 @@ Exports can be any number of days late, so no job here sets a watermark: none dr
 being old, and what must be remembered is remembered for good.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,12 +15,20 @@ from tillhouse.operators import resends as versions
 from tillhouse.operators.enrichment import enrich_lines, enrich_tickets
 from tillhouse.operators.reconciliation import ticket_digest
 from tillhouse.operators.validation import rejected_lines, usable_tickets, validate_lines
-from tillhouse.plans.scratch import scratch_table, temporary_folder
+from tillhouse.plans.parallel import run_together
+from tillhouse.plans.scratch import workspace
 from tillhouse.schemas import ITEMS, MONEY, TRANSACTIONS, Table
 from tillhouse.sources.zone import Change, Zone, in_months, months_of
-from tillhouse.streaming.feeds import first_copies, start
-from tillhouse.streaming.sinks import append_to
+from tillhouse.streaming.feeds import start
+from tillhouse.streaming.sinks import (
+    History,
+    append_to,
+    require_unpublished,
+    week_part,
+    write_split_batch,
+)
 
+TICKET_DIGESTS = Table("ticket_digests", {"digest": "binary", "part": "bigint"})
 LATEST_RESENDS = Table(
     "latest_resends",
     {
@@ -53,14 +63,27 @@ def dedupe_tickets(raw_tickets: DataFrame, zone: Zone, every: str | None = None)
     """Append valid tickets to ``transactions``, dropping exact repeats of earlier ones.
 
     A repeat has an id and equals an earlier ticket in every raw cell. Only a digest of each
-    ticket is remembered.
+    ticket is remembered, under the week of its date, where any repeat of it must fall too.
     """
+    require_unpublished(zone, TRANSACTIONS)
+    history, has_id = History(zone, TICKET_DIGESTS), F.col("id").isNotNull()
+
+    def pass_on(tickets: DataFrame, batch: int) -> None:
+        with workspace(zone.spark, "tickets") as store:
+            arrived = store(tickets)
+            seen = history.before(batch, arrived)
+            unseen = arrived.where(has_id).distinct().join(seen, ["part", "digest"], "anti")
+            passed = unseen.unionByName(arrived.where(~has_id))
+            run_together(
+                zone.spark,
+                partial(write_split_batch, passed, zone, TRANSACTIONS, batch),
+                partial(history.add, unseen, batch),
+            )
+
     digested = raw_tickets.withColumn("digest", ticket_digest())
     tickets = enrich_tickets(usable_tickets(digested), extra=["digest"])
-    has_id = F.col("id").isNotNull()
-    passed = first_copies(tickets.where(has_id), "digest").unionByName(tickets.where(~has_id))
-    writer = append_to(passed, zone, TRANSACTIONS)
-    return start(writer, zone, "dedupe_tickets", every, large_state=True)
+    writer = tickets.withColumn("part", week_part(F.col("fecha"))).writeStream.foreachBatch(pass_on)
+    return start(writer, zone, "dedupe_tickets", every)
 
 
 def _replace_ids(zone: Zone, changed: DataFrame) -> None:
@@ -82,8 +105,8 @@ def upsert_resends(resends: DataFrame, zone: Zone, every: str | None = None) ->
     """
 
     def upsert(updates: DataFrame, _: int) -> None:
-        with temporary_folder(zone.spark, "upsert") as folder:
-            _replace_ids(zone, scratch_table(zone.typed_ids(updates), "changed", folder))
+        with workspace(zone.spark, "upsert") as store:
+            _replace_ids(zone, store(zone.typed_ids(updates)))
 
     month = {"year": F.year("exported_at"), "month": F.month("exported_at")}
     states = versions.latest_states(resends).withColumns(month)

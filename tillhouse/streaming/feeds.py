@@ -1,14 +1,11 @@
 """Streams of files that land in a folder, and how a job on them is started."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.session import session_settings
-from tillhouse.sources.uploads import BINARY_FILES, FILE_NAMES, as_uploads
+from tillhouse.sources.uploads import BINARY_FILES, Kinds, as_uploads, without_overlooked
 from tillhouse.sources.zone import Zone
 
 # A backlog is worked off in batches of at most this many bytes.
@@ -33,15 +30,13 @@ def parquet_feed(
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def workbook_feed(
-    spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+def upload_feed(
+    spark: SparkSession, folder: str, kinds: Kinds = (), batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
-    """The workbooks that arrive anywhere under ``folder``, as uploads."""
+    """The files that arrive anywhere under ``folder``, as uploads, less those that Spark skips."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
-    files = reader.options(
-        pathGlobFilter=FILE_NAMES["xlsx"], recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes
-    )
-    return as_uploads(files.load(folder))
+    files = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).load(folder)
+    return as_uploads(without_overlooked(files, folder), kinds)
 
 
 def start(
@@ -56,18 +51,3 @@ def start(
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with session_settings(zone.spark, _STATE_ON_DISK if large_state else {}):
         return timed.option("checkpointLocation", f"{zone.root}/_checkpoints/{name}").start()
-
-
-def first_copies(stream: DataFrame, *keys: str) -> DataFrame:
-    """The first row ever seen with each value of ``keys``, which must determine the whole row.
-
-    A stream's ``dropDuplicates`` has no map-side step, so a flood of copies would reach one task.
-    Equal rows are therefore collapsed where they are read, before the shuffle.
-    """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).cast(batch.schema).to_batches()
-
-    return stream.mapInArrow(collapse, stream.schema).dropDuplicates(list(keys))

@@ -1,11 +1,13 @@
 """Match the ticket and line feeds as they arrive.
 
 Either side may come first by any delay. Spark's own stream-to-stream join would then have to hold
-both feeds in its state store for good. Here the past lies in Parquet, and a batch reads only the
-dates that it concerns. Being batch joins, these also get adaptive execution, which broadcasts a
-small batch and splits a skewed key.
+both feeds in its state store for good. Here the past lies in Parquet, split by week, and a batch
+reads only the weeks that it concerns. A key that repeats in both feeds is joined in tiles, so its
+pairs are written by many tasks.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,23 +15,26 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.cells import wall_clock
 from tillhouse.operators.enrichment import enrich_lines, enrich_tickets
 from tillhouse.operators.validation import validate_lines, validate_tickets
+from tillhouse.plans.joins import tiled_join
+from tillhouse.plans.parallel import run_together
+from tillhouse.plans.scratch import workspace
 from tillhouse.schemas import MONEY, Table
 from tillhouse.sources.zone import Zone
 from tillhouse.streaming.feeds import start
-from tillhouse.streaming.sinks import read_batches, write_batch
+from tillhouse.streaming.sinks import History, week_part, write_batch
 
 _KEY = {"id": "string", "opened_at": "timestamp_ntz"}
 _OF_LINE = {"producto": "string", "seccion": "string", "revenue": "decimal(19,2)"}
 _OF_TICKET = {"metodo_pago_clean": "string", "ticket_total": MONEY}
 
 PAID_LINES = Table("paid_lines", {**_KEY, **_OF_LINE, **_OF_TICKET})
-_ARRIVALS = Table("paid_lines_arrivals", {**PAID_LINES.columns, "fecha": "date"})
+ARRIVALS = Table("paid_lines_arrivals", {**PAID_LINES.columns, "part": "bigint"})
 
 
 def _matches(lines_from: DataFrame, tickets_from: DataFrame) -> DataFrame:
     lines = lines_from.where(F.col("producto").isNotNull()).select(*_KEY, *_OF_LINE)
     tickets = tickets_from.where(F.col("ticket_total").isNotNull()).select(*_KEY, *_OF_TICKET)
-    return lines.join(tickets, list(_KEY))
+    return tiled_join(lines, tickets, list(_KEY))
 
 
 def match_lines(
@@ -39,14 +44,19 @@ def match_lines(
 
     A match is written by the batch that brings the later of the two.
     """
+    spark, history = zone.spark, History(zone, ARRIVALS)
 
     def match(arrivals: DataFrame, batch: int) -> None:
-        new = write_batch(arrivals, zone, _ARRIVALS, batch)
-        dates = new.agg(F.collect_set("fecha")).first()[0]
-        listed = ", ".join(f"DATE '{date}'" for date in dates) or "NULL"
-        old = read_batches(zone, _ARRIVALS, before=batch).where(f"fecha IN ({listed})")
-        found = _matches(new, new.unionByName(old)).unionByName(_matches(old, new))
-        write_batch(found, zone, PAID_LINES, batch)
+        with workspace(spark, "arrivals") as store:
+            new = store(zone.shaped(ARRIVALS, arrivals))
+            old = history.before(batch, new)
+            by_new_lines, by_old_lines, _ = run_together(
+                spark,
+                partial(_matches, new, new.unionByName(old)),
+                partial(_matches, old, new),
+                partial(history.add, new, batch),
+            )
+            write_batch(by_new_lines.unionByName(by_old_lines), zone, PAID_LINES, batch)
 
     opened = [wall_clock(F.col("fecha_ingreso")).alias("opened_at")]
     tickets = enrich_tickets(validate_tickets(raw_tickets), opened)
@@ -55,7 +65,7 @@ def match_lines(
         tickets.withColumnRenamed("total", "ticket_total")
         .select(*_KEY, *_OF_TICKET)
         .unionByName(lines.select(*_KEY, *_OF_LINE), allowMissingColumns=True)
-        .where(F.col("id").isNotNull())
-        .withColumn("fecha", F.to_date("opened_at"))
+        .dropna(subset=list(_KEY))
+        .withColumn("part", week_part(F.to_date("opened_at")))
     )
     return start(arrivals.writeStream.foreachBatch(match), zone, "match_lines", every)

@@ -1,19 +1,25 @@
 """Ways for a stream to add to a table exactly once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.schemas import Table, ddl
-from tillhouse.sources.zone import MONTH_COLUMNS, Zone
-
+from tillhouse.sources.zone import BY_BATCH, MONTH_COLUMNS, Zone
 
-def append_to(stream: DataFrame, zone: Zone, table: Table) -> DataStreamWriter:
-    """Append through Spark's file sink, whose commit log hides the files of a failed batch.
 
-    That log would hide any other files too, so the stream must be the table's only writer.
-    """
+def require_unpublished(zone: Zone, table: Table) -> None:
+    """Refuse a table that a batch job wrote: a stream must be its table's only writer."""
     if zone.exists(table) and not zone.is_streamed(table):
         raise ValueError(f"{zone.path(table)} was published by a batch job")
+
+
+def append_to(stream: DataFrame, zone: Zone, table: Table) -> DataStreamWriter:
+    """Append through Spark's file sink, whose commit log hides the files of a failed batch."""
+    require_unpublished(zone, table)
     writer = zone.shaped(table, stream).writeStream.format("parquet")
     writer = writer.option("path", zone.path(table))
     return writer.partitionBy(*MONTH_COLUMNS) if table.by_month else writer
@@ -32,5 +38,47 @@ def write_batch(rows: DataFrame, zone: Zone, table: Table, batch: int) -> DataFr
 def read_batches(zone: Zone, table: Table, before: int) -> DataFrame:
     """What :func:`write_batch` stored for the batches before the given one."""
     if not zone.exists(table):
-        return zone.spark.createDataFrame([], ddl(zone.columns(table))).where("false")
+        return zone.nothing(table)
     return zone.read(table.with_columns(batch="bigint")).where(f"batch < {before}").drop("batch")
+
+
+def write_split_batch(
+    rows: DataFrame, zone: Zone, table: Table, batch: int, by: Sequence[str] = MONTH_COLUMNS
+) -> None:
+    """Like :func:`write_batch` for a table split ``by`` columns, with the batch folders inside."""
+    zone.folder.write_note(f"{table.name}/{BY_BATCH}", list(by))
+    numbered = zone.shaped(table, rows).hint("rebalance", *by).withColumn("batch", F.lit(batch))
+    writer = numbered.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(zone.path(table), mode="overwrite", partitionBy=[*by, "batch"])
+
+
+def week_part(date: Column) -> Column:
+    """The part of a :class:`History` for a date: its week since 1970, or 0 without one."""
+    return F.coalesce(F.floor(F.unix_date(date) / 7), F.lit(0))
+
+
+@dataclass(frozen=True)
+class History:
+    """What a job remembers of its batches, in a ``table`` split by its integer column ``part``.
+
+    A batch lists and opens only the parts that it concerns, however long the stream has run.
+    """
+
+    zone: Zone
+    table: Table
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Remember ``rows``, in place of any that an earlier attempt at this batch gave."""
+        write_split_batch(rows, self.zone, self.table, batch, ["part"])
+
+    def before(self, batch: int, concerning: DataFrame) -> DataFrame:
+        """What earlier batches added to the parts in which the stored rows ``concerning`` lie."""
+        zone, root = self.zone, self.zone.path(self.table)
+        held = set(zone.folder.names(self.table.name))
+        parts = [n for n in concerning.agg(F.collect_set("part")).first()[0] if f"part={n}" in held]
+        if not parts:
+            return zone.nothing(self.table)
+        reader = zone.spark.read.schema(ddl(zone.columns(self.table) | {"batch": "bigint"}))
+        stored = reader.option("basePath", root).parquet(*(f"{root}/part={n}" for n in parts))
+        earlier = stored.where(F.col("part").isin(parts) & (F.col("batch") < batch))
+        return earlier.select(*self.table.columns)

@@ -1,7 +1,8 @@
 """Keep summary tables current, with every late row counted in its own place.
 
-The totals live in Spark's checkpointed state, and each batch writes them out in full. A batch that
-runs again therefore writes the same table again.
+Totals by day and by time live in Spark's checkpointed state, which the calendar bounds. Products
+have no such bound, so each batch adds its own totals to the stored ones. Either way a table is
+first written beside the old one, and a batch that runs again leaves the same table.
 """
 
 from pyspark.sql import DataFrame
@@ -9,15 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.cells import wall_clock
-from tillhouse.functions.numbers import money_sum, row_count
-from tillhouse.jobs.curate import publish_products
+from tillhouse.functions.numbers import block_mask, block_start, money_sum, or_zero, row_count
 from tillhouse.operators.daily import day_totals
 from tillhouse.operators.enrichment import enrich_lines, enrich_tickets
-from tillhouse.operators.menu import PRODUCT_KEY, on_menu, sales_measures
+from tillhouse.operators.menu import PRODUCT_KEY, add_up, on_menu, sales_measures, summarise_totals
 from tillhouse.operators.validation import validate_lines, validate_tickets
-from tillhouse.schemas import DAILY, MONEY_SUM, Table
-from tillhouse.sources.zone import Zone
-from tillhouse.streaming.feeds import first_copies, start
+from tillhouse.plans.scratch import workspace
+from tillhouse.schemas import DAILY, MONEY_SUM, PRODUCT_TOTALS, PRODUCTS, Table
+from tillhouse.sources.zone import Change, Zone
+from tillhouse.streaming.feeds import start
+from tillhouse.streaming.sinks import History
 
 REVENUE_WINDOWS = Table(
     "revenue_windows",
@@ -28,35 +30,71 @@ REVENUE_WINDOWS = Table(
         "ingresos": MONEY_SUM,
     },
 )
+# Which tickets each product has been sold in: a mask for each block of ids, or one id of text.
+PRODUCT_TICKETS = Table(
+    "product_tickets",
+    {"producto": "string", "seccion": "string", "id": "string", "mask": "bigint", "part": "bigint"},
+)
+
+_RUNNING_TOTALS = PRODUCT_TOTALS.with_columns(last_batch="bigint")
+# Tills number their tickets in turn, so a batch falls into few runs of 2 ** 16 ids.
+_RUN_BITS = 16
+_ID_PARTS = 256
+
+
+def _switch(zone: Zone, *changes: Change) -> None:
+    zone.recover()
+    zone.replace(*changes)
 
 
 def summarise_days(raw_tickets: DataFrame, zone: Zone, every: str | None = None) -> StreamingQuery:
     """Keep ``daily`` current. The state is one row for each trading day."""
     days = day_totals(enrich_tickets(validate_tickets(raw_tickets)))
     writer = days.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda totals, _: zone.publish(DAILY, totals))
+    writer = writer.foreachBatch(lambda totals, _: _switch(zone, Change(DAILY, totals)))
     return start(writer, zone, "summarise_days", every)
 
 
+def _sales_by_id_block(lines: DataFrame) -> DataFrame:
+    """The totals of each product in each block of ids, with the ``mask`` of its tickets there."""
+    ticket = F.col("id")
+    if dict(lines.dtypes)["id"] == "bigint":
+        block, mask = block_start(ticket), block_mask(ticket)
+    else:
+        block, mask = ticket, F.max(F.when(ticket.isNotNull(), 1)).cast("bigint")
+    run = F.shiftright(F.coalesce(ticket.try_cast("bigint"), F.xxhash64(ticket)), _RUN_BITS)
+    blocks = lines.groupBy(*PRODUCT_KEY, block.alias("id"))
+    totals = blocks.agg(*sales_measures(), mask.alias("mask"))
+    return totals.withColumn("part", F.pmod(run, F.lit(_ID_PARTS)))
+
+
 def summarise_products(
     raw_lines: DataFrame, zone: Zone, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``products`` current, classing all products anew after each batch.
 
-    Streams have no distinct count. Instead a ticket's first appearance with a product joins the
-    lines as a row of its own, and those rows are counted.
+    A ticket counts for a product only in the batch that first brings them together.
     """
-    lines = on_menu(enrich_lines(validate_lines(raw_lines)))
-    appearances = first_copies(lines.select(*PRODUCT_KEY, "id"), *PRODUCT_KEY, "id")
-    totals = (
-        lines.select(*PRODUCT_KEY, "precio", "revenue")
-        .unionByName(appearances, allowMissingColumns=True)
-        .groupBy(*PRODUCT_KEY)
-        .agg(*sales_measures(), F.count("id").alias("n_transacciones"))
-    )
-    writer = totals.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda totals, _: publish_products(zone, totals))
-    return start(writer, zone, "summarise_products", every, large_state=True)
+    history, key = History(zone, PRODUCT_TICKETS), [*PRODUCT_KEY, "id"]
+
+    def add(lines: DataFrame, batch: int) -> None:
+        zone.recover()
+        stored = (zone.read if zone.exists(_RUNNING_TOTALS) else zone.nothing)(_RUNNING_TOTALS)
+        if not stored.where(F.col("last_batch") == batch).isEmpty():
+            return
+        with workspace(zone.spark, "products") as store:
+            sales = store(_sales_by_id_block(lines))
+            seen = history.before(batch, sales).groupBy(*key).agg(F.bit_or("mask").alias("seen"))
+            unseen = F.bit_count(F.col("mask").bitwiseAND(F.bitwise_not(or_zero("seen"))))
+            new = sales.join(seen, key, "left").withColumn("n_transacciones", unseen)
+            earlier = stored.where(F.col("last_batch") < batch)
+            totals = store(add_up(earlier.unionByName(new, allowMissingColumns=True)))
+            history.add(sales, batch)
+            dated = totals.withColumn("last_batch", F.lit(batch).cast("bigint"))
+            zone.replace(Change(_RUNNING_TOTALS, dated), Change(PRODUCTS, summarise_totals(totals)))
+
+    lines = zone.typed_ids(on_menu(enrich_lines(validate_lines(raw_lines))))
+    return start(lines.writeStream.foreachBatch(add), zone, "summarise_products", every)
 
 
 def slide_revenue(
@@ -78,7 +116,7 @@ def slide_revenue(
             F.sum("transacciones").alias("transacciones"), money_sum("ingresos").alias("ingresos")
         )
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        zone.publish(REVENUE_WINDOWS, windows.withColumns(bounds))
+        _switch(zone, Change(REVENUE_WINDOWS, windows.withColumns(bounds)))
 
     slices = (
         validate_tickets(raw_tickets)

@@ -1,8 +1,9 @@
 """Stage sales workbooks as they land, loading each distinct file only once."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,31 +12,50 @@ from tillhouse.operators.validation import usable_lines, usable_tickets
 from tillhouse.plans.joins import lookup_join
 from tillhouse.plans.parallel import run_together
 from tillhouse.plans.scratch import checkpoint, temporary_folder
-from tillhouse.schemas import CASH_KIND, LINE_SHEET, MONEY, TICKET_SHEET, Table, as_text
-from tillhouse.sources.uploads import for_decoding
+from tillhouse.schemas import CASH_KIND, LINE_SHEET, MONEY, TICKET_SHEET, Table, as_text, ddl
+from tillhouse.sources.uploads import (
+    DESCRIBED_UPLOADS,
+    XLSX,
+    Kinds,
+    as_uploads,
+    for_decoding,
+    overlooked_files,
+)
 from tillhouse.sources.workbooks import open_workbooks
 from tillhouse.sources.xlsx import SOUND
 from tillhouse.sources.zone import Zone
-from tillhouse.streaming.feeds import start
+from tillhouse.streaming.feeds import parquet_feed, start, upload_feed
 from tillhouse.streaming.sinks import read_batches, write_batch
 
-RECEIVED = Table("received", as_text(["sha256", "file_id", "file_name"], file_id="bigint"))
+# The archive of every upload, byte for byte.
+RECEIVED = Table("received", {"sha256": "string", **DESCRIBED_UPLOADS})
 VERDICTS = Table("verdicts", as_text(["sha256", "sheet", "status"]))
 STAGED_TICKETS = Table(TICKET_SHEET.table, as_text(["sha256", *TICKET_SHEET.columns], total=MONEY))
 STAGED_LINES = Table(LINE_SHEET.table, as_text(["sha256", *LINE_SHEET.columns], precio=MONEY))
+# Files that Spark's own listing skips, packed so that the stream gets them too.
+_OVERLOOKED = Table("overlooked", DESCRIBED_UPLOADS)
 
 
-def stage_arrivals(uploads: DataFrame, zone: Zone, every: str | None = None) -> StreamingQuery:
+def _may_hold_sales() -> Column:
+    return (F.col("format") == XLSX) & ~F.col("kind").eqNullSafe(CASH_KIND)
+
+
+def stage_arrivals(
+    uploads: DataFrame,
+    zone: Zone,
+    every: str | None = None,
+    after_batch: Callable[[], object] = lambda: None,
+) -> StreamingQuery:
     """Append the valid tickets and lines of each new sales workbook, with the file's digest.
 
-    A file is known by its bytes. Every upload is recorded, but a copy is not even decoded,
-    whatever its name and however long ago the first came.
+    A file is known by its bytes. Every upload is archived, but a copy is not even decoded,
+    whatever its name and however long ago the first came. Without a ``format`` all are workbooks.
     """
 
-    def stage(files: DataFrame, batch: int) -> None:
+    def stage(arrived: DataFrame, batch: int) -> None:
+        files = write_batch(arrived, zone, RECEIVED, batch).where(_may_hold_sales())
         fresh = (
-            write_batch(files, zone, RECEIVED, batch)
-            .groupBy("sha256")
+            files.groupBy("sha256")
             .agg(F.min("file_id").alias("file_id"))
             .join(read_batches(zone, VERDICTS, before=batch), "sha256", "anti")
         )
@@ -51,9 +71,35 @@ def stage_arrivals(uploads: DataFrame, zone: Zone, every: str | None = None) ->
                 partial(write, usable_lines(opened.rows(LINE_SHEET)), table=STAGED_LINES),
                 partial(write, opened.layout(), table=VERDICTS),
             )
+        after_batch()
+
+    if "format" not in uploads.columns:
+        uploads = uploads.withColumn("format", F.lit(XLSX))
+    writer = uploads.withColumn("sha256", F.sha2("content", 256)).writeStream.foreachBatch(stage)
+    return start(writer, zone, "stage_arrivals", every)
+
+
+def stage_folder(
+    source: str, zone: Zone, every: str | None = None, kinds: Kinds = ()
+) -> StreamingQuery:
+    """:func:`stage_arrivals` for every file that lands under the folder ``source``.
 
-    sales = uploads.where(F.col("kind") != CASH_KIND).withColumn("sha256", F.sha2("content", 256))
-    return start(sales.writeStream.foreachBatch(stage), zone, "stage_arrivals", every)
+    Empty files, and those with a name that Spark hides, are looked for at the start and after
+    each batch.
+    """
+    spark = zone.spark
+
+    def sweep() -> None:
+        known = {row.file_name for row in zone.read(_OVERLOOKED).select("file_name").collect()}
+        with temporary_folder(spark, "overlooked") as folder:
+            if (files := overlooked_files(spark, source, folder, known)) is not None:
+                zone.append(_OVERLOOKED, as_uploads(files, kinds))
+
+    if not zone.exists(_OVERLOOKED):
+        zone.publish(_OVERLOOKED, zone.nothing(_OVERLOOKED))
+    sweep()
+    packed = parquet_feed(spark, zone.path(_OVERLOOKED), ddl(DESCRIBED_UPLOADS))
+    return stage_arrivals(upload_feed(spark, source, kinds).unionByName(packed), zone, every, sweep)
 
 
 def unsound_uploads(zone: Zone) -> DataFrame:
@@ -64,11 +110,19 @@ def unsound_uploads(zone: Zone) -> DataFrame:
     )
 
 
+def other_uploads(zone: Zone) -> DataFrame:
+    """The archived files that hold no sales sheets: expense workbooks, CSV and the rest."""
+    of_sales = zone.read(VERDICTS).where(F.col("sheet") == TICKET_SHEET.name)
+    files = lookup_join(zone.read(RECEIVED).drop("content"), of_sales, "sha256", "left")
+    others = files.where(~_may_hold_sales() | F.col("status").isNull())
+    return others.select("file_id", "file_name", "format", "kind")
+
+
 def staged_contents(zone: Zone) -> DataFrame:
     """For each staged content how often it was uploaded, and its tickets, revenue and lines."""
     parts = (
-        zone.read(RECEIVED).select("sha256", "file_id"),
-        zone.read(VERDICTS).select("sha256", "status"),
+        zone.read(RECEIVED).where(_may_hold_sales()).select("sha256", "file_id"),
+        zone.read(VERDICTS).select("sha256", "sheet", "status"),
         zone.read(STAGED_TICKETS).select("sha256", "total"),
         zone.read(STAGED_LINES).select("sha256", "precio"),
     )
@@ -81,7 +135,8 @@ def staged_contents(zone: Zone) -> DataFrame:
             money_sum("total").alias("ingresos"),
             F.count("precio").alias("valid_items"),
             F.bool_and(F.col("status") == SOUND).alias("sound"),
+            F.bool_or(F.col("sheet") == TICKET_SHEET.name).alias("of_sales"),
         )
-        .where("sound")
-        .drop("sound")
+        .where("sound AND of_sales")
+        .drop("sound", "of_sales")
     )
