@@ -18,7 +18,7 @@ from tillhouse.llm.batches import map_slices, map_values
 from tillhouse.llm.expressions import document_key, text_or_empty, valid_text
 from tillhouse.llm.seeds import CODE, PassageRules, word_codes
 from tillhouse.llm.words import WORD
-from tillhouse.plans.joins import lookup_join
+from tillhouse.plans.joins import lookup_join, salted_join
 from tillhouse.plans.scratch import Store, checkpoint, workspace
 
 _SEEDS = "array<struct<seed: bigint, at: int>>"
@@ -53,7 +53,8 @@ def _chains(seeds: DataFrame, length: int, rules: PassageRules, store: Store) ->
     """``doc_id``, ``source_id`` and the ``matches`` of each chain of seeds of this length."""
     first = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("at").alias("source_at")))
     sources = seeds.groupBy("seed").agg(first.alias("first"), F.count("*").alias("uses"))
-    hits = lookup_join(seeds, store(sources.where("uses > 1").select("seed", "first.*")), "seed")
+    repeated = store(sources.where("uses > 1").select("seed", "first.*"))
+    hits = salted_join(seeds, repeated, ["seed"], "inner")
     by_doc = (
         hits.where("doc_id != source_id OR at != source_at")
         .groupBy("doc_id")
@@ -73,7 +74,7 @@ def _alignments(chains: DataFrame, codes: DataFrame, rules: PassageRules) -> Dat
         skipped = F.greatest(first[axis] - rules.min_words, F.lit(0))
         taken = last[axis] + last[2] + rules.min_words - skipped
         excerpt = F.substring(side, skipped * CODE.itemsize + 1, taken * CODE.itemsize)
-        rows = lookup_join(rows, whole, key, keys_from=chains)
+        rows = salted_join(rows, whole, [key], "inner", keys_from=chains)
         rows = rows.withColumns({side: excerpt, f"{side}_skipped": skipped})
     own = (F.col("doc_id") == F.col("source_id")).alias("own")
     inputs = F.struct("text", "source", "text_skipped", "source_skipped", "matches", own)
