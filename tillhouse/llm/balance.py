@@ -24,7 +24,8 @@ def tiles(entries: DataFrame, member: str, load: Column, store: Store) -> DataFr
     own = F.pmod(F.xxhash64(member), F.when(left, rows).otherwise(columns))
     others = F.sequence(F.lit(0).cast("bigint"), F.when(left, columns).otherwise(rows) - 1)
     tile = F.when(left, F.xxhash64("group", own, other)).otherwise(F.xxhash64("group", other, own))
-    return placed.withColumn("_other", F.explode(others)).select(*entries.columns, tile.alias("tile"))
+    copied = placed.withColumn("_other", F.explode(others))
+    return copied.select(*entries.columns, tile.alias("tile"))
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:

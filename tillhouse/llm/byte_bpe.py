@@ -100,7 +100,9 @@ def _encode_words(words: pa.Array, tokenizer: Tokenizer, widths: np.ndarray) ->
     return by_word.take(coded.indices).flatten().to_numpy()
 
 
-def _encode(texts: pa.Array, tokenizer: Tokenizer, token_bytes: pa.Array, offsets: bool) -> pa.Array:
+def _encode(
+    texts: pa.Array, tokenizer: Tokenizer, token_bytes: pa.Array, offsets: bool
+) -> pa.Array:
     encoded = texts.cast(pa.large_binary()).to_pylist()
     data = np.frombuffer(b"".join(encoded), np.uint8)
     text_bounds = bounds_of([len(text) for text in encoded])

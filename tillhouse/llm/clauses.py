@@ -83,7 +83,8 @@ class ClauseFinder:
     def _may_match(self, line: str) -> bool:
         """Whether a word begins like an insult or a violent verb; no other line has a weight."""
         lowered = f" {line.lower()}"
-        return any(not lowered[last - size].isalpha() for last, size in self._triggers.iter(lowered))
+        found = self._triggers.iter(lowered)
+        return any(not lowered[last - size].isalpha() for last, size in found)
 
     def _line_clauses(self, line: str, offset: int) -> Iterator[Clause]:
         state, start, kind, hits = 0, None, grammar.INSULT, []

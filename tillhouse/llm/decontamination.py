@@ -6,10 +6,12 @@ the whole item would cover is then compared with the item, shingle by shingle.
 
 Windows move in strides, and items are fingerprinted at every offset instead. An item that stands
 word for word in a document is thus always found; an edited one is found if a fingerprint stays
-within the radius. Only the index of the benchmark meets the windows, so documents are not shuffled
-as long as that index and the list of candidates fit a broadcast.
+within the radius. The windows are not shuffled: the index is broadcast to them, and a benchmark too
+large for that is searched in shards, with one pass over the documents for each.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from tillhouse.plans.scratch import Store, checkpoint, workspace
 _STRIDES = {size: size // 4 + 1 for size in (1, 3, 5, 7, 11, 15, 21, 27, 35, 47, 63)}
 # The compared stretch has room for one inserted word in so many, at each end.
 _WORDS_PER_SPARE = 10
+# About 25 MB, or a thousand items of forty words at the usual radius.
+_SHARD_ROWS = 800_000
 
 
 def _words() -> Column:
@@ -56,9 +60,9 @@ def _index(items: DataFrame, radius: int) -> DataFrame:
     )
 
 
-def _candidates(docs: DataFrame, items: DataFrame, radius: int, store: Store) -> DataFrame:
-    """For each ``doc``, the ``spots`` at which an item would begin."""
-    used = sorted(row[0] for row in items.select(_window_size(F.col("length"))).distinct().collect())
+def _probes(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Each window of the sizes that the items need, under each ``key`` of its fingerprint."""
+    used = sorted(items.agg(F.collect_set(_window_size(F.col("length")))).first()[0])
     shapes = [
         F.struct(F.lit(size).alias("size"), F.lit(_STRIDES[size]).alias("stride"))
         for size in used or [simhash.LONGEST_WINDOW]
@@ -70,12 +74,22 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, store: Store) ->
         .select("doc", "words", F.inline(F.array(*shapes)))
         .select("doc", "words", "size", starts.alias("start"))
     )
-    probes = simhash.fingerprints(windows).withColumn("key", F.explode(simhash.probe_keys()))
-    near = lookup_join(probes, store(_index(items, radius)), "key").where(
-        F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius
-    )
-    spot = F.struct("item", (F.col("start") - F.col("offset")).alias("first"))
-    return near.groupBy("doc").agg(F.collect_set(spot).alias("spots"))
+    return simhash.fingerprints(windows).withColumn("key", F.explode(simhash.probe_keys()))
+
+
+def _candidates(docs: DataFrame, items: DataFrame, radius: int, store: Store) -> DataFrame:
+    """Each ``doc`` and ``item`` with the ``first`` word at which the item would begin."""
+    probes, index = _probes(docs, items), store(_index(items, radius))
+    shards = index.count() // _SHARD_ROWS + 1
+    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius
+    first = (F.col("start") - F.col("offset")).alias("first")
+
+    def search(shard: int) -> DataFrame:
+        part = index.where(F.pmod(F.xxhash64("item", "offset"), F.lit(shards)) == shard)
+        met = lookup_join(probes, part, "key").where(near)
+        return store(met.select("doc", "item", first).distinct())
+
+    return reduce(DataFrame.union, map(search, range(shards)))
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int, store: Store) -> DataFrame:
@@ -90,11 +104,13 @@ def _weighted_shingles(items: DataFrame, shingle_words: int, store: Store) -> Da
     )
 
 
-def _similarities(docs: DataFrame, candidates: DataFrame, weighted: DataFrame) -> DataFrame:
+def _similarities(
+    docs: DataFrame, candidates: DataFrame, weighted: DataFrame, store: Store
+) -> DataFrame:
     """The share of the item's shingle weight that lies at each spot."""
-    spots = lookup_join(candidates.select("doc", F.inline("spots")), weighted.drop("shingles"), "item")
+    spots = lookup_join(candidates, weighted.drop("shingles"), "item")
     by_doc = spots.groupBy("doc").agg(
-        F.collect_list(F.struct("item", "first", "length", "width")).alias("spots")
+        F.collect_set(F.struct("item", "first", "length", "width")).alias("spots")
     )
 
     def stretch(words: Column, spot: Column) -> Column:
@@ -107,9 +123,9 @@ def _similarities(docs: DataFrame, candidates: DataFrame, weighted: DataFrame) -
         return F.aggregate(shingles, F.lit(0.0), lambda so_far, one: so_far + one["weight"])
 
     stretches = let(_words(), lambda words: F.transform("spots", lambda spot: stretch(words, spot)))
-    found = lookup_join(docs, checkpoint(by_doc), "doc").select("doc", F.inline(stretches))
+    found = lookup_join(docs, store(by_doc), "doc").select("doc", F.inline(stretches))
     shared = F.filter("shingles", lambda one: F.array_contains("found", one["shingle"]))
-    return lookup_join(found, weighted, "item", keys_from=spots).select(
+    return lookup_join(found, weighted, "item", keys_from=candidates).select(
         "doc",
         "item",
         F.greatest("first", F.lit(0)).alias("word"),
@@ -126,21 +142,19 @@ def _matches(
 ) -> DataFrame:
     docs = docs.select(document_key().alias("doc"), "text")
     with workspace(docs.sparkSession, "decontamination") as store:
-        listed = store(benchmark.select("item_id", _words()).withColumn("item", F.xxhash64("words")))
+        worded = benchmark.select("item_id", _words())
+        listed = store(worded.withColumn("item", F.xxhash64("words")))
         items = listed.select("item", "words", F.size("words").alias("length")).distinct()
         items = store(items.where(F.col("length") > 0))
-        similar = _similarities(
-            docs,
-            store(_candidates(docs, items, radius, store)),
-            store(_weighted_shingles(items, shingle_words, store)),
-        )
+        weighted = store(_weighted_shingles(items, shingle_words, store))
+        similar = _similarities(docs, _candidates(docs, items, radius, store), weighted, store)
         best = F.max_by(F.struct("word", "similarity"), F.struct("similarity", -F.col("word")))
         verified = store(similar.groupBy("doc", "item").agg(best.alias("best"))).where(
             F.col("best.similarity") >= min_similarity
         )
-        match = F.struct("item_id", "best.word", "best.similarity")
+        found = F.collect_set(F.struct("item_id", "best.word", "best.similarity"))
         named = lookup_join(verified, listed.drop("words"), "item")
-        return checkpoint(named.groupBy("doc").agg(F.sort_array(F.collect_set(match)).alias("found")))
+        return checkpoint(named.groupBy("doc").agg(F.sort_array(found).alias("found")))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:

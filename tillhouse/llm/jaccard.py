@@ -188,7 +188,8 @@ class JaccardJoin:
         sizes = members.where(F.col("component").isNotNull()).groupBy("block", "component").count()
         mains = sizes.groupBy("block").agg(F.max(F.struct("count", "component")).alias("main"))
         stray = ~F.coalesce(F.col("component") == F.col("main.component"), F.lit(False))
-        members = store(lookup_join(members, store(mains), "block", "left").withColumn("stray", stray))
+        compared = lookup_join(members, store(mains), "block", "left")
+        members = store(compared.withColumn("stray", stray))
         # Strays are probed by all members, and the main group by the strays.
         trees = members.where("stored").withColumn("group", F.xxhash64("block", "stray"))
         sought = members.withColumn("kind", F.explode(F.lit([True, False]))).where("kind OR stray")

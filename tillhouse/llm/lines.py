@@ -42,7 +42,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Each distinct ``line`` with its ``first`` place, its number of ``copies`` and its ``keys``."""
+    """Each distinct ``line`` with its ``first`` place, number of ``copies`` and ``keys``."""
     length = F.col("length")
     keys = F.when(length >= min_chars, segment_keys(F.col("text"), length, max_edits))
     keyed = _occurrences(docs).withColumn("length", F.length("text"))
@@ -75,7 +75,7 @@ def _later_of_close(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataF
         named = texts.toDF(side, f"{side}_place", f"{side}_text")
         both = lookup_join(both, named, side, keys_from=pairs)
     close = edit_distance(F.col("one_text"), F.col("other_text"), max_edits) >= 0
-    later = F.when(F.col("one_place") > F.col("other_place"), F.col("one")).otherwise(F.col("other"))
+    later = F.expr("if(one_place > other_place, one, other)")
     return both.where(close).select(later.alias("line")).distinct()
 
 
@@ -84,7 +84,8 @@ def _later_in_crowds(crowd: DataFrame, texts: DataFrame, max_edits: int, store:
     group = F.explode(alphabet_keys(F.col("text"), max_edits)).alias("group")
     members = texts.join(crowd, "line", "semi")
     keyed = store(members.select("line", "first", F.length("text").alias("length"), group))
-    earliest = F.min(F.struct("first", "line", "length")).alias("head")
+    head = F.struct("first", "line", "length")
+    earliest = F.min(head).alias("head")
     heads = store(keyed.groupBy("group").agg(earliest, F.count("*").alias("n")).where("n > 1"))
     followers = lookup_join(keyed, heads, "group").where(F.col("line") != F.col("head.line"))
 
@@ -98,7 +99,7 @@ def _later_in_crowds(crowd: DataFrame, texts: DataFrame, max_edits: int, store:
         others.join(settled, "line", "anti").withColumn("left", F.lit(True))
     )
     tiled = tiles(store(sides), "line", F.lit(1 / _TILE_LINES), store)
-    offers = tiled.where("NOT left").select("tile", F.struct("first", "line", "length").alias("head"))
+    offers = tiled.where("NOT left").select("tile", head.alias("head"))
     met = tiled.where("left").join(offers, "tile").where(F.col("head.first") < F.col("first"))
     return settled.unionByName(_later_of_close(pairs(met), texts, max_edits))
 
@@ -110,7 +111,8 @@ def _near_repeats(docs: DataFrame, lines: DataFrame, max_edits: int, store: Stor
     probes = lines.select(F.explode("keys").alias("key"), "line")
     crowded = store(segments.groupBy("key").count().where(F.col("count") > _SEGMENT_LINES))
 
-    # A crowded segment stands in the index once, with no line.
+    # A crowded segment stands in the index once, with no line. So no probe multiplies, and
+    # adaptive execution can split a key that very many lines probe.
     index = lookup_join(segments, crowded, "key", "anti").unionByName(
         crowded.select("key"), allowMissingColumns=True
     )

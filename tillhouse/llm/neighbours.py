@@ -73,15 +73,15 @@ def _query_points(matrix: np.ndarray) -> np.ndarray:
 
 def _posted(rows: DataFrame, route: Callable[[pa.Array], list[np.ndarray]]) -> DataFrame:
     """Each row once for each list (``group``) that ``route`` names; ``choice`` 0 is the nearest."""
-    groups = map_slices(
-        F.col("embedding"), lambda part: pa.array(route(part), pa.list_(pa.int64())), "array<bigint>"
-    )
+    kind = pa.list_(pa.int64())
+    groups = map_slices(F.col("embedding"), lambda v: pa.array(route(v), kind), "array<bigint>")
     return rows.select("*", F.posexplode(groups).alias("choice", "group"))
 
 
 def _fit_router(vectors: DataFrame, list_size: int, max_sample: int) -> _Router:
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2)
-    count, width, square = vectors.agg(F.count("*"), F.max(F.size("embedding")), F.max(squares)).first()
+    extent = vectors.agg(F.count("*"), F.max(F.size("embedding")), F.max(squares))
+    count, width, square = extent.first()
     width, largest_norm = width or 0, math.sqrt(square or 1.0)
     sample = bounded_sample(vectors, "vec_id", max_sample).toArrow()["embedding"]
     points = _vector_points(as_matrix(sample, width), largest_norm)
@@ -138,7 +138,7 @@ class VectorIndex:
             for query_id, point in zip(asked["vec_id"].to_pylist(), points, strict=True)
         }
         usual = max(float(np.mean([distances.min() for distances in away.values()])), 1e-9)
-        needed = [away[query][lists].min() / max(away[query].min(), usual) for query, _, lists in homes]
+        needed = [away[one][lists].min() / max(away[one].min(), usual) for one, _, lists in homes]
         ratio = float(np.quantile(needed, recall, method="higher"))
         return replace(self._router, usual_distance=usual), max(ratio, 1.0) * (1 + 1e-9)
 

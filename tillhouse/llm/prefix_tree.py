@@ -39,7 +39,11 @@ def _subtree(paths: Sequence[np.ndarray], sizes: np.ndarray, below: list[int], d
 
 
 def similar_sets(
-    sets: Sequence[np.ndarray], sizes: np.ndarray, stored: np.ndarray, probes: np.ndarray, percent: int
+    sets: Sequence[np.ndarray],
+    sizes: np.ndarray,
+    stored: np.ndarray,
+    probes: np.ndarray,
+    percent: int,
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each of the sets ``stored`` with the ``probes`` that reach ``percent``, and their overlaps.
 
@@ -61,7 +65,8 @@ def similar_sets(
     def enough(overlap: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
         return overlap * (100 + percent) >= percent * (sizes[probes[columns]] + size)
 
-    visits = [(_subtree(paths, sizes, order, 0), np.arange(len(probes)), np.zeros(len(probes), int))]
+    root = _subtree(paths, sizes, order, 0)
+    visits = [(root, np.arange(len(probes)), np.zeros(len(probes), int))]
     while visits:
         node, columns, overlap = visits.pop()
         if len(node.edge):

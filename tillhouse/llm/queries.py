@@ -81,7 +81,8 @@ def _labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     verdict = url_rules.listed_rule(url, LISTED_RULES)["verdict"]
     urls = pages.select(url, verdict.alias("verdict"), served.alias("doc_id"))
     unwanted = (F.col("toxic") == 1) | (F.col("quality") == 0)
-    judged = labels.select("doc_id", F.when(unwanted, BLOCK).when(~unwanted, ALLOW).alias("verdict"))
+    by_content = F.when(unwanted, BLOCK).when(~unwanted, ALLOW)
+    judged = labels.select("doc_id", by_content.alias("verdict"))
     unlisted = urls.where(F.col("verdict").isNull()).drop("verdict").join(judged, "doc_id")
     return urls.where(F.col("verdict").isNotNull()).unionByName(unlisted)
 

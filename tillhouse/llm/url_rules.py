@@ -34,8 +34,8 @@ def listed_rule(url: Column, rules: Sequence[ListedRule]) -> Column:
     found = F.lit(None).cast("struct<rule: string, verdict: string>")
     for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule.verdict)):
         fits = F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path)
-        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
-        found = F.when(fits, F.struct(name.alias("rule"), verdict.alias("verdict"))).otherwise(found)
+        name = F.lit(rule.host + rule.path).alias("rule")
+        found = F.when(fits, F.struct(name, F.lit(rule.verdict).alias("verdict"))).otherwise(found)
     return found
 
 
