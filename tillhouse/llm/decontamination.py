@@ -44,7 +44,7 @@ def _window_size(length: Column) -> Column:
 def _shingles(words: Column, width: Column) -> Column:
     def hashes(bound: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(bound) - width + 1, F.lit(1)))
-        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(bound, i, width))))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(bound, i, width)))
 
     return let(words, hashes)
 
@@ -95,7 +95,8 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, store: Store) ->
 def _weighted_shingles(items: DataFrame, shingle_words: int, store: Store) -> DataFrame:
     """Each item's ``shingles``. One that many items have, like their instructions, weighs less."""
     sized = items.withColumn("width", F.least("length", F.lit(shingle_words)))
-    shingles = sized.withColumn("shingle", F.explode(_shingles(F.col("words"), F.col("width"))))
+    distinct = F.array_distinct(_shingles(F.col("words"), F.col("width")))
+    shingles = sized.withColumn("shingle", F.explode(distinct))
     weight = F.log1p(items.count() / F.count("*"))
     weights = store(shingles.groupBy("shingle").agg(weight.alias("weight")))
     weighted = lookup_join(shingles.drop("words"), weights, "shingle")
@@ -117,7 +118,8 @@ def _similarities(
         spare = (spot["length"] / _WORDS_PER_SPARE).cast("int")
         begin = F.greatest(spot["first"] - spare, F.lit(0))
         part = F.slice(words, begin + 1, spot["first"] + spot["length"] + spare - begin)
-        return spot.withField("found", _shingles(part, spot["width"])).dropFields("length", "width")
+        found = _shingles(part, spot["width"]).alias("found")
+        return F.struct(spot["item"].alias("item"), begin.alias("begin"), found)
 
     def total(shingles: Column) -> Column:
         return F.aggregate(shingles, F.lit(0.0), lambda so_far, one: so_far + one["weight"])
@@ -125,10 +127,11 @@ def _similarities(
     stretches = let(_words(), lambda words: F.transform("spots", lambda spot: stretch(words, spot)))
     found = lookup_join(docs, store(by_doc), "doc").select("doc", F.inline(stretches))
     shared = F.filter("shingles", lambda one: F.array_contains("found", one["shingle"]))
+    places = F.transform(shared, lambda one: F.array_position("found", one["shingle"]) - 1)
     return lookup_join(found, weighted, "item", keys_from=candidates).select(
         "doc",
         "item",
-        F.greatest("first", F.lit(0)).alias("word"),
+        (F.col("begin") + F.array_min(places)).alias("word"),
         F.round(total(shared) / total(F.col("shingles")), 9).alias("similarity"),
     )
 
@@ -161,10 +164,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings: float)
     """``doc_id``, ``contaminated`` and the ``matches`` of ``benchmark`` items, for each row.
 
     ``benchmark`` has ``item_id`` and ``text``. A match has the ``item_id``, the ``word`` at which
-    it begins (from 0; the first of equally good places) and its ``similarity``: the share of the
-    item's shingles found there, each weighted by how rare it is in the benchmark. Words are runs
-    of letters and digits, in any case. The settings are ``radius`` (7 of 64 bits),
-    ``shingle_words`` (5) and ``min_similarity`` (0.8).
+    its first shared shingle begins (from 0; the first of equally good places) and its
+    ``similarity``: the share of the item's shingles found there, each weighted by how rare it is
+    in the benchmark. Words are runs of letters and digits, in any case. The settings are
+    ``radius`` (7 of 64 bits), ``shingle_words`` (5) and ``min_similarity`` (0.8).
 
     An item shorter than a shingle must occur whole. Null or wordless texts and items match
     nothing, long ones are searched whole, and repeated rows or null ids are judged by their text.
