@@ -14,6 +14,7 @@ import pytest
 from tests.compare import assert_rows
 from tests.samples import enriched_tickets, frame, line, sold_lines, ticket
 from tillhouse.models import expenses, forecasting, numerics, recommendations, sections, segments
+from tillhouse.models.returns import predict_returns
 from tillhouse.operators import sketches
 from tillhouse.operators.customers import customer_column
 from tillhouse.plans.scratch import shared_folder
@@ -293,6 +294,27 @@ def test_recommendations_equal_those_from_scoring_the_whole_menu(spark):
     assert_rows(recommendations.recommend_products(sold_lines(spark, rows), today), expected)
 
 
+def test_the_chance_of_a_return_beats_the_overall_share(sales):
+    visits = sales.tickets.dropna(subset=["customer", "fecha"])
+    before = visits[visits.fecha < "2024-10-01"].groupby("customer").fecha
+    came_back = set(visits[visits.fecha.between("2024-10-01", "2024-12-31")].customer)
+    result = sales.run(estimates.predict_customer_return).set_index("customer")
+    assert result.tickets_before.to_dict() == before.size().to_dict()
+    assert result.last_date.to_dict() == before.max().to_dict()
+    assert (result.returned == result.index.isin(came_back)).all()
+    assert result.probability.between(0, 1).all()
+    if sales.large:
+        error = ((result.probability - result.returned) ** 2).mean()
+        assert error <= 0.65 * result.returned.var(ddof=0)
+
+
+def test_the_chance_of_a_return_does_not_see_the_future(spark, data_root):
+    today = estimates.RECOMMENDATION_DATE
+    rows = inputs.tickets(spark, f"{data_root}/sf0.01", [customer_column()])
+    whole, past = (predict_returns(seen, today) for seen in (rows, rows.where(rows.fecha < today)))
+    assert_rows(whole.drop("returned"), past.drop("returned"))
+
+
 def test_expense_items_find_their_category(spark):
     # Made-up brands, and typos made on purpose.
     brands = ["ALBORA", '"BRISEL"', "CUMBRAL", "DUNARA", "ELVINO", "FAROLA"]

@@ -24,6 +24,7 @@ ORDERED = {
 NEED_A_TICKET = {
     "job_stage",
     "job_stage_csv",
+    "job_load_uploads",
     "job_curate",
     "job_end_to_end",
     "validate_transactions",

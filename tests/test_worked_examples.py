@@ -12,7 +12,16 @@ from typing import NamedTuple
 import pytest
 
 from tests.compare import assert_rows
-from tests.samples import NEW_YEAR, line, resend, ticket, write_exports
+from tests.samples import (
+    NEW_YEAR,
+    cash_workbook,
+    line,
+    resend,
+    sales_workbook,
+    ticket,
+    upload,
+    write_exports,
+)
 from tillhouse.cli import ready_made_queries
 
 
@@ -484,6 +493,52 @@ EXAMPLES["ticket_version_history"] = Example(
         (1, 3, 4, 5, 0, "Otro", hours(3), None),
     ],
 )
+# The void arrives in the first run, and the older version of its ticket in the second.
+EXAMPLES["job_correct"] = Example(
+    tickets(ticket(1, "10"), ticket(2, "20"))
+    | lines(line("Té", "10"))
+    | {
+        "pos_ticket_resends": [resend(2, 5, ticket(1, "anulado")), resend(3, 1, ticket(1, "11"))],
+        "pos_line_resends": [line("Pan", "4", at=None, resend_id=2), line("Té", "11", resend_id=3)],
+    },
+    [
+        ("transactions", "2024-04", 1, 20, 1),
+        ("items", None, 1, 4, 1),
+        ("products", "Estrella", 1, 4, 1),
+        ("daily", "2024-04", 1, 20, 1),
+    ],
+)
+
+# The last workbook is cut short on purpose.
+_SALES = sales_workbook([sale(10, "31/12/2023"), sale(30), sale(5, None), sale(-1)], [line(None)])
+_WORKBOOKS = {
+    "pos_workbooks": [
+        upload(1, _SALES, "caja.csv"),
+        upload(2, cash_workbook([{"total": 50}, {"total": -8}]), "01-03-2024_30-04-2024", "caja"),
+        upload(3, cash_workbook([{"total": "n/a"}]), "01-02-2024 31-02-2024", "caja"),
+        upload(4, _SALES[:99], "cortado"),
+    ]
+}
+EXAMPLES["monthly_cash_flow"] = Example(
+    _WORKBOOKS,
+    [
+        (2023, 12, 1, 10, 0, 0, 10, 10),
+        (2024, 4, 1, 30, 2, 42, -12, -2),
+        (None, None, 1, 5, 1, 0, 5, None),
+    ],
+)
+_RECORDS = f"header\n{',' * 12}7{',' * 13}\n\n{',' * 25}\nshort"
+EXAMPLES["job_load_uploads"] = Example(
+    _WORKBOOKS | {"pos_csv_files": [upload(1, _RECORDS.encode(), "a"), upload(2, b"", "a")]},
+    [
+        ("xlsx", 1, "caja.csv", "staged", 3, 0, 0, 0, 45, 0, 2),
+        ("xlsx", 2, "01-03-2024_30-04-2024", "staged", 0, 0, 0, 2, 0, 42, 0),
+        ("xlsx", 3, "01-02-2024 31-02-2024", "staged", 0, 0, 0, 1, 0, 0, 0),
+        ("xlsx", 4, "cortado", "rejected", 0, 0, 0, 0, 0, 0, 0),
+        ("csv", 1, "a", "staged", 1, 0, 0, 0, 7, 0, 2),
+        ("csv", 2, "a", "staged", 0, 0, 0, 0, 0, 0, 0),
+    ],
+)
 
 
 def _check(spark, name, folder):

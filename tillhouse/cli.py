@@ -1,6 +1,7 @@
 """The command line: ``python -m tillhouse COMMAND``, or the same through ``spark-submit``."""
 
 import argparse
+import datetime
 import importlib
 import inspect
 import json
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import queries, schemas
 from tillhouse.errors import DataQualityError
-from tillhouse.jobs import corrections, curate, end_to_end, report, stage
+from tillhouse.jobs import compaction, corrections, curate, end_to_end, export, purge, report, stage
 from tillhouse.session import create_session
 from tillhouse.sources import catalog
 from tillhouse.sources.exports import read_export
@@ -20,6 +21,7 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.zone import Zone
 from tillhouse.streaming import facts, feeds, matching, summaries, workbooks
 
+_FACTS = {table.name: table for table in schemas.PROCESSED_TABLES if table.by_month}
 _KINDS = (schemas.SALES_KIND, schemas.CASH_KIND, *(sheet.table for sheet in schemas.SHEETS))
 # Each streaming job on Parquet feeds, with the columns of the feeds that it reads.
 _STREAMS = {
@@ -114,6 +116,19 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     corrections.renew_deliveries(zone, Lake(args.lake), args.database)
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(json.dumps(export.export_summaries(_processed(spark, args), Lake(args.lake).exports)))
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    purge.purge_personal_data(spark, args.staging or Lake(args.lake).staging, args.cutoff)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    zone, table = _processed(spark, args), _FACTS[args.table]
+    print(json.dumps({"months": compaction.compact(zone, table, args.file_bytes, args.database)}))
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     zone = Zone(spark, args.zone)
     workbooks.stage_folder(args.folder, zone, args.every, args.kind).awaitTermination()
@@ -143,6 +158,8 @@ def _parser() -> argparse.ArgumentParser:
         "data_dir": {"help": "folder of export tables"},
         "statement": {"help": "SQL over transactions, items, products and daily"},
         "name": {"choices": sorted(ready_made_queries()), "metavar": "name", "help": "%(choices)s"},
+        "table": {"choices": list(_FACTS)},
+        "cutoff": {"type": datetime.date.fromisoformat, "help": "first date that counts as recent"},
         "job": {"choices": list(_STREAMS)},
         "folders": {"nargs": "+", "help": "where files land; for match, tickets and then lines"},
         "year": {"type": int},
@@ -151,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
         "--strict": {"action": "store_true", "help": "stop at unsound workbooks or bad dates"},
         "--kind": {"type": _kind, "action": "append", "default": [], "help": "as 'gastos*=caja'"},
         "--missing": {"nargs": "+", "default": (), "help": "texts that mean null, such as NA"},
+        "--file-bytes": {"type": int, "default": compaction.DEFAULT_FILE_BYTES},
         "--database": {"default": "tillhouse"},
         "--id-type": {"choices": ["string", "bigint"], "default": "string"},
         "--stop-after": {"choices": end_to_end.STAGES, "default": end_to_end.STAGES[-1]},
@@ -166,6 +184,9 @@ def _parser() -> argparse.ArgumentParser:
         _sql: ("lake statement --database --id-type --output --rows", "run your own SQL"),
         _correct: ("lake data_dir --database --id-type", "apply resent tickets and their lines"),
         _backfill: ("lake data_dir year month --database --id-type", "rebuild a month of tickets"),
+        _export: ("lake --id-type", "export the summaries and reports as sorted CSV"),
+        _purge: ("lake cutoff --staging", "erase old contact details from staging"),
+        _compact: ("lake table --file-bytes --database --id-type", "merge a table's small files"),
         _watch: ("folder zone --every --kind", "stage sales workbooks as they land"),
         _stream: ("job zone folders --every --id-type", "run a streaming job"),
         _query: ("name data_dir --output --rows", "run a ready-made query"),

@@ -25,6 +25,7 @@ _ZERO = r"(?:0++\.?+0*+|\.0++)"
 # Zero times any power of ten, or a vanishing power. Casting would overflow or all but hang.
 _VANISHING = rf"\A\s*+[+-]?+(?:{_ZERO}[eE][+-]?+\d++|{_MANTISSA}[eE]-0*+\d{{6,}})\s*+\z"
 _FIRST_DATE = r"(?s)\A(?:.*?(\d\d)/(\d\d)/(?:0000|(\d{4})))?.*"
+_LAST_NAME_DATE = r"(?s)\A(?:.*(\d\d)-(\d\d)-(?:0000|(\d{4})))?.*"
 
 
 def amount(text: Column) -> Column:
@@ -59,6 +60,11 @@ def first_date(text: Column) -> Column:
     return _iso_date(text).try_cast("date")
 
 
+def name_date(file_name: Column) -> Column:
+    """The last ``dd-mm-yyyy`` in a file's name; null if there is none or it is impossible."""
+    return F.regexp_replace(file_name, _LAST_NAME_DATE, "$3-$2-$1").try_cast("date")
+
+
 def first_hour(text: Column) -> Column:
     """The hour of the first ``HH:MM`` in ``text``; null if there is none or it is impossible."""
     return F.hour(_at_first_time(F.lit("1970-01-01"), text))

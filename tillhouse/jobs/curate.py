@@ -28,7 +28,7 @@ from tillhouse.schemas import (
 )
 from tillhouse.sources.csv_tables import without_markers
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.zone import Zone
+from tillhouse.sources.zone import CsvZone, Zone
 
 
 def publish_tickets(zone: Zone, tickets: DataFrame) -> None:
@@ -76,6 +76,7 @@ def curate(
     def staged(sheet: Sheet) -> DataFrame:
         return without_markers(read_staged(spark, staging, sheet, id=id_type), missing)
 
+    CsvZone(spark, staging).recover()
     tickets, lines = usable_tickets(staged(TICKET_SHEET)), usable_lines(staged(LINE_SHEET))
     if strict:
         require_sound_dates(tickets, lines)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cells import trimmed
+from tillhouse.functions.cells import amount, name_date, trimmed
 from tillhouse.functions.dates import month_number, week_start
 from tillhouse.functions.labels import PAYMENT_CLASSES
 from tillhouse.functions.numbers import money_sum, or_zero, ratio, row_count
@@ -39,6 +39,31 @@ def monthly_ledger(tickets: DataFrame) -> DataFrame:
     return months.withColumns({"vs_previous_month": growth(1), "vs_previous_year": growth(12)})
 
 
+def monthly_cash_flow(tickets: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Each month's takings less its expenses, and the balance of all dated months through it.
+
+    Expense rows have no date of their own, so they take the one in their ``file_name``.
+    """
+    booked = name_date(F.col("file_name"))
+    spent = expenses.select(F.year(booked), F.month(booked), amount(F.col("total")), F.lit(True))
+    months = (
+        tickets.select("year", "month", "total")
+        .unionByName(spent.toDF("year", "month", "cost", "is_expense"), allowMissingColumns=True)
+        .groupBy("year", "month")
+        .agg(
+            F.count("total").alias("transacciones"),
+            money_sum("total").alias("ingresos"),
+            F.count("is_expense").alias("expense_rows"),
+            money_sum("cost").alias("egresos"),
+        )
+        .withColumn("net", (F.col("ingresos") - F.col("egresos")).cast(MONEY_SUM))
+    )
+    # The window sees twelve rows for each year of trade.
+    is_dated = F.col("year").isNotNull()
+    balance = F.sum("net").over(Window.partitionBy(is_dated).orderBy("year", "month"))
+    return months.withColumn("balance", F.when(is_dated, balance).cast(MONEY_SUM))
+
+
 def weekly_payment_mix(tickets: DataFrame) -> DataFrame:
     """Each ISO week's takings, with one column for each payment class."""
     weekly = tickets.withColumn("week_start", week_start(F.col("fecha")))

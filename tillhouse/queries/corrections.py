@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum, or_zero
-from tillhouse.jobs import corrections, curate
+from tillhouse.jobs import audit, corrections, curate
 from tillhouse.operators.reports import ticket_figures
 from tillhouse.plans.scratch import checkpoint
 from tillhouse.queries.inputs import (
+    ID_TYPE,
     PAYMENT_SQL,
     WITH_INPUTS_SQL,
     amount_sql,
+    fresh_database,
+    fresh_lake,
     fresh_zone,
     lines,
     lines_sql,
@@ -20,7 +23,9 @@ from tillhouse.queries.inputs import (
 )
 from tillhouse.queries.processed import daily_sql
 from tillhouse.schemas import DAILY, ITEMS, TRANSACTIONS
+from tillhouse.sources.catalog import register
 from tillhouse.sources.exports import read_export
+from tillhouse.sources.zone import Zone
 
 _WITH_CORRECTIONS_SQL = f"""{WITH_INPUTS_SQL},
 newest AS (
@@ -95,6 +100,32 @@ SELECT refreshed.* EXCLUDE (menu), products.clasificacion_menu AS previous_class
 FROM ({products_sql("corrected_items")}) refreshed LEFT JOIN products USING (producto, seccion)"""
 
 
+def job_correct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all resends in two runs, out of order; return the named tables beside their exports."""
+    lake, database = fresh_lake(spark), fresh_database()
+    zone = Zone(spark, lake.processed, ID_TYPE)
+    curate.publish(zone, tickets(spark, data_dir), lines(spark, data_dir))
+    register(zone, database)
+    for run in range(2):
+        in_run = F.pmod("resend_id", F.lit(2)) == run
+        delivery = (resends.where(in_run) for resends in _resent_baskets(spark, data_dir))
+        corrections.correct(zone, *delivery, lake, database)
+    return audit.delivery_totals(zone, database, lake.exports)
+
+
+CORRECTED_TOTALS_SQL = f"""{_WITH_CORRECTIONS_SQL}
+SELECT table_name, label, count(*) AS row_count, sum(money) AS amount, count(*) AS csv_rows
+FROM (
+    SELECT 'transactions' AS table_name, strftime(fecha, '%Y-%m') AS label, total AS money
+    FROM corrected_tickets
+    UNION ALL SELECT 'items', strftime(fecha, '%Y-%m'), revenue FROM corrected_items
+    UNION ALL SELECT 'products', clasificacion_menu, ingresos_totales
+    FROM ({products_sql("corrected_items")})
+    UNION ALL SELECT 'daily', strftime(fecha, '%Y-%m'), sum(total)
+    FROM corrected_tickets WHERE fecha IS NOT NULL GROUP BY fecha)
+GROUP BY 1, 2"""
+
+
 def backfill_month(
     spark: SparkSession, data_dir: str, year: int = 2024, month: int = 3
 ) -> DataFrame:

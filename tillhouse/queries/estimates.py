@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models import expenses, forecasting, recommendations, sections, segments
+from tillhouse.models import expenses, forecasting, recommendations, returns, sections, segments
 from tillhouse.operators import sketches
 from tillhouse.operators.customers import customer_column
 from tillhouse.queries.inputs import fresh_zone, lines, tickets
@@ -74,6 +74,13 @@ def recommend_products(
     return recommendations.recommend_products(lines(spark, data_dir, [customer_column()]), today)
 
 
+def predict_customer_return(
+    spark: SparkSession, data_dir: str, today: datetime.date = RECOMMENDATION_DATE
+) -> DataFrame:
+    """Each known customer's chance of buying in the quarter from ``today``, and if they did."""
+    return returns.predict_returns(tickets(spark, data_dir, [customer_column()]), today)
+
+
 def expense_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every expense item with its spending category and that category's total."""
     return expenses.expense_categories(read_export(spark, data_dir, "pos_expenses"))

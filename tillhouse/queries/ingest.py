@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import stage
 from tillhouse.jobs.quarantine import quarantine_malformed
+from tillhouse.operators import finance
+from tillhouse.operators.enrichment import enrich_tickets
 from tillhouse.operators.profiling import infer_types
+from tillhouse.operators.validation import usable_tickets
 from tillhouse.plans.parallel import spread
-from tillhouse.plans.scratch import temporary_folder
+from tillhouse.plans.scratch import checkpoint, scratch_table, temporary_folder
 from tillhouse.queries.inputs import amount_sql, fresh_lake, fresh_zone
 from tillhouse.schemas import (
     EXPENSE_SHEET,
@@ -24,6 +27,12 @@ def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.for_decoding(read_export(spark, data_dir, "pos_workbooks"))
 
 
+def _opened(spark: SparkSession, data_dir: str, folder: str, *sheets: Sheet) -> workbooks.Workbooks:
+    opened = workbooks.open_workbooks(_workbooks(spark, data_dir), sheets, folder)
+    stage.report_unsound(opened, fresh_lake(spark).quarantine)
+    return opened
+
+
 def archive_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every uploaded file byte for byte, and list what the archive holds."""
     raw_zone = fresh_lake(spark).raw
@@ -41,9 +50,17 @@ FROM (SELECT 'xlsx' AS format, * FROM pos_workbooks
 
 def scan_workbooks(spark: SparkSession, data_dir: str, sheet: Sheet = TICKET_SHEET) -> DataFrame:
     """One sheet of all sound workbooks, as text. Unsound workbooks are reported."""
-    opened = workbooks.open_workbooks(_workbooks(spark, data_dir), [sheet])
-    stage.report_unsound(opened, fresh_lake(spark).quarantine)
-    return opened.rows(sheet).drop("file_name")
+    with temporary_folder(spark, "workbooks") as folder:
+        opened = _opened(spark, data_dir, folder, sheet)
+        return scratch_table(opened.rows(sheet).drop("file_name"), sheet.table)
+
+
+def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's takings and expenses in the sound workbooks. Unsound ones are reported."""
+    with temporary_folder(spark, "workbooks") as folder:
+        opened = _opened(spark, data_dir, folder, TICKET_SHEET, EXPENSE_SHEET)
+        tickets = enrich_tickets(usable_tickets(opened.rows(TICKET_SHEET)))
+        return checkpoint(finance.monthly_cash_flow(tickets, opened.rows(EXPENSE_SHEET)))
 
 
 def workbook_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:

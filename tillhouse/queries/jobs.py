@@ -3,8 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.jobs import audit, curate, end_to_end, report, stage
+from tillhouse.jobs import audit, curate, end_to_end, export, report, stage
+from tillhouse.jobs.intake import UPLOAD_LEDGER
 from tillhouse.operators.reports import ticket_figures
 from tillhouse.plans.parallel import run_together, spread
 from tillhouse.queries import reports
@@ -21,7 +23,7 @@ from tillhouse.queries.inputs import (
     tickets,
 )
 from tillhouse.queries.processed import ENRICHED_ITEMS_SQL, ENRICHED_TRANSACTIONS_SQL
-from tillhouse.schemas import ITEMS, MONEY, PRODUCTS, TICKET_SHEET, TRANSACTIONS
+from tillhouse.schemas import DAILY, ITEMS, MONEY, PRODUCTS, TICKET_SHEET, TRANSACTIONS
 from tillhouse.sources import catalog
 from tillhouse.sources.csv_tables import read_csv, write_csv
 from tillhouse.sources.exports import export_path
@@ -48,6 +50,14 @@ def job_stage_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage.read_staged(spark, lake.staging, TICKET_SHEET, total=MONEY)
 
 
+def job_load_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the uploaded workbooks and CSV files together; return what became of each file."""
+    lake = fresh_lake(spark)
+    sources = [export_path(data_dir, table) for table in ("pos_workbooks", "pos_csv_files")]
+    stage.stage_uploads(spark, sources, lake.root)
+    return Zone(spark, lake.root).read(UPLOAD_LEDGER).drop("reason")
+
+
 def job_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage tickets and lines and run the transform job; return its tables' control totals."""
     lake = fresh_lake(spark)
@@ -116,6 +126,30 @@ REPORT_DIGEST_SQL = " UNION ALL ".join(
 )
 
 
+def job_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the summaries and reports as CSV; return the summaries' records as they lie there."""
+    zone, folder = _published(spark, data_dir), fresh_lake(spark).exports
+    export.export_summaries(zone, folder)
+    products, days = (
+        export.numbered_records(zone, folder, table)
+        .withColumn("table_name", F.lit(table.name))
+        .withColumnRenamed("ingresos_totales", "ingresos")
+        for table in (PRODUCTS, DAILY)
+    )
+    records = products.unionByName(days, allowMissingColumns=True)
+    return records.select("table_name", "position", "producto", "seccion", "fecha", "ingresos")
+
+
+EXPORTED_SUMMARIES_SQL = f"""{WITH_INPUTS_SQL}
+SELECT 'products' AS table_name,
+    row_number() OVER (ORDER BY ingresos_totales DESC, p.producto, p.seccion) AS position,
+    nullif(producto, '') AS producto, nullif(seccion, '') AS seccion, NULL::DATE AS fecha,
+    ingresos_totales AS ingresos
+FROM products p
+UNION ALL SELECT 'daily', row_number() OVER (ORDER BY fecha), NULL, NULL, fecha, ingresos FROM days
+"""
+
+
 def job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run from workbooks to reports, with a stop after staging; return the products table."""
     lake = fresh_lake(spark)

@@ -14,6 +14,7 @@ from tillhouse.filesystem import Folder
 from tillhouse.functions.dates import month_number
 from tillhouse.plans.parallel import map_together, run_together
 from tillhouse.schemas import Table, ddl
+from tillhouse.sources.csv_tables import write_csv
 
 # A year and a month. Dateless rows are kept under (None, None).
 Month = tuple[int | None, int | None]
@@ -169,15 +170,18 @@ class Zone:
             map_together(self.spark, lambda key: self._copy_table(pending, key, **note[key]), note)
             self.folder.write_note(f"{pending}/todo.json", {})
 
+    def _overwrite_whole(self, rows: DataFrame, target: str) -> None:
+        rows.write.parquet(target, mode="overwrite")
+
     def _copy_table(
         self, pending: str, name: str, schema: str, months: list | None, files: Sequence[int] = ()
     ) -> None:
         rows = self.spark.read.schema(schema).parquet(f"{self.root}/{pending}/{name}")
         target = f"{self.root}/{name}"
-        writer = (_in_files(rows, months, files) if files else rows).write.mode("overwrite")
         if months is None:
-            writer.parquet(target)
+            self._overwrite_whole(rows, target)
             return
+        writer = (_in_files(rows, months, files) if files else rows).write.mode("overwrite")
         writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(target, partitionBy=MONTH_COLUMNS)
         # A dynamic overwrite passes over the months that no longer have any row.
@@ -188,6 +192,13 @@ class Zone:
                 nothing.write.parquet(f"{target}/{outer}/{inner}", mode="overwrite")
 
 
+class CsvZone(Zone):
+    """Gives a folder of CSV tables, such as staging, the same safe :meth:`replace`."""
+
+    def _overwrite_whole(self, rows: DataFrame, target: str) -> None:
+        write_csv(rows, target)
+
+
 def _in_files(rows: DataFrame, months: Sequence[Month], files: Sequence[int]) -> DataFrame:
     """Stored ``rows`` dealt evenly to one task for each file that their month should have."""
     place = F.xxhash64(F.monotonically_increasing_id())
