@@ -24,9 +24,10 @@ from tillhouse.llm.page_text import main_text
         ('<div class="cookieNotice">c</div><p class="has-sidebar shadow">a<p hidden>h', ["a"]),
         ('x<article><header><h1>T</h1>by</header><p>a<div id="comments"><p>c</div>', ["T", "a"]),
         ('<div><a href="/">Home</a> | <a href=b>Blog</a></div>See <a href="/">it</a>', ["See it"]),
+        ('<form><input>f<main>a<div class="ad">b</div></main></form>c', ["a"]),
         ("<div>" * 20_000 + "deep&#" + "9" * 5000 + ";", ["deep\ufffd"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks_and_furniture(page, lines):
     assert [line for line, role in visible_lines(page) if role != FURNITURE] == lines

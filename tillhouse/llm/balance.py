@@ -1,4 +1,4 @@
-"""Ways to keep a task, or the driver, from receiving a group of unbounded size."""
+"""Ways to keep any one process from receiving a group of unbounded size."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -38,7 +38,7 @@ _FURNITURE_NAMES = set(
     navigation newsletter notice pagination popup promo related replies share sidebar social sponsor
     sponsored subscribe toolbar""".split()
 )
-# A name that begins with one of these, such as has-sidebar, describes the page around it.
+# A name with one of these, such as has-sidebar, describes the page around it.
 _MODIFIERS = set("category has no tag with without".split())
 
 
@@ -60,14 +60,16 @@ def _enter(outer: _Scope, tag: str, attribute_text: str) -> _Scope:
     if attributes and tag not in ("html", "body", "main"):
         for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
             parts = [part.lower() for part in _NAME_PART.findall(name)]
-            names.update(parts if _MODIFIERS.isdisjoint(parts[:1]) else ())
+            names.update(parts if _MODIFIERS.isdisjoint(parts) else ())
     style = attributes.get("style", "").replace(" ", "")
     furniture = tag in _FURNITURE_TAGS or "hidden" in attributes or "display:none" in style
+    # The main part is no furniture, even where a form or a layout wraps the whole page.
+    main = tag == "main" or attributes.get("role") == "main"
     return _Scope(
         tag,
-        outer.furniture or furniture or not names.isdisjoint(_FURNITURE_NAMES),
+        (outer.furniture and not main) or furniture or not names.isdisjoint(_FURNITURE_NAMES),
         outer.header or tag == "header" or "header" in names,
-        outer.main or tag == "main" or attributes.get("role") == "main",
+        outer.main or main,
         outer.article or tag == "article" or attributes.get("itemprop") == "articleBody",
         outer.link or (tag == "a" and "href" in attributes),
         tag if tag in _BLOCK_TAGS else outer.block,
