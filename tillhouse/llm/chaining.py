@@ -2,9 +2,11 @@
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 from tillhouse.llm.subsequence import common_length
 
 # What a chain pays for each word that it skips, in either text; a matched word earns 1.
@@ -131,13 +133,21 @@ def _extend(text: Sequence, source: Sequence, edit_cost: float) -> tuple[int, in
     return best
 
 
-def align(text: list, source: list, chain: list[Match], min_identity: float) -> Iterator[Passage]:
-    """Fill the gaps of a chain and extend its ends; if it is too loose, cut it at its worst gap."""
+def align(
+    text: memoryview, source: memoryview, chain: list[Match], min_identity: float
+) -> Iterator[Passage]:
+    """Fill the gaps of a chain and extend its ends; if it is too loose, cut it at its worst gap.
+
+    The words are views, so that the many slices taken of a long text copy nothing.
+    """
     edit_cost = min_identity / max(1 - min_identity, 1e-9)
     filled = [
         common_length(text[one.end : other.start], source[one.source_end : other.source_start])
         for one, other in pairwise(chain)
     ]
+    losses = np.array([_gap(*pair) for pair in pairwise(chain)]) - filled
+    in_gaps = list(accumulate(filled, initial=0))
+    in_matches = list(accumulate((match.length for match in chain), initial=0))
     pieces = [(0, len(chain) - 1)]
     while pieces:
         low, high = pieces.pop()
@@ -146,10 +156,10 @@ def align(text: list, source: list, chain: list[Match], min_identity: float) ->
         on = _extend(text[last.end :], source[last.source_end :], edit_cost)
         start, source_start = first.start - back[0], first.source_start - back[1]
         end, source_end = last.end + on[0], last.source_end + on[1]
-        equal = sum(match.length for match in chain[low : high + 1]) + sum(filled[low:high])
+        equal = in_matches[high + 1] - in_matches[low] + in_gaps[high] - in_gaps[low]
         identity = (equal + back[2] + on[2]) / max(end - start, source_end - source_start)
         if identity >= min_identity:
             yield Passage(start, end, source_start, source_end, identity)
         elif low < high:
-            cut = max(range(low, high), key=lambda at: _gap(chain[at], chain[at + 1]) - filled[at])
+            cut = low + int(losses[low:high].argmax())
             pieces += (low, cut), (cut + 1, high)

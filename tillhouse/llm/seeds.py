@@ -91,7 +91,9 @@ class PassageRules:
             for chain in collinear_chains(merge_seeds(seeds, length), self.min_words)
         ]
 
-    def _passages(self, text: list, source: list, chain: list, copied: dict) -> Iterator[tuple]:
+    def _passages(
+        self, text: memoryview, source: memoryview, chain: list[Match], copied: dict[int, int]
+    ) -> Iterator[tuple]:
         """Those of the chain, and of any run that is ``copied`` (place: source place) beside it."""
         while chain:
             for found in align(text, source, chain, self.min_identity):
@@ -118,7 +120,7 @@ class PassageRules:
             known = {run: at for at, run in enumerate(run_hashes(source, self.min_words).tolist())}
             copied = {at: known[run] for at, run in enumerate(runs.tolist()) if run in known}
             unsettled[list(copied)] = False
-            found = self._passages(text.tolist(), source.tolist(), chain, copied)
+            found = self._passages(text.data, source.data, chain, copied)
             passages = [
                 (a + skipped, b + skipped, c + source_skipped, d + source_skipped, identity)
                 for a, b, c, d, identity in found
