@@ -148,6 +148,13 @@ def test_one_run_accounts_for_every_file_of_a_mixed_folder(spark, lake, tmp_path
     assert fates["foto"] == ("rejected", 0, 0, 0, 0, 0, 0, 0, "unknown_format")
 
 
+def test_a_glob_selects_uploads_whether_or_not_spark_would_skip_them(spark, tmp_path):
+    write_oddly_named_uploads(tmp_path / "in")
+    found = uploads.read_uploads(spark, f"{tmp_path}/in/*o.xlsx", str(tmp_path)).collect()
+    names = sorted(Path(row.file_name).stem for row in found)
+    assert names == ["_marzo", "enero", "vacio"]
+
+
 def test_a_failed_write_fails_the_job(spark, source, lake):
     Path(lake.root).mkdir()
     Path(lake.staging).write_text("a file where the folder should be")

@@ -32,11 +32,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
-    def files(self, name: str = "") -> Iterator[tuple[str, int]]:
-        """The name and size of every file under a subfolder, at any depth."""
-        for status in self._fs.listStatus(self._at(name)):
-            entry = f"{name}/{status.getPath().getName()}".lstrip("/")
-            yield from self.files(entry) if status.isDirectory() else [(entry, status.getLen())]
+    def files(self, pattern: str = "") -> Iterator[tuple[str, int]]:
+        """The name and size of every file that a glob matches or that lies under a match."""
+        root, waiting = self.uri(""), list(self._fs.globStatus(self._at(pattern)) or ())
+        while waiting:
+            status = waiting.pop()
+            if status.isDirectory():
+                waiting += self._fs.listStatus(status.getPath())
+            else:
+                yield status.getPath().toString()[len(root) :].lstrip("/"), status.getLen()
 
     def modified(self, name: str) -> int:
         """When a file was last changed, in milliseconds since 1970."""

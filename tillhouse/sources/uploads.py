@@ -15,7 +15,7 @@ from tillhouse.plans.parallel import spread
 from tillhouse.plans.scratch import checkpoint
 from tillhouse.schemas import UPLOADS, WORKBOOK_UPLOADS, ddl
 
-# One folder or packed table, or several.
+# One folder, glob or packed table, or several.
 Sources = str | Sequence[str]
 # File patterns, in which * and ? are wild, each with a kind. The first that fits a file counts.
 Kinds = Sequence[tuple[str, str]]
@@ -64,9 +64,15 @@ def as_uploads(binary_files: DataFrame, kinds: Kinds = ()) -> DataFrame:
     )
 
 
+def _root(spark: SparkSession, source: str) -> tuple[Folder, str]:
+    """The folder that ``source`` names before any wildcard, and the glob within it."""
+    plain, *wild = re.split(r"[^/]*[*?\[{]", source, maxsplit=1)
+    return Folder(spark, plain or "."), source[len(plain) :] if wild else ""
+
+
 def without_overlooked(binary_files: DataFrame, source: str) -> DataFrame:
     """The files of a scan or stream of ``source`` that :func:`overlooked_files` does not bring."""
-    root = Folder(binary_files.sparkSession, source).uri("")
+    root = _root(binary_files.sparkSession, source)[0].uri("")
     relative = F.substr("path", F.lit(len(root) + 1))
     return binary_files.where(~relative.rlike(_HIDDEN.pattern) & (F.col("length") > 0))
 
@@ -79,9 +85,9 @@ def overlooked_files(
     Spark reads neither empty files nor those with a name that begins with ``_`` or ``.``. The
     latter are copied to the scratch ``folder`` under plain names, unless their path is ``known``.
     """
-    origin, copies = Folder(spark, source), Folder(spark, f"{folder}/{uuid.uuid4().hex}")
-    skipped = []
-    for name, size in origin.files():
+    origin, pattern = _root(spark, source)
+    copies, skipped = Folder(spark, f"{folder}/{uuid.uuid4().hex}"), []
+    for name, size in origin.files(pattern):
         if (not size or _HIDDEN.search(name)) and origin.uri(name) not in known:
             copy = str(len(skipped))
             origin.copy(name, copies, copy)
