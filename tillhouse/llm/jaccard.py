@@ -27,7 +27,7 @@ from tillhouse.llm.expressions import document_key, text_or_empty
 from tillhouse.llm.prefix_tree import similar_sets
 from tillhouse.llm.words import run_hashes, word_hashes
 from tillhouse.plans.components import connected_components
-from tillhouse.plans.joins import lookup_join
+from tillhouse.plans.joins import lookup_join, salted_join
 from tillhouse.plans.scratch import Store, checkpoint, workspace
 
 _SHINGLE_BITS = 56
@@ -128,7 +128,7 @@ class JaccardJoin:
         shared = postings.groupBy("shingle").count().where("count > 1").select("shingle", frequency)
         token = F.shiftleft("level", _SHINGLE_BITS) + F.col("shingle")
         ordered = (
-            lookup_join(postings, store(shared), "shingle")
+            salted_join(postings, store(shared), ["shingle"], "inner")
             .groupBy("key", "size")
             .agg(F.sort_array(F.collect_list(token)).alias("tokens"))
         )
@@ -150,7 +150,7 @@ class JaccardJoin:
             F.min(F.when(stored, F.col("key"))).alias("block"), F.count("*").alias("holders")
         )
         leaders = store(leaders.where("holders > 1 AND block IS NOT NULL").drop("holders"))
-        placed = lookup_join(prefixes, leaders, "token").groupBy("block", "key", "load")
+        placed = salted_join(prefixes, leaders, ["token"], "inner").groupBy("block", "key", "load")
         return store(placed.agg(F.bool_or(stored).alias("stored")))
 
     def _links(self, tiled: DataFrame, ordered: DataFrame, spanning: bool) -> DataFrame:
