@@ -35,6 +35,8 @@ _SET = "struct<key: bigint, size: bigint, shingles: array<bigint>>"
 _LINKS = "one bigint, other bigint, shared bigint, combined bigint"
 # A set counts as one in a tile for every so many tokens, and at least once.
 _TOKENS_PER_SET = 1000
+# A part only has to connect its sets, and the work of that grows with the square of its size.
+_PARTS_PER_TILE = 4
 
 
 def _shingle_sets(texts: pa.Array, width: int, share: float) -> pa.StructArray:
@@ -136,22 +138,27 @@ class JaccardJoin:
 
     def _blocks(self, ordered: DataFrame, store: Store) -> DataFrame:
         """Each ``key`` in each ``block``; it is ``stored`` if it may be the smaller of a pair."""
-        private = F.col("size") - F.size("tokens")
-        prefix = F.slice("tokens", 1, (self._spare() + 1 - private).cast("int"))
-        load = F.ceil(F.size("tokens") / _TOKENS_PER_SET) / self.tile_sets
-        prefixes = ordered.select(
-            "key",
-            load.alias("load"),
-            (self._spare(to_larger=True) - private).alias("last_stored"),
-            prefix.alias("prefix"),
-        ).select("key", "load", "last_stored", F.posexplode("prefix").alias("at", "token"))
-        stored = F.col("at") <= F.col("last_stored")
+        size, length, at = F.col("size"), F.col("length"), F.col("at")
+        prefix = F.slice("tokens", 1, (self._spare() + 1 - (size - length)).cast("int"))
+        prefixes = ordered.withColumn("length", F.size("tokens")).select(
+            "key", size, length, F.posexplode(prefix).alias("at", "token")
+        )
+        stored = size - length + at <= self._spare(to_larger=True)
         leaders = prefixes.groupBy("token").agg(
-            F.min(F.when(stored, F.col("key"))).alias("block"), F.count("*").alias("holders")
+            F.min(F.when(stored, F.col("key"))).alias("block"),
+            F.min(F.when(stored, size)).alias("smallest"),
+            F.count("*").alias("holders"),
         )
         leaders = store(leaders.where("holders > 1 AND block IS NOT NULL").drop("holders"))
-        placed = salted_join(prefixes, leaders, ["token"], "inner").groupBy("block", "key", "load")
-        return store(placed.agg(F.bool_or(stored).alias("stored")))
+        # From its first shared token on, a set must have enough left for the smallest partner.
+        rest = (length - at).cast("bigint")
+        load = F.ceil(length / _TOKENS_PER_SET) / self.tile_sets
+        return store(
+            salted_join(prefixes, leaders, ["token"], "inner")
+            .where(rest * (100 + self.percent) >= self.percent * (size + F.col("smallest")))
+            .groupBy("block", "key", load.alias("load"))
+            .agg(F.bool_or(stored).alias("stored"))
+        )
 
     def _links(self, tiled: DataFrame, ordered: DataFrame, spanning: bool) -> DataFrame:
         percent = self.percent
@@ -174,7 +181,7 @@ class JaccardJoin:
 
     def _components(self, blocks: DataFrame, ordered: DataFrame, store: Store) -> DataFrame:
         """``key`` and ``component`` of every set that has a link."""
-        parts = blocks.groupBy("block").agg(F.ceil(F.sum("load")).alias("parts"))
+        parts = blocks.groupBy("block").agg(F.ceil(F.sum("load") * _PARTS_PER_TILE).alias("parts"))
         large = store(parts.where("parts > 1"))
         dealt = lookup_join(blocks, large, "block", "left")
         part = F.xxhash64("block", F.pmod(F.xxhash64("block", "key"), "parts"))
