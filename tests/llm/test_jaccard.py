@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import by_both_plans, documents, prose, run_sql, words
-from tillhouse.llm import queries
+from tillhouse.llm import jaccard, queries
+from tillhouse.llm.balance import tiles
 from tillhouse.llm.jaccard import JaccardJoin
 from tillhouse.llm.prefix_tree import similar_sets
 
@@ -61,6 +62,19 @@ def test_groups_equal_the_sql_even_in_tiny_tiles(spark):
         assert_rows(found, expected)
 
 
+def test_thousands_of_near_copies_are_connected_without_meeting_in_tiles(spark, monkeypatch):
+    def counted_tiles(*arguments):
+        tiled = tiles(*arguments)
+        met.append(tiled.count())
+        return tiled
+
+    met, text = [], prose(60, 1)
+    monkeypatch.setattr(jaccard, "tiles", counted_tiles)
+    groups = JaccardJoin().groups(documents(spark, [(n, f"{text} own{n}") for n in range(3000)]))
+    assert_rows(groups.groupBy("component_id").count(), [(0, 3000)])
+    assert met == [0]
+
+
 def test_pairs_equal_brute_force(spark):
     rows, firsts = awkward_corpus(), {}
     for id, text in rows:

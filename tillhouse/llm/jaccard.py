@@ -6,8 +6,8 @@
    prefixes, and each such token sends its holders to the block of the lowest of them. So a set
    travels a few times, however long its prefix is.
 3. Each block is joined through a prefix tree (:mod:`tillhouse.llm.prefix_tree`), in tiles of
-   bounded size. To find groups, a large block is first joined in separate parts; only the sets
-   that this leaves outside its main group then meet all the others.
+   bounded size. To find groups, a large block is first dealt twice into small parts, whose overlap
+   connects near copies; only the sets left outside its main group then meet all the others.
 
 Shingles are compared by 56 bits of a hash, and sets are told apart by 64.
 """
@@ -184,8 +184,9 @@ class JaccardJoin:
         parts = blocks.groupBy("block").agg(F.ceil(F.sum("load") * _PARTS_PER_TILE).alias("parts"))
         large = store(parts.where("parts > 1"))
         dealt = lookup_join(blocks, large, "block", "left")
-        part = F.xxhash64("block", F.pmod(F.xxhash64("block", "key"), "parts"))
-        within = dealt.withColumns({"tile": part, "probing": F.lit(True)})
+        deals = F.explode(F.when(F.col("parts") > 1, F.lit([0, 1])).otherwise(F.lit([0])))
+        part = F.xxhash64("block", "deal", F.pmod(F.xxhash64("block", "deal", "key"), "parts"))
+        within = dealt.withColumn("deal", deals).withColumns({"tile": part, "probing": F.lit(True)})
         links = self._links(within, ordered, spanning=True).select("one", "other")
         found = connected_components(links).toDF("key", "component")
         if large.isEmpty():
