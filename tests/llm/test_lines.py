@@ -85,6 +85,18 @@ def test_crowds_chains_and_odd_rows_equal_brute_force(spark):
         assert_rows(found, expected)
 
 
+def test_thousands_of_numbered_lines_take_few_comparisons_each(spark, monkeypatch):
+    def counted(pairs, *arguments):
+        compared.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    compared, verify = [], lines._later_of_close
+    monkeypatch.setattr(lines, "_later_of_close", counted)
+    rows = [(n, f"You are visitor {n} of this little site") for n in range(5000)]
+    assert_rows(lines.drop_repeated_lines(documents(spark, rows)).select("doc_id"), [(0,)])
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_the_filter_keeps_other_columns_and_drops_emptied_documents(spark):
     rows = [(1, "a\nb"), (2, "b\n\na"), (3, "b\nc"), (4, None), (5, "\n")]
     kept = [(1, "a\nb"), (3, "c"), (4, None), (5, "\n")]

@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 from tillhouse.llm.expressions import let
 
 
-def _common_start(one: Column, other: Column, most: Column) -> Column:
-    def try_step(known: Column, step: Column) -> Column:
-        same = one.substr(known + 1, step) == other.substr(known + 1, step)
-        return F.when((step <= most - known) & same, known + step).otherwise(known)
+def common_start(one: Column, other: Column) -> Column:
+    """How many characters two texts begin with alike, by bisection."""
 
-    return F.aggregate(F.lit([1 << power for power in range(30, -1, -1)]), F.lit(0), try_step)
+    def search(most: Column) -> Column:
+        def try_step(known: Column, step: Column) -> Column:
+            same = one.substr(known + 1, step) == other.substr(known + 1, step)
+            return F.when((step <= most - known) & same, known + step).otherwise(known)
+
+        return F.aggregate(F.lit([1 << power for power in range(30, -1, -1)]), F.lit(0), try_step)
+
+    return let(F.least(F.length(one), F.length(other)), search)
 
 
 def _trim_and_reverse(pair: Column) -> Column:
-    one, other = pair[0], pair[1]
-    shorter = F.least(F.length(one), F.length(other))
-    shared = let(shorter, lambda most: _common_start(one, other, most))
+    shared = common_start(pair[0], pair[1])
     return let(shared, lambda size: F.transform(pair, lambda t: F.reverse(F.substr(t, size + 1))))
 
 
@@ -105,3 +108,23 @@ def alphabet_keys(text: Column, limit: int) -> Column:
     )
     couples = list(combinations(classes, 2))
     return let(spellings, lambda by: F.array(*(F.xxhash64(by[a], by[b]) for a, b in couples)))
+
+
+def edit_patterns(text: Column, limit: int) -> Column:
+    """A short text with a mark in place of, or between, characters in up to ``limit`` places.
+
+    Two texts share a pattern exactly if they are within ``limit``. The mark is a line break, which
+    the texts must not have.
+    """
+
+    def marked(pattern: Column) -> Column:
+        def at(cut: Column) -> Column:
+            rests = (F.substr(pattern, cut + skipped) for skipped in (1, 2))
+            return F.array(*(F.concat(F.left(pattern, cut), F.lit("\n"), rest) for rest in rests))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.length(pattern)), at))
+
+    patterns = F.array(text)
+    for _ in range(limit):
+        patterns = F.array_distinct(F.flatten(F.transform(patterns, marked)))
+    return patterns

@@ -5,15 +5,23 @@ is indexed by its segments and probes that index with its substrings; texts are
 the lines that meet, and a banded bit-parallel edit distance decides.
 
 Lines are never paired through a segment that many have. They are keyed again by their spelling in
-parts of the alphabet and compared with the earliest line under each key. Only those still
-unmatched meet the other earlier ones, in tiles. No pair within the limit is lost on either way.
+parts of the alphabet. Many lines under one such key that differ in one short slot only, such as a
+counter or a date, are matched by the edit patterns of that slot. The others are compared with the
+earliest line under each key, and only those still unmatched meet the other earlier ones, in tiles.
+No match within the limit is lost on any of these ways.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.balance import tiles
-from tillhouse.llm.edit_distance import alphabet_keys, edit_distance, segment_keys
+from tillhouse.llm.edit_distance import (
+    alphabet_keys,
+    common_start,
+    edit_distance,
+    edit_patterns,
+    segment_keys,
+)
 from tillhouse.llm.expressions import document_key, let
 from tillhouse.plans.joins import lookup_join
 from tillhouse.plans.scratch import Store, checkpoint, workspace
@@ -22,6 +30,9 @@ _DIGEST = ["digest", "second_digest"]
 _PADDING = " \t\r\n"
 # A segment that more distinct lines have is crowded.
 _SEGMENT_LINES = 16
+# More lines than this under one key are a template if they differ within so many characters only.
+_TEMPLATE_LINES = 32
+_SLOT_CHARS = 16
 _TILE_LINES = 256
 
 
@@ -68,9 +79,14 @@ def _texts(docs: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
     return store(holders.select(F.inline(let(F.split("text", "\n"), fetch))).distinct())
 
 
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows spread over all tasks ahead of costly work; by their size alone they would be merged."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _later_of_close(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
     """The later ``line`` of each pair of ``one`` and ``other`` that is within the limit."""
-    both = pairs
+    both = _dealt(pairs, "one", "other")
     for side in ("one", "other"):
         named = texts.toDF(side, f"{side}_place", f"{side}_text")
         both = lookup_join(both, named, side, keys_from=pairs)
@@ -79,11 +95,42 @@ def _later_of_close(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataF
     return both.where(close).select(later.alias("line")).distinct()
 
 
-def _later_in_crowds(crowd: DataFrame, texts: DataFrame, max_edits: int, store: Store) -> DataFrame:
-    """Those lines of ``crowd`` that are within the limit of an earlier one of them."""
-    group = F.explode(alphabet_keys(F.col("text"), max_edits)).alias("group")
-    members = texts.join(crowd, "line", "semi")
-    keyed = store(members.select("line", "first", F.length("text").alias("length"), group))
+def _slots(keyed: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """Each ``group`` that is a template, with the characters ``before`` and ``after`` its slot."""
+    large = store(keyed.groupBy("group").count().where(F.col("count") > _TEMPLATE_LINES))
+    members = lookup_join(keyed, large, "group").join(texts.drop("first"), "line")
+    ways = {"text": F.col("text"), "reversed": F.reverse("text"), "length": F.col("length")}
+    extremes = members.groupBy("group").agg(
+        *(F.array(F.min(value), F.max(value)).alias(name) for name, value in ways.items())
+    )
+    before, after = (common_start(F.col(way)[0], F.col(way)[1]) for way in ("text", "reversed"))
+    shortest, longest = (F.col("length")[end] - F.col("before") for end in (0, 1))
+    slots = extremes.withColumn("before", before).withColumn("after", F.least(after, shortest))
+    narrow = slots.where(longest - F.col("after") <= _SLOT_CHARS)
+    return store(narrow.select("group", "before", "after"))
+
+
+def _template_pairs(slotted: DataFrame, max_edits: int, store: Store) -> DataFrame:
+    """Each line with one earlier line that shares an edit pattern of its slot, if there is any."""
+    before, after = F.col("before"), F.col("after")
+    slot = F.substr("text", before + 1, F.length("text") - before - after)
+    frame = F.xxhash64(F.left("text", before), F.right("text", after))
+    framed = slotted.select("line", "first", frame.alias("frame"), slot.alias("slot"))
+    patterns = store(
+        _dealt(framed, "line")
+        .withColumn("pattern", F.explode(edit_patterns(F.col("slot"), max_edits)))
+        .select("line", "first", F.xxhash64("frame", "pattern").alias("key"))
+    )
+    earliest = F.min(F.struct("first", "line"))["line"].alias("other")
+    heads = patterns.groupBy("key").agg(earliest, F.count("*").alias("n")).where("n > 1")
+    met = lookup_join(patterns, store(heads.drop("n")), "key").where("line != other")
+    return store(met.groupBy(F.col("line").alias("one")).agg(F.min("other").alias("other")))
+
+
+def _later_in_groups(
+    keyed: DataFrame, known: DataFrame, texts: DataFrame, max_edits: int, store: Store
+) -> DataFrame:
+    """The lines ``known`` to repeat, and those close to an earlier one of the same ``group``."""
     head = F.struct("first", "line", "length")
     earliest = F.min(head).alias("head")
     heads = store(keyed.groupBy("group").agg(earliest, F.count("*").alias("n")).where("n > 1"))
@@ -93,7 +140,8 @@ def _later_in_crowds(crowd: DataFrame, texts: DataFrame, max_edits: int, store:
         fitting = rows.where(F.abs(F.col("length") - F.col("head.length")) <= max_edits)
         return store(fitting.select("line", "head.line").toDF("one", "other").distinct())
 
-    settled = store(_later_of_close(pairs(followers), texts, max_edits))
+    with_head = pairs(followers.join(known, "line", "anti"))
+    settled = known.union(store(_later_of_close(with_head, texts, max_edits)))
     others = followers.where("n > 2").select(*keyed.columns)
     sides = others.withColumn("left", F.lit(False)).unionByName(
         others.join(settled, "line", "anti").withColumn("left", F.lit(True))
@@ -104,6 +152,21 @@ def _later_in_crowds(crowd: DataFrame, texts: DataFrame, max_edits: int, store:
     return settled.unionByName(_later_of_close(pairs(met), texts, max_edits))
 
 
+def _later_in_crowds(crowd: DataFrame, texts: DataFrame, max_edits: int, store: Store) -> DataFrame:
+    """Those lines of ``crowd`` that are within the limit of an earlier one of them."""
+    group = F.explode(alphabet_keys(F.col("text"), max_edits)).alias("group")
+    members = _dealt(texts.join(crowd, "line", "semi"), "line")
+    keyed = store(members.select("line", "first", F.length("text").alias("length"), group))
+    slots = _slots(keyed, texts, store)
+    if slots.isEmpty():
+        return _later_in_groups(keyed, crowd.limit(0), texts, max_edits, store)
+    slotted = lookup_join(keyed, slots, "group").select("line", "before", "after").distinct()
+    pairs = _template_pairs(slotted.join(texts, "line"), max_edits, store)
+    settled = store(_later_of_close(pairs, texts, max_edits))
+    others = store(lookup_join(keyed, slots, "group", "anti"))
+    return _later_in_groups(others, settled, texts, max_edits, store)
+
+
 def _near_repeats(docs: DataFrame, lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """Each distinct ``line`` that is within the limit of an earlier one."""
     own = F.explode(F.slice("keys", 1, max_edits + 1))
