@@ -99,6 +99,7 @@ def test_a_huge_file_among_many_is_parsed_by_many_tasks(spark):
     by_task = csv_uploads.text_records(many_splits, "ab").groupBy(F.spark_partition_id()).count()
     sizes = [row["count"] for row in by_task.collect()]
     assert sum(sizes) == 5200 and max(sizes) < 1500
+    assert csv_uploads.text_records(files.limit(0), "ab").isEmpty()
 
 
 def test_a_ticket_stays_when_its_id_or_total_is_no_number(spark):

@@ -33,7 +33,8 @@ def _records(files: DataFrame) -> DataFrame:
     texts = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD))
     numbered = F.posexplode_outer(F.array_remove(texts, "")).alias("record_number", "record")
     records = dealt.select("file_id", "file_name", numbered).where(F.col("record_number") > 0)
-    return records.repartition(tasks or files.rdd.getNumPartitions(), "file_id", "record_number")
+    parsers = tasks or max(files.rdd.getNumPartitions(), 1)
+    return records.repartition(parsers, "file_id", "record_number")
 
 
 def _parsed_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
