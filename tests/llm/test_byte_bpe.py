@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, prose, sample_rows
-from tillhouse.llm import byte_bpe, queries
+from tillhouse.llm import byte_bpe
+from tillhouse.llm.__main__ import main
 
 SIGNS = [*"  \n\t\r'sStdl1²٣.,é×ñß漢🙂\x00\x1c\x85\xa0\u2003\u0301\u200b"]
 SIGNS += [" the", "'ll", "<|endoftext|>"]
@@ -59,7 +60,7 @@ def test_a_character_that_is_cut_off_and_an_unknown_id_are_marked(spark, bpe, en
     assert_rows(decoded, [case[1:] for case in cases], ordered=True)
 
 
-def test_the_sample_digests(spark, data_root, encode):
+def test_the_sample_digests_from_the_command_line(spark, data_root, encode, tmp_path):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
@@ -68,4 +69,5 @@ def test_the_sample_digests(spark, data_root, encode):
         (id, len(encode(text)), digest(" ".join(map(str, encode(text)))), digest(text))
         for id, text in sample_rows(data_dir, "documents", "doc_id", "text")
     ]
-    assert_rows(queries.token_digests(spark, data_dir), expected)
+    main(["tokens", data_dir, str(tmp_path / "digests")])
+    assert_rows(spark.read.parquet(str(tmp_path / "digests")), expected)
