@@ -34,6 +34,8 @@ _CANDIDATES_PER_ENTRY = 20
 _LONGEST_ENTRY = 64
 # A toxic document with this many hits needs no further entry to explain it.
 _ENOUGH_HITS = 2
+# A new entry must explain this many documents, and one more for every two uses in clean ones.
+_MIN_GAIN = 2
 
 
 def _length_term(characters: int) -> float:
@@ -147,12 +149,11 @@ def _learn_insults(examples: DataFrame, store: Store, limit: int) -> list[str]:
     for entry, in_clean, _, hits in candidates:
         if any(fnmatchcase(entry, wider) for wider in taken):
             continue
-        new_hits = Counter(hits) - sum(
-            (counted for narrower, counted in taken.items() if fnmatchcase(narrower, entry)),
-            Counter(),
-        )
+        covered = (counted for narrower, counted in taken.items() if fnmatchcase(narrower, entry))
+        new_hits = Counter(hits) - sum(covered, Counter())
         gained = sum(explained[example] < _ENOUGH_HITS for example in new_hits)
-        if classes[entry] == grammar.INSULT if entry in classes else gained >= 2 + in_clean / 2:
+        worth_adding = entry not in classes and gained >= _MIN_GAIN + in_clean / 2
+        if worth_adding or classes.get(entry) == grammar.INSULT:
             taken[entry] = new_hits
             explained += new_hits
     return [entry for entry in taken if entry not in classes][:limit]
