@@ -16,14 +16,20 @@ from tillhouse.models import forecasting
 from tillhouse.plans.components import connected_components
 from tillhouse.plans.joins import (
     BROADCAST_SETTING,
-    fits_broadcast,
+    Measured,
     lookup_join,
     tiled_join,
     with_totals,
 )
 from tillhouse.plans.ordered import ordered_scan
 from tillhouse.plans.parallel import run_together
-from tillhouse.plans.scratch import checkpoint, scratch_table, shared_folder, temporary_folder
+from tillhouse.plans.scratch import (
+    checkpoint,
+    scratch_table,
+    shared_folder,
+    temporary_folder,
+    workspace,
+)
 from tillhouse.session import session_settings
 from tillhouse.sources import workbooks
 
@@ -63,8 +69,16 @@ def test_the_broadcast_check_measures_nested_values(spark):
         return spark.range(10).withColumn("id", F.array(F.struct(F.repeat(F.lit("x"), length))))
 
     with session_settings(spark, {BROADCAST_SETTING: "1000"}):
-        assert fits_broadcast(table(10))
-        assert not fits_broadcast(table(100))
+        assert Measured.of(table(10)).fits_broadcast
+        assert not Measured.of(table(100)).fits_broadcast
+
+
+@pytest.mark.parametrize(("kept", "size"), [("true", 51), ("count > 10", 0), ("false", 0)])
+def test_a_table_is_measured_while_it_is_stored(spark, kept, size):
+    rows = spark.range(30).groupBy((F.col("id") % 3).cast("string").alias("key")).count()
+    with workspace(spark, "sizes") as store:
+        stored = Measured.stored(rows.where(kept), store)
+        assert stored.size == Measured.of(stored.table).size == size
 
 
 def test_totals_stand_beside_every_row(spark):
@@ -98,7 +112,8 @@ def test_results_survive_the_loss_of_all_shuffle_files(spark, skewed):
     assert_rows(result.collect(), before)
 
 
-def test_components_of_chains_stars_and_loose_edges(spark):
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "300"])
+def test_components_of_chains_stars_and_loose_edges(spark, broadcast_bytes):
     nodes = [f"n{number:03}" for number in range(160)]
     random.Random(1).shuffle(nodes)
     chain, star, loose = nodes[:60], nodes[60:150], nodes[150:]
@@ -106,7 +121,8 @@ def test_components_of_chains_stars_and_loose_edges(spark):
     edges = [*zip(chain, chain[1:], strict=False), *((leaf, star[0]) for leaf in star), *couples]
     frame = spark.createDataFrame([*edges, *edges[:9], ("alone", "alone"), ("half", None)])
     expected = [(node, min(group)) for group in (chain, star, *couples) for node in group]
-    assert_rows(connected_components(frame), expected)
+    with session_settings(spark, {BROADCAST_SETTING: broadcast_bytes}):
+        assert_rows(connected_components(frame), expected)
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -5,11 +5,13 @@ share of the nodes whatever the graph's shape (Bögeholz, Brand and Todor, "In-d
 component analysis", 2020). Passes are thus logarithmic in number and ever smaller.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.plans.joins import lookup_join
-from tillhouse.plans.scratch import checkpoint, workspace
+from tillhouse.plans.joins import Measured, lookup_join
+from tillhouse.plans.scratch import Store, checkpoint, workspace
 
 # The first pass under a hash makes the lowest node of a star its centre; the second merges it all.
 _PASSES_PER_HASH = 2
@@ -30,28 +32,50 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("target", "rank").alias("target"))
 
 
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, targets: Measured) -> DataFrame:
     moved = edges
     for end in ("low", "high"):
-        moved = lookup_join(moved, targets.toDF(end, f"new_{end}"), end, keys_from=edges)
+        moved = lookup_join(moved, targets.named(end, f"new_{end}"), end, keys_from=edges)
     return _distinct_edges(moved, "new_low", "new_high")
 
 
+def _follow(first: Measured, *onward: Measured) -> DataFrame:
+    targets = first.table
+    for step in onward:
+        moved = lookup_join(targets, step.named("target", "next"), "target", "left")
+        targets = moved.select("node", F.coalesce("next", "target").alias("target"))
+    return targets
+
+
+def _last_targets(passes: Sequence[Measured], store: Store) -> DataFrame:
+    """The ``target`` in which each ``node`` ends up.
+
+    Passes are folded in from the last, so no large one is joined twice. Those that are small enough
+    to be broadcast are followed in one step.
+    """
+    onward = []
+    for targets in reversed(passes[1:]):
+        onward = [targets, *onward]
+        if len(onward) > 1 and not targets.fits_broadcast:
+            onward = [Measured.stored(_follow(*onward), store)]
+    return store(_follow(passes[0], *onward)) if onward else passes[0].table
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for all nodes linked to another.
 
     ``edges`` has two columns of one type. Passes go on until no edge remains.
     """
     with workspace(edges.sparkSession, "components") as store:
-        edges = store(_distinct_edges(edges, *edges.columns))
-        passes = []
-        while not edges.isEmpty():
-            passes.append(store(_merge_targets(edges, seed=len(passes) // _PASSES_PER_HASH)))
-            edges = store(_contract(edges, passes[-1]))
-
-        labels = (passes.pop() if passes else edges).toDF("node", "label")
-        for targets in reversed(passes):
-            followed = lookup_join(targets, labels.toDF("target", "label"), "target", "left")
-            labels = store(followed.select("node", F.coalesce("label", "target").alias("label")))
-        smallest = store(labels.groupBy("label").agg(F.min("node").alias("component")))
-        return checkpoint(lookup_join(labels, smallest, "label").select("node", "component"))
+        remaining, passes = Measured.stored(_distinct_edges(edges, *edges.columns), store), []
+        while remaining.size:
+            targets = _merge_targets(remaining.table, seed=len(passes) // _PASSES_PER_HASH)
+            passes.append(Measured.stored(targets, store))
+            remaining = Measured.stored(_contract(remaining.table, passes[-1]), store)
+        if not passes:
+            return checkpoint(remaining.table.toDF("node", "component"))
+
+        labels = _last_targets(passes, store)
+        smallest = labels.groupBy("target").agg(F.min("node").alias("component"))
+        named = lookup_join(labels, Measured.stored(smallest, store), "target")
+        return checkpoint(named.select("node", "component"))

@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tillhouse.plans.scratch import checkpoint
+from tillhouse.plans.scratch import Store, checkpoint
 
 BROADCAST_SETTING = "spark.tillhouse.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -31,31 +32,61 @@ def _bytes(value: Column, kind: DataType) -> Column:
     return F.coalesce(body, F.lit(0)) + _SLOT_BYTES
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` and say whether it is within ``spark.tillhouse.broadcastBytes``."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def _table_bytes(table: DataFrame) -> Column:
     row_bytes = sum(_bytes(table[field.name], field.dataType) for field in table.schema)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return F.coalesce(F.sum(row_bytes), F.lit(0)).alias("size")
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A stored ``table`` and its ``size`` in bytes, which is 0 only if it has no rows."""
+
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Measured":
+        """Measure a table by a pass of its own."""
+        return cls(table, table.agg(_table_bytes(table)).first()["size"])
+
+    @classmethod
+    def stored(cls, rows: DataFrame, store: Store) -> "Measured":
+        """Store ``rows`` and measure them while they are written."""
+        written = Observation()
+        table = store(rows.observe(written, _table_bytes(rows)))
+        return cls(table, written.get["size"])
+
+    def named(self, *columns: str) -> "Measured":
+        """The same table with other column names."""
+        return Measured(self.table.toDF(*columns), self.size)
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table is within ``spark.tillhouse.broadcastBytes``."""
+        settings = self.table.sparkSession.conf
+        return self.size <= int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def lookup_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Measured,
     on: str | Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows for each key.
 
-    The lookup is broadcast if its measured size allows, and otherwise the join is salted. It is
-    read twice, so pass a stored or checkpointed one. ``how`` is ``inner``, ``left``, ``semi`` or
-    ``anti``. Where ``rows`` is costly, as in a chain of joins, give as ``keys_from`` the stored
-    table that its keys come from: the frequent ones are then looked for there.
+    The lookup is broadcast if its measured size allows, and otherwise the join is salted. Unless
+    it is :class:`Measured` it is read twice, so pass a stored or checkpointed one. ``how`` is
+    ``inner``, ``left``, ``semi`` or ``anti``. Where ``rows`` is costly, as in a chain of joins,
+    give as ``keys_from`` the stored table that its keys come from: the frequent ones are then
+    looked for there.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how, keys_from)
+    measured = lookup if isinstance(lookup, Measured) else Measured.of(lookup)
+    if measured.fits_broadcast:
+        return rows.join(F.broadcast(measured.table), keys, how)
+    return salted_join(rows, measured.table, keys, how, keys_from)
 
 
 def salted_join(
