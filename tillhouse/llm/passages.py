@@ -123,7 +123,7 @@ def cut_repeated_passages(docs: DataFrame, rules: PassageRules = _USUAL_RULES) -
 
     A passage has its ``start`` and ``end`` in words from 0, the same in its source, the
     ``source_id`` and their ``identity``; passages may overlap. The source is a document with a
-    smaller id, so the first holder keeps the passage, as does one that only repeats itrules.
+    smaller id, so the first holder keeps the passage, as does one that only repeats itself.
 
     Null, empty and short texts stay as they are, and long ones are searched whole. Repeated
     rows get the same result. Rows whose id is null, or is shared by different texts, have no
