@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import documents, prose, sample_rows
 from tillhouse.llm import byte_bpe
 from tillhouse.llm.__main__ import main
+from tillhouse.session import session_settings
 
 SIGNS = [*"  \n\t\r'sStdl1²٣.,é×ñß漢🙂\x00\x1c\x85\xa0\u2003\u0301\u200b"]
 SIGNS += [" the", "'ll", "<|endoftext|>"]
@@ -44,6 +46,25 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, bpe, encode):
     assert_rows(bpe.encode(documents(spark, [(1, None)])), [(1, [], [], [])])
 
 
+def test_only_words_that_were_not_met_lately_are_encoded_again():
+    def spell(new):
+        asked.append(new.to_pylist())
+        return pa.array([list(word.encode()) for word in asked[-1]], pa.list_(pa.int32()))
+
+    asked, recent = [], byte_bpe.RecentWords(max_bytes=6)
+    for text in ("aa bb", "cc bb", "", "dd aa", "cc bb aa", "overlong", "overlong"):
+        ids = recent.ids_of(pa.array(text.split(), pa.large_string()), spell)
+        assert ids.to_pylist() == [list(word.encode()) for word in text.split()]
+    assert asked == [["aa", "bb"], ["cc"], [], ["dd"], ["bb"], ["overlong"], ["overlong"]]
+
+
+def test_ids_do_not_depend_on_the_batches_before(spark, bpe, encode):
+    rows = list(enumerate([*jumbled_texts(600), *[None] * 20, *jumbled_texts(100)]))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        encoded = bpe.encode(documents(spark, rows), offsets=False)
+        assert_rows(encoded, [(id, encode(text or "")) for id, text in rows])
+
+
 def test_offsets_are_those_of_the_library_on_whole_texts(spark, bpe):
     texts, tokenizer = jumbled_texts(300), byte_bpe.build_tokenizer(byte_bpe.read_ranks())
     for row in bpe.encode(documents(spark, enumerate(texts))).collect():

@@ -1,13 +1,14 @@
 """Byte-level BPE: texts to token ids with character offsets, and back.
 
 The ``tokenizers`` library splits and merges. It works on characters, so each byte of the
-vocabulary is written as one printable character, and decoding reverses that table. Most words of
-a batch are repeats, so only its distinct words go through the library.
+vocabulary is written as one printable character, and decoding reverses that table. Most words are
+repeats, so only those that a task has not met lately go through the library.
 """
 
 import base64
 import itertools
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -87,27 +88,49 @@ def _words(data: np.ndarray, text_bounds: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
 
 
-def _encode_words(words: pa.Array, tokenizer: Tokenizer, widths: np.ndarray) -> np.ndarray:
-    """The ids of all words, one after the other."""
-    coded = words.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    ids = []
-    for start in range(0, len(distinct), _WORDS_PER_CALL):
-        ids += tokenizer.encode(distinct[start : start + _WORDS_PER_CALL], is_pretokenized=True).ids
+def _encode_words(words: pa.Array, tokenizer: Tokenizer, widths: np.ndarray) -> pa.ListArray:
+    """The ids of each word."""
+    spelled, ids = words.to_numpy(zero_copy_only=False).tolist(), []
+    for start in range(0, len(spelled), _WORDS_PER_CALL):
+        ids += tokenizer.encode(spelled[start : start + _WORDS_PER_CALL], is_pretokenized=True).ids
     ids = np.array(ids, np.int32)
-    word_bounds = bounds_of(pc.binary_length(coded.dictionary).to_numpy())
-    by_word = lists(np.searchsorted(bounds_of(widths[ids]), word_bounds), ids)
-    return by_word.take(coded.indices).flatten().to_numpy()
+    word_bounds = bounds_of(pc.binary_length(words).to_numpy())
+    return lists(np.searchsorted(bounds_of(widths[ids]), word_bounds), ids)
+
+
+class RecentWords:
+    """The ids of the words that a task met last, up to ``max_bytes`` of words."""
+
+    def __init__(self, max_bytes: int = 4 * 1024 * 1024) -> None:
+        self._max_bytes = max_bytes
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each of the distinct ``words``. Only the unknown ones go to ``encode``."""
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        found = pa.concat_arrays([self._ids.filter(places.is_valid()), encode(words.take(unknown))])
+        ids = found.take(np.argsort(np.concatenate([known, unknown])))
+
+        latest = pa.concat_arrays([words, self._words.filter(places.is_null())])
+        kept = pc.binary_length(latest).to_numpy().cumsum().searchsorted(self._max_bytes, "right")
+        self._words = latest[:kept]
+        self._ids = pa.concat_arrays([ids, self._ids.filter(places.is_null())])[:kept]
+        return ids
 
 
 def _encode(
-    texts: pa.Array, tokenizer: Tokenizer, token_bytes: pa.Array, offsets: bool
+    texts: pa.Array, tokenizer: Tokenizer, token_bytes: pa.Array, recent: RecentWords, offsets: bool
 ) -> pa.Array:
     encoded = texts.cast(pa.large_binary()).to_pylist()
     data = np.frombuffer(b"".join(encoded), np.uint8)
     text_bounds = bounds_of([len(text) for text in encoded])
     widths = pc.binary_length(token_bytes).fill_null(0).to_numpy()
-    ids = _encode_words(_words(data, text_bounds), tokenizer, widths)
+    coded = _words(data, text_bounds).dictionary_encode()
+    by_word = recent.ids_of(coded.dictionary, lambda new: _encode_words(new, tokenizer, widths))
+    ids = by_word.take(coded.indices).flatten().to_numpy()
 
     token_bounds = bounds_of(widths[ids])
     rows = np.searchsorted(token_bounds, text_bounds)
@@ -146,10 +169,10 @@ class ByteBpe:
         share the bytes of a character each cover all of it. Null and empty texts have no tokens,
         long texts are encoded whole, and names of special tokens are ordinary text.
         """
-        tokenizer, token_bytes = self._tokenizer, self._token_bytes
+        tokenizer, token_bytes, recent = self._tokenizer, self._token_bytes, RecentWords()
         tokens = map_slices(
             text_or_empty(),
-            lambda part: _encode(part, tokenizer.value, token_bytes.value, offsets),
+            lambda part: _encode(part, tokenizer.value, token_bytes.value, recent, offsets),
             _IDS_AND_OFFSETS if offsets else _IDS,
         )
         return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
