@@ -83,3 +83,13 @@ def test_the_sample_agrees_with_the_sql(spark, data_root):
     expected = run_sql(queries.LISTED_VERDICTS_SQL, pages=sample)
     assert_rows(result.select("page_id", "host", "path", "rule", listed), expected)
     assert {row.verdict for row in result.where("rule IS NULL").collect()} == {ALLOW, BLOCK}
+
+
+def test_repeated_labels_do_not_multiply_the_addresses_of_their_document(spark):
+    busy = [f"http://a.example/{'x' * n}/1" for n in range(1, 60)]
+    others = [f"http://a.example/{end}" for end in ("2", "3", "4", "none")]
+    rows = [(id, url, None) for id, url in enumerate([*busy, *others, "http://b.net/2", None])]
+    marks = [*[(1, 1, 1)] * 60, (2, 1, 0), (3, None, None), (None, 0, 1)]
+    labels = spark.createDataFrame(marks, "doc_id bigint, quality int, toxic int")
+    expected = [*((url, BLOCK) for url in [*busy, "http://b.net/2"]), (others[0], ALLOW)]
+    assert_rows(queries.labelled_urls(pages(spark, rows), labels).drop("doc_id"), expected)

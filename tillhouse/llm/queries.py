@@ -14,6 +14,7 @@ from tillhouse.llm.jaccard import JaccardJoin
 from tillhouse.llm.neighbours import VectorIndex
 from tillhouse.llm.passages import cut_repeated_passages
 from tillhouse.llm.url_rules import ALLOW, BLOCK, ListedRule
+from tillhouse.plans.joins import salted_join
 
 # Spark hides settings with "secret" in their name from its logs.
 KEY_SETTING = "spark.tillhouse.pseudonyms.secret"
@@ -71,10 +72,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """Addresses with a known verdict: the list's, or else that on the document they serve.
 
     The last number in a path is taken for the document's id. Toxic and poor ones are blocked.
+    Any share of the paths may end in one number, and a repeated label counts once.
     """
     url = F.col("url")
     served = F.regexp_extract(url_path(url), r"(?<![0-9])([0-9]++)[^0-9]*+$", 1).try_cast("bigint")
@@ -82,15 +84,16 @@ def _labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     urls = pages.select(url, verdict.alias("verdict"), served.alias("doc_id"))
     unwanted = (F.col("toxic") == 1) | (F.col("quality") == 0)
     by_content = F.when(unwanted, BLOCK).when(~unwanted, ALLOW)
-    judged = labels.select("doc_id", by_content.alias("verdict"))
-    unlisted = urls.where(F.col("verdict").isNull()).drop("verdict").join(judged, "doc_id")
-    return urls.where(F.col("verdict").isNotNull()).unionByName(unlisted)
+    judged = labels.select("doc_id", by_content.alias("verdict")).dropna().distinct()
+    unlisted = urls.where("verdict IS NULL AND doc_id IS NOT NULL").drop("verdict")
+    by_label = salted_join(unlisted, judged, ["doc_id"], "inner")
+    return urls.where("verdict IS NOT NULL").unionByName(by_label)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's address, allowed or blocked by the list or else by the mined rules."""
     pages = read_table(spark, data_dir, "pages")
-    mined = url_rules.mine_rules(_labelled_urls(pages, read_table(spark, data_dir, "labels")))
+    mined = url_rules.mine_rules(labelled_urls(pages, read_table(spark, data_dir, "labels")))
     return url_rules.judge_urls(pages, mined, LISTED_RULES)
 
 
