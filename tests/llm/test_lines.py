@@ -1,14 +1,16 @@
 """Line de-duplication against brute force. The lines and their typing slips are made up."""
 
 import random
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import by_both_plans, documents, prose, sample_rows, table, words
-from tillhouse.llm import edit_distance, lines, queries
+from tillhouse.llm import edit_distance, lines, long_lines, queries
 
 
 def slip(text, edits, draw, signs="abñ🙂"):
@@ -18,14 +20,33 @@ def slip(text, edits, draw, signs="abñ🙂"):
     return text
 
 
+@cache
+def letters(text):
+    return np.bincount([ord(character) % 128 for character in text], minlength=128)
+
+
 def within(one, other, edits):
     if abs(len(one) - len(other)) > edits:
         return False
-    if not edits or one.startswith(other) or other.startswith(one):
-        return edits > 0 or one == other
-    at = next(n for n in range(len(one)) if one[n] != other[n])
-    steps = (1, 1), (0, 1), (1, 0)
-    return any(within(one[at + a :], other[at + b :], edits - 1) for a, b in steps)
+    counts, other_counts = letters(one), letters(other)
+    if abs(counts - other_counts).sum() > 2 * edits:
+        return False
+    front = {0: 0}
+    for _ in range(edits + 1):
+        following = {}
+        for shift, at in front.items():
+            while at < len(one) and at + shift < len(other) and one[at] == other[at + shift]:
+                at += 1
+            if at >= len(one) and at + shift >= len(other):
+                return True
+            for turn, step in ((0, 1), (-1, 1), (1, 0)):
+                following[shift + turn] = max(following.get(shift + turn, 0), at + step)
+        front = following
+    return False
+
+
+def is_close(one, other):
+    return within(one, other, max(2, len(one) // 20, len(other) // 20))
 
 
 def brute_force(rows):
@@ -34,8 +55,9 @@ def brute_force(rows):
         kept, removed, near = [], [], 0
         for number, raw in enumerate((text or "").split("\n")):
             line = raw.strip(" \t\r")
-            alike = (other for gap in range(-2, 3) for other in by_length.get(len(line) + gap, ()))
-            close = (within(line, other, 2) for other in alike)
+            gaps = range(-2 - len(line) // 10, 3 + len(line) // 10)
+            alike = (other for gap in gaps for other in by_length.get(len(line) + gap, ()))
+            close = (is_close(line, other) for other in alike)
             is_near = line not in seen and len(line) >= 20 and any(close)
             if line and (is_near or line in seen):
                 removed.append(number)
@@ -85,6 +107,30 @@ def test_crowds_chains_and_odd_rows_equal_brute_force(spark):
         assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("most_parts", [0, 1000])
+def test_the_limit_grows_with_the_longer_line(spark, monkeypatch, most_parts):
+    monkeypatch.setattr(long_lines, "_PART_SEGMENTS", 100)
+    monkeypatch.setattr(long_lines, "_MOST_PARTS", most_parts)
+    cases = []
+    for replaced in ({20}, {10, 40}):
+        own = words(70, len(replaced))
+        edited = ["changed" if at in replaced else word for at, word in enumerate(own)]
+        cases += [(" ".join(own), 0), (" ".join(edited), 1)]
+    for length in (59, 60, 79, 80, 213, 1000):
+        for extra in (0, 1):
+            for mark, order in (("🙂", 1), ("", 1), ("", -1)):
+                text = prose(length, len(cases)).replace(" ", "_")[:length]
+                edits = length // 20 + extra
+                places = {n * length // edits for n in range(edits)}
+                edited = "".join(mark if at in places else c for at, c in enumerate(text))
+                cases += zip((text, edited)[::order], (0, 1 - extra), strict=True)
+    # The last line shares with its source only what thirty earlier lines have too.
+    frame, ends = prose(60, 900)[:140], [chr(0x4E00 + n) * 60 for n in range(31)]
+    cases += [(frame + end, 0) for end in ends] + [(frame + (ends[-1][:9] + "!") * 6, 1)]
+    found = lines.dedupe_lines(documents(spark, [(n, case[0]) for n, case in enumerate(cases)]))
+    assert_rows(found.select("doc_id", "n_near"), [(n, case[1]) for n, case in enumerate(cases)])
+
+
 def test_thousands_of_numbered_lines_take_few_comparisons_each(spark, monkeypatch):
     def counted(pairs, *arguments):
         compared.append(pairs.count())

@@ -1,4 +1,4 @@
-"""Edit distance up to a small limit, and keys that close texts share, as built-in expressions."""
+"""Edit distance up to a limit, and keys that close texts share, as built-in expressions."""
 
 from functools import reduce
 from itertools import combinations
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import let
 
+_CHUNK = 1024
+
 
 def common_start(one: Column, other: Column) -> Column:
     """How many characters two texts begin with alike, by bisection."""
@@ -66,6 +68,28 @@ def edit_distance(one: Column, other: Column, limit: int) -> Column:
     return let(characters, lambda pair: _banded(pair[0], pair[1], limit))
 
 
+def is_within(one: Column, other: Column, limit: Column) -> Column:
+    """Whether the Levenshtein distance is at most ``limit``, which may be large and vary by row."""
+
+    def distance(*texts: Column, most: Column) -> Column:
+        return F.call_function("levenshtein", *texts, most)
+
+    def decide(pair: Column) -> Column:
+        def add_chunk(total: Column, at: Column) -> Column:
+            chunks = (pair[side].substr(at, F.lit(_CHUNK)) for side in (0, 1))
+            edits = distance(*chunks, most=F.lit(_CHUNK // 8))
+            return F.when(total <= limit, let(edits, lambda n: F.when(n >= 0, total + n)))
+
+        # Spark takes time by the square of the length. The edits of all chunks are an upper bound
+        # that spares most long texts the whole comparison.
+        length = F.greatest(F.length(pair[0]), F.length(pair[1]))
+        starts = F.when(length > 2 * _CHUNK, F.sequence(F.lit(1), length, F.lit(_CHUNK)))
+        surely = F.aggregate(starts, F.lit(0), add_chunk) <= limit
+        return F.when(surely, True).otherwise(distance(pair[0], pair[1], most=limit) >= 0)
+
+    return let(let(let(F.array(one, other), _trim_and_reverse), _trim_and_reverse), decide)
+
+
 def segment_keys(text: Column, length: Column, limit: int) -> Column:
     """The ``limit`` + 1 segments of a text, followed by its other substrings to probe with.
 

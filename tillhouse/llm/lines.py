@@ -1,6 +1,7 @@
-"""Remove lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Remove lines that repeat an earlier line of the corpus, exactly or nearly.
 
-Only built-in expressions are used. Copies of a line are first reduced to one. Each distinct line
+Only built-in expressions are used. Copies of a line are first reduced to one. Lines so long that
+their edit limit grows with them are matched by :mod:`tillhouse.llm.long_lines`. Each shorter line
 is indexed by its segments and probes that index with its substrings; texts are fetched only for
 the lines that meet, and a banded bit-parallel edit distance decides.
 
@@ -11,6 +12,9 @@ earliest line under each key, and only those still unmatched meet the other earl
 No match within the limit is lost on any of these ways.
 """
 
+import math
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +27,7 @@ from tillhouse.llm.edit_distance import (
     segment_keys,
 )
 from tillhouse.llm.expressions import document_key, let
+from tillhouse.llm.long_lines import later_of_alike
 from tillhouse.plans.joins import lookup_join
 from tillhouse.plans.scratch import Store, checkpoint, workspace
 
@@ -52,16 +57,22 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Each distinct ``line`` with its ``first`` place, number of ``copies`` and ``keys``."""
+def _distinct_lines(docs: DataFrame, max_edits: int, min_chars: int, long_chars: int) -> DataFrame:
+    """Each distinct ``line``, numbered by its ``first`` place, with its ``copies`` and ``length``.
+
+    A short one has ``keys``, and one that may be close to a long one has its ``text``.
+    """
     length = F.col("length")
-    keys = F.when(length >= min_chars, segment_keys(F.col("text"), length, max_edits))
+    is_short = length.between(min_chars, long_chars - 1)
+    keys = F.when(is_short, segment_keys(F.col("text"), length, max_edits))
+    text = F.when(length >= max(min_chars, long_chars - max_edits - 1), F.col("text")).alias("text")
     keyed = _occurrences(docs).withColumn("length", F.length("text"))
     return (
-        keyed.select(*_DIGEST, "place", F.explode(F.array(keys)).alias("keys"))
+        keyed.select(*_DIGEST, "place", "length", text, F.explode(F.array(keys)).alias("keys"))
         .groupBy(*_DIGEST)
-        .agg(F.min("place").alias("first"), F.count("*").alias("copies"), F.first("keys"))
-        .toDF(*_DIGEST, "first", "copies", "keys")
+        .agg(F.min("place"), F.count("*"), *map(F.first, ("keys", "length", "text")))
+        .toDF(*_DIGEST, "first", "copies", "keys", "length", "text")
+        .orderBy("first")
         .withColumn("line", F.monotonically_increasing_id())
     )
 
@@ -168,7 +179,7 @@ def _later_in_crowds(crowd: DataFrame, texts: DataFrame, max_edits: int, store:
 
 
 def _near_repeats(docs: DataFrame, lines: DataFrame, max_edits: int, store: Store) -> DataFrame:
-    """Each distinct ``line`` that is within the limit of an earlier one."""
+    """Each short ``line`` that is within ``max_edits`` of an earlier one."""
     own = F.explode(F.slice("keys", 1, max_edits + 1))
     segments = lines.select(own.alias("key"), F.col("line").alias("indexed"))
     probes = lines.select(F.explode("keys").alias("key"), "line")
@@ -192,14 +203,22 @@ def _near_repeats(docs: DataFrame, lines: DataFrame, max_edits: int, store: Stor
     return later.unionByName(_later_in_crowds(crowd, texts, max_edits, store)).distinct()
 
 
-def _removals(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
+def _removals(
+    docs: DataFrame, max_edits: int = 2, min_chars: int = 20, edit_percent: int = 5
+) -> DataFrame:
     """For each ``doc`` that loses lines, their numbers and how many are only near repeats."""
     if not 0 <= 2 * max_edits < min_chars:
         raise ValueError("min_chars must be more than twice max_edits")
+    if not 0 <= edit_percent <= 20:
+        raise ValueError("edit_percent must be from 0 to 20")
+    long_chars = math.ceil(100 * (max_edits + 1) / edit_percent) if edit_percent else sys.maxsize
     docs = docs.select(document_key().alias("doc"), "text")
     with workspace(docs.sparkSession, "lines") as store:
-        lines = store(_distinct_lines(docs, max_edits, min_chars))
-        near = store(_near_repeats(docs, lines, max_edits, store)).withColumn("near", F.lit(True))
+        lines = store(_distinct_lines(docs, max_edits, min_chars, long_chars))
+        long = lines.where(F.col("text").isNotNull()).select("line", "length", "text")
+        near = _near_repeats(docs, lines, max_edits, store)
+        near = near.union(later_of_alike(long, edit_percent, store))
+        near = store(near.distinct()).withColumn("near", F.lit(True))
         repeats = lookup_join(lines, near, "line", "left").where("near OR copies > 1")
         repeats = store(repeats.select(*_DIGEST, "first", "near"))
         is_first = F.col("place") == F.col("first")
@@ -225,7 +244,8 @@ def dedupe_lines(docs: DataFrame, **settings: int) -> DataFrame:
 
     Lines end at ``\\n``, are compared without outer spaces, tabs and ``\\r``, and are ordered by
     ``doc_id`` (null first) and position, from 0. A line goes if an earlier one, kept or not, is
-    equal to it, or if both have ``min_chars`` (20) characters and are within ``max_edits`` (2).
+    equal to it, or if both have ``min_chars`` (20) characters and are within the edit limit:
+    ``edit_percent`` (5) of the longer one's length, rounded down, or ``max_edits`` (2) if more.
     ``n_near`` counts the lines that went for the second reason only.
 
     Blank lines stay, as do null and empty texts, and lines of any length are compared whole.

@@ -121,7 +121,7 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are within two edits of an earlier line."""
+    """Every document without the lines within two edits, or 5% of the length, of an earlier one."""
     return lines.dedupe_lines(read_table(spark, data_dir, "documents"))
 
 
