@@ -82,6 +82,31 @@ def test_items_of_every_length_are_found_at_every_offset(spark):
         assert_rows(found, expected)
 
 
+def test_every_edited_or_shortened_item_that_is_similar_enough_is_found(spark):
+    def shingles(found):
+        return set(zip(*(found[n:] for n in range(5)), strict=False))
+
+    draw, rows, expected = random.Random(2), [], []
+    items = {id: words(draw.randint(30, 80), 2000 + id) for id in range(150)}
+    for id, item in items.items():
+        kept = len(item) - (len(item) - 4) // 5
+        copies = [item[:kept], item[-kept:], item[: kept - 1]]
+        for edits in (1, 1, 2, 2, 3):
+            copies.append(copy := list(item))
+            for at in draw.sample(range(len(item)), edits):
+                copy[at : at + draw.randrange(2)] = ["changed"] * draw.randrange(3)
+        for copy in copies:
+            if 5 * len(shingles(copy) & shingles(item)) >= 4 * len(shingles(item)):
+                expected.append((len(rows), id))
+            before, after = (words(draw.randrange(20), seed) for seed in (1, 2))
+            rows.append((len(rows), " ".join(before + copy + after)))
+    listed = benchmark(spark, [(id, " ".join(item)) for id, item in items.items()])
+    result = decontamination.find_contamination(documents(spark, rows), listed).collect()
+    found = [(row.doc_id, match.item_id) for row in result for match in row.matches]
+    assert len(found) == len(expected)
+    assert_rows(found, expected)
+
+
 def test_the_filter_keeps_clean_rows_whole_and_copes_with_empty_tables(spark):
     item = prose(20, 1)
     clean = [(1, prose(50, 2)), (2, None)]

@@ -5,14 +5,17 @@ is within a Hamming radius of one from an item is a candidate. The stretch of th
 the whole item would cover is then compared with the item, shingle by shingle.
 
 Windows move in strides, and items are fingerprinted at every offset instead. An item that stands
-word for word in a document is thus always found; an edited one is found if a fingerprint stays
-within the radius. The windows are not shuffled: the index is broadcast to them, and a benchmark too
-large for that is searched in shards, with one pass over the documents for each.
+word for word in a document is thus always found. The windows are not shuffled: the index is
+broadcast to them, and a benchmark too large for that is searched in shards, with one pass over the
+documents for each.
+
+Edits can move every fingerprint beyond any radius. So one more pass looks up the shingles
+themselves, and adds each stretch that holds enough of an item's. No similar stretch is missed.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import simhash
@@ -26,6 +29,8 @@ _STRIDES = {size: size // 4 + 1 for size in (1, 3, 5, 7, 11, 15, 21, 27, 35, 47,
 _WORDS_PER_SPARE = 10
 # About 25 MB, or a thousand items of forty words at the usual radius.
 _SHARD_ROWS = 800_000
+# More than a similarity can gain by being rounded.
+_ROUNDING = 1e-8
 
 
 def _words() -> Column:
@@ -105,6 +110,53 @@ def _weighted_shingles(items: DataFrame, shingle_words: int, store: Store) -> Da
     )
 
 
+def _sightings(docs: DataFrame, shingles: DataFrame, store: Store) -> DataFrame:
+    """Each ``doc`` and word ``at`` which it has a ``shingle`` of any item."""
+    widths = sorted(shingles.agg(F.collect_set("width")).first()[0]) or [1]
+    last = F.size("words") - F.col("width")
+    shingle = F.xxhash64(F.slice("words", F.col("at") + 1, F.col("width")))
+    own = (
+        docs.select("doc", _words())
+        .withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .select("doc", "at", shingle.alias("shingle"))
+    )
+    return store(lookup_join(own, store(shingles.select("shingle").distinct()), "shingle", "semi"))
+
+
+def _edited_candidates(
+    docs: DataFrame, weighted: DataFrame, min_similarity: float, store: Store
+) -> DataFrame:
+    """``doc``, ``item`` and ``first`` of stretches that include every best one similar enough.
+
+    Such a stretch has one of the item's heaviest shingles, as the others do not weigh enough. It
+    loses nothing by moving on until it begins with a shingle of the item.
+    """
+    needed, item = min_similarity - _ROUNDING, Window.partitionBy("item")
+    shingles = store(
+        weighted.select("item", "length", "width", F.inline("shingles"))
+        .withColumn("share", F.col("weight") / F.sum("weight").over(item))
+        .withColumn("heavy", F.sum("share").over(item.orderBy("share", "shingle")) >= needed)
+    )
+    seen = _sightings(docs, shingles, store)
+    heavy = shingles.where("heavy").select("shingle", "item")
+    suspects = store(lookup_join(seen, heavy, "shingle").select("doc", "item").distinct())
+    hits = lookup_join(suspects, shingles, "item").join(seen, ["doc", "shingle"])
+
+    # A frame has one size for all items, so places are measured in stretches.
+    spare = (F.col("length") / _WORDS_PER_SPARE).cast("int")
+    place = F.col("at") / (F.col("length") + 2 * spare - F.col("width") + 0.5)
+    along = Window.partitionBy("doc", "item").orderBy("place")
+    stretch = along.rangeBetween(0, 1)
+    return store(
+        hits.withColumn("place", place)
+        .withColumns({"most": F.sum("share").over(stretch), "end": F.max("at").over(stretch)})
+        .withColumn("gains", F.col("end") > F.lag("end", 1, -1).over(along))
+        .where(F.col("gains") & (F.col("most") >= needed))
+        .select("doc", "item", (F.col("at") + spare).alias("first"))
+    )
+
+
 def _similarities(
     docs: DataFrame, candidates: DataFrame, weighted: DataFrame, store: Store
 ) -> DataFrame:
@@ -150,7 +202,9 @@ def _matches(
         items = listed.select("item", "words", F.size("words").alias("length")).distinct()
         items = store(items.where(F.col("length") > 0))
         weighted = store(_weighted_shingles(items, shingle_words, store))
-        similar = _similarities(docs, _candidates(docs, items, radius, store), weighted, store)
+        edited = _edited_candidates(docs, weighted, min_similarity, store)
+        candidates = _candidates(docs, items, radius, store).union(edited)
+        similar = _similarities(docs, candidates, weighted, store)
         best = F.max_by(F.struct("word", "similarity"), F.struct("similarity", -F.col("word")))
         verified = store(similar.groupBy("doc", "item").agg(best.alias("best"))).where(
             F.col("best.similarity") >= min_similarity
