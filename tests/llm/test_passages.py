@@ -85,6 +85,20 @@ def test_planted_passages_and_odd_rows(spark):
     assert cut_repeated_passages(documents(spark, [])).isEmpty()
 
 
+def test_earlier_fragments_do_not_hide_the_source_of_an_edited_copy(spark):
+    # The passages and their edits are made up for the test.
+    rows, expected = [], {}
+    for n, length in enumerate([50, 60, 90] * 5):
+        hidden = words(length, n + 1)
+        edited = list(hidden)
+        edited[length // 2 : length // 2 + 1] = ["changed"] * (1 + n % 2)
+        fragments = [hidden[at : at + 45] for at in range(length - 44)]
+        rows += enumerate(map(" ".join, [*fragments, hidden, edited]), len(rows))
+        expected[len(rows) - 1] = [(0, len(edited), len(rows) - 2)]
+    result = cut_repeated_passages(documents(spark, rows)).where("n_removed_words > 0").collect()
+    assert {row.doc_id: [passage[:3] for passage in row.passages] for row in result} == expected
+
+
 def test_the_sample_against_brute_force(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     rows = sample_rows(data_dir, "documents", "doc_id", "text")

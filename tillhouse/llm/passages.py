@@ -1,7 +1,7 @@
 """Find and cut passages that repeat an earlier document, word for word or with some edits.
 
 Seeds are runs of a few words, thinned to the lowest hash in each window. Each is joined with its
-first occurrence in the corpus only, so a passage with a million copies gives a million matches.
+first occurrence in the corpus, so a passage with a million copies gives a million matches.
 The matches of a document with each source are chained, and each chain is aligned on excerpts of
 both texts (:mod:`tillhouse.llm.chaining`).
 
@@ -9,6 +9,9 @@ Earlier fragments can hide a passage by holding the first occurrence of all its
 of the minimum length that begins at a matched seed, but is not in that seed's source, becomes a
 long seed of a second pass. Every exact repeat of that length is thereby covered, except in text
 that goes round in a short loop: that is cut only as far as an earlier document goes round too.
+
+An edited copy may have no such run. So in a third pass each seed that is still uncut meets all its
+earlier holders, where they also share a second seed nearby.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +21,7 @@ from tillhouse.llm.batches import map_slices, map_values
 from tillhouse.llm.expressions import document_key, text_or_empty, valid_text
 from tillhouse.llm.seeds import CODE, PassageRules, word_codes
 from tillhouse.llm.words import WORD
-from tillhouse.plans.joins import lookup_join, salted_join
+from tillhouse.plans.joins import lookup_join, salted_join, tiled_join
 from tillhouse.plans.scratch import Store, checkpoint, workspace
 
 _SEEDS = "array<struct<seed: bigint, at: int>>"
@@ -27,6 +30,7 @@ _ALIGNED = (
     "struct<passages: array<struct<start: int, end: int, source_start: int, source_end: int,"
     f" identity: double>>, long_seeds: {_SEEDS}>"
 )
+_SOURCE = ["source_id", "source_start", "source_end", "identity"]
 _USUAL_RULES = PassageRules()
 
 
@@ -49,12 +53,16 @@ def _cut(marked: dict) -> tuple[str | None, int]:
     return "".join([*kept, marked["text"][resume:]]), removed
 
 
-def _chains(seeds: DataFrame, length: int, rules: PassageRules, store: Store) -> DataFrame:
-    """``doc_id``, ``source_id`` and the ``matches`` of each chain of seeds of this length."""
+def _repeated(seeds: DataFrame, store: Store) -> DataFrame:
+    """The seeds that occur more than once, each beside its first occurrence."""
     first = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("at").alias("source_at")))
     sources = seeds.groupBy("seed").agg(first.alias("first"), F.count("*").alias("uses"))
     repeated = store(sources.where("uses > 1").select("seed", "first.*"))
-    hits = salted_join(seeds, repeated, ["seed"], "inner")
+    return salted_join(seeds, repeated, ["seed"], "inner")
+
+
+def _chains(hits: DataFrame, length: int, rules: PassageRules, store: Store) -> DataFrame:
+    """``doc_id``, ``source_id`` and the ``matches`` of each chain of seeds of this length."""
     by_doc = (
         hits.where("doc_id != source_id OR at != source_at")
         .groupBy("doc_id")
@@ -99,23 +107,82 @@ def _coded(texts: DataFrame, chains: DataFrame, store: Store) -> DataFrame:
     return store(involved.select("doc", codes).dropDuplicates(["doc"]))
 
 
+def _hidden_hits(
+    repeated: DataFrame, found: DataFrame, rules: PassageRules, store: Store
+) -> DataFrame:
+    """Hits around the seeds outside the passages ``found``, on their holders after the first."""
+    reach, at = 2 * rules.min_words, F.col("at")
+    block, apart = F.floor(at / reach), F.abs(at - F.col("second_at"))
+    seconds = repeated.select("doc_id", block, "seed", "at")
+    seconds = seconds.toDF("doc_id", "block", "second", "second_at")
+
+    def couples(seeds: DataFrame) -> DataFrame:
+        around = seeds.withColumn("block", F.explode(F.sequence(block - 1, block + 1)))
+        near = around.join(seconds.hint("merge"), ["doc_id", "block"]).where(apart <= reach)
+        return near.select("seed", "second", "doc_id", "at", "second_at")
+
+    later = repeated.where("doc_id != source_id")
+    uncut = lookup_join(later, found.select("doc.doc_id", "passages"), "doc_id", "left")
+    uncut = uncut.where(_outside_passages(at, at + rules.seed_words))
+    waiting = store(couples(uncut).where(2 * apart >= rules.min_span - rules.seed_words))
+    holders = couples(lookup_join(later, store(waiting.select("seed").distinct()), "seed", "semi"))
+    holders = store(holders.toDF("seed", "second", "source_id", "source_at", "source_second_at"))
+    both = F.stack(F.lit(2), "at", "source_at", "second_at", "source_second_at")
+    by_source = (
+        tiled_join(waiting, holders, ["seed", "second"])
+        .where("source_id < doc_id")
+        .select("doc_id", "source_id", both.alias("at", "source_at"))
+        .groupBy("doc_id", "source_id")
+        .agg(
+            F.collect_set(F.struct("at", "source_at")).alias("hits"),
+            (F.max(at) + rules.seed_words - F.min(at)).alias("span"),
+        )
+    )
+    long_enough = by_source.where(F.col("span") >= rules.min_span)
+    return long_enough.select("doc_id", "source_id", F.inline("hits"))
+
+
+def _outside_passages(start: Column, end: Column) -> Column:
+    inside = F.exists("passages", lambda one: (one["start"] <= start) & (end <= one["end"]))
+    return ~F.coalesce(inside, F.lit(False))
+
+
+def _each_passage(aligned: DataFrame) -> DataFrame:
+    return aligned.select("doc", "source_id", F.inline("passages"))
+
+
+def _by_document(passages: DataFrame) -> DataFrame:
+    listed = F.sort_array(F.collect_set(F.struct("start", "end", *_SOURCE)))
+    return passages.groupBy("doc").agg(listed.alias("passages"))
+
+
 def _passages(docs: DataFrame, rules: PassageRules) -> DataFrame:
     """The ``passages`` of each ``doc`` that has any."""
     texts = docs.select(document_key().alias("doc"), "doc_id", text_or_empty().alias("text"))
     with workspace(docs.sparkSession, "passages") as store:
-        chains = _chains(_short_seeds(texts, rules, store), rules.seed_words, rules, store)
+        repeated = store(_repeated(_short_seeds(texts, rules, store), store).distinct())
+        chains = _chains(repeated, rules.seed_words, rules, store)
         codes = _coded(texts, chains, store)
         aligned = store(_alignments(chains, codes, rules))
 
         long_seeds = aligned.select("doc.doc_id", F.inline("long_seeds"))
-        long_chains = _chains(long_seeds, rules.min_words, rules, store)
+        long_chains = _chains(_repeated(long_seeds, store), rules.min_words, rules, store)
         aligned = aligned.unionByName(_alignments(long_chains, codes, rules))
-        passage = F.struct("start", "end", "source_id", "source_start", "source_end", "identity")
-        return checkpoint(
-            aligned.select("doc", "source_id", F.inline("passages"))
-            .groupBy("doc")
-            .agg(F.sort_array(F.collect_set(passage)).alias("passages"))
+        found = store(_by_document(_each_passage(aligned)))
+
+        hits = _hidden_hits(repeated, found, rules, store)
+        hidden = _chains(hits, rules.seed_words, rules, store)
+        further = store(
+            _each_passage(_alignments(hidden, _coded(texts, hidden, store), rules))
+            .groupBy("doc", "start", "end")
+            .agg(F.min(F.struct(*_SOURCE)).alias("earliest"))
+        )
+        new = (
+            lookup_join(further, found, "doc", "left")
+            .where(_outside_passages(F.col("start"), F.col("end")))
+            .select("doc", "start", "end", "earliest.*")
         )
+        return checkpoint(_by_document(found.select("doc", F.inline("passages")).unionByName(new)))
 
 
 def cut_repeated_passages(docs: DataFrame, rules: PassageRules = _USUAL_RULES) -> DataFrame:

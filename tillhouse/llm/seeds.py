@@ -57,6 +57,11 @@ class PassageRules:
         if self.seed_words + self.window - 1 > self.min_words:
             raise ValueError("A passage must be long enough for one window of seeds")
 
+    @property
+    def min_span(self) -> int:
+        """The fewest words from the first seed of a passage to the end of its last."""
+        return self.min_words - 2 * (self.window - 1)
+
     def seeds(self, texts: pa.Array) -> pa.Array:
         """The hash and position of each seed of each text."""
         words, bounds = word_hashes(texts)
@@ -81,7 +86,7 @@ class PassageRules:
         gaps = np.flatnonzero(np.diff(at) - length > self.min_words) + 1
         by_source = defaultdict(list)
         for low, high in pairwise([0, *gaps, len(at)]):
-            if at[high - 1] + length - at[low] >= self.min_words - 2 * (self.window - 1):
+            if at[high - 1] + length - at[low] >= self.min_span:
                 for hit in range(low, high):
                     seed = hits["at"][hit], hits["source_at"][hit]
                     by_source[hits["source_id"][hit]].append(seed)
