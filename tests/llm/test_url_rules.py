@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -75,6 +75,25 @@ def test_mined_rules_and_their_verdicts_equal_brute_force(spark):
         assert_rows(judged, [(n, rule[2], " ".join(rule[3])) for n, rule in enumerate(best)])
 
 
+def test_words_that_tell_only_together_are_mined_from_long_addresses(spark):
+    # Twelve words that lean towards blocking fill the baskets, and no rule has its five examples
+    # among the long addresses or the short ones alone.
+    query, examples, expected = "&".join("abcdefghijkl"), [], []
+    for path in product(("red", "blue"), ("tea", "maps"), ("old", "new")):
+        verdict = (ALLOW, BLOCK)[len({"red", "tea", "old"} & set(path)) % 2]
+        url = f"http://example/{'/'.join(path)}"
+        examples += [(f"{url}?{query}", verdict)] * 3 + [(url, verdict)] * 2
+        expected.append((sorted(f"path:{word}" for word in path), verdict, 5, 1.0))
+    examples += [(f"http://example/?{query}", BLOCK), ("http://example/", ALLOW)] * 4
+
+    def mine(session):
+        return rows_of(url_rules.mine_rules(labelled(session, examples)).drop("rarest"))
+
+    for mined in by_both_plans(spark, mine):
+        assert len(mined) == len(expected)
+        assert_rows(mined, expected)
+
+
 def test_the_sample_agrees_with_the_sql(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     result = queries.url_verdicts(spark, data_dir)

@@ -62,14 +62,48 @@ def _totals() -> list[Column]:
     return [F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked")]
 
 
-def _baskets(groups: DataFrame, frequent: DataFrame, width: int) -> DataFrame:
-    """One row for each labelled address, with its ``width`` most telling frequent words."""
+def _ranked(groups: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The frequent words of each group of ``urls`` as ``items``, the most telling first."""
     words = lookup_join(groups.withColumn("token", F.explode("tokens")), frequent, "token")
     ranked = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)
-    baskets = words.groupBy("tokens", "salt", "urls").agg(
-        F.slice(ranked["token"], 1, width).alias("items")
-    )
-    return baskets.select("items", F.explode(F.sequence(F.lit(1), "urls"))).select("items")
+    baskets = words.groupBy("tokens", "salt", "urls").agg(ranked["token"].alias("items"))
+    return baskets.select("items", "urls")
+
+
+def _baskets(ranked: DataFrame, width: int) -> DataFrame:
+    """One row for each labelled address, with its ``width`` most telling frequent words."""
+    each = ranked.select("items", F.explode(F.sequence(F.lit(1), "urls")))
+    return each.select(F.slice("items", 1, width).alias("items"))
+
+
+def _beyond_baskets(
+    ranked: DataFrame, needed: int, width: int, max_words: int, store: Store
+) -> DataFrame:
+    """The frequent sets whose least telling word is left out of some basket.
+
+    Only these can be undercounted in the baskets. They are counted on all addresses, and grow by
+    one more telling word at a time for as long as they stay frequent.
+    """
+    placed = ranked.select(F.posexplode("items").alias("at", "token"))
+    level = placed.where(F.col("at") >= width).select(F.array("token").alias("words")).distinct()
+    found = level = store(level)
+
+    def grown(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.posexplode("items").alias("at", "token")).select(
+            F.array_append("words", F.col("token")).alias("words"),
+            F.slice("items", 1, F.col("at")).alias("items"),
+            "urls",
+        )
+
+    rows = grown(ranked.withColumn("words", F.array().cast("array<string>")))
+    for _ in range(max_words - 1):
+        if level.isEmpty():
+            break
+        rows = grown(lookup_join(rows, level, "words", "semi"))
+        counted = rows.groupBy("words").agg(F.sum("urls").alias("urls"))
+        level = store(counted.where(F.col("urls") >= needed).select("words"))
+        found = found.union(level)
+    return found.toDF("items")
 
 
 def _combinations(
@@ -86,10 +120,12 @@ def _combinations(
         .where(F.col("urls") >= needed)
         .select("token", F.col("urls").alias("uses"), (surplus**2 / F.col("urls")).alias("telling"))
     )
-    baskets = store(_baskets(groups, frequent, width))
+    ranked = store(_ranked(groups, frequent))
+    baskets = store(_baskets(ranked, width))
     support = min((needed - 0.5) / max(baskets.count(), 1), 1.0)
     itemsets = FPGrowth(minSupport=support).fit(baskets).freqItemsets
-    short = itemsets.where(F.size("items") <= max_words)
+    short = itemsets.where(F.size("items") <= max_words).select("items")
+    short = short.union(_beyond_baskets(ranked, needed, width, max_words, store))
     words = short.select(F.sort_array("items").alias("words"), F.explode("items").alias("token"))
     rarest = F.min(F.struct("uses", "token"))["token"]
     return lookup_join(words, frequent, "token").groupBy("words").agg(rarest.alias("rarest"))
@@ -111,7 +147,8 @@ def mine_rules(
 
     FP-growth lists every subset of a frequent set, so it is shown the ``basket_width`` words of
     each address that say most about the verdict. That bounds its result by 2 ** ``basket_width``
-    / ``min_support`` sets. Support and confidence are then counted on all words of all examples.
+    / ``min_support`` sets. Sets with the other words are counted apart, so the width changes no
+    rule. Support and confidence are then counted on all words of all examples.
     """
     examples = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
         url_tokens(F.col("url")).alias("tokens"),
