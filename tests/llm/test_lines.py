@@ -143,6 +143,40 @@ def test_thousands_of_numbered_lines_take_few_comparisons_each(spark, monkeypatc
     assert sum(compared) < 5 * len(rows)
 
 
+def test_long_lines_shuffle_a_small_share_of_their_substrings(spark, monkeypatch):
+    def counted(segments, *arguments):
+        shuffled.append(segments.count())
+        return meet(segments, *arguments)
+
+    shuffled, meet = [], long_lines._first_hits
+    monkeypatch.setattr(long_lines, "_first_hits", counted)
+    monkeypatch.setattr(long_lines, "_MOST_PARTS", 0)
+    rows = [(n, prose(20 + n, n)) for n in range(150)]
+    assert lines.dedupe_lines(documents(spark, rows)).where("n_removed > 0").isEmpty()
+    characters = sum(len(text) for _, text in rows)
+    assert characters / 20 < sum(shuffled) < characters / 6
+    assert max(shuffled) < 0.7 * sum(shuffled)
+
+
+@pytest.mark.parametrize("percent", [5, 20])
+def test_edits_up_to_the_limit_are_found_whatever_the_spacing(spark, percent):
+    draw, texts = random.Random(percent), []
+    for signs in ("abcdefg ", "ab  ", "abcdefghijklmnopqrstuvwxyz ", "日本語の文字Ā—🙂", "aaab"):
+        for length in (20, 57, 60, 75, 113, 116, 228, 235, 470, 1100):
+            text, limit = "x" + "".join(draw.choices(signs, k=length)), length * percent // 100
+            spoiled = (c if at % (100 // percent) != 3 else "!" for at, c in enumerate(text))
+            variants = ["".join(spoiled), slip(text, limit + 1, draw, " añ"), text + "y" * limit]
+            texts += [f"{line}.".strip() for line in (text, *draw.sample(variants, 2))]
+    draw.shuffle(texts)
+    docs = documents(spark, list(enumerate(texts))).select("doc_id", "text")
+    limit = f"greatest(2, int(greatest(length(text), length(earlier)) * {percent} div 100))"
+    close = "id < doc_id AND least(length(text), length(earlier)) >= 20"
+    close += f" AND levenshtein(text, earlier, {limit}) >= 0"
+    expected = docs.join(docs.toDF("id", "earlier"), F.expr(close), "semi").select("doc_id")
+    found = lines.dedupe_lines(docs, edit_percent=percent).where("n_removed > 0")
+    assert_rows(found.select("doc_id"), expected)
+
+
 def test_the_filter_keeps_other_columns_and_drops_emptied_documents(spark):
     rows = [(1, "a\nb"), (2, "b\n\na"), (3, "b\nc"), (4, None), (5, "\n")]
     kept = [(1, "a\nb"), (3, "c"), (4, None), (5, "\n")]
