@@ -1,5 +1,6 @@
 """The batch jobs, from a folder of made-up workbooks of which one is cut short on purpose."""
 
+import gzip
 import hashlib
 import json
 from pathlib import Path
@@ -181,6 +182,20 @@ def test_strict_curation_stops_before_any_write(spark, lake, ticket_at, line_at,
     assert not Path(lake.processed).exists()
 
 
+def test_curation_reads_gzipped_staging_and_exports_plain_csv(spark, lake):
+    sheets = {
+        TICKET_SHEET: frame(spark, "pos_tickets", [ticket(n) for n in range(2000)]).coalesce(1),
+        LINE_SHEET: frame(spark, "pos_lines", [line()] * 2000).coalesce(1),
+    }
+    stage.stage_tables(sheets, lake.staging)
+    curate.curate(spark, lake.staging, lake.root)
+    for sheet in sheets:
+        (staged,) = Path(lake.staging, sheet.table).glob("part-*")
+        assert staged.stat().st_size < len(gzip.decompress(staged.read_bytes())) / 3
+        exported = Path(lake.exports, sheet.table).glob("part-*.csv")
+        assert sum(len(file.read_text().splitlines()) - 1 for file in exported) == 2000
+
+
 def test_markers_mean_null_only_when_asked(spark, lake):
     sheets = {
         TICKET_SHEET: frame(spark, "pos_tickets", [ticket()]),
