@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import by_both_plans, documents, prose, sample_rows, words
-from tillhouse.llm import chaining, queries
+from tillhouse.llm import chaining, passages, queries
 from tillhouse.llm.chaining import Match
 from tillhouse.llm.passages import cut_repeated_passages
 
@@ -99,6 +99,25 @@ def test_earlier_fragments_do_not_hide_the_source_of_an_edited_copy(spark):
     assert {row.doc_id: [passage[:3] for passage in row.passages] for row in result} == expected
 
 
+def test_a_crowd_of_short_copies_is_met_in_batches_that_lose_no_source(spark, monkeypatch):
+    def counted(*arguments):
+        hits = meet(*arguments)
+        pairs.append(hits.select("doc_id", "source_id").distinct().count())
+        return hits
+
+    pairs, meet = [], passages._hidden_hits
+    monkeypatch.setattr(passages, "_hidden_hits", counted)
+    monkeypatch.setattr(passages, "_BATCH_ROWS", 20_000)
+    # The passage and its edit are made up for the test.
+    hidden = words(60, 1)
+    texts = [hidden[:45]] * 40 + [hidden[at : at + 45] for at in range(16)]
+    texts += hidden, [*hidden[:30], "changed", *hidden[31:]]
+    result = cut_repeated_passages(documents(spark, list(enumerate(map(" ".join, texts)))))
+    cut = [(row.doc_id, *one[:3]) for row in result.collect() for one in row.passages]
+    assert cut == [(57, 0, 60, 56)]
+    assert sum(pairs) >= 39 * 38 / 2 and max(pairs) < 0.8 * sum(pairs)
+
+
 def test_the_sample_against_brute_force(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     rows = sample_rows(data_dir, "documents", "doc_id", "text")
