@@ -1,5 +1,9 @@
 """Chaining against plain dynamic programming, and planted passages against brute force."""
 
+import random
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,6 +12,7 @@ from tests.llm.corpus import by_both_plans, documents, prose, sample_rows, words
 from tillhouse.llm import chaining, passages, queries
 from tillhouse.llm.chaining import Match
 from tillhouse.llm.passages import cut_repeated_passages
+from tillhouse.llm.seeds import CODE, PassageRules
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -118,6 +123,47 @@ def test_a_crowd_of_short_copies_is_met_in_batches_that_lose_no_source(spark, mo
     assert sum(pairs) >= 39 * 38 / 2 and max(pairs) < 0.8 * sum(pairs)
 
 
+@pytest.mark.parametrize("identity", [0.5, 0.75, 0.8, 0.9, 1.0])
+def test_no_chain_that_leads_to_a_passage_is_screened_out(identity):
+    # The word codes and their edits are made up for the test.
+    def edited(codes):
+        codes = list(codes)
+        for _ in range(draw.randrange(12)):
+            at = draw.randrange(len(codes) + 1)
+            codes[at : at + draw.randrange(3)] = draw.choices(vocabulary, k=draw.randrange(3))
+        return codes
+
+    draw, rules, rows = random.Random(1), PassageRules(min_identity=identity), []
+    for _ in range(1500):
+        vocabulary = range(draw.choice([3, 30, 2**32]))
+        text, source, matches = [], [], []
+        for length in [6] * draw.randint(1, 3) + [0]:
+            between, seed = (draw.choices(vocabulary, k=k) for k in (draw.randrange(30), length))
+            text, source = text + edited(between), source + between
+            matches.append([len(text), len(source), length])
+            text, source = text + seed, source + seed
+        text, source = (np.array(codes, CODE).tobytes() for codes in (text, source))
+        rows.append({"text": text, "source": source, "matches": matches[:-1]})
+    whole = {"text_skipped": 0, "source_skipped": 0, "own": False}
+    found = np.array([bool(rules.align(row | whole)[0]) for row in rows])
+    kept = rules.may_hold_passages(pa.array(rows))
+    assert found.any() and kept[found].all() and not kept.all()
+
+
+def test_copies_that_are_too_short_to_cut_are_not_aligned_pair_by_pair(spark):
+    aligned = spark.sparkContext.accumulator(0)
+
+    class CountingRules(PassageRules):
+        def align(self, row):
+            aligned.add(1)
+            return PassageRules.align(self, row)
+
+    rows = [(n, f"{prose(20, n + 1)} {prose(48, 0)} {prose(20, n + 100)}") for n in range(60)]
+    result = cut_repeated_passages(documents(spark, rows), CountingRules())
+    assert result.where("n_removed_words > 0").isEmpty()
+    assert 0 < aligned.value < 5 * len(rows)
+
+
 def test_the_sample_against_brute_force(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     rows = sample_rows(data_dir, "documents", "doc_id", "text")
