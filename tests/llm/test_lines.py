@@ -89,6 +89,30 @@ def test_distances_and_keys_agree_with_levenshtein(spark, limit):
     assert_rows(close.select(meet).distinct(), [(True,)])
 
 
+def test_a_limit_that_varies_by_row_agrees_with_levenshtein(spark):
+    draw = random.Random(2)
+    texts = [prose(draw.randrange(120), n) for n in range(200)]
+    texts += ["".join(draw.choices("a\r🙂", k=draw.randrange(300))) for _ in range(100)]
+    rows = [(text, slip(text, draw.randrange(30), draw)) for text in ["", "ab" * 99, *texts]]
+    rows += [(text, text[300:]) for text in texts[:20]]
+    pairs = table(spark, rows + [row[::-1] for row in rows], one=pa.string(), other=pa.string())
+    one, other, edits, limit = map(F.col, ["one", "other", "edits", "limit"])
+    limited = pairs.select(one, other, F.levenshtein(one, other).alias("edits")).withColumn(
+        "limit", F.explode(F.array(F.greatest(edits - 1, F.lit(0)), edits, edits + 5))
+    )
+    right = edit_distance.is_within(one, other, limit) == (edits <= limit)
+    assert_rows(limited.select(right).distinct(), [(True,)])
+
+
+def test_scattered_insertions_are_counted_without_comparing_whole_lines(spark):
+    own = words(1000, 3)
+    edited = [word if at % 50 else f"{word} inserted" for at, word in enumerate(own)]
+    rows = [(" ".join(own), " ".join(edited)), (" ".join(edited), " ".join(own))]
+    pairs = table(spark, rows, one=pa.string(), other=pa.string())
+    bound = edit_distance.edits_at_most(F.col("one"), F.col("other"), F.lit(200))
+    assert_rows(pairs.select(bound), [(20 * len(" inserted"),)] * 2)
+
+
 def test_crowds_chains_and_odd_rows_equal_brute_force(spark):
     draw, template = random.Random(1), prose(9, 0)
     pool = [slip(prose(6, n % 40), draw.randrange(4), draw) for n in range(300)]
