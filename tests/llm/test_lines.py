@@ -1,6 +1,8 @@
 """Line de-duplication against brute force. The lines and their typing slips are made up."""
 
+import io
 import random
+from contextlib import redirect_stdout
 from functools import cache
 
 import numpy as np
@@ -201,6 +203,19 @@ def test_a_line_that_repeats_a_word_looks_it_up_once_in_each_cell(spark, monkeyp
     assert 0 < crowd_meetings(spark, monkeypatch, texts) < 100 * len(texts)
 
 
+def test_crowds_are_not_sorted_again_to_find_their_frequent_lines(spark, monkeypatch, as_if_large):
+    def explained(rows, lookup, on, how="inner", keys_from=None):
+        with redirect_stdout(plans):
+            (rows if keys_from is None else keys_from).explain()
+        return join(rows, lookup, on, how, keys_from)
+
+    plans, join = io.StringIO(), long_lines.lookup_join
+    monkeypatch.setattr(long_lines, "lookup_join", explained)
+    apart = [prose(60, 900)[:140] + chr(0x4E00 + n) * 60 for n in range(20)]
+    assert crowd_meetings(spark, monkeypatch, [*apart, apart[-1] + "!"]) > 0
+    assert "Scan" in plans.getvalue() and "Window" not in plans.getvalue()
+
+
 def test_long_lines_shuffle_a_small_share_of_their_substrings(spark, monkeypatch):
     def counted(segments, *arguments):
         shuffled.append(segments.count())
