@@ -142,6 +142,27 @@ def test_two_places_meet_once_however_many_seeds_they_share_nearby(spark, monkey
     assert counts and all(0 < meetings == distinct for meetings, distinct in counts)
 
 
+def test_hidden_passages_are_aligned_without_shuffling_excerpts(spark, monkeypatch):
+    def noted(rows, *arguments, **settings):
+        shuffled.append("text" in rows.columns or "source" in rows.columns)
+        return join(rows, *arguments, **settings)
+
+    def watched(*arguments):
+        monkeypatch.setattr(passages, "salted_join", noted)
+        return search(*arguments)
+
+    shuffled, join, search = [], passages.salted_join, passages._hidden_passages
+    monkeypatch.setattr(passages, "_hidden_passages", watched)
+    # The passage and its edit are made up for the test.
+    hidden = words(60, 1)
+    texts = [hidden[at : at + 45] for at in range(16)]
+    texts += hidden, [*hidden[:30], "changed", *hidden[31:]]
+    result = cut_repeated_passages(documents(spark, list(enumerate(map(" ".join, texts)))))
+    cut = [(row.doc_id, *one[:3]) for row in result.collect() for one in row.passages]
+    assert cut == [(17, 0, 60, 16)]
+    assert shuffled and not any(shuffled)
+
+
 @pytest.mark.parametrize("identity", [0.5, 0.75, 0.8, 0.9, 1.0])
 def test_no_chain_that_leads_to_a_passage_is_screened_out(identity):
     # The word codes and their edits are made up for the test.
