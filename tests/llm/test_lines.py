@@ -216,6 +216,25 @@ def test_crowds_are_not_sorted_again_to_find_their_frequent_lines(spark, monkeyp
     assert "Scan" in plans.getvalue() and "Window" not in plans.getvalue()
 
 
+def test_long_lines_with_unlike_character_counts_are_never_compared(spark, monkeypatch):
+    def refuse(one, other, limit):
+        return F.when(one != other, F.raise_error(F.lit("compared"))).otherwise(True)
+
+    for name in ("is_within", "trimmed_distance"):
+        monkeypatch.setattr(long_lines, name, refuse, raising=False)
+    rows = [(n, prose(300, 5) + sign * 320) for n, sign in enumerate("abcdefghijklmnop")]
+    rows += [(100, "abcdefghijklmnop" * 12)]
+    assert lines.dedupe_lines(documents(spark, rows)).where("n_removed > 0").isEmpty()
+
+
+def test_character_counts_keep_long_lines_that_are_just_within_the_limit(spark):
+    frame = prose(600, 6)[:1799] + "."
+    texts = [sign * 200 + frame for sign in "ABCDEFGHIJKLMNOP"]
+    texts += ["P" * 100 + "x" * 100 + frame, "O" * 99 + "y" * 101 + frame, "N" * 100 + frame]
+    found = lines.dedupe_lines(documents(spark, list(enumerate(texts)))).where("n_near > 0")
+    assert_rows(found.select("doc_id"), [(16,), (18,)])
+
+
 def test_long_lines_shuffle_a_small_share_of_their_substrings(spark, monkeypatch):
     def counted(segments, *arguments):
         shuffled.append(segments.count())
